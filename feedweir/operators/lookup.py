@@ -1,0 +1,49 @@
+"""Join many rows to one row per key when a single key may hold a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from feedweir.functions.sql import identifier
+
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
+# Keys with at least this share of the rows are salted. At most 1 / HOT_SHARE keys can have it.
+HOT_SHARE = 0.001
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """An inner, left, semi or anti join in which no task receives all rows of a frequent key.
+
+    The lookup is measured and broadcast if it is small. Otherwise both sides are shuffled, with the
+    rows of frequent keys dealt over many tasks and their lookup rows copied to each. Either side
+    may be read twice, so pass stored or cached frames.
+    """
+    if _size_in_bytes(lookup) <= max_broadcast_bytes:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+
+    key_hash = f"xxhash64({', '.join(map(identifier, keys))})"
+    (frequent,) = rows.selectExpr(f"{key_hash} AS key").stat.freqItems(["key"], HOT_SHARE).first()
+    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in frequent)})" if frequent else "false"
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A retried task gives each row the same salt again, which a random one would not.
+    salted = rows.selectExpr("*", f"IF({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
+    copied = lookup.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _size_in_bytes(frame: DataFrame) -> int:
+    """Eight bytes per value, plus the contents of text columns."""
+    texts = [field.name for field in frame.schema if isinstance(field.dataType, T.StringType | T.BinaryType)]
+    terms = [f"{8 * (len(frame.columns) + 1)}L", *(f"coalesce(octet_length({identifier(name)}), 0)" for name in texts)]
+    return frame.selectExpr(f"coalesce(sum({' + '.join(terms)}), 0)").first()[0]
