@@ -1,19 +1,18 @@
 """Exact arithmetic on JSON numbers, which may have any number of digits and any exponent.
 
-Every function takes SQL for the text of a well-formed JSON number and returns SQL. Short numbers
-go through ordinary casts. The others are taken apart into ``sign * 0.digits * 10 ** magnitude``,
-where ``digits`` has no leading or trailing zeros.
+Every function takes SQL for the text of a well-formed JSON number and returns SQL. A number is
+seen as ``sign * 0.digits * 10 ** magnitude``, where ``digits`` has no leading or trailing zeros.
+Zero has no digits, and its magnitude means nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from decimal import Decimal
 from typing import NamedTuple
 
-from feedweir.functions.sql import case, let, quote, variable
+from feedweir.functions.sql import case, let, seldom, variable
 
-# Doubles tell apart, and order, all decimals of up to 15 digits within this range of magnitudes.
+# Doubles tell apart all decimals of up to 15 digits within this range of magnitudes.
 _DOUBLE_DIGITS = 15
 _DOUBLE_MAGNITUDE = 300
 _BIGINT_DIGITS = 19
@@ -36,95 +35,77 @@ def parts_of(number: Decimal | int) -> Parts:
     return Parts(-1 if negative else 1, digits.rstrip("0"), len(digits) + exponent)
 
 
-def _with_parts(number: str, body: Callable[[str], str]) -> str:
-    """Hand ``body`` a struct with the fields of ``Parts``."""
+def _sign(number: str) -> str:
+    return f"signum(double(regexp_replace({number}, '[eE].*|[.]', '')))"
 
-    def take_apart(halves: str) -> str:
-        mantissa, exponent = f"{halves}[0]", f"coalesce(CAST(get({halves}, 1) AS DOUBLE), 0)"
-        figures = f"trim(LEADING '-0' FROM replace({mantissa}, '.'))"
-        magnitude = f"length({figures}) - length(split_part({mantissa}, '.', 2)) + {exponent}"
-        return (
-            f"IF({figures} = '', named_struct('sign', 0, 'digits', '', 'magnitude', 0D),"
-            f" named_struct('sign', IF(startswith({mantissa}, '-'), -1, 1),"
-            f" 'digits', trim(TRAILING '0' FROM {figures}), 'magnitude', {magnitude}))"
-        )
 
-    return let(let(f"split(replace({number}, 'E', 'e'), 'e')", take_apart), body)
+def _digits(number: str) -> str:
+    return f"btrim(regexp_replace({number}, '[eE].*|[-.]', ''), '0')"
 
 
-def has_exponent(number: str) -> str:
-    return f"(contains({number}, 'e') OR contains({number}, 'E'))"
+def _magnitude(number: str) -> str:
+    whole_digits = f"length(regexp_extract({number}, '^-?([1-9][0-9]*)'))"
+    leading_zeros = f"length(regexp_extract({number}, '^-?0[.](0*)'))"
+    exponent = f"double(regexp_extract({number}, '[eE](.*)') || '.0')"
+    return f"({whole_digits} - {leading_zeros} + {exponent})"
 
 
 def compare(number: str, operator: str, bound: Decimal | int) -> str:
-    """Whether ``number <operator> bound`` holds, by exact value."""
-    sign, digits, magnitude = parts_of(bound)
+    """Whether ``number <operator> bound`` holds, by exact value.
 
-    def order(parts: str) -> str:
-        return case(
-            [
-                (f"{parts}.sign != {sign}", f"{parts}.sign - ({sign})"),
-                (f"{parts}.magnitude > {magnitude}D", str(sign)),
-                (f"{parts}.magnitude < {magnitude}D", str(-sign)),
-                (f"{parts}.digits > '{digits}'", str(sign)),
-                (f"{parts}.digits < '{digits}'", str(-sign)),
-            ],
-            "0",
-        )
+    Rounding to double never swaps two numbers, so digits only matter when both round alike.
+    """
+    sign, digits, magnitude = parts_of(bound)
+    rounded, rounded_bound = f"double({number})", f"double('{bound}')"
+    in_doubt = f"{rounded} = {rounded_bound}"
+    if 0 < len(digits) <= _DOUBLE_DIGITS and abs(magnitude) <= _DOUBLE_MAGNITUDE:
+        in_doubt = f"octet_length({number}) > {_DOUBLE_DIGITS} AND {in_doubt}"
 
-    exact = f"({_with_parts(number, order)} {operator} 0)"
-    if len(digits) > _DOUBLE_DIGITS or abs(magnitude) > _DOUBLE_MAGNITUDE:
-        return exact
-    is_long = f"octet_length({number}) > {_DOUBLE_DIGITS} OR {has_exponent(number)}"
-    return f"IF({is_long}, {exact}, CAST({number} AS DOUBLE) {operator} {float(bound)!r}D)"
+    sizes = [f"({_magnitude(number)}, {_digits(number)})", f"({magnitude}D, '{digits}')"]
+    exact = f" {operator} ".join(reversed(sizes) if sign < 0 else sizes)
+    if float(Decimal(bound)) == 0:
+        exact = f"IF({sign} != 0 AND {_sign(number)} = {sign}, {exact}, {_sign(number)} {operator} {sign})"
+    return f"IF({in_doubt}, {seldom(exact)}, {rounded} {operator} {rounded_bound})"
 
 
 def is_multiple(number: str, divisor: Decimal | int) -> str:
     """Whether ``number / divisor`` is whole."""
-    _, digits, magnitude = parts_of(divisor)
-    modulus = int(digits)
+    _, divisor_digits, magnitude = parts_of(divisor)
+    modulus = int(divisor_digits)
 
-    def divides(parts: str) -> str:
-        zeros = f"({parts}.magnitude - length({parts}.digits) - ({magnitude - len(digits)}D))"
+    def divides(digits: str) -> str:
+        zeros = f"({_magnitude(number)} - length({digits}) - ({magnitude - len(divisor_digits)}D))"
         if modulus == 1:
-            return f"({parts}.sign = 0 OR {zeros} >= 0)"
+            return f"({digits} = '' OR {zeros} >= 0)"
         # Zeros only add factors 2 and 5, of which the modulus has fewer than it has bits.
-        padded = f"{parts}.digits || repeat('0', int(least({zeros}, {modulus.bit_length()})))"
+        padded = f"{digits} || repeat('0', int(least({zeros}, {modulus.bit_length()})))"
         rest, digit = variable(), variable()
         remainder = (
             f"aggregate(split({padded}, ''), CAST(0 AS DECIMAL(38, 0)), ({rest}, {digit}) ->"
             f" CAST(({rest} * 10 + int({digit})) % {modulus}BD AS DECIMAL(38, 0)))"
         )
-        return case([(f"{parts}.sign = 0", "true"), (f"{zeros} < 0", "false")], f"{remainder} = 0")
+        return case([(f"{digits} = ''", "true"), (f"{zeros} < 0", "false")], f"{remainder} = 0")
 
-    return _with_parts(number, divides)
+    return let(_digits(number), divides)
 
 
 def integer_part(number: str) -> str:
-    """The text of the number cut toward zero; NULL if an exponent takes it beyond 19 digits."""
-
-    def spell_out(parts: str) -> str:
-        digits = f"rpad({parts}.digits, int({parts}.magnitude), '0')"
-        return case(
-            [
-                (f"{parts}.magnitude <= 0", "'0'"),
-                (f"{parts}.magnitude <= {_BIGINT_DIGITS}", f"IF({parts}.sign < 0, '-', '') || {digits}"),
-            ]
-        )
-
-    return f"IF({has_exponent(number)}, {_with_parts(number, spell_out)}, substring_index({number}, '.', 1))"
+    """The number cut toward zero, as a BIGINT; NULL if it does not fit."""
+    length = f"int(least(greatest({_magnitude(number)}, 0), {_BIGINT_DIGITS + 1}))"
+    return f"try_cast(IF(startswith({number}, '-'), '-0', '0') || rpad({_digits(number)}, {length}, '0') AS BIGINT)"
 
 
 def normal_form(number: str) -> str:
     """One spelling for all numbers of equal value, such as 2, 2.0 and 20e-1."""
-    return _with_parts(number, lambda p: _spelling(f"{p}.sign", f"{p}.digits", f"{p}.magnitude"))
+    minus = f"IF(startswith({number}, '-'), '-', '')"
+    return let(_digits(number), lambda digits: _spelling(minus, digits, _magnitude(number)))
 
 
 def normal_form_of(number: Decimal | int) -> str:
     """``normal_form`` of a constant."""
     sign, digits, magnitude = parts_of(number)
-    return _spelling(str(sign), quote(digits), f"{magnitude}D")
+    return _spelling("'-'" if sign < 0 else "''", f"'{digits}'", f"{magnitude}D")
 
 
-def _spelling(sign: str, digits: str, magnitude: str) -> str:
-    return f"concat_ws('*', string({sign}), {digits}, string({magnitude}))"
+def _spelling(minus: str, digits: str, magnitude: str) -> str:
+    return f"IF({digits} = '', '0', concat({minus}, {digits}, 'e', string({magnitude})))"

@@ -25,6 +25,7 @@ from feedweir.functions import decimals
 from feedweir.functions.sql import case, quote, variable
 
 TYPES = ("object", "array", "string", "integer", "number", "boolean", "null")
+_TYPE_BY_FIRST_CHARACTER = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
 # The lexical rules of JSON (RFC 8259) as Java regular expressions. Possessive quantifiers keep
 # matching linear in time and constant in stack depth, however long a line is.
@@ -41,7 +42,7 @@ _VALUE_END = rf"(?={_SPACE}*+[,\]}}])"
 
 # Each captures the text from the previous match up to the next value of its kind. Rewriting thus
 # never starts inside a string, and stops for good at the first thing that is not JSON.
-_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_BODY}"{_SPACE}*+:)*+)'
+_UP_TO_STRING_VALUE = rf'\G((?:[^"{{,]++|[{{,](?:{_SPACE}*+"{_STRING_BODY}"{_SPACE}*+:)?+)*+)'
 _UP_TO_BARE_VALUE = rf'\G((?:{_PUNCTUATION}|"{_STRING_BODY}")*+)'
 _UP_TO_NUMBER = rf'\G((?:{_PUNCTUATION}|"{_STRING_BODY}"|{_WORD})*+)'
 
@@ -115,7 +116,7 @@ def has_type(token: str, name: str) -> str:
         "object": f"startswith({token}, '{{')",
         "array": f"startswith({token}, '[')",
         "string": f"startswith({token}, '\"')",
-        "integer": f"{number} AND NOT contains({token}, '.') AND NOT {decimals.has_exponent(token)}",
+        "integer": " AND ".join([number, *(f"NOT contains({token}, '{mark}')" for mark in ".eE")]),
         "number": number,
         "boolean": f"{token} IN ('true', 'false')",
         "null": f"{token} = 'null'",
@@ -125,7 +126,9 @@ def has_type(token: str, name: str) -> str:
 
 def type_of(token: str) -> str:
     """The name of the value's narrowest type."""
-    return case((has_type(token, name), quote(name)) for name in TYPES)
+    by_first_character = ", ".join(f"'{first}', '{name}'" for first, name in _TYPE_BY_FIRST_CHARACTER.items())
+    number = case([(f"{token} RLIKE '[.eE]'", "'number'"), (f"{token} IS NOT NULL", "'integer'")])
+    return f"coalesce(map({by_first_character})[substr({token}, 1, 1)], {number})"
 
 
 def text_of(string_token: str) -> str:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from feedweir.functions import decimals
-from feedweir.functions.json_tokens import has_type, is_quoted_number, text_of, type_of
-from feedweir.functions.sql import any_of, case, once, quote, seldom
+from feedweir.functions.json_tokens import has_type, is_quoted_number, text_of
+from feedweir.functions.sql import any_of, case, let, once, quote, seldom
 from feedweir.operators.parse import token_column
 from feedweir.schemas import Field, Record
 
@@ -58,26 +58,29 @@ def _values(record: Record, converted: str = "converted") -> list[tuple[Field, s
 
 def _value(field: Field) -> str:
     """The field's value, NULL or infinite where the token does not convert."""
-    token = token_column(field.name)
+    token, target = token_column(field.name), field.data_type.simpleString()
     if isinstance(field.data_type, T.StringType):
         as_written = f"{has_type(token, 'integer')} OR {has_type(token, 'boolean')}"
         converted = case([(has_type(token, "string"), text_of(token)), (as_written, token)])
     elif isinstance(field.data_type, T.BooleanType):
         converted = case([(has_type(token, "boolean"), f"{token} = 'true'")])
+    elif isinstance(field.data_type, T.IntegralType):
+        whole = let(_as_number(token), decimals.integer_part)
+        converted = f"IF({has_type(token, 'integer')}, try_cast({token} AS {target}), try_cast({whole} AS {target}))"
     else:
-        converted = case(
-            [
-                (has_type(token, "number"), _narrow(token, field.data_type)),
-                (has_type(token, "boolean"), f"CAST({token} = 'true' AS {field.data_type.simpleString()})"),
-                (is_quoted_number(token), _narrow(text_of(token), field.data_type)),
-            ]
-        )
+        converted = f"CAST(double({_as_number(token)}) AS {target})"
     return f"IF({token} IS NULL, {field.default}, {converted})" if field.default else converted
 
 
-def _narrow(number: str, data_type: T.DataType) -> str:
-    wide = decimals.integer_part(number) if isinstance(data_type, T.IntegralType) else f"CAST({number} AS DOUBLE)"
-    return f"try_cast({wide} AS {data_type.simpleString()})"
+def _as_number(token: str) -> str:
+    return case(
+        [
+            (has_type(token, "number"), token),
+            (f"{token} = 'true'", "'1'"),
+            (f"{token} = 'false'", "'0'"),
+            (is_quoted_number(token), text_of(token)),
+        ]
+    )
 
 
 def _is_unfit(field: Field, value: str) -> str:
@@ -89,6 +92,6 @@ def _is_unfit(field: Field, value: str) -> str:
 
 
 def _misfit(field: Field) -> str:
-    does_not_fit = quote(f" does not fit {field.data_type.simpleString()}")
-    reason = f"coalesce({type_of(token_column(field.name))} || {does_not_fit}, 'key is absent and has no default')"
+    does_not_fit = f"'value does not fit type {field.data_type.simpleString()}'"
+    reason = f"IF({token_column(field.name)} IS NULL, 'key is absent and has no default', {does_not_fit})"
     return f"named_struct('field', {quote(field.name)}, 'reason', {reason})"

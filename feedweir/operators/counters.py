@@ -18,15 +18,15 @@ STATUS_COUNTERS = {"failed_parsing": PARSE_ERROR, "invalid": INVALID, "failed_co
 class Counters(NamedTuple):
     """The four error categories count violations, of which a line may have several. The rest count lines."""
 
-    total_processed: int
-    failed_parsing: int
-    type_error: int
-    field_missing: int
-    value_error: int
-    other_validation: int
-    accepted: int
-    invalid: int
-    failed_conform: int
+    total_processed: int = 0
+    failed_parsing: int = 0
+    type_error: int = 0
+    field_missing: int = 0
+    value_error: int = 0
+    other_validation: int = 0
+    accepted: int = 0
+    invalid: int = 0
+    failed_conform: int = 0
 
 
 def status_counts() -> list[Column]:

@@ -28,18 +28,21 @@ def string_value(key: str) -> str:
 
 
 def parse_lines(lines: DataFrame, keys: Iterable[str] = ()) -> DataFrame:
-    """Add ``root_type``, NULL for a malformed ``raw``, ``root_keys`` and a ``token_column`` for each key.
+    """Parse ``raw`` and add a ``token_column`` for each of ``keys``, and three columns about the root.
+
+    ``root_type`` is NULL for a malformed line. An object has ``root_keys``, which cost another pass
+    if something reads them; any other root has a ``root_token``.
 
     A line must start with one strict JSON value. Text after it is ignored, and the last value of a
     repeated key wins. Flat objects are read by one regular expression; the general parser only
-    sees the remaining lines. ``root_keys`` costs another pass, but only if something reads it.
+    sees the remaining lines.
     """
     json_tokens.allow_repeated_keys(lines.sparkSession)
     keys = list(dict.fromkeys(keys))
     tree = f"IF(_is_flat, NULL, {json_tokens.token_tree('raw')})"
     members = "try_cast(_tree AS MAP<STRING, STRING>)"
     other_root = "IF(_members IS NULL, CAST(_tree AS STRING), NULL)"
-    root_type = f"IF(_is_flat OR _members IS NOT NULL, 'object', {json_tokens.type_of('_other_root')})"
+    root_type = f"IF(_is_flat OR _members IS NOT NULL, 'object', {json_tokens.type_of('root_token')})"
     tokens = {
         token_column(key): f"IF(_is_flat, IF(octet_length(_flat[{i}]) > 0, _flat[{i}], NULL), _members[{quote(key)}])"
         for i, key in enumerate(keys, start=1)
@@ -49,8 +52,8 @@ def parse_lines(lines: DataFrame, keys: Iterable[str] = ()) -> DataFrame:
         .selectExpr("*", "octet_length(_flat[0]) > 0 AS _is_flat")
         .selectExpr("*", f"{once(tree)} AS _tree")
         .selectExpr("*", f"{once(members)} AS _members")
-        .selectExpr("*", f"{once(other_root)} AS _other_root")
+        .selectExpr("*", f"{once(other_root)} AS root_token")
         .selectExpr("*", f"{once(root_type)} AS root_type", *(f"{once(sql)} AS {name}" for name, sql in tokens.items()))
         .selectExpr("*", f"{once(ROOT_KEYS)} AS root_keys")
-        .drop("_flat", "_is_flat", "_tree", "_members", "_other_root")
+        .drop("_flat", "_is_flat", "_tree", "_members")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions import decimals
-from feedweir.functions.sql import any_of, once, quote, string_array
+from feedweir.functions.sql import any_of, once, string_array
 from feedweir.functions.text import fold_key
 from feedweir.operators.parse import ROOT_KEYS, parse_lines, string_value
 from feedweir.operators.rules import ROOT

@@ -46,8 +46,10 @@ class Place:
         return let(json_tokens.members(self.token), lambda members: body(replace(self, members=members)))
 
     def with_items(self, body: Callable[[Place], str]) -> str:
-        items = f"IF({self.has_type('array')}, {json_tokens.items(self.token)}, NULL)"
-        return let(items, lambda bound: body(replace(self, items=bound)))
+        return let(json_tokens.items(self.token), lambda items: body(replace(self, items=items)))
+
+    def normal_form(self) -> str:
+        return json_tokens.normal_form(self.token)
 
     def child(self, key: str) -> Place:
         step = "/" + key.replace("~", "~0").replace("/", "~1")
@@ -62,7 +64,7 @@ class Place:
 
 
 class _Root(Place):
-    """The whole line, whose type, keys and members are columns already."""
+    """The whole line. Its type, keys and members are columns, so an object's ``token`` is only a stand-in."""
 
     def has_type(self, name: str) -> str:
         return "(root_type IN ('integer', 'number'))" if name == "number" else f"(root_type = '{name}')"
@@ -79,8 +81,11 @@ class _Root(Place):
     def with_members(self, body: Callable[[Place], str]) -> str:
         return body(self)
 
+    def normal_form(self) -> str:
+        return let(ROOT_TOKEN, json_tokens.normal_form)
+
 
-ROOT = _Root(ROOT_TOKEN, "''")
+ROOT = _Root("coalesce(root_token, '{}')", "''")
 
 
 class Check(NamedTuple):
@@ -134,11 +139,13 @@ def violations(rules: Rules, place: Place = ROOT) -> str:
             yield f"coalesce(flatten(transform({opened.items}, ({item}, {index}) -> {each})), array())"
 
     def report(opened: Place) -> str:
-        branches = [(check.fails, f"array({check.violation(opened)})") for check in _type_checks(rules, opened)]
-        if own := list(_value_checks(rules, opened)):
-            found = ", ".join(f"IF({check.fails}, {check.violation(opened)}, NULL)" for check in own)
-            branches.append((any_of(f"({check.fails})" for check in own), f"array_compact(array({found}))"))
-        return case(branches, f"concat({', '.join([NO_VIOLATIONS, *inside(opened)])})")
+        own = [f"IF({check.fails}, array({check.violation(opened)}), array())" for check in _value_checks(rules, opened)]
+        inner = list(inside(opened))
+        if own and inner:
+            found = let(_joined(own), lambda first: f"IF(size({first}) > 0, {first}, {_joined(inner)})")
+        else:
+            found = _joined(own + inner)
+        return case([(check.fails, f"array({check.violation(opened)})") for check in _type_checks(rules, opened)], found)
 
     return _open(rules, place, report)
 
@@ -155,6 +162,10 @@ def bounds(rules: Rules) -> Iterator[tuple[str, str, Decimal | int]]:
             yield keyword, operator if rules.get(exclusive) else f"{operator}=", rules[keyword]
 
 
+def _joined(arrays: list[str]) -> str:
+    return f"concat({', '.join(arrays)})" if arrays else NO_VIOLATIONS
+
+
 def _open(rules: Rules, place: Place, body: Callable[[Place], str]) -> str:
     """Take a container apart once for all the rules that look inside it."""
 
@@ -236,7 +247,7 @@ def _enum_checks(rules: Rules, place: Place) -> Iterator[Check]:
         options = rules["enum"]
         # Only numbers and containers can be spelt in more than one way.
         plain = all(isinstance(option, str | bool | None) for option in options)
-        value = place.token if plain else let(place.token, json_tokens.normal_form)
+        value = place.token if plain else place.normal_form()
         fails = f"{value} NOT IN ({', '.join(map(json_tokens.normal_form_of, options))})"
         found = f"IF({place.has_type('object')} OR {place.has_type('array')}, {place.type_name()}, {place.token})"
         yield Check("enum", fails, "value is not among those allowed", dump(options), found)

@@ -1,0 +1,63 @@
+"""Loading in numbered batches, each of which can be attempted any number of times.
+
+Whatever a batch writes carries its number and replaces what an earlier attempt wrote. Its counters
+are written last and mark it as complete.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField
+
+from feedweir import files
+from feedweir.operators.counters import Counters
+from feedweir.plans.output import Output, load
+from feedweir.schemas import Record
+from feedweir.sinks.dataset import Dataset
+
+BATCH_COLUMN = "load_batch"
+BATCH_FIELD = StructField(BATCH_COLUMN, LongType())
+
+
+def batched_dataset(output: Output, record: Record, *extra: StructField) -> Dataset:
+    """The output's dataset with a subfolder for each batch within each partition."""
+    return replace(output, partition_by=(*output.partition_by, BATCH_COLUMN)).dataset(record, BATCH_FIELD, *extra)
+
+
+def append_batch(routed: DataFrame, batch_id: int, output: Output, dataset: Dataset, *keep: str) -> Counters:
+    """Add one batch of routed lines to a ``batched_dataset``."""
+
+    def store(rows: DataFrame) -> None:
+        dataset.replace_partitions(rows.withColumn(BATCH_COLUMN, F.lit(batch_id)))
+
+    return load_batch(routed, batch_id, output, store, *keep)
+
+
+def load_batch(
+    routed: DataFrame, batch_id: int, output: Output, store: Callable[[DataFrame], None], *keep: str
+) -> Counters:
+    """``load`` with reject logs and counters under the batch's number. ``store`` must be safe to repeat."""
+    counters = load(routed, output.reject_logs.in_section(f"{BATCH_COLUMN}={batch_id}"), store, *keep)
+    files.write_text(routed.sparkSession, f"{_counters_folder(output)}/{batch_id}.json", json.dumps(counters._asdict()))
+    return counters
+
+
+def completed_batches(spark: SparkSession, output: Output) -> int:
+    return len(files.list_names(spark, _counters_folder(output)))
+
+
+def running_counters(spark: SparkSession, output: Output) -> Counters:
+    """The counters of all completed batches together."""
+    if not completed_batches(spark, output):
+        return Counters()
+    batches = spark.read.json(_counters_folder(output), ", ".join(f"{name} BIGINT" for name in Counters._fields))
+    return Counters(*batches.agg(*map(F.sum, Counters._fields)).first())
+
+
+def _counters_folder(output: Output) -> str:
+    return f"{output.path}/counters"

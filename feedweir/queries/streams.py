@@ -1,4 +1,4 @@
-"""The streaming jobs, run over the daily feed with a stop and a restart along the way."""
+"""The incremental and streaming jobs, run over the daily feed with a stop and a restart along the way."""
 
 from __future__ import annotations
 
@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from feedweir import files
 from feedweir.operators.lookup import join_lookup
+from feedweir.plans.batches import BATCH_COLUMN
+from feedweir.plans.incremental import load_new_files
 from feedweir.queries import inputs
 from feedweir.sinks.line_files import restore_files
 from feedweir.sources.lines import stream_lines
 from feedweir.sources.tables import read_table
 from feedweir.streaming import loads, monitors
-from feedweir.streaming.batches import BATCH_COLUMN, RunningJob
+from feedweir.streaming.jobs import RunningJob
 from feedweir.workspace import materialize, scratch_folder
 
 # The deliveries that arrive before each start of a job.
@@ -24,14 +26,14 @@ _DELIVERIES_PER_RUN = ((0, 1), (2,))
 def append_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two runs over one growing folder: the files complete by the end of January 2025, then all files.
 
-    The saved progress names every file that was loaded, so the second run takes only the new ones.
+    The ledger names every file that was loaded, so the second run takes only the new ones.
     """
     lines = read_table(spark, data_dir, "daily_lines")
     feed, output, inbox = inputs.daily_feed(spark), inputs.new_output(spark), scratch_folder(spark, "inbox")
     later_files = materialize(lines.where("landed_at >= TIMESTAMP_NTZ '2025-02-01'").select("source_file").distinct())
     for membership in ("anti", "semi"):
         restore_files(join_lookup(lines, later_files, ["source_file"], membership), inbox)
-        dataset = loads.start_ingest(stream_lines(spark, inbox), feed, output, keep=["source_file"]).finish()
+        dataset = load_new_files(spark, inbox, feed, output).dataset
     return dataset.read(spark).drop(BATCH_COLUMN)
 
 
@@ -81,6 +83,5 @@ def _replay(spark: SparkSession, data_dir: str, start_job: Callable[[DataFrame],
             if names := files.list_names(spark, f"{outbox}/delivery={delivery}"):
                 files.move(spark, f"{outbox}/delivery={delivery}", f"{inbox}/{delivery}")
                 files_per_batch = max(files_per_batch, len(names))
-        reader = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", files_per_batch)
-        dataset = start_job(reader.parquet(inbox, recursiveFileLookup=True)).finish()
+        dataset = start_job(stream_lines(spark, inbox, files_per_batch)).finish()
     return dataset.read(spark).drop(BATCH_COLUMN)

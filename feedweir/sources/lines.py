@@ -1,28 +1,40 @@
-"""Text files as rows of lines."""
+"""Files as rows of lines."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+# A table of lines: a unique id that orders each file's lines, the file, the arrival time and the text.
+LINE_SCHEMA = "line_id BIGINT, source_file STRING, landed_at TIMESTAMP_NTZ, raw STRING"
+
 # The scan reports names as in a URI, where a plus sign stands for itself.
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file"
 
-# A file must never be forgotten, or skipped, because of its age.
+# A file must never be skipped because of its age.
 _FOREVER = "36500d"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``source_file`` and ``raw`` for each line, blank ones too, of a file, folder or glob."""
-    return _with_source_file(spark.read.text(path))
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """``source_file`` and ``raw`` for each line, blank ones too, of text files, folders or globs."""
+    return spark.read.text(path).selectExpr(_FILE_NAME, "value AS raw")
+
+
+def read_listed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``read_lines`` of exactly these files, even if a name looks like a glob."""
+    return read_lines(spark, [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths])
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``source_file``, ``path`` and ``length`` of each file that has lines. No file's content is read."""
+    return spark.read.format("binaryFile").load(path).selectExpr(_FILE_NAME, "path", "length")
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """``read_lines`` as a stream that takes each file name once."""
-    reader = spark.readStream.options(fileNameOnly=True, maxFileAge=_FOREVER)
+    """The Parquet files of ``LINE_SCHEMA`` that arrive anywhere within a folder, as a stream."""
+    reader = spark.readStream.schema(LINE_SCHEMA).option("maxFileAge", _FOREVER)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_source_file(reader.text(folder))
-
-
-def _with_source_file(scan: DataFrame) -> DataFrame:
-    return scan.selectExpr(f"{_FILE_NAME} AS source_file", "value AS raw")
+    return reader.parquet(folder, recursiveFileLookup=True)

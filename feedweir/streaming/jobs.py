@@ -1,23 +1,18 @@
-"""What all streaming jobs share: starting a query, and the logs and counters of each batch."""
+"""Starting a streaming job and waiting for it."""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from feedweir import files
-from feedweir.operators.counters import Counters
-from feedweir.plans.output import Output, load
+from feedweir.plans.output import Output
 from feedweir.session import temporary_settings
 from feedweir.sinks.dataset import Dataset
 
-BATCH_COLUMN = "load_batch"
-
 # A query copies the session's settings as it starts. State lives on disk and is checkpointed by
 # increments, and sessions merge within each task before the shuffle, which tames busy senders.
 _QUERY_SETTINGS = {
@@ -46,7 +41,7 @@ def start(
     stream: DataFrame,
     output: Output,
     dataset: Dataset,
-    write_batch: Callable[[DataFrame, int], None],
+    write_batch: Callable[[DataFrame, int], object],
     interval: str | None,
     mode: str = "append",
 ) -> RunningJob:
@@ -56,18 +51,3 @@ def start(
     files.make_folder(stream.sparkSession, dataset.path)
     with temporary_settings(stream.sparkSession, _QUERY_SETTINGS):
         return RunningJob(writer.start(checkpointLocation=f"{output.path}/progress"), dataset)
-
-
-def load_batch(routed: DataFrame, batch_id: int, output: Output, store: Callable[[DataFrame], None], *keep: str) -> None:
-    """``load`` one batch, with reject logs and counters under the batch's own name."""
-    counters = load(routed, output.reject_logs.in_section(f"{BATCH_COLUMN}={batch_id}"), store, *keep)
-    files.write_text(routed.sparkSession, f"{output.path}/counters/{batch_id}.json", json.dumps(counters._asdict()))
-
-
-def running_counters(spark: SparkSession, output: Output) -> Counters:
-    """The counters of all batches so far."""
-    folder = f"{output.path}/counters"
-    if not files.list_names(spark, folder):
-        return Counters(*[0] * len(Counters._fields))
-    batches = spark.read.json(folder, ", ".join(f"{name} BIGINT" for name in Counters._fields))
-    return Counters(*batches.agg(*map(F.sum, Counters._fields)).first())

@@ -12,10 +12,11 @@ from pyspark.sql import types as T
 from feedweir.functions.sql import identifier, quote
 from feedweir.operators.route import OK, outcomes, route
 from feedweir.operators.versions import ARRIVAL, last_arrivals
+from feedweir.plans.batches import append_batch, batched_dataset, load_batch
 from feedweir.plans.output import Output
 from feedweir.schemas import Feed
 from feedweir.sinks.journal import rewrite_once
-from feedweir.streaming.batches import BATCH_COLUMN, RunningJob, load_batch, start
+from feedweir.streaming.jobs import RunningJob, start
 
 
 def start_ingest(
@@ -77,14 +78,5 @@ def start_upsert(
 def _start_appending(
     routed: DataFrame, feed: Feed, output: Output, keep: Sequence[str], interval: str | None
 ) -> RunningJob:
-    """Within each partition a batch has a subfolder of its own, which a second attempt replaces."""
-    by_batch = replace(output, partition_by=(*output.partition_by, BATCH_COLUMN))
-    dataset = by_batch.dataset(feed.record, T.StructField(BATCH_COLUMN, T.LongType()), *(routed.schema[n] for n in keep))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        def store(rows: DataFrame) -> None:
-            dataset.replace_partitions(rows.withColumn(BATCH_COLUMN, F.lit(batch_id)))
-
-        load_batch(batch, batch_id, output, store, *keep)
-
-    return start(routed, output, dataset, write_batch, interval)
+    dataset = batched_dataset(output, feed.record, *(routed.schema[name] for name in keep))
+    return start(routed, output, dataset, lambda batch, n: append_batch(batch, n, output, dataset, *keep), interval)

@@ -12,7 +12,7 @@ from feedweir.operators.route import accepted, route
 from feedweir.plans.output import Output
 from feedweir.schemas import Feed
 from feedweir.sinks.dataset import Dataset
-from feedweir.streaming.batches import RunningJob, start
+from feedweir.streaming.jobs import RunningJob, start
 
 
 def start_quality_watch(
