@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from feedweir.climate.neighbours import placed_stations
 from feedweir.climate.series import FIRST_YEAR, station_months
+from feedweir.functions.arrays import array_mean
+from feedweir.functions.sql import double_array
 from feedweir.workspace import materialize
 
 
@@ -42,17 +44,16 @@ def yearly_index(days: DataFrame, sweeps: int = 10) -> DataFrame:
     baseline within its row and adds up the residuals by year. Only the effects, of which the
     calendar allows 8,100, pass from one sweep to the next.
     """
-    series = materialize(
-        station_months(days).groupBy("id", "month").agg(F.collect_list(F.struct("year", "mean_temp")).alias("months"))
-    )
+    months = F.collect_list(F.struct("year", "mean_temp")).alias("months")
+    series = materialize(station_months(days).groupBy("id", "month").agg(months))
 
     def sweep(effects: dict[int, float]) -> DataFrame:
-        table = ", ".join(f"{effects.get(year, 0.0)!r}D" for year in range(FIRST_YEAR, max(effects, default=FIRST_YEAR) + 1))
-        effect = f"coalesce(get(array({table}), entry.year - {FIRST_YEAR}), 0)"
-        baseline = f"aggregate(months, 0D, (total, entry) -> total + entry.mean_temp - {effect}) / size(months)"
+        years = range(FIRST_YEAR, max(effects, default=0) + 1)
+        table = F.expr(double_array(effects.get(year, 0.0) for year in years))
+        baseline = array_mean("months", lambda m: m.mean_temp - F.zeroifnull(F.get(table, m.year - FIRST_YEAR)))
         return (
-            series.selectExpr("months", f"{baseline} AS baseline")
-            .selectExpr("inline(months)", "baseline")
+            series.withColumn("baseline", baseline)
+            .select(F.inline("months"), "baseline")
             .groupBy("year")
             .agg(F.count("*").alias("station_months"), F.expr("avg(mean_temp - baseline)").alias("year_effect"))
         )

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from feedweir.climate.series import station_months
 from feedweir.operators.components import connected_components
-from feedweir.operators.lookup import join_lookup
+from feedweir.operators.skew import join_lookup
 from feedweir.workspace import materialize
 
 
 def copy_groups(days: DataFrame, min_distinct_temps: int = 5) -> DataFrame:
     """Group the ids that share an identical month, directly or through others, under their smallest id.
 
-    A month with few distinct temperatures proves nothing, as two stuck sensors may agree. The holders
-    of one month are each linked to the smallest of them, so n copies make n links, not n * n.
+    A month with few distinct temperatures proves nothing, as two stuck sensors may agree. Months
+    are compared by a fingerprint of 128 bits. The holders of one month are each linked to the
+    smallest of them, so n copies make n links, not n * n.
     """
     month = F.expr("sort_array(collect_list(struct(unix_date(obs_date) AS day, temp + 0D AS temp)))")
     months = materialize(
@@ -27,6 +28,7 @@ def copy_groups(days: DataFrame, min_distinct_temps: int = 5) -> DataFrame:
     holders = months.groupBy(*fingerprint).agg(F.min("id").alias("first_id"), F.count("*").alias("holders"))
     shared = materialize(holders.where("holders > 1"))
 
-    members = connected_components(join_lookup(months, shared, fingerprint).select("id", "first_id")).toDF("id", "group_id")
+    links = join_lookup(months, shared, fingerprint).select("id", "first_id")
+    members = connected_components(links).toDF("id", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return join_lookup(members, sizes, ["group_id"]).select("id", "group_id", "group_size")

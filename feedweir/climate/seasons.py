@@ -7,8 +7,6 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.workspace import materialize
-
 # A year of 365.25 days, in quarter days. Whole numbers keep equal phases exactly equal.
 _QUARTER_DAYS = 1461
 
@@ -25,7 +23,7 @@ def seasonal_models(days: DataFrame, min_days: int = 365) -> DataFrame:
     deriving it from the covariances loses all precision for a close fit.
     """
     angle = f"2 * pi() * phase / {_QUARTER_DAYS}"
-    terms = materialize(days.select("id", "obs_date", "temp")).selectExpr(
+    terms = days.selectExpr(
         "id",
         "temp",
         f"4 * unix_date(obs_date) / {_QUARTER_DAYS} AS years",
@@ -34,13 +32,14 @@ def seasonal_models(days: DataFrame, min_days: int = 365) -> DataFrame:
         f"sin({angle}) AS sine",
     )
     variables = sorted([*_WEIGHTS, "temp"])
+    pairs = combinations_with_replacement(variables, 2)
     # The sum of (phase - min) * (max - phase) is positive just if some phase lies between the extremes.
     spread = "(min(phase) + max(phase)) * sum(phase) - sum(phase * phase) - count(*) * min(phase) * max(phase)"
     moments = terms.groupBy("id").agg(
         F.count("*").alias("day_count"),
         F.expr(f"{spread} > 0 AS is_unique"),
         *(F.expr(f"avg({name}) AS mean_{name}") for name in variables),
-        *(F.expr(f"covar_pop({a}, {b}) AS {_covariance(a, b)}") for a, b in combinations_with_replacement(variables, 2)),
+        *(F.expr(f"covar_pop({a}, {b}) AS {_covariance(a, b)}") for a, b in pairs),
     )
     weights = [
         f"IF(is_unique, try_divide({_determinant(replaced=name)}, {_determinant()}), NULL) AS {weight}"

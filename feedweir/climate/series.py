@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedweir.functions.dates import days_in_month
+from feedweir.operators.skew import MAX_GROUP_ROWS, heavy_keys, join_lookup
 
 FIRST_YEAR, LAST_YEAR = 1900, 9999
 
@@ -33,15 +34,27 @@ def by_date() -> WindowSpec:
     return Window.partitionBy("id").orderBy("obs_date")
 
 
-def station_days(readings: DataFrame) -> DataFrame:
-    """One row per ``id`` and real ``obs_date``: ``temp``, the mean of its distinct plausible values, and ``readings``."""
-    return (
-        readings.where(F.col("id").isNotNull() & has_real_date() & has_plausible_value())
-        .groupBy("id", F.make_date("year", "month", "day").alias("obs_date"), "value")
-        .count()
-        .groupBy("id", "obs_date")
-        .agg(F.avg("value").alias("temp"), F.sum("count").alias("readings"))
+def station_days(readings: DataFrame, max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """Per ``id`` and real ``obs_date``: ``temp``, the mean of the distinct plausible values, and ``readings``.
+
+    Readings are shuffled once, by station, and that serves every later grouping, window and join
+    per station as well. A station with more than ``max_rows`` readings is first reduced to its
+    days by all tasks together, so no task ever receives its raw readings.
+    """
+    kept = readings.where(F.col("id").isNotNull() & has_real_date() & has_plausible_value()).selectExpr(
+        "id", "make_date(year, month, day) AS obs_date", "double(value) AS temp", "1L AS readings"
     )
+    heavy = heavy_keys(readings, ["id"], max_rows)
+    if heavy is not None:
+        reduced = _merge_days(join_lookup(kept, heavy, ["id"], "semi"))
+        kept = join_lookup(kept, heavy, ["id"], "anti").union(reduced)
+    return _merge_days(kept.repartition("id"))
+
+
+def _merge_days(values: DataFrame) -> DataFrame:
+    total = F.sum("readings").alias("readings")
+    distinct = values.groupBy("id", "obs_date", "temp").agg(total)
+    return distinct.groupBy("id", "obs_date").agg(F.avg("temp").alias("temp"), total)
 
 
 def station_months(days: DataFrame, *more: Column) -> DataFrame:
@@ -94,3 +107,23 @@ def coverage(days: DataFrame) -> DataFrame:
             F.expr("min(IF(gap > 0, struct(-gap AS rank, gap_start), NULL)).gap_start").alias("longest_gap_start"),
         )
     )
+
+
+def interpolated_gaps(days: DataFrame, max_gap: int = 3) -> DataFrame:
+    """An ``estimate`` for each date in a gap of at most ``max_gap`` days, on the line between the gap's ends.
+
+    Weather changes too much for longer gaps, which have to be asked for again.
+    """
+    order = by_date()
+    spans = days.select(
+        "id",
+        F.col("obs_date").alias("start"),
+        "temp",
+        (F.lead("temp").over(order) - F.col("temp")).alias("change"),
+        (F.datediff(F.lead("obs_date").over(order), "obs_date") - 1).alias("gap_length"),
+    )
+    return (
+        spans.where(F.col("gap_length").between(1, max_gap))
+        .selectExpr("*", "explode(sequence(1, gap_length)) AS nth")
+        .selectExpr("id", "start + nth AS obs_date", "temp + change * nth / (gap_length + 1) AS estimate", "gap_length")
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feedweir.climate.neighbours import Neighbourhoods
 from feedweir.climate.series import station_months
+from feedweir.functions.arrays import array_mean
 from feedweir.workspace import materialize
 
 # Days further than this from their month's median are faults, not climate.
@@ -59,9 +60,9 @@ def remove_shifts(days: DataFrame, shifts: DataFrame) -> DataFrame:
 
     Adds the ``next_shift`` after the day, the ``adjustment`` for all later shifts, and ``adjusted_temp``.
     """
-    per_station = shifts.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("shift_date", "shift"))).alias("shifts"))
+    in_order = F.sort_array(F.collect_list(F.struct("shift_date", "shift"))).alias("shifts")
     return (
-        days.join(per_station, "id", "left")
+        days.join(shifts.groupBy("id").agg(in_order), "id", "left")
         .selectExpr("id", "obs_date", "temp", "filter(shifts, entry -> entry.shift_date > obs_date) AS later")
         .selectExpr(
             "id",
@@ -80,11 +81,11 @@ def _departures(days: DataFrame, neighbourhoods: Neighbourhoods) -> DataFrame:
     That median would jump whenever a warm or cold site starts or stops reporting. A median polish
     therefore first takes each station's usual offset out.
     """
-    usual = f"filter(temps, temp -> abs(temp - temps[int(size(temps) / 2)]) <= {_MAX_DAY_DEPARTURE})"
-    months = station_months(days, F.sort_array(F.collect_list("temp")).alias("temps")).selectExpr(
-        "id",
-        "make_date(year, month, 1) AS month",
-        f"aggregate({usual}, 0D, (total, temp) -> total + temp) / size({usual}) AS level",
+    usual = F.expr(f"filter(temps, temp -> abs(temp - temps[int(size(temps) / 2)]) <= {_MAX_DAY_DEPARTURE})")
+    months = (
+        station_months(days, F.sort_array(F.collect_list("temp")).alias("temps"))
+        .withColumn("usual", usual)
+        .select("id", F.expr("make_date(year, month, 1) AS month"), array_mean("usual").alias("level"))
     )
     offset = F.expr("median(IF(neighbours > 0, level - local_median, NULL))").over(Window.partitionBy("id"))
     for _ in range(_LEVELLING_SWEEPS):
@@ -130,7 +131,7 @@ def _split_at_best_step(series: DataFrame, min_shift: float, min_months: int, mi
     score = f"{height} * sqrt(n_before * (n - n_before) / n) / noise"
     step = f"struct({score} AS score, {height} AS height, least(n_before, n - n_before) AS shorter_side, month)"
     is_clear = f"best.score >= {min_score} AND best.height >= {min_shift} AND best.shorter_side >= {min_months}"
-    return sums.select(*series.columns, F.expr(f"max(IF(n_before > 0, {step}, NULL))").over(part).alias("best")).selectExpr(
+    return sums.withColumn("best", F.expr(f"max(IF(n_before > 0, {step}, NULL))").over(part)).selectExpr(
         "id",
         "month",
         "departure",

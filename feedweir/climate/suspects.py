@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.climate.series import has_plausible_value, has_real_date, station_days
-from feedweir.operators.lookup import join_lookup
+from feedweir.operators.skew import join_lookup
 from feedweir.workspace import materialize
 
 # The days around a reading that give it context.
@@ -49,7 +49,8 @@ def score_reviews(reviews: DataFrame, readings: DataFrame, held_out: Column) ->
 
     intercept, weights = -3.0, [1.0] * len(_FEATURES)
     if verdicts.get(False) == 2:
-        training = labelled.where("NOT held_out").select("label", array_to_vector(F.array(*_FEATURES)).alias("features"))
+        features = array_to_vector(F.array(*_FEATURES)).alias("features")
+        training = labelled.where("NOT held_out").select("label", features)
         model = LogisticRegression(regParam=0.001, maxIter=50, tol=1e-4).fit(training)
         intercept, weights = model.intercept, model.coefficients.toArray().tolist()
     log_odds = " + ".join([f"{intercept!r}D", *(f"{weight!r}D * {name}" for weight, name in zip(weights, _FEATURES))])
@@ -71,9 +72,8 @@ def _describe(reviews: DataFrame, readings: DataFrame) -> DataFrame:
         .agg(quartiles)
         .selectExpr("id", "month", "tenths[1] / 10 AS median", "(tenths[2] - tenths[0]) / 10 AS spread")
     )
-    dated = reviews.withColumns(
-        {"reviewed": F.when(has_real_date(), F.make_date("year", "month", "day")), "is_plausible": has_plausible_value()}
-    )
+    reviewed = F.when(has_real_date(), F.make_date("year", "month", "day"))
+    dated = reviews.withColumns({"reviewed": reviewed, "is_plausible": has_plausible_value()})
     shifts = ", ".join(map(str, _NEARBY_DAYS.values()))
     nearby = materialize(
         dated.select("id", "reviewed")

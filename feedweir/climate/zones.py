@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedweir.functions.arrays import array_mean, array_sum
+from feedweir.functions.sql import double_array
 from feedweir.operators.ordered import OrderedGroups
 from feedweir.workspace import materialize
 
@@ -15,12 +17,12 @@ _MONTHS = range(12)
 
 def monthly_profiles(days: DataFrame) -> DataFrame:
     """For stations with days in all calendar months, the ``profile`` of twelve means and their ``mean_temp``."""
-    means = ", ".join(f"avg(temp) FILTER (WHERE month = {index + 1})" for index in _MONTHS)
+    means = [F.expr(f"avg(temp) FILTER (WHERE month = {index + 1})") for index in _MONTHS]
     return (
         days.withColumn("month", F.month("obs_date"))
         .groupBy("id")
-        .agg(F.expr(f"array({means})").alias("profile"))
-        .selectExpr("*", "aggregate(profile, 0D, (total, mean) -> total + mean) / 12 AS mean_temp")
+        .agg(F.array(*means).alias("profile"))
+        .withColumn("mean_temp", array_mean("profile"))
         .where("mean_temp IS NOT NULL")
     )
 
@@ -35,9 +37,9 @@ def cluster_zones(days: DataFrame, zones: int = 6, max_unsettled_share: float =
     profiles = materialize(monthly_profiles(days).withColumn("everyone", F.lit(True)))
     stations = profiles.count()
     ranked = OrderedGroups.of(profiles, ["everyone"], ["mean_temp", "id"]).with_count_before("rank").rows
-    banded = materialize(ranked.selectExpr("id", "mean_temp", "profile", f"{_band('rank', stations, zones)} AS band"))
+    banded = materialize(ranked.select("id", "mean_temp", "profile", _band(stations, zones).alias("band")))
 
-    assignment = "band"
+    assignment = F.col("band")
     centres, _ = _regroup(banded, assignment, assignment)
     while centres:
         nearest = _nearest(centres)
@@ -45,39 +47,41 @@ def cluster_zones(days: DataFrame, zones: int = 6, max_unsettled_share: float =
         if moved <= max_unsettled_share * stations:
             break
         assignment, centres = nearest, new_centres
-    return banded.selectExpr("*", f"{assignment} AS zone_no").selectExpr(
-        "id", "mean_temp", "zone_no", f"{_distance(f'{_literal(centres)}[zone_no]')} AS distance"
-    )
+    distance = _distance(F.element_at(_as_map(centres), F.col("zone_no")))
+    return banded.withColumn("zone_no", assignment).select("id", "mean_temp", "zone_no", distance.alias("distance"))
 
 
-def _band(rank: str, stations: int, zones: int) -> str:
-    """SQL that cuts the ranks into near-equal bands, the larger ones first."""
+def _band(stations: int, zones: int) -> Column:
+    """Cut the ranks into near-equal bands, the larger ones first."""
     size, larger = divmod(stations, zones)
-    return f"int(IF({rank} < {larger * (size + 1)}, {rank} DIV {size + 1}, ({rank} - {larger}) DIV {max(size, 1)}))"
+    return F.expr(f"int(IF(rank < {larger * (size + 1)}, rank DIV {size + 1}, (rank - {larger}) DIV {max(size, 1)}))")
 
 
-def _regroup(profiles: DataFrame, old: str, new: str) -> tuple[Centres, int]:
+def _regroup(profiles: DataFrame, old: Column, new: Column) -> tuple[Centres, int]:
     """The centres of the ``new`` assignment, and the number of stations that it moves."""
-    centre = f"array({', '.join(f'avg(profile[{index}])' for index in _MONTHS)})"
+    centre = F.array(*(F.expr(f"avg(profile[{index}])") for index in _MONTHS))
     zones = (
-        profiles.selectExpr("profile", f"{old} AS old_zone", f"{new} AS zone")
+        profiles.select("profile", old.alias("old_zone"), new.alias("zone"))
         .groupBy("zone")
-        .agg(F.expr(centre).alias("centre"), F.expr("count_if(zone != old_zone)").alias("moved"))
+        .agg(centre.alias("centre"), F.expr("count_if(zone != old_zone)").alias("moved"))
         .collect()
     )
     return {row.zone: row.centre for row in zones}, sum(row.moved for row in zones)
 
 
-def _literal(centres: Centres) -> str:
-    entries = (f"{zone}, array({', '.join(f'{mean!r}D' for mean in centre)})" for zone, centre in centres.items())
-    return f"CAST(map({', '.join(entries)}) AS MAP<INT, ARRAY<DOUBLE>>)"
+def _as_map(centres: Centres) -> Column:
+    entries = ", ".join(f"{zone}, {double_array(centre)}" for zone, centre in centres.items())
+    return F.expr(f"CAST(map({entries}) AS MAP<INT, ARRAY<DOUBLE>>)")
+
+
+def _distance(centre: Column) -> Column:
+    return F.sqrt(array_sum(F.zip_with("profile", centre, lambda own, central: F.pow(own - central, 2))))
 
 
-def _distance(centre: str) -> str:
-    return f"sqrt(aggregate(zip_with(profile, {centre}, (a, b) -> (a - b) * (a - b)), 0D, (total, term) -> total + term))"
+def _nearest(centres: Centres) -> Column:
+    """Distances are cut to ten decimals so that noise in the last digits cannot move a station to and fro."""
 
+    def choice(entry: Column) -> Column:
+        return F.struct(F.rint(_distance(entry.value) * 1e10).alias("distance"), entry.key.alias("zone"))
 
-def _nearest(centres: Centres) -> str:
-    """Distances are rounded so that noise in the last digits cannot move a station back and forth."""
-    choice = f"struct(round({_distance('centre.value')}, 10) AS distance, centre.key AS zone)"
-    return f"array_min(transform(map_entries({_literal(centres)}), centre -> {choice})).zone"
+    return F.array_min(F.transform(F.map_entries(_as_map(centres)), choice)).zone

@@ -62,9 +62,15 @@ def compare(number: str, operator: str, bound: Decimal | int) -> str:
         in_doubt = f"octet_length({number}) > {_DOUBLE_DIGITS} AND {in_doubt}"
 
     sizes = [f"({_magnitude(number)}, {_digits(number)})", f"({magnitude}D, '{digits}')"]
-    exact = f" {operator} ".join(reversed(sizes) if sign < 0 else sizes)
-    if float(Decimal(bound)) == 0:
-        exact = f"IF({sign} != 0 AND {_sign(number)} = {sign}, {exact}, {_sign(number)} {operator} {sign})"
+    by_size = f" {operator} ".join(reversed(sizes) if sign < 0 else sizes)
+    by_sign = f"{_sign(number)} {operator} {sign}"
+    if sign == 0:
+        exact = by_sign
+    elif float(Decimal(bound)) == 0:
+        # Only a bound too small for a double rounds like numbers of another sign.
+        exact = f"IF({_sign(number)} = {sign}, {by_size}, {by_sign})"
+    else:
+        exact = by_size
     return f"IF({in_doubt}, {seldom(exact)}, {rounded} {operator} {rounded_bound})"
 
 

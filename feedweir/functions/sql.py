@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import itertools
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 # Characters that would end a literal, start an escape or trigger ${variable} substitution.
 _UNSAFE = re.compile(r"['\x00-\x1f\ud800-\udfff]|\$(?=\{)")
@@ -29,6 +29,14 @@ def string_array(texts: Iterable[str]) -> str:
     return f"CAST(array({', '.join(map(quote, texts))}) AS ARRAY<STRING>)"
 
 
+def double_array(numbers: Iterable[float]) -> str:
+    return "CAST(array(" + ", ".join(f"{number!r}D" for number in numbers) + ") AS ARRAY<DOUBLE>)"
+
+
+def struct(fields: Mapping[str, str]) -> str:
+    return "named_struct(" + ", ".join(f"{quote(name)}, {value}" for name, value in fields.items()) + ")"
+
+
 def all_of(conditions: Iterable[str]) -> str:
     return "(" + (" AND ".join(conditions) or "true") + ")"
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.operators.lookup import join_lookup
+from feedweir.operators.skew import join_lookup
 from feedweir.workspace import materialize
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from feedweir.functions import decimals
 from feedweir.functions.json_tokens import has_type, is_quoted_number, text_of
-from feedweir.functions.sql import any_of, case, let, once, quote, seldom
+from feedweir.functions.sql import any_of, case, let, once, quote, seldom, struct
 from feedweir.operators.parse import token_column
 from feedweir.schemas import Field, Record
 
@@ -34,7 +34,8 @@ def conform(parsed: DataFrame, record: Record) -> DataFrame:
 
 def converted_fields(record: Record) -> str:
     """SQL for the column ``converted`` that ``fits``, ``misfit`` and ``named_fields`` read."""
-    return once("named_struct(" + ", ".join(f"'f{i}', {_value(field)}" for i, field in enumerate(record.fields)) + ")")
+    # Fields go by number here, since their names may differ only in case.
+    return once(struct({f"f{i}": _value(field) for i, field in enumerate(record.fields)}))
 
 
 def fits(record: Record, converted: str = "converted") -> str:
@@ -43,13 +44,13 @@ def fits(record: Record, converted: str = "converted") -> str:
 
 
 def misfit(record: Record) -> str:
-    not_an_object = ("NOT root_type <=> 'object'", "named_struct('field', '', 'reason', 'line is not an object')")
+    not_an_object = ("NOT root_type <=> 'object'", struct({"field": "''", "reason": "'line is not an object'"}))
     first = case([not_an_object, *((_is_unfit(field, value), _misfit(field)) for field, value in _values(record))])
     return f"IF({fits(record)}, NULL, {seldom(first)})"
 
 
 def named_fields(record: Record) -> str:
-    return "named_struct(" + ", ".join(f"{quote(field.name)}, {value}" for field, value in _values(record)) + ")"
+    return struct({field.name: value for field, value in _values(record)})
 
 
 def _values(record: Record, converted: str = "converted") -> list[tuple[Field, str]]:
@@ -84,14 +85,15 @@ def _as_number(token: str) -> str:
 
 
 def _is_unfit(field: Field, value: str) -> str:
-    token = token_column(field.name)
-    unusable = f"{value} IS NULL"
+    unfit = f"{value} IS NULL"
+    if field.nullable:
+        unfit += f" AND coalesce(NOT {has_type(token_column(field.name), 'null')}, {not field.default})"
     if isinstance(field.data_type, T.FractionalType):
-        unusable += f" OR abs({value}) = double('Infinity')"
-    return case([(f"{token} IS NULL", str(not field.default)), (has_type(token, "null"), str(not field.nullable))], unusable)
+        unfit += f" OR abs({value}) <=> double('Infinity')"
+    return f"({unfit})"
 
 
 def _misfit(field: Field) -> str:
     does_not_fit = f"'value does not fit type {field.data_type.simpleString()}'"
     reason = f"IF({token_column(field.name)} IS NULL, 'key is absent and has no default', {does_not_fit})"
-    return f"named_struct('field', {quote(field.name)}, 'reason', {reason})"
+    return struct({"field": quote(field.name), "reason": reason})

@@ -9,13 +9,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedweir.operators.lookup import join_lookup
+from feedweir.operators.skew import MAX_GROUP_ROWS, heavy_keys, join_lookup
 from feedweir.workspace import materialize
 
-MAX_CHUNK_ROWS = 2_000_000
-
-# Sampled rows to expect from a group of the greatest size that is left whole.
-_SAMPLE_HITS = 100
+# The chunk number of a group that was not cut.
 _WHOLE = -1
 
 
@@ -34,29 +31,19 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_rows: int = MAX_CHUNK_ROWS
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_rows: int = MAX_GROUP_ROWS
     ) -> OrderedGroups:
-        """Cut up the groups with more than about ``max_rows`` rows. Pass a stored or cached frame.
-
-        A sample finds those groups. It decides only where the cuts fall, never what is computed.
-        """
-        whole = cls(rows.withColumn("_chunk", F.lit(_WHOLE)), keys, order, has_chunks=False)
-        if rows.count() <= max_rows:
-            return whole
-        fraction = min(1.0, _SAMPLE_HITS / max_rows)
-        sizes = rows.sample(fraction, seed=0).groupBy(*keys).agg((F.count("*") / fraction).alias("_size"))
-        large = materialize(sizes.where(F.col("_size") > max_rows))
-        large_rows = large.agg(F.sum("_size")).first()[0]
-        if not large_rows:
-            return whole
-
-        large_keys = large.select(*keys)
-        ranges = join_lookup(rows, large_keys, keys, "semi").repartitionByRange(
-            math.ceil(large_rows / max_rows), *keys, *order
-        )
+        """Cut up the groups with more than about ``max_rows`` rows. Pass a stored frame."""
+        whole = rows.withColumn("_chunk", F.lit(_WHOLE))
+        heavy = heavy_keys(rows, keys, max_rows)
+        if heavy is None:
+            return cls(whole, keys, order, has_chunks=False)
+
+        large = join_lookup(rows, heavy, keys, "semi")
+        ranges = large.repartitionByRange(math.ceil(large.count() / max_rows), *keys, *order)
         # Range borders differ from one evaluation to the next, so the chunk numbers have to be stored.
         chunks = materialize(ranges.withColumn("_chunk", F.spark_partition_id()))
-        others = join_lookup(whole.chunked, large_keys, keys, "anti")
+        others = join_lookup(whole, heavy, keys, "anti")
         return cls(others.unionByName(chunks), keys, order, has_chunks=True)
 
     @property

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedweir.functions.sql import identifier, quote
-from feedweir.operators.ordered import MAX_CHUNK_ROWS, OrderedGroups
+from feedweir.operators.ordered import OrderedGroups
 from feedweir.operators.parse import string_value
 from feedweir.operators.route import INVALID, OK, PARSE_ERROR, rejected, with_status
+from feedweir.operators.skew import MAX_GROUP_ROWS
+from feedweir.operators.validate import FAULT_NAMES
 from feedweir.workspace import materialize
 
 # Items that the frequency sketch tracks for each one it may have to report. Its error is below
@@ -24,8 +26,8 @@ def reject_rates(routed: DataFrame, key: str) -> DataFrame:
     Lines without such a value form the NULL group. Ties go to the first pointer, then keyword.
     """
     per_violation = (
-        routed.selectExpr(f"{string_value(key)} AS sender", "status", "posexplode_outer(violations) AS (nth, violation)")
-        .selectExpr("sender", "status", "coalesce(nth, 0) = 0 AS counts_line", "violation.pointer", "violation.keyword")
+        routed.selectExpr(f"{string_value(key)} AS sender", "status", "posexplode_outer(violations) AS (nth, fault)")
+        .selectExpr("sender", "status", "coalesce(nth, 0) = 0 AS counts_line", "fault.pointer", "fault.keyword")
         .groupBy("sender", "pointer", "keyword")
         .agg(
             F.count("*").alias("violations"),
@@ -67,7 +69,7 @@ def frequent_offenders(routed: DataFrame, key: str, share: float = 0.01) -> Data
     )
 
 
-def reject_bursts(routed: DataFrame, min_lines: int = 5, max_rows: int = MAX_CHUNK_ROWS) -> DataFrame:
+def reject_bursts(routed: DataFrame, min_lines: int = 5, max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """The unbroken runs of at least ``min_lines`` rejected lines within each file.
 
     Two rejected lines are in the same run if equally many accepted lines come before them.
@@ -95,7 +97,7 @@ def sample_by_reason(routed: DataFrame, size: int = 20, seed: int = 0) -> DataFr
     The lines with the smallest hashes are drawn, so the sample does not depend on how the input is
     ordered or split, and each task passes on only its own best ``size`` lines per reason.
     """
-    reasons = "coalesce(transform(violations, violation -> violation.pointer || ':' || violation.keyword), array(status))"
+    reasons = f"coalesce({FAULT_NAMES}, array(status))"
     candidates = materialize(rejected(routed).selectExpr(f"explode({reasons}) AS reason", "line_id", "raw"))
     draw = Window.partitionBy("reason").orderBy(F.xxhash64(F.lit(seed), "reason", "line_id"), "line_id")
     drawn = candidates.withColumn("nth", F.row_number().over(draw)).where(F.col("nth") <= size).drop("nth")

@@ -50,5 +50,6 @@ def _unquoted(token: str) -> Column:
 
 
 def _as_integer(token: str) -> Column:
-    is_whole = f"IF({has_type(token, 'number')} AND NOT {has_type(token, 'integer')}, {decimals.is_multiple(token, 1)}, false)"
+    has_fraction = f"{has_type(token, 'number')} AND NOT {has_type(token, 'integer')}"
+    is_whole = f"IF({has_fraction}, {decimals.is_multiple(token, 1)}, false)"
     return F.expr(f"coalesce(IF({is_whole}, string({decimals.integer_part(token)}), NULL), {token})")

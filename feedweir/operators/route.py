@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 
-from feedweir.functions.sql import case, identifier, once, quote
+from feedweir.functions.sql import case, once, quote
 from feedweir.operators.conform import converted_fields, fits, misfit, named_fields
 from feedweir.operators.parse import parse_lines
 from feedweir.operators.validate import reports, verdict
 from feedweir.schemas import Feed
-from feedweir.workspace import cached
 
 PARSE_ERROR = "parse_error"
 INVALID = "invalid"
@@ -35,16 +31,16 @@ def route_parsed(parsed: DataFrame, feed: Feed) -> DataFrame:
         ],
         quote(OK),
     )
-    return (
-        parsed.selectExpr("*", f"{verdict(feed.input_schema)} AS valid", f"{converted_fields(feed.record)} AS converted")
-        .selectExpr(
-            "*",
-            f"{once(status)} AS status",
-            f"{reports(feed.input_schema)} AS violations",
-            f"IF(valid, {misfit(feed.record)}, NULL) AS misfit",
-            f"{named_fields(feed.record)} AS record",
-        )
-        .drop("converted")
+    # This is ``validate`` and ``conform`` side by side, which copies each row twice instead of four times.
+    judged = parsed.selectExpr(
+        "*", f"{verdict(feed.input_schema)} AS valid", f"{converted_fields(feed.record)} AS converted"
+    )
+    return judged.selectExpr(
+        "* EXCEPT (converted)",
+        f"{once(status)} AS status",
+        f"{reports(feed.input_schema)} AS violations",
+        f"IF(valid, {misfit(feed.record)}, NULL) AS misfit",
+        f"{named_fields(feed.record)} AS record",
     )
 
 
@@ -63,18 +59,5 @@ def rejected(routed: DataFrame) -> DataFrame:
 
 def outcomes(routed: DataFrame, *keep: str) -> DataFrame:
     """Only what outputs need: besides ``keep``, the record, and the text and reasons of a rejected line."""
-    return routed.selectExpr(*keep, "status", "record", f"IF(status = {quote(OK)}, NULL, raw) AS raw", "violations", "misfit")
-
-
-@contextmanager
-def cached_outcomes(routed: DataFrame, *keep: str) -> Iterator[DataFrame]:
-    """``outcomes``, cached so that each line is parsed once for all outputs.
-
-    The record is cached field by field, because the cache compresses plain columns but not structs.
-    """
-    names = routed.schema["record"].dataType.names
-    apart = [f"record.{identifier(name)} AS _field{i}" for i, name in enumerate(names)]
-    together = ", ".join(f"{quote(name)}, _field{i}" for i, name in enumerate(names))
-    others = [*keep, "status", "raw", "violations", "misfit"]
-    with cached(outcomes(routed, *keep).selectExpr(*others, *apart)) as flat:
-        yield flat.selectExpr(*others, f"named_struct({together}) AS record")
+    rejected_text = f"IF(status = {quote(OK)}, NULL, raw) AS raw"
+    return routed.selectExpr(*keep, "status", "record", rejected_text, "violations", "misfit")

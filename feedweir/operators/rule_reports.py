@@ -75,8 +75,6 @@ def numbers_at_bounds(lines: DataFrame, schema: InputSchema) -> DataFrame:
 
 def shape_violations(lines: DataFrame, schema: InputSchema) -> DataFrame:
     """The root's violations of rules on its set of keys, with ``key_count`` and the ``undeclared`` keys."""
-    violations = find_violations(lines, schema)
-    return (
-        violations.where((F.col("pointer") == "") & F.col("keyword").isin(*_SHAPE_KEYWORDS))
-        .selectExpr("*", f"size({ROOT.keys()}) AS key_count", f"{ROOT.undeclared_keys(schema.properties)} AS undeclared")
-    )
+    about_keys = (F.col("pointer") == "") & F.col("keyword").isin(*_SHAPE_KEYWORDS)
+    details = {"key_count": F.size(ROOT.keys()), "undeclared": F.expr(ROOT.undeclared_keys(schema.properties))}
+    return find_violations(lines, schema).where(about_keys).withColumns(details)

@@ -8,7 +8,7 @@ from decimal import Decimal
 from typing import NamedTuple
 
 from feedweir.functions import decimals, json_tokens
-from feedweir.functions.sql import all_of, any_of, case, let, quote, string_array, variable
+from feedweir.functions.sql import all_of, any_of, let, quote, string_array, variable
 from feedweir.operators.parse import ROOT_TOKEN, token_column
 from feedweir.schemas import patterns
 from feedweir.schemas.documents import dump
@@ -97,21 +97,20 @@ class Check(NamedTuple):
     expected: str
     found: str
 
-    def only_for(self, place: Place, type_name: str) -> Check:
-        return self._replace(fails=f"IF({place.has_type(type_name)}, {self.fails}, false)")
-
-    def violation(self, place: Place) -> str:
-        return (
+    def if_failed(self, place: Place, otherwise: str = "array()") -> str:
+        """SQL for an array of this check's violation if it fails."""
+        violation = (
             f"named_struct('pointer', {place.pointer}, 'keyword', '{self.keyword}', 'message', {quote(self.message)},"
             f" 'expected', {quote(self.expected)}, 'found', string({self.found}))"
         )
+        return f"IF({self.fails}, array({violation}), {otherwise})"
 
 
 def passes(rules: Rules, place: Place = ROOT) -> str:
     """Whether the value satisfies the rules. Stops at the first failure and builds no report."""
 
     def conditions(opened: Place) -> Iterator[str]:
-        for check in (*_type_checks(rules, opened), *_value_checks(rules, opened)):
+        for check in _value_checks(rules, opened):
             yield f"NOT ({check.fails})"
         for key, inner in rules.get("properties", {}).items():
             yield f"({opened.member(key)} IS NULL OR {passes(inner, opened.child(key))})"
@@ -120,7 +119,8 @@ def passes(rules: Rules, place: Place = ROOT) -> str:
             each = passes(rules["items"], Place(item, opened.pointer))
             yield f"coalesce(forall({opened.items}, {item} -> {each}), true)"
 
-    return _open(rules, place, lambda opened: all_of(conditions(opened)))
+    holds = _open(rules, place, lambda opened: all_of(conditions(opened)))
+    return f"IF({_type_check(rules, place).fails}, false, {holds})" if "type" in rules else holds
 
 
 def violations(rules: Rules, place: Place = ROOT) -> str:
@@ -139,15 +139,13 @@ def violations(rules: Rules, place: Place = ROOT) -> str:
             yield f"coalesce(flatten(transform({opened.items}, ({item}, {index}) -> {each})), array())"
 
     def report(opened: Place) -> str:
-        own = [f"IF({check.fails}, array({check.violation(opened)}), array())" for check in _value_checks(rules, opened)]
-        inner = list(inside(opened))
+        own, inner = [check.if_failed(opened) for check in _value_checks(rules, opened)], list(inside(opened))
         if own and inner:
-            found = let(_joined(own), lambda first: f"IF(size({first}) > 0, {first}, {_joined(inner)})")
-        else:
-            found = _joined(own + inner)
-        return case([(check.fails, f"array({check.violation(opened)})") for check in _type_checks(rules, opened)], found)
+            return let(_joined(own), lambda first: f"IF(size({first}) > 0, {first}, {_joined(inner)})")
+        return _joined(own + inner)
 
-    return _open(rules, place, report)
+    found = _open(rules, place, report)
+    return _type_check(rules, place).if_failed(place, found) if "type" in rules else found
 
 
 def allowed_types(rules: Rules) -> list[str]:
@@ -175,19 +173,20 @@ def _open(rules: Rules, place: Place, body: Callable[[Place], str]) -> str:
     return place.with_members(with_items) if rules.keys() & _OBJECT_KEYWORDS else with_items(place)
 
 
-def _type_checks(rules: Rules, place: Place) -> Iterator[Check]:
-    if "type" in rules:
-        names = allowed_types(rules)
-        fails = f"NOT {any_of(map(place.has_type, names))}"
-        yield Check("type", fails, "value has the wrong type", " or ".join(names), place.type_name())
+def _type_check(rules: Rules, place: Place) -> Check:
+    names = allowed_types(rules)
+    fails = f"NOT {any_of(map(place.has_type, names))}"
+    return Check("type", fails, "value has the wrong type", " or ".join(names), place.type_name())
 
 
 def _value_checks(rules: Rules, place: Place) -> Iterator[Check]:
-    """All checks but ``type``. A keyword made for one type lets the other types pass."""
+    """The checks for a value that has passed ``type``. A keyword made for one type lets the others pass."""
     families = {"number": _number_checks, "string": _string_checks, "object": _object_checks, "array": _array_checks}
+    possible = {name.replace("integer", "number") for name in allowed_types(rules)}
     for type_name, family in families.items():
         for check in family(rules, place):
-            yield check.only_for(place, type_name)
+            guarded = f"IF({place.has_type(type_name)}, {check.fails}, false)"
+            yield check if possible == {type_name} else check._replace(fails=guarded)
     yield from _enum_checks(rules, place)
     yield from _combinator_checks(rules, place)
 
@@ -218,9 +217,8 @@ def _object_checks(rules: Rules, place: Place) -> Iterator[Check]:
     if rules.get("additionalProperties") is False:
         declared = list(rules.get("properties", {}))
         extra = place.undeclared_keys(declared)
-        yield Check(
-            "additionalProperties", f"size({extra}) > 0", "object has undeclared keys", dump(declared), f"to_json({extra})"
-        )
+        message = "object has undeclared keys"
+        yield Check("additionalProperties", f"size({extra}) > 0", message, dump(declared), f"to_json({extra})")
     yield from _size_checks(rules, "Properties", f"size({place.keys()})", "keys")
 
 

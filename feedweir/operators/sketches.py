@@ -18,7 +18,7 @@ _QUANTILE_ACCURACY = 5000
 def distinct_summaries(rows: DataFrame, by: str, **counted: Sequence[str]) -> DataFrame:
     """Per group, ``row_count`` and, under each given name, a HyperLogLog sketch of those columns' values."""
     # Hashing first joins several columns, and keeps the empty string, which a sketch would skip.
-    sketches = [F.hll_sketch_agg(F.xxhash64(*columns), _LOG2_REGISTERS).alias(name) for name, columns in counted.items()]
+    sketches = [F.hll_sketch_agg(F.xxhash64(*counted[name]), _LOG2_REGISTERS).alias(name) for name in counted]
     return rows.groupBy(by).agg(F.count("*").alias("row_count"), *sketches)
 
 

@@ -1,4 +1,4 @@
-"""Join many rows to one row per key when a single key may hold a large share of the rows."""
+"""Finding, and joining on, keys that hold a large share of all rows."""
 
 from __future__ import annotations
 
@@ -9,12 +9,32 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedweir.functions.sql import identifier
+from feedweir.workspace import materialize
+
+# The most rows of one key that are left to a single task.
+MAX_GROUP_ROWS = 2_000_000
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # Keys with at least this share of the rows are salted. At most 1 / HOT_SHARE keys can have it.
 HOT_SHARE = 0.001
 
+# Sampled rows to expect from a key that is just at the limit.
+_SAMPLE_HITS = 100
+
+
+def heavy_keys(rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROUP_ROWS) -> DataFrame | None:
+    """The keys with more than about ``max_rows`` rows, or None if there are none.
+
+    They are found in a sample, which decides only how a job spreads its work, never what it computes.
+    """
+    if rows.count() <= max_rows:
+        return None
+    fraction = min(1.0, _SAMPLE_HITS / max_rows)
+    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    heavy = materialize(sampled.where(F.col("count") > max_rows * fraction).select(*keys))
+    return None if heavy.isEmpty() else heavy
+
 
 def join_lookup(
     rows: DataFrame,
@@ -25,9 +45,9 @@ def join_lookup(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which no task receives all rows of a frequent key.
 
-    The lookup is measured and broadcast if it is small. Otherwise both sides are shuffled, with the
-    rows of frequent keys dealt over many tasks and their lookup rows copied to each. Either side
-    may be read twice, so pass stored or cached frames.
+    The lookup must have few rows per key. It is measured, and broadcast if it is small. Otherwise
+    both sides are shuffled, with the rows of frequent keys dealt over many tasks and their lookup
+    rows copied to each. Either side may be read twice, so both should be cheap to compute.
     """
     if _size_in_bytes(lookup) <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
@@ -43,7 +63,8 @@ def join_lookup(
 
 
 def _size_in_bytes(frame: DataFrame) -> int:
-    """Eight bytes per value, plus the contents of text columns."""
-    texts = [field.name for field in frame.schema if isinstance(field.dataType, T.StringType | T.BinaryType)]
-    terms = [f"{8 * (len(frame.columns) + 1)}L", *(f"coalesce(octet_length({identifier(name)}), 0)" for name in texts)]
+    """Eight bytes per value, plus the text of the values that are not of fixed size."""
+    fixed = T.NumericType | T.BooleanType | T.DateType | T.TimestampType | T.TimestampNTZType
+    others = [identifier(field.name) for field in frame.schema if not isinstance(field.dataType, fixed)]
+    terms = [f"{8 * (len(frame.columns) + 1)}L", *(f"coalesce(octet_length(string({name})), 0)" for name in others)]
     return frame.selectExpr(f"coalesce(sum({' + '.join(terms)}), 0)").first()[0]

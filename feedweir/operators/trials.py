@@ -45,12 +45,12 @@ def count_fitting(lines: DataFrame, records: Mapping[str, Record]) -> DataFrame:
 
 def changed_verdicts(lines: DataFrame, present: InputSchema, candidates: Mapping[str, InputSchema]) -> DataFrame:
     """The lines on which a candidate disagrees with the present schema, with ``schema_name`` and ``effect``."""
-    # The leading NULL gives the array a type even without candidates.
-    dissenters = ["string(NULL)", *(f"IF(valid{i} != valid0, {quote(name)}, NULL)" for i, name in enumerate(candidates, 1))]
+    names = [f"IF(valid{i} != valid0, {quote(name)}, NULL)" for i, name in enumerate(candidates, start=1)]
+    dissenters = ", ".join(names) or "string(NULL)"
     return (
         _verdicts(lines, [present, *candidates.values()])
-        .where(f"coalesce({', '.join(dissenters)}) IS NOT NULL")
-        .selectExpr("*", f"explode(array_compact(array({', '.join(dissenters)}))) AS schema_name")
+        .where(f"coalesce({dissenters}) IS NOT NULL")
+        .selectExpr("*", f"explode(array_compact(array({dissenters}))) AS schema_name")
         .selectExpr("schema_name", *lines.columns, "IF(valid0, 'rejected', 'admitted') AS effect")
     )
 

@@ -17,6 +17,9 @@ CATEGORIES = {
 }
 OTHER_CATEGORY = "OTHER_VALIDATION"
 
+# SQL for a short name of each of a line's violations, such as '/month:maximum'.
+FAULT_NAMES = "transform(violations, violation -> violation.pointer || ':' || violation.keyword)"
+
 
 def category_of(keyword: str) -> str:
     """SQL for the error category of a keyword."""

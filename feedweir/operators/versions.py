@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.operators.ordered import MAX_CHUNK_ROWS, OrderedGroups
+from feedweir.operators.ordered import OrderedGroups
+from feedweir.operators.skew import MAX_GROUP_ROWS
 
 # The order in which lines arrived. The line's id settles ties.
 ARRIVAL = ("landed_at", "line_id")
@@ -21,10 +22,10 @@ def last_arrivals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> Dat
     return grouped.select(*keys, "last.*", *totals)
 
 
-def value_history(rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_CHUNK_ROWS) -> DataFrame:
+def value_history(rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """One row per stretch of arrivals with the same ``value``, with the period in which it held.
 
-    ``valid_to`` is NULL for the current version. Pass a stored or cached frame.
+    ``valid_to`` is NULL for the current version. Pass a stored frame.
     """
     versions = (
         OrderedGroups.of(rows, keys, ARRIVAL, max_rows)
@@ -38,6 +39,18 @@ def value_history(rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_CHUN
     )
 
 
+def novelty_per_file(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Per ``source_file``: its ``readings``, how many of them it was the first to deliver, and the share resent."""
+    firsts = rows.groupBy(*identity).agg(F.min_by("source_file", F.struct(*ARRIVAL)).alias("source_file"))
+    return (
+        rows.selectExpr("source_file", "false AS is_first")
+        .union(firsts.selectExpr("source_file", "true AS is_first"))
+        .groupBy("source_file")
+        .agg(F.expr("count_if(NOT is_first)").alias("readings"), F.count_if("is_first").alias("new_readings"))
+        .selectExpr("*", "(readings - new_readings) / readings AS resent_share")
+    )
+
+
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that occur more than once, and whether their copies disagree on ``value``."""
     return (

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir import files
-from feedweir.operators.lookup import join_lookup
+from feedweir.operators.skew import join_lookup
 from feedweir.sinks.dataset import Dataset
-from feedweir.workspace import cached
+from feedweir.workspace import staged
 
 MAX_FILE_ROWS = 10_000_000
 
@@ -32,7 +32,7 @@ def write_balanced_files(rows: DataFrame, target: Dataset, min_files: int = 50,
     full, so however uneven the deal is, at most k files are not full and there are at most 2k.
     """
     by = list(target.partition_by)
-    with cached(rows.groupBy(*by).agg(F.count("*").alias("_rows"))) as sizes:
+    with staged(rows.groupBy(*by).agg(F.count("*").alias("_rows"))) as sizes:
         total = sizes.agg(F.sum("_rows")).first()[0] or 0
         limit = max(1, min(math.ceil(total / min_files), max_rows))
         # The input split takes part in the hash so that identical rows are dealt out as well.

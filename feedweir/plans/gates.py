@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from feedweir.operators.audit import with_failed_fields
 from feedweir.operators.counters import rejects_exceed, status_counts
-from feedweir.operators.lookup import join_lookup
-from feedweir.operators.route import accepted, cached_outcomes, route
+from feedweir.operators.route import accepted, outcomes, route
+from feedweir.operators.skew import join_lookup
 from feedweir.plans.output import Output, load
 from feedweir.schemas import Feed
 from feedweir.session import run_together
 from feedweir.sinks.dataset import Dataset
-from feedweir.workspace import materialize
+from feedweir.workspace import materialize, staged
 
 
 class Gated(NamedTuple):
@@ -35,7 +35,7 @@ def gate_files(
     verbatim = lines.select("source_file", "raw")
     gated = Gated(output.dataset(feed.record, lines.schema["source_file"]), output.quarantine(verbatim.schema))
 
-    with cached_outcomes(route(lines, feed), "source_file") as routed:
+    with staged(outcomes(route(lines, feed), "source_file")) as routed:
         scores = materialize(
             routed.groupBy("source_file")
             .agg(F.count("*").alias("line_count"), *status_counts())

@@ -11,11 +11,12 @@ from pyspark.sql.types import StructField, StructType
 
 from feedweir import files
 from feedweir.operators.counters import Counters, count_lines
-from feedweir.operators.route import accepted, cached_outcomes
+from feedweir.operators.route import accepted, outcomes
 from feedweir.schemas import Record
 from feedweir.session import run_together
 from feedweir.sinks.dataset import Dataset
 from feedweir.sinks.reject_logs import RejectLogs
+from feedweir.workspace import staged
 
 log = logging.getLogger(__name__)
 
@@ -52,10 +53,14 @@ class Output:
 def load(routed: DataFrame, logs: RejectLogs, store: Callable[[DataFrame], None], *keep: str) -> Counters:
     """Count routed lines, log the rejected ones and hand the accepted ones to ``store``, parsing once.
 
-    Counting comes first and reads all input, so unreadable input fails the job before it writes.
+    All input is read before any output is touched, so unreadable input fails the job without harm.
     """
-    with cached_outcomes(routed, *keep) as lines:
-        counters = count_lines(lines)
-        run_together(routed.sparkSession, lambda: store(accepted(lines, *keep)), lambda: logs.write(lines))
+    with staged(outcomes(routed, *keep)) as lines:
+        counters, *_ = run_together(
+            routed.sparkSession,
+            lambda: count_lines(lines),
+            lambda: store(accepted(lines, *keep)),
+            lambda: logs.write(lines),
+        )
     log.info("%s", counters)
     return counters

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from feedweir.operators.counters import Counters
-from feedweir.operators.lookup import join_lookup
 from feedweir.operators.route import route
+from feedweir.operators.skew import join_lookup
 from feedweir.operators.versions import ARRIVAL, last_arrivals
 from feedweir.plans.output import Output, load
 from feedweir.schemas import Feed
 from feedweir.sinks.dataset import Dataset
 from feedweir.sinks.journal import rewrite_once
-from feedweir.workspace import cached
+from feedweir.workspace import staged
 
 # A merged row records which merge wrote it and whether it replaced stored rows.
 _MERGE_COLUMNS = (StructField("merge_id", StringType()), StructField("outcome", StringType()))
@@ -75,7 +75,7 @@ def merge_lines(lines: DataFrame, feed: Feed, output: Output, keys: Sequence[str
         return kept.unionByName(merged.withColumn("merge_id", F.lit(merge_id)))
 
     def store(rows: DataFrame) -> None:
-        with cached(last_arrivals(rows, keys).drop(*ARRIVAL)) as winners:
+        with staged(last_arrivals(rows, keys).drop(*ARRIVAL)) as winners:
             rewrite_once(lines.sparkSession, dataset, merge_id, lambda stored: merge(stored, winners))
 
     return MergeResult(dataset, merge_id, load(route(lines, feed), output.reject_logs, store, *ARRIVAL))

@@ -1,15 +1,10 @@
 """What the queries of ``ingestion`` return, as DuckDB SQL."""
 
-from feedweir.queries.inputs_sql import DAILY_LINES, JUDGED, NUMBER, PARSED, ROUTED_DAILY_LINES
+from feedweir.queries.inputs_sql import DAILY_LINES, JUDGED, LENIENT_NUMBERS, PARSED, ROUTED_DAILY_LINES
 
 ACCEPTED_READINGS = f"{ROUTED_DAILY_LINES} SELECT id, year, month, day, value FROM accepted"
 
-CONVERTIBLE_READINGS = f"""{DAILY_LINES}, {PARSED},
-numbers AS (
-    SELECT *, CASE WHEN kind = 'boolean' THEN (text = 'true')::DOUBLE
-        WHEN regexp_full_match(text, '{NUMBER}') THEN try_cast(text AS DOUBLE) END AS number
-    FROM members
-)
+CONVERTIBLE_READINGS = f"""{DAILY_LINES}, {PARSED}, {LENIENT_NUMBERS}
 SELECT coalesce(max(text) FILTER (key = 'id'), 'NULL') AS id,
     try_cast(trunc(max(number) FILTER (key = 'year')) AS INT) AS year,
     try_cast(trunc(max(number) FILTER (key = 'month')) AS INT) AS month,

@@ -101,4 +101,12 @@ missing AS (
     ANTI JOIN members USING (line_id, key)
 )"""
 
+# After ``PARSED``: the members with the number that each counts as when no input schema applies.
+LENIENT_NUMBERS = f"""
+numbers AS (
+    SELECT *, CASE WHEN kind = 'boolean' THEN (text = 'true')::DOUBLE
+        WHEN regexp_full_match(text, '{NUMBER}') THEN try_cast(text AS DOUBLE) END AS number
+    FROM members
+)"""
+
 FOLDED_KEY = "translate(trim(members.key, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedweir.functions.text import single_line
 from feedweir.operators import reject_reports, rule_reports
 from feedweir.operators.profile import profile_paths
+from feedweir.operators.validate import FAULT_NAMES
 from feedweir.plans.recovery import load_repaired, replay_history
 from feedweir.queries import inputs
 from feedweir.schemas import Feed
@@ -27,7 +28,7 @@ def validation_reject_log_grouped(spark: SparkSession, data_dir: str) -> DataFra
     """The validation log in its grouped layout: each invalid line once, with its faults in order."""
     logs = _new_logs(spark, grouped=True)
     logs.write_validation(inputs.routed_daily_lines(spark, data_dir))
-    faults = "array_join(transform(violations, violation -> violation.pointer || ':' || violation.keyword), ',')"
+    faults = f"array_join({FAULT_NAMES}, ',')"
     return logs.read_validation(spark).selectExpr("raw", "size(violations) AS message_count", f"{faults} AS faults")
 
 

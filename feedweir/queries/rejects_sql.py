@@ -17,7 +17,9 @@ FROM routed JOIN violations USING (line_id) GROUP BY line_id, raw
 
 MALFORMED_LINES = f"{DAILY_LINES}, {PARSED} SELECT raw FROM parsed WHERE root_type IS NULL"
 
-FLAT_ENTRIES = r"SELECT entry_id, coalesce(regexp_replace(entry, '[\r\n]', '', 'g'), 'NOTHING') AS flat_text FROM reject_log"
+FLAT_ENTRIES = r"""
+SELECT entry_id, coalesce(regexp_replace(entry, '[\r\n]', '', 'g'), 'NOTHING') AS flat_text FROM reject_log
+"""
 
 _READABLE_ENTRIES = r"""
 WITH halves AS (

@@ -30,6 +30,11 @@ def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.coverage(daily_series(spark, data_dir))
 
 
+def fill_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated temperatures for the absent days within gaps of up to three days."""
+    return series.interpolated_gaps(daily_series(spark, data_dir))
+
+
 def yearly_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's years: the mean, the coldest and warmest day, and the days below freezing."""
     return series.yearly_summary(daily_series(spark, data_dir))

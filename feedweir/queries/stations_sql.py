@@ -30,6 +30,20 @@ SELECT id, min(obs_date) AS first_date, max(obs_date) AS last_date, count(*) AS
 FROM gaps GROUP BY id
 """
 
+SHORT_GAP_ESTIMATES = f"""{_DAYS},
+absent AS (
+    FROM (SELECT DISTINCT id, obs_date + unnest([1, 2, 3]) AS obs_date FROM days) ANTI JOIN days USING (id, obs_date)
+)
+SELECT absent.id, absent.obs_date,
+    (earlier.temp * (later.obs_date - absent.obs_date) + later.temp * (absent.obs_date - earlier.obs_date))
+        / (later.obs_date - earlier.obs_date) AS estimate,
+    (later.obs_date - earlier.obs_date - 1)::INT AS gap_length
+FROM absent
+ASOF JOIN days earlier ON absent.id = earlier.id AND absent.obs_date > earlier.obs_date
+ASOF JOIN days later ON absent.id = later.id AND absent.obs_date < later.obs_date
+WHERE gap_length <= 3
+"""
+
 STATION_YEARS = f"""{_DAYS}
 SELECT id, year(obs_date)::INT AS year, count(*)::INT AS day_count, avg(temp) AS mean_temp, min(temp) AS min_temp,
     first(obs_date ORDER BY temp, obs_date) AS coldest_date, max(temp) AS max_temp,

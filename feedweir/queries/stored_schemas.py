@@ -38,8 +38,8 @@ def schema_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily lines that each usable stored schema would newly reject or admit."""
     stored = _stored(spark, data_dir, "input").where("feed = 'daily'")
     candidates = _usable(stored, InputSchema.parse).get("daily", {})
-    changed = trials.changed_verdicts(inputs.daily_lines(spark, data_dir), inputs.bundled_schema(spark, "daily"), candidates)
-    return changed.select("schema_name", "line_id", "effect")
+    lines, present = inputs.daily_lines(spark, data_dir), inputs.bundled_schema(spark, "daily")
+    return trials.changed_verdicts(lines, present, candidates).select("schema_name", "line_id", "effect")
 
 
 def _stored(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

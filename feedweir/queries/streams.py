@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir import files
-from feedweir.operators.lookup import join_lookup
+from feedweir.operators.skew import join_lookup
 from feedweir.plans.batches import BATCH_COLUMN
 from feedweir.plans.incremental import load_new_files
 from feedweir.queries import inputs
@@ -74,8 +74,8 @@ def _replay(spark: SparkSession, data_dir: str, start_job: Callable[[DataFrame],
     """
     lines = inputs.daily_lines(spark, data_dir)
     outbox, inbox = f"{scratch_folder(spark, 'outbox')}/lines", scratch_folder(spark, "inbox")
-    deliveries = sum(map(len, _DELIVERIES_PER_RUN))
-    lines.withColumn("delivery", F.pmod(F.xxhash64("line_id"), deliveries)).write.partitionBy("delivery").parquet(outbox)
+    dealt = lines.withColumn("delivery", F.pmod(F.xxhash64("line_id"), sum(map(len, _DELIVERIES_PER_RUN))))
+    dealt.write.partitionBy("delivery").parquet(outbox)
 
     for arriving in _DELIVERIES_PER_RUN:
         files_per_batch = 1

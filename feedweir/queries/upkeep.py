@@ -14,7 +14,7 @@ from feedweir.queries.inputs import STATION_DAY
 from feedweir.schemas import Feed, bundled_path
 from feedweir.sinks.dataset import Dataset
 from feedweir.sources.tables import read_table
-from feedweir.workspace import cached, scratch_folder
+from feedweir.workspace import materialize, scratch_folder, staged
 
 
 def preview_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,13 +95,19 @@ def reconcile_feed_with_archive(spark: SparkSession, data_dir: str) -> DataFrame
 
 def reading_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of each station day's value in the feed, with the period in which each version held."""
-    with cached(accepted(inputs.routed_daily_lines(spark, data_dir), *versions.ARRIVAL)) as readings:
+    with staged(accepted(inputs.routed_daily_lines(spark, data_dir), *versions.ARRIVAL)) as readings:
         history = versions.value_history(readings, STATION_DAY)
         dataset = Dataset(f"{scratch_folder(spark, 'output')}/history", history.schema, ("year",))
         dataset.replace(history)
     return dataset.read(spark)
 
 
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each delivered file had arrived before, to find senders that repeat whole deliveries."""
+    readings = materialize(accepted(inputs.routed_daily_lines(spark, data_dir), "source_file", *versions.ARRIVAL))
+    return versions.novelty_per_file(readings, [*STATION_DAY, "value"])
+
+
 def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station days that the archive holds more than once, with plain repeats told from conflicts."""
     return versions.repeated_keys(inputs.archive(spark, data_dir), STATION_DAY)
@@ -141,7 +147,8 @@ def unknown_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated stations and station days per year and overall, from one stored summary per year."""
-    summaries = sketches.distinct_summaries(inputs.archive(spark, data_dir), "year", stations=["id"], station_days=STATION_DAY)
+    archive = inputs.archive(spark, data_dir)
+    summaries = sketches.distinct_summaries(archive, "year", stations=["id"], station_days=STATION_DAY)
     stored = Dataset(f"{scratch_folder(spark, 'output')}/summaries", summaries.schema)
     stored.replace(summaries)
     return sketches.estimate_distinct(stored.read(spark), "year").withColumnRenamed("row_count", "readings")

@@ -51,6 +51,16 @@ SELECT id, year, month, day, (row_number() OVER history)::INT AS version_no, val
 FROM openers WINDOW history AS (PARTITION BY id, year, month, day ORDER BY landed_at, line_id)
 """
 
+RESENT_SHARES = f"""{ROUTED_DAILY_LINES}
+SELECT source_file, count(*) AS readings, count(*) FILTER (nth = 1) AS new_readings,
+    (readings - new_readings) / readings AS resent_share
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, year, month, day, value ORDER BY landed_at, line_id) AS nth
+    FROM accepted
+)
+GROUP BY source_file
+"""
+
 REPEATED_STATION_DAYS = """
 SELECT id, year, month, day, count(*) AS copies, count(DISTINCT value) AS distinct_values, min(value) AS min_value,
     max(value) AS max_value, count(DISTINCT value) > 1 AS conflicting

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedweir.operators import counters, parse, rule_reports
+from feedweir.operators.conform import conform
 from feedweir.operators.validate import find_violations
 from feedweir.queries import inputs
 
@@ -21,6 +22,13 @@ def route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.routed_daily_lines(spark, data_dir).select("line_id", "status")
 
 
+def conform_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The objects of the daily feed that even a load without validation refuses, with their first unfit field."""
+    record = inputs.daily_feed(spark).record
+    objects = parse.parse_lines(inputs.daily_lines(spark, data_dir), record.names).where("root_type = 'object'")
+    return conform(objects, record).where("misfit IS NOT NULL").select("line_id", "misfit.*")
+
+
 def list_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every violation of the daily schema, with its place, rule, category and description."""
     violations = find_violations(inputs.daily_lines(spark, data_dir), inputs.bundled_schema(spark, "daily"))
@@ -40,7 +48,8 @@ def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station id in the daily feed, showing which pass only because the pattern is unanchored."""
-    return rule_reports.pattern_matches(inputs.daily_lines(spark, data_dir), inputs.bundled_schema(spark, "daily"), "id")
+    lines, schema = inputs.daily_lines(spark, data_dir), inputs.bundled_schema(spark, "daily")
+    return rule_reports.pattern_matches(lines, schema, "id")
 
 
 def check_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from feedweir.queries.inputs_sql import (
     DAILY_LINES,
     ID_PATTERN,
+    LENIENT_NUMBERS,
     MISSING_KEYS,
     PARSED,
     ROUTED_DAILY_LINES,
@@ -17,6 +18,21 @@ FROM parsed LEFT JOIN members USING (line_id) GROUP BY line_id, root_type
 
 LINE_STATUSES = f"{ROUTED_DAILY_LINES} SELECT line_id, status FROM routed"
 
+UNFIT_FIELDS = f"""{DAILY_LINES}, {PARSED}, {MISSING_KEYS}, {LENIENT_NUMBERS}
+SELECT DISTINCT ON (line_id) line_id, key AS field, reason
+FROM (
+    SELECT line_id, key, 'key is absent and has no default' AS reason FROM missing WHERE key != 'id'
+    UNION ALL
+    SELECT line_id, key, 'value does not fit type ' || CASE
+        WHEN key = 'id' AND kind NOT IN ('string', 'integer', 'boolean') THEN 'string'
+        WHEN key IN ('year', 'month', 'day') AND try_cast(trunc(number) AS INT) IS NULL THEN 'int'
+        WHEN key = 'value' AND isfinite(try_cast(number AS FLOAT)) IS NOT TRUE THEN 'float' END
+    FROM numbers
+)
+WHERE reason IS NOT NULL
+ORDER BY list_position(['id', 'year', 'month', 'day', 'value'], key)
+"""
+
 QUALITY_COUNTERS = f"""{ROUTED_DAILY_LINES}
 SELECT total_processed, failed_parsing,
     (SELECT count(*) FROM violations WHERE keyword = 'type') AS type_error,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -37,12 +38,11 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once, so that one's last tasks do not leave the cluster idle.
 
-    Returns when all have ended, and raises the first failure.
+    Waits for all to end, then returns their results or raises the first failure.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for future in futures:
-        future.result()
+    return [future.result() for future in futures]

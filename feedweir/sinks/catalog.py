@@ -14,10 +14,12 @@ from feedweir.sinks.dataset import Dataset
 def register_table(spark: SparkSession, name: str, dataset: Dataset) -> None:
     """Drop and recreate an external table. If it is partitioned, it shows only attached partitions."""
     drop_table(spark, name)
-    columns = ", ".join(f"{identifier(field.name)} {field.dataType.simpleString()}" for field in dataset.schema)
-    partitioning = f"PARTITIONED BY ({', '.join(map(identifier, dataset.partition_by))})" if dataset.partition_by else ""
-    location = quote(files.qualified(spark, dataset.path))
-    spark.sql(f"CREATE TABLE {_table(name)} ({columns}) USING {dataset.file_format} {partitioning} LOCATION {location}")
+    partition_by = ", ".join(map(identifier, dataset.partition_by))
+    spark.sql(
+        f"CREATE TABLE {_table(name)} ({dataset.columns_ddl}) USING {dataset.file_format}"
+        + (f" PARTITIONED BY ({partition_by})" if partition_by else "")
+        + f" LOCATION {quote(files.qualified(spark, dataset.path))}"
+    )
 
 
 def drop_table(spark: SparkSession, name: str) -> None:

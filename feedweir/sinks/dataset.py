@@ -36,6 +36,10 @@ class Dataset:
         if not set(self.partition_by) < set(names):
             raise ValueError(f"partition columns {self.partition_by} must be some, but not all, of {names}")
 
+    @property
+    def columns_ddl(self) -> str:
+        return ", ".join(f"{identifier(field.name)} {field.dataType.simpleString()}" for field in self.schema)
+
     @property
     def partition_column(self) -> str:
         """Jobs that work on chosen partitions need the dataset to be split by exactly one column."""
@@ -60,7 +64,9 @@ class Dataset:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows, with columns in schema order. A filter on a partition column skips whole folders."""
-        return spark.read.load(self.path, self.file_format, self.schema).select(*self.schema.names)
+        # Only Parquet gets the fields' defaults. The JSON reader would work them out anew for each row.
+        schema = self.schema if self.file_format == "parquet" else self.columns_ddl
+        return spark.read.load(self.path, self.file_format, schema).select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Write the rows in place of everything in the folder, stale partitions and partial files included."""

@@ -39,7 +39,7 @@ class RejectLogs:
         return "/".join(filter(None, [self.path, channel, self.section]))
 
     def write(self, routed: DataFrame) -> None:
-        """Replace all three logs, also with empty ones. ``routed`` is read three times, so cache it."""
+        """Replace all three logs, also with empty ones. ``routed`` is read three times, so store it."""
         run_together(
             routed.sparkSession,
             lambda: self.write_parsing(routed),
@@ -71,12 +71,9 @@ class RejectLogs:
         """``raw``, ``report`` and the violation's fields per entry; if grouped, ``raw`` and ``violations``."""
         if not self.grouped:
             return _split_entries(self._read(spark, "validation"), "pointer", VIOLATION_TYPE)
-        messages = "slice(rows, 2, size(rows))"
-        return (
-            self._read(spark, "validation", _PARAGRAPH_END)
-            .select(F.split("entry", _MESSAGE_START).alias("rows"))
-            .selectExpr("rows[0] AS raw", f"transform({messages}, text -> from_json(text, '{VIOLATION_TYPE}')) AS violations")
-        )
+        paragraphs = self._read(spark, "validation", _PARAGRAPH_END).select(F.split("entry", _MESSAGE_START))
+        violations = f"transform(slice(parts, 2, size(parts)), message -> from_json(message, '{VIOLATION_TYPE}'))"
+        return paragraphs.toDF("parts").selectExpr("parts[0] AS raw", f"{violations} AS violations")
 
     def read_framework(self, spark: SparkSession) -> DataFrame:
         """``raw``, ``report``, ``field`` and ``reason`` per entry."""

@@ -23,7 +23,8 @@ def read_entries(history: DataFrame) -> DataFrame:
     json_tokens.allow_repeated_keys(history.sparkSession)
     line, tail = split_before_last("entry", _REPORT_MARKER)
     report = f"substr(_tail, {len(_ARROW) + 1})"
-    is_whole = f"channel = 'validation' AND contains(entry, {quote(_REPORT_MARKER)}) AND {json_tokens.is_one_value(report)}"
+    has_report = f"channel = 'validation' AND contains(entry, {quote(_REPORT_MARKER)})"
+    is_whole = f"{has_report} AND {json_tokens.is_one_value(report)}"
     readable = "schema_of_variant(_pointer) = 'STRING' AND schema_of_variant(_keyword) = 'STRING'"
     fields = "named_struct('raw', _line, 'pointer', string(_pointer), 'keyword', string(_keyword))"
     return (

@@ -23,20 +23,22 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives lost executors and gives the planner the frame's true size.
     """
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _written(frame, scratch_folder(frame.sparkSession, "table"))
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache a frame for several actions. Its lineage is kept, so lost blocks are computed again."""
-    frame.persist()
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for a frame that is no longer needed when the block ends."""
+    folder = files.OwnFolder(frame.sparkSession, _shared_folder(frame.sparkSession), "stage")
     try:
-        yield frame
+        yield _written(frame, folder.path)
     finally:
-        frame.unpersist()
+        folder.remove()
+
+
+def _written(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(f"{folder}/rows")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -45,7 +45,7 @@ ODD_DAILY_LINES = [
     reading(flag=7, estimated=True),
     reading(flag=1.5),
     reading(estimated=None),
-    reading(note="a b\u0085c", extra={"*": [1, [2.0, {"a/b~": None}]], "": {}}),
+    reading(note="a\u2028b\u0085c", extra={"*": [1, [2.0, {"a/b~": None}]], "": {}}),
     reading(extra=[{"k": 1}, {"k": 2}, [3], {"*": 4}]),
     spelt(year="1.971e3", day="9.00"),
     spelt(month="3.5"),
@@ -93,7 +93,7 @@ ODD_STATION_LINES = [
     _report(sensors=[{"kind": "glass", "height": 2}, {"height": 2.0, "kind": "glass"}]),
     _report(sensors=[{"kind": "glass", "height": 1}, {"kind": "glass", "height": True}, [], {"height": 0}]),
     _report(sensors=[{"kind": ["glass"], "height": 0}, {"kind": "glass", "height": 1e-320}]),
-    _report(sensors="@").replace('"@"', '[{"height": 1, "height": 20e-1, "kind": "a"}, {"kind": "\\u0061", "height": 2}]'),
+    '{"sensors": [{"height": 1, "height": 20e-1, "kind": "a"}, {"kind": "\\u0061", "height": 2}]}',
     _report(location={"lat": -90.0001, "lon": "3"}, **{"": 1, "Ä,b": 2}),
 ]
 
@@ -128,7 +128,8 @@ def _odd_readings() -> list[tuple]:
     stuck = [date(1999, 12, 29) + timedelta(n) for n in (0, 1, 2, 3, 4, 6, 7, 8, 9)]
     rows += [("ODD00000003", day.year, day.month, day.day, 3.0) for day in stuck]
     for number, name in enumerate(("EDGE0000001", "EDGE0000002", "EDGE0000003", "EDGE0000004")):
-        rows += [(name, year, 5, day, number**2 * 3.0 + day % 7 + year % 2) for year in (1990, 1991) for day in range(1, 22)]
+        for year in (1990, 1991):
+            rows += [(name, year, 5, day, number**2 * 3.0 + day % 7 + year % 2) for day in range(1, 22)]
     return rows
 
 
@@ -141,6 +142,8 @@ ODD_STATIONS = [
     ("XAW1234", None, None, None, None),
 ]
 
+ODD_REVIEWS = [("", 0, 13, -5, math.nan, True), ("", 0, 13, 99, math.inf, None), ("", 0, 13, 99, math.inf, True)]
+
 
 def extend(samples: Path, target: Path) -> None:
     """Copy the sample tables to the target, each with its odd rows added."""
@@ -162,14 +165,13 @@ def extend(samples: Path, target: Path) -> None:
         "daily_archive": _odd_readings(),
         "schema_files": ODD_SCHEMAS,
         "reject_log": [
-            (after("reject_log") + n, date(2024, 12, 20 - n), "validation", entry) for n, entry in enumerate(ODD_ENTRIES)
+            (after("reject_log") + n, date(2024, 12, 20 - n), "validation", entry)
+            for n, entry in enumerate(ODD_ENTRIES)
         ],
         "stations": ODD_STATIONS,
-        "reading_reviews": [
-            (after("reading_reviews") + n, "", 0, 13, day, value, verdict)
-            for n, (day, value, verdict) in enumerate([(-5, math.nan, True), (99, math.inf, None), (99, math.inf, True)])
-        ],
+        "reading_reviews": [(n, *review) for n, review in enumerate(ODD_REVIEWS, after("reading_reviews"))],
     }
     for name, table in tables.items():
         records = [dict(zip(table.column_names, row)) for row in added[name]]
-        pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(records, table.schema)]), target / f"{name}.parquet")
+        extended = pa.concat_tables([table, pa.Table.from_pylist(records, table.schema)])
+        pq.write_table(extended, target / f"{name}.parquet")

@@ -2,9 +2,9 @@
 
 import math
 import random
-import statistics
 from collections import defaultdict
 from datetime import date, timedelta
+from statistics import median
 
 import numpy as np
 import pytest
@@ -33,8 +33,8 @@ def dates(count, first=date(2000, 1, 1), step=1):
 
 def kilometres(a, b):
     (lat_a, lon_a), (lat_b, lon_b) = map(math.radians, a), map(math.radians, b)
-    half_chord = math.sin((lat_a - lat_b) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_a - lon_b) / 2) ** 2
-    return 2 * 6371 * math.asin(math.sqrt(half_chord))
+    north, east = math.sin((lat_a - lat_b) / 2), math.sin((lon_a - lon_b) / 2)
+    return 2 * 6371 * math.asin(math.sqrt(north**2 + math.cos(lat_a) * math.cos(lat_b) * east**2))
 
 
 def with_neighbours(days, places):
@@ -53,9 +53,9 @@ def test_neighbour_check(spark, data_dir, duck, days):
     placed = "lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND id IN (SELECT id FROM daily_archive)"
     places = {name: place for name, *place in duck.sql(f"SELECT id, lat, lon FROM stations WHERE {placed}").fetchall()}
     expected = [
-        (name, day, temp, len(others), statistics.median(others))
+        (name, day, temp, len(others), median(others))
         for name, day, temp, others in with_neighbours(days, places)
-        if len(others) >= 2 and abs(temp - statistics.median(others)) > 10
+        if len(others) >= 2 and abs(temp - median(others)) > 10
     ]
     assert_same_rows(stations.neighbour_check(spark, data_dir), expected)
 
@@ -67,14 +67,14 @@ def test_medians_in_a_crowd_across_the_date_line(spark):
     rows = [(name, day, float(chance.randrange(9))) for name in places for day in dates(3) if chance.random() < 0.8]
     result = Neighbourhoods.within(frame(spark, [(name, *spot) for name, spot in places.items()], PLACES), 50)
     expected = [
-        (name, day, temp, len(others), statistics.median(others) if others else None, statistics.median([temp, *others]))
+        (name, day, temp, len(others), median(others) if others else None, median([temp, *others]))
         for name, day, temp, others in with_neighbours(rows, places)
     ]
     assert_same_rows(result.with_medians(frame(spark, rows, DAYS), "obs_date", "temp"), expected)
 
 
 def test_a_city_full_of_stations_is_one_pool_of_a_few_patches(spark):
-    city = spark.range(2500).selectExpr("string(id) AS id", "48D + (id % 50) / 500 AS lat", "11D + (id DIV 50) / 500 AS lon")
+    city = frame(spark, [(str(n), 48 + n % 50 / 500, 11 + n // 50 / 500) for n in range(2500)], PLACES)
     assert Neighbourhoods.within(city, 50).covers.count() <= 8
 
 
@@ -148,7 +148,8 @@ def test_seasonal_station_model(spark, data_dir, days):
 
 def test_seasonal_fits_that_are_perfect_or_not_unique(spark):
     def every_four_years(name, offsets):
-        return [(name, day, float(day.year % 7)) for n in offsets for day in dates(400, date(1900, 1, 1) + timedelta(n), 1461)]
+        starts = [date(1900, 1, 1) + timedelta(offset) for offset in offsets]
+        return [(name, day, float(day.year % 7)) for start in starts for day in dates(400, start, 1461)]
 
     rows = [("flat", day, 55.5) for day in dates(365, date(9998, 1, 1))] + [("short", day, 1.0) for day in dates(364)]
     rows += every_four_years("one", [0]) + every_four_years("two", [0, 100]) + every_four_years("three", [0, 100, 200])
@@ -158,13 +159,15 @@ def test_seasonal_fits_that_are_perfect_or_not_unique(spark):
 
 
 def assert_good_zones(result, days):
-    months = {key: np.mean([row[2] for row in rows]) for key, rows in grouped(days, lambda n, day, _: (n, day.month)).items()}
+    by_month = grouped(days, lambda name, day, _: (name, day.month))
+    months = {key: np.mean([temp for _, _, temp in rows]) for key, rows in by_month.items()}
     names = sorted({name for name, _ in months if all((name, month) in months for month in range(1, 13))})
     profiles = np.array([[months[name, month] for month in range(1, 13)] for name in names])
     found, means, labels, distances = map(np.array, zip(*sorted(rows_of(result))))
     assert found.tolist() == names and np.allclose(means, profiles.mean(axis=1)) and set(labels) <= set(range(6))
 
-    to_centres = {zone: np.linalg.norm(profiles - profiles[labels == zone].mean(axis=0), axis=1) for zone in set(labels)}
+    centres = {zone: profiles[labels == zone].mean(axis=0) for zone in set(labels)}
+    to_centres = {zone: np.linalg.norm(profiles - centre, axis=1) for zone, centre in centres.items()}
     assert np.allclose(distances, [to_centres[zone][index] for index, zone in enumerate(labels)])
     assert np.mean(distances <= np.min(list(to_centres.values()), axis=0) + 1e-9) >= 0.98
     bands = [profiles[band] for band in np.array_split(np.argsort(means, kind="stable"), 6) if len(band)]
@@ -193,7 +196,8 @@ def area_under_curve(scored):
 
 def test_classifier_beats_the_distance_to_the_median_without_seeing_held_out_verdicts(spark, data_dir, duck):
     reviews = duck.sql(
-        """SELECT review_id, day % 5 = 0, suspect, coalesce(abs(value - median), 0), (id, year, month, day, value)::VARCHAR
+        """SELECT review_id, day % 5 = 0, suspect, coalesce(abs(value - median), 0),
+            (id, year, month, day, value)::VARCHAR
         FROM reading_reviews
         LEFT JOIN (SELECT id, month, median(value) AS median FROM daily_archive WHERE isfinite(value) GROUP BY ALL)
         USING (id, month)"""

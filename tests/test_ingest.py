@@ -97,8 +97,9 @@ def test_a_run_that_cannot_start_leaves_the_output_alone(spark, loaded):
     ],
 )
 def test_input_and_output_must_not_overlap(spark, tmp_path, source, target, errors):
+    source, target, errors = (f"{tmp_path}/{path}" for path in (source, target, errors))
     with pytest.raises(ValueError, match="contain each other"):
-        run_ingest(spark, f"{tmp_path}/{source}", f"file:{tmp_path}/{target}", DAILY_RECORD, None, f"{tmp_path}/{errors}")
+        run_ingest(spark, source, f"file:{target}", DAILY_RECORD, None, errors)
 
 
 def test_rerun_leaves_nothing_stale_even_with_no_lines(spark, tmp_path):

@@ -14,7 +14,7 @@ from tests.helpers import lines_frame, reading, rows_of
 from tests.odd_tables import ODD_DAILY_LINES, ODD_STATION_LINES
 
 KEYS = ["id", "year", "value", "ID", "", "a.b", 'q"\\E', "${x}", "ö'"]
-FRAGMENTS = [*'{}[]:,"\\ \t-+.eE019', "true", "null", '"id"', '"year":', "\\u0061", "\\n", "'", "\x01", "é", "1e5", "/*"]
+FRAGMENTS = [*"{}[]:,\"'\\ \t-+.eE019\x01é", "true", "null", '"id"', '"year":', "\\u0061", "\\n", "1e5", "/*"]
 
 
 def damaged_lines(count):
@@ -65,7 +65,8 @@ VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner) | st.dictionaries(s
 @settings(max_examples=5, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.dictionaries(st.sampled_from(KEYS), VALUES), min_size=20, max_size=20))
 def test_any_object_survives_both_spellings(spark, documents):
-    assert_parsed_like_model(spark, [json.dumps(doc, ensure_ascii=escape) for doc in documents for escape in (True, False)])
+    raws = [json.dumps(document, ensure_ascii=escape) for document in documents for escape in (True, False)]
+    assert_parsed_like_model(spark, raws)
 
 
 def test_outlines_keep_types_and_malformedness(spark):

@@ -41,6 +41,20 @@ def test_nothing_passes_through_one_task_or_a_cross_join(spark, data_dir, query)
     assert not any(operator in plan for operator in ("SinglePartition", "Cartesian", "NestedLoop"))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        stations.station_coverage,
+        stations.spikes_and_flatlines,
+        stations.monthly_anomalies,
+        stations.yearly_station_summary,
+        stations.clipped_value_bounds,
+    ],
+)
+def test_statistics_per_station_take_one_shuffle(spark, data_dir, query):
+    assert plan_of(query(spark, data_dir)).count("Exchange") == 1
+
+
 def test_scans_read_only_what_is_needed(spark, data_dir):
     assert "ReadSchema: struct<line_id:bigint,raw:string>" in plan_of(validation.route_lines(spark, data_dir))
     assert "PushedFilters: [IsNotNull" in plan_of(stations.daily_series(spark, data_dir))

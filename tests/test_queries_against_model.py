@@ -20,9 +20,12 @@ UNUSABLE = {
     *("daily_cut_short", "daily_key_patterns", "station_tree", "station_linked", "root_is_array", "bad_pattern"),
     *("daily_record_bytes", "station_record_nested", "station_record_empty"),
 }
+PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 CATEGORIES = defaultdict(
     lambda: "OTHER_VALIDATION",
-    {"type": "TYPE_ERROR", "required": "FIELD_MISSING", **dict.fromkeys(["pattern", "minimum", "maximum"], "VALUE_ERROR")},
+    dict.fromkeys(["pattern", "minimum", "maximum"], "VALUE_ERROR"),
+    type="TYPE_ERROR",
+    required="FIELD_MISSING",
 )
 
 
@@ -106,7 +109,7 @@ def test_validate_stored_schemas(spark, data_dir, duck, documents, caplog):
 def test_conform_stored_schemas(spark, data_dir, duck, documents):
     def counts(feed, fields):
         objects = [value for _, _, value in documents[feed] if isinstance(value, dict)]
-        fitting = [value for value in objects if all(model.convert(field, value) is not model.UNFIT for field in fields)]
+        fitting = [value for value in objects if model.UNFIT not in [model.convert(field, value) for field in fields]]
         defaulted = [value for value in fitting if any(field["name"] not in value for field in fields)]
         return True, len(fitting), len(objects) - len(fitting), len(defaulted)
 
@@ -124,7 +127,8 @@ def test_schema_change_impact(spark, data_dir, duck, documents):
     present, expected = passing(bundled("daily.schema.json")), []
     for name, feed, body in stored(duck, "input"):
         if feed == "daily" and name not in UNUSABLE:
-            expected += [(name, n, "rejected" if n in present else "admitted") for n in present ^ passing(model.parse(body))]
+            changed = present ^ passing(model.parse(body))
+            expected += [(name, line_id, "rejected" if line_id in present else "admitted") for line_id in changed]
     assert_same_rows(stored_schemas.schema_change_impact(spark, data_dir), expected)
 
 
@@ -157,7 +161,8 @@ def test_sample_rejects_is_complete_fair_and_repeatable(spark, data_dir, routed,
 
     rows = rows_of(rejects.sample_rejects(spark, data_dir))
     assert Counter(row[0] for row in set(rows)) == {reason: min(20, len(lines)) for reason, lines in population.items()}
-    assert all((population[reason][line_id], len(population[reason])) == (raw, size) for reason, line_id, raw, size in rows)
+    for reason, line_id, raw, size in rows:
+        assert (raw, size) == (population[reason][line_id], len(population[reason]))
     ranks = [(list(population[reason]).index(line_id) + 0.5) / size for reason, line_id, _, size in rows]
     assert 0.4 <= sum(ranks) / len(ranks) <= 0.6
     assert_same_rows(sample_by_reason(route(inputs.daily_lines(spark, data_dir).repartition(3, "raw"), feed)), rows)
@@ -177,7 +182,8 @@ def test_approx_frequent_rejects(spark, data_dir, routed):
 
 def test_frequent_offenders_among_more_senders_than_the_sketch_holds(spark):
     sender = "CASE WHEN id % 100 = 0 THEN '' WHEN id % 250 = 1 THEN 'rare' ELSE string(id) END"
-    lines = spark.range(200_000, numPartitions=4).selectExpr("'invalid' AS status", f"""'"' || {sender} || '"' AS json_id""")
+    token = f"""'"' || {sender} || '"' AS json_id"""
+    lines = spark.range(200_000, numPartitions=4).selectExpr("'invalid' AS status", token)
     ((name, estimate),) = rows_of(frequent_offenders(lines, "id"))
     assert name == "" and abs(estimate - 2000) <= 200
     assert rows_of(frequent_offenders(lines.where("json_id = 'none'"), "id")) == []
@@ -186,16 +192,18 @@ def test_frequent_offenders_among_more_senders_than_the_sketch_holds(spark):
 def test_approx_value_quantiles(spark, data_dir, routed):
     values = dict(routed("SELECT month, list(value ORDER BY value) FROM accepted GROUP BY month"))
     rows = rows_of(upkeep.approx_value_quantiles(spark, data_dir))
-    assert sorted(row[:2] for row in rows) == [(month, pct) for month in sorted(values) for pct in (1, 5, 25, 50, 75, 95, 99)]
+    assert_same_rows([row[:2] for row in rows], [(month, pct) for month in values for pct in PERCENTS])
     for month, pct, count, estimate in rows:
-        first, last, slack = bisect_left(values[month], estimate) + 1, bisect_right(values[month], estimate), 1 + count / 500
+        first, last = bisect_left(values[month], estimate) + 1, bisect_right(values[month], estimate)
+        slack = 1 + count / 500
         assert count == len(values[month]) and first <= last
         assert first - slack <= count * pct / 100 <= last + slack
 
 
 def test_approx_station_counts(spark, data_dir, duck):
     counts = "count(*), count(DISTINCT id), count(DISTINCT (id, year, month, day))"
-    exact = {year: rest for year, *rest in duck.sql(f"SELECT year, {counts} FROM daily_archive GROUP BY ROLLUP (year)").fetchall()}
+    by_year = duck.sql(f"SELECT year, {counts} FROM daily_archive GROUP BY ROLLUP (year)").fetchall()
+    exact = {year: rest for year, *rest in by_year}
     rows = rows_of(upkeep.approx_station_counts(spark, data_dir))
     assert Counter(row[0] for row in rows) == Counter(exact.keys())
     for year, readings, *estimates in rows:

@@ -28,6 +28,7 @@ STATED = {
     ingestion.scan_line_files: ingestion_sql.FILE_SIZES,
     validation.parse_lines: validation_sql.ROOT_TYPES,
     validation.route_lines: validation_sql.LINE_STATUSES,
+    validation.conform_lines: validation_sql.UNFIT_FIELDS,
     validation.quality_counters: validation_sql.QUALITY_COUNTERS,
     validation.check_required: validation_sql.INCOMPLETE_LINES,
     validation.check_pattern: validation_sql.ID_PATTERN_MATCHES,
@@ -51,6 +52,7 @@ STATED = {
     upkeep.upsert_readings: upkeep_sql.MERGED_READINGS,
     upkeep.reconcile_feed_with_archive: upkeep_sql.FEED_AGAINST_ARCHIVE,
     upkeep.reading_revisions: upkeep_sql.VALUE_HISTORY,
+    upkeep.resent_files: upkeep_sql.RESENT_SHARES,
     upkeep.duplicate_readings: upkeep_sql.REPEATED_STATION_DAYS,
     upkeep.revalidate_archive: upkeep_sql.FAILING_STORED_READINGS,
     upkeep.file_quality_gate: upkeep_sql.FILE_SCORES,
@@ -63,6 +65,7 @@ STATED = {
     streams.stream_delivery_sessions: streams_sql.DELIVERY_SESSIONS,
     stations.daily_series: stations_sql.STATION_DAYS,
     stations.station_coverage: stations_sql.STATION_COVERAGE,
+    stations.fill_short_gaps: stations_sql.SHORT_GAP_ESTIMATES,
     stations.yearly_station_summary: stations_sql.STATION_YEARS,
     stations.spikes_and_flatlines: stations_sql.SENSOR_FAULTS,
     stations.monthly_anomalies: stations_sql.MONTHLY_ANOMALIES,

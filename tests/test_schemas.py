@@ -104,9 +104,9 @@ def test_patterns_follow_ecma_262(spark):
         ("a[$]", "a$", True),
         (r"a\$", "a$", True),
         ("^.$", "\u0085", True),
-        ("^.$", " ", False),
-        (r"^\s$", " ", True),
-        (r"^[^\s]$", " ", False),
+        ("^.$", "\u2028", False),
+        (r"^\s$", "\u00a0", True),
+        (r"^[^\s]$", "\u00a0", False),
         ("^[a[b]$", "[", True),
         ("^[a&&b]$", "&", True),
         ("^[^]$", "\n", True),

@@ -30,7 +30,13 @@ from tests.helpers import (
     write_file,
 )
 
-STORED = [(STATION, 1971, 3, 9, 1.0), (STATION, 1971, 3, 9, 2.0), *[(STATION, 1971, 3, 10, 3.0)] * 2, ("b", 1980, 1, 1, 4.0)]
+STORED = [
+    (STATION, 1971, 3, 9, 1.0),
+    (STATION, 1971, 3, 9, 2.0),
+    (STATION, 1971, 3, 10, 3.0),
+    (STATION, 1971, 3, 10, 3.0),
+    ("b", 1980, 1, 1, 4.0),
+]
 
 
 @pytest.fixture
@@ -56,11 +62,12 @@ def test_merge_rewrites_only_touched_years_and_reports_its_own_outcomes(spark, f
     lines = lines_frame(spark, [reading(value=5), reading(value=6), reading(year=2000), reading(year=1980, month=13)])
     merged = updates.merge_lines(lines, feed, output, STATION_DAY)
     kept = [(*row, "kept") for row in STORED[2:]]
-    assert_same_rows(merged.read(spark), [*kept, (STATION, 1971, 3, 9, 6.0, "updated"), (STATION, 2000, 3, 9, 4.5, "inserted")])
+    corrected, new = (STATION, 1971, 3, 9, 6.0), (STATION, 2000, 3, 9, 4.5)
+    assert_same_rows(merged.read(spark), [*kept, (*corrected, "updated"), (*new, "inserted")])
     assert data_files(f"{dataset.path}/year=1980") == untouched
 
     merged = updates.merge_lines(lines_frame(spark, [reading(year=2000)]), feed, output, STATION_DAY)
-    assert_same_rows(merged.read(spark), [*kept, (STATION, 1971, 3, 9, 6.0, "kept"), (STATION, 2000, 3, 9, 4.5, "updated")])
+    assert_same_rows(merged.read(spark), [*kept, (*corrected, "kept"), (*new, "updated")])
 
 
 def test_merge_stopped_between_removing_and_replacing_a_year_loses_nothing(spark, feed, output, dataset, monkeypatch):
@@ -83,13 +90,15 @@ def test_merge_keys_must_include_the_partition_column(spark, feed, output):
 
 def test_reload_empties_a_chosen_year_without_lines_and_loads_no_other(spark, feed, output, dataset):
     untouched = data_files(f"{dataset.path}/year=1980")
-    updates.reload_partitions(lines_frame(spark, [reading(year=1980), reading(year=2024)]), feed, output, [1971, 2024, 2025])
+    lines = lines_frame(spark, [reading(year=1980), reading(year=2024)])
+    updates.reload_partitions(lines, feed, output, [1971, 2024, 2025])
     assert_same_rows(dataset.read(spark), [STORED[4], (STATION, 2024, 3, 9, 4.5)])
     assert data_files(f"{dataset.path}/year=1980") == untouched
 
 
 def test_old_files_show_the_default_of_a_new_field_but_a_stored_null_stays(spark, feed, output, dataset):
-    added = {"type": "record", "name": "r", "fields": [{"name": "flag", "type": ["string", "null"], "default": "it's old"}]}
+    flag = {"name": "flag", "type": ["string", "null"], "default": "it's old"}
+    added = {"type": "record", "name": "r", "fields": [flag]}
     wider = Feed(Record(feed.record.fields + Record.parse(json.dumps(added)).fields))
     old_files = data_files(dataset.path)
     updates.append_lines(lines_frame(spark, [reading(flag=None), reading(flag="E")]), wider, output)

@@ -13,12 +13,14 @@ from tests import model
 from tests.helpers import lines_frame, reading, rows_of, spelt
 
 KEYS = ["a", "A", "b/~"]
-SCALARS = ["0", "-0.0", "1", "2", "2.0", "20e-1", "2.5", "1e300", '""', '"2"', '"ab"', '"\\u0061b"', '"😀"', "true", "null"]
+NUMBERS = ["0", "-0.0", "1", "2", "2.0", "20e-1", "2.5", "1e300"]
+SCALARS = [*NUMBERS, '""', '"2"', '"ab"', '"\\u0061b"', '"😀"', "true", "null"]
 
 
 def random_value(chance, depth=3) -> str:
     kind = chance.choice(["scalar", "object", "object", "array"] if depth else ["scalar"])
-    inner = [] if kind == "scalar" else [random_value(chance, chance.randrange(depth)) for _ in range(chance.randrange(4))]
+    size = 0 if kind == "scalar" else chance.randrange(4)
+    inner = [random_value(chance, chance.randrange(depth)) for _ in range(size)]
     if kind == "object":
         return "{" + ", ".join(f'"{chance.choice(KEYS)}": {value}' for value in inner) + "}"
     return f"[{','.join(inner)}]" if kind == "array" else chance.choice(SCALARS)
