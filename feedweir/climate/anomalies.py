@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedweir.climate.neighbours import placed_stations
-from feedweir.climate.series import FIRST_YEAR, station_months
+from feedweir.climate.series import FIRST_YEAR, join_stations, station_months
 from feedweir.functions.arrays import array_mean
 from feedweir.functions.sql import double_array
 from feedweir.workspace import materialize
@@ -30,8 +30,7 @@ def grid_means(anomalies: DataFrame, stations: DataFrame, degrees: int = 5) -> D
         f"int(floor(IF(lon = 180, -180, floor(lon)) / {degrees}) * {degrees}) AS cell_lon",
     )
     return (
-        anomalies.where("anomaly IS NOT NULL")
-        .join(cells, "id")
+        join_stations(anomalies.where("anomaly IS NOT NULL"), cells)
         .groupBy("cell_lat", "cell_lon", "year", "month")
         .agg(F.count("*").alias("stations"), F.avg("anomaly").alias("mean_anomaly"))
     )

@@ -7,6 +7,8 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedweir.climate.series import join_stations
+
 # A year of 365.25 days, in quarter days. Whole numbers keep equal phases exactly equal.
 _QUARTER_DAYS = 1461
 
@@ -50,7 +52,7 @@ def seasonal_models(days: DataFrame, min_days: int = 365) -> DataFrame:
 
     expected = "base_temp + trend_per_year * (years - mean_years) + cos_weight * cosine + sin_weight * sine"
     return (
-        terms.join(models, "id")
+        join_stations(terms, models)
         .groupBy("id", "day_count", "base_temp", *_WEIGHTS.values())
         .agg(F.expr(f"sqrt(avg(pow(temp - ({expected}), 2)))").alias("rmse"))
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedweir.climate.neighbours import Neighbourhoods
 from feedweir.climate.series import station_months
 from feedweir.functions.arrays import array_mean
+from feedweir.operators.skew import join_lookup
 from feedweir.workspace import materialize
 
 # Days further than this from their month's median are faults, not climate.
@@ -62,7 +63,7 @@ def remove_shifts(days: DataFrame, shifts: DataFrame) -> DataFrame:
     """
     in_order = F.sort_array(F.collect_list(F.struct("shift_date", "shift"))).alias("shifts")
     return (
-        days.join(shifts.groupBy("id").agg(in_order), "id", "left")
+        join_lookup(days, materialize(shifts.groupBy("id").agg(in_order)), ["id"], "left")
         .selectExpr("id", "obs_date", "temp", "filter(shifts, entry -> entry.shift_date > obs_date) AS later")
         .selectExpr(
             "id",

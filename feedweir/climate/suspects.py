@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.climate.series import has_plausible_value, has_real_date, station_days
-from feedweir.operators.skew import join_lookup
+from feedweir.operators.skew import join_large, join_lookup
 from feedweir.workspace import materialize
 
 # The days around a reading that give it context.
@@ -75,12 +75,14 @@ def _describe(reviews: DataFrame, readings: DataFrame) -> DataFrame:
     reviewed = F.when(has_real_date(), F.make_date("year", "month", "day"))
     dated = reviews.withColumns({"reviewed": reviewed, "is_plausible": has_plausible_value()})
     shifts = ", ".join(map(str, _NEARBY_DAYS.values()))
-    nearby = materialize(
+    wanted = (
         dated.select("id", "reviewed")
         .distinct()
         .selectExpr("*", f"explode(array({shifts})) AS shift")
         .withColumn("obs_date", F.date_add("reviewed", "shift"))
-        .join(station_days(readings), ["id", "obs_date"])
+    )
+    nearby = materialize(
+        join_large(wanted, station_days(readings), ["id", "obs_date"])
         .groupBy("id", "reviewed")
         .agg(*(F.expr(f"max(temp) FILTER (WHERE shift = {shift})").alias(name) for name, shift in _NEARBY_DAYS.items()))
     )

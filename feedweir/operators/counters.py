@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedweir.functions.sql import quote
 from feedweir.operators.route import CONFORM_ERROR, INVALID, OK, PARSE_ERROR
-from feedweir.operators.validate import CATEGORIES, OTHER_CATEGORY, category_of
+from feedweir.operators.validate import CATEGORIES, OTHER_CATEGORY
 
 STATUS_COUNTERS = {"failed_parsing": PARSE_ERROR, "invalid": INVALID, "failed_conform": CONFORM_ERROR, "accepted": OK}
 
@@ -41,12 +42,17 @@ def rejects_exceed(share: Fraction) -> Column:
 
 def quality_counters(routed: DataFrame) -> DataFrame:
     """One row with the fields of ``Counters``. Unlike accumulators, it stays exact when tasks are retried."""
+    keywords = "violations.keyword"
 
-    def violations_of(category: str) -> Column:
-        own = f"filter(violations, violation -> {category_of('violation.keyword')} = {quote(category)})"
-        return F.expr(f"coalesce(sum(array_size({own})), 0)").alias(category.lower())
+    def count_of(names: Iterable[str]) -> str:
+        return " + ".join(f"size({keywords}) - size(array_remove({keywords}, {quote(name)}))" for name in names)
 
-    by_category = map(violations_of, [*CATEGORIES, OTHER_CATEGORY])
+    per_line = {category: count_of(names) for category, names in CATEGORIES.items()}
+    per_line[OTHER_CATEGORY] = f"size({keywords}) - ({' + '.join(per_line.values())})"
+    by_category = [
+        F.expr(f"coalesce(sum({count}) FILTER (WHERE {keywords} IS NOT NULL), 0)").alias(category.lower())
+        for category, count in per_line.items()
+    ]
     return routed.agg(F.count("*").alias("total_processed"), *status_counts(), *by_category).select(*Counters._fields)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -15,6 +14,9 @@ from feedweir.workspace import materialize
 # The chunk number of a group that was not cut.
 _WHOLE = -1
 
+# Beyond this number of tasks, chunks grow instead.
+_MAX_CHUNKS = 50_000
+
 
 @dataclass(frozen=True)
 class OrderedGroups:
@@ -40,7 +42,7 @@ class OrderedGroups:
             return cls(whole, keys, order, has_chunks=False)
 
         large = join_lookup(rows, heavy, keys, "semi")
-        ranges = large.repartitionByRange(math.ceil(large.count() / max_rows), *keys, *order)
+        ranges = large.repartitionByRange(min(large.count() // max_rows + 1, _MAX_CHUNKS), *keys, *order)
         # Range borders differ from one evaluation to the next, so the chunk numbers have to be stored.
         chunks = materialize(ranges.withColumn("_chunk", F.spark_partition_id()))
         others = join_lookup(whole, heavy, keys, "anti")

@@ -1,4 +1,4 @@
-"""Finding, and joining on, keys that hold a large share of all rows."""
+"""Finding the keys that hold a large share of all rows, and joins that are safe at any size."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from feedweir.functions.sql import identifier
 from feedweir.workspace import materialize
 
 # The most rows of one key that are left to a single task.
-MAX_GROUP_ROWS = 2_000_000
+MAX_GROUP_ROWS = 200_000
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -28,12 +28,10 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROUP_R
 
     They are found in a sample, which decides only how a job spreads its work, never what it computes.
     """
-    if rows.count() <= max_rows:
-        return None
     fraction = min(1.0, _SAMPLE_HITS / max_rows)
     sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    heavy = materialize(sampled.where(F.col("count") > max_rows * fraction).select(*keys))
-    return None if heavy.isEmpty() else heavy
+    heavy = sampled.where(F.col("count") > max_rows * fraction).select(*keys)
+    return None if heavy.isEmpty() else materialize(heavy)
 
 
 def join_lookup(
@@ -62,6 +60,15 @@ def join_lookup(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_large(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two sides that both grow with the data and have a bounded number of rows per key.
+
+    Left to itself Spark may broadcast one of them, going by its size on disk, and readings take a
+    fiftieth of their size in memory there.
+    """
+    return left.join(right.hint("merge"), list(keys), how)
+
+
 def _size_in_bytes(frame: DataFrame) -> int:
     """Eight bytes per value, plus the text of the values that are not of fixed size."""
     fixed = T.NumericType | T.BooleanType | T.DateType | T.TimestampType | T.TimestampNTZType

@@ -25,17 +25,13 @@ BATCH_FIELD = StructField(BATCH_COLUMN, LongType())
 
 
 def batched_dataset(output: Output, record: Record, *extra: StructField) -> Dataset:
-    """The output's dataset with a subfolder for each batch within each partition."""
-    return replace(output, partition_by=(*output.partition_by, BATCH_COLUMN)).dataset(record, BATCH_FIELD, *extra)
+    """The output's dataset with a subfolder for each batch, which holds that batch's partitions."""
+    return replace(output, partition_by=(BATCH_COLUMN, *output.partition_by)).dataset(record, BATCH_FIELD, *extra)
 
 
 def append_batch(routed: DataFrame, batch_id: int, output: Output, dataset: Dataset, *keep: str) -> Counters:
     """Add one batch of routed lines to a ``batched_dataset``."""
-
-    def store(rows: DataFrame) -> None:
-        dataset.replace_partitions(rows.withColumn(BATCH_COLUMN, F.lit(batch_id)))
-
-    return load_batch(routed, batch_id, output, store, *keep)
+    return load_batch(routed, batch_id, output, dataset.partition(batch_id).replace, *keep)
 
 
 def load_batch(

@@ -9,12 +9,14 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from feedweir import files
 from feedweir.operators.counters import Counters
 from feedweir.operators.route import route
+from feedweir.operators.skew import join_large
 from feedweir.plans.batches import BATCH_COLUMN, BATCH_FIELD, append_batch, batched_dataset, completed_batches
 from feedweir.plans.ingest import IngestResult
 from feedweir.plans.output import Output
 from feedweir.schemas import Feed
 from feedweir.sinks.dataset import Dataset
 from feedweir.sources.lines import list_files, read_listed_files
+from feedweir.workspace import materialize
 
 _SOURCE_FILE = StructField("source_file", StringType())
 _LEDGER = StructType([_SOURCE_FILE, StructField("path", StringType()), StructField("length", LongType()), BATCH_FIELD])
@@ -31,13 +33,13 @@ def load_new_files(spark: SparkSession, input_path: str, feed: Feed, output: Out
     for folder in (dataset.path, ledger.path):
         files.make_folder(spark, folder)
 
-    batch_id = completed_batches(spark, output)
-    new_files = list_files(spark, input_path).join(loaded_files(spark, output), "source_file", "anti")
+    batch_id, loaded = completed_batches(spark, output), loaded_files(spark, output)
+    new_files = materialize(join_large(list_files(spark, input_path), loaded, ["source_file"], "anti"))
     # One path per new file, which is no more than planning the scan has to hold anyway.
     paths = [row.path for row in new_files.select("path").collect()]
     if not paths:
         return IngestResult(dataset, output.reject_logs, Counters())
-    ledger.replace_partitions(new_files.withColumn(BATCH_COLUMN, F.lit(batch_id)))
+    ledger.partition(batch_id).replace(new_files)
     counters = append_batch(route(read_listed_files(spark, paths), feed), batch_id, output, dataset, "source_file")
     return IngestResult(dataset, output.reject_logs, counters)
 

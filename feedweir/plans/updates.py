@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from feedweir import files
 from feedweir.operators.counters import Counters
 from feedweir.operators.route import route
-from feedweir.operators.skew import join_lookup
+from feedweir.operators.skew import join_large, join_lookup
 from feedweir.operators.versions import ARRIVAL, last_arrivals
 from feedweir.plans.output import Output, load
 from feedweir.schemas import Feed
@@ -52,7 +53,10 @@ def reload_partitions(lines: DataFrame, feed: Feed, output: Output, values: Sequ
     def store(rows: DataFrame) -> None:
         chosen = rows.where(F.col(column).isin(list(values)))
         dataset.replace_partitions(chosen)
-        dataset.empty_partitions(lines.sparkSession, set(values) - set(dataset.partitions_of(chosen)))
+        for value in set(values) - set(dataset.partitions_of(chosen)):
+            emptied = dataset.partition(value)
+            if files.exists(rows.sparkSession, emptied.path):
+                emptied.replace(chosen.limit(0))
 
     return load(route(lines, feed), output.reject_logs, store)
 
@@ -70,7 +74,7 @@ def merge_lines(lines: DataFrame, feed: Feed, output: Output, keys: Sequence[str
     def merge(stored: DataFrame, winners: DataFrame) -> DataFrame:
         touched = stored.where(dataset.shares_partition_with(winners))
         stored_keys = touched.select(*keys).distinct().withColumn("outcome", F.lit("updated"))
-        merged = winners.join(stored_keys, list(keys), "left").fillna({"outcome": "inserted"})
+        merged = join_large(winners, stored_keys, keys, "left").fillna({"outcome": "inserted"})
         kept = join_lookup(touched, winners.select(*keys), keys, "anti")
         return kept.unionByName(merged.withColumn("merge_id", F.lit(merge_id)))
 

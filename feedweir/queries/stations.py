@@ -106,4 +106,4 @@ def homogenize_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _neighbourhoods(spark: SparkSession, data_dir: str, radius_km: float) -> Neighbourhoods:
     reporting = inputs.archive(spark, data_dir).select("id").distinct()
-    return Neighbourhoods.within(read_table(spark, data_dir, "stations").join(reporting, "id"), radius_km)
+    return Neighbourhoods.within(series.join_stations(reporting, read_table(spark, data_dir, "stations")), radius_km)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedweir.climate.series import has_impossible_day
 from feedweir.operators import sketches, versions
 from feedweir.operators.route import accepted
+from feedweir.operators.skew import join_large
 from feedweir.plans import compaction, gates, updates
 from feedweir.queries import inputs
 from feedweir.queries.inputs import STATION_DAY
@@ -125,7 +126,7 @@ def file_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, feed = inputs.daily_lines(spark, data_dir), inputs.daily_feed(spark)
     scores, gated = gates.gate_files(lines, feed, inputs.new_output(spark))
     published = gated.published.read(spark).groupBy("source_file").agg(F.count("*").alias("published"))
-    return scores.join(published, "source_file", "left").fillna({"published": 0})
+    return join_large(scores, published, ["source_file"], "left").fillna({"published": 0})
 
 
 def unknown_stations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedweir import files
 from feedweir.functions.sql import identifier, quote
 
 # Writer options of each storage format: Snappy Parquet in 500 MiB row groups, or plain JSON Lines.
@@ -19,6 +18,12 @@ FORMATS = {
     "json": {"compression": "none", "ignoreNullFields": False},
 }
 
+# The characters that Spark percent-encodes in the name of a partition's folder.
+_ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x00-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
+
+# Up to this estimated size, creating the files takes longer than filling them.
+_SMALL_WRITE_BYTES = 16 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -59,7 +64,7 @@ class Dataset:
     def shares_partition_with(self, rows: DataFrame) -> Column:
         """A filter that confines a read to the partitions that occur among the rows."""
         data_type = self.schema[self.partition_column].dataType.simpleString()
-        values = ", ".join(f"CAST({quote(str(value))} AS {data_type})" for value in self.partitions_of(rows))
+        values = ", ".join(f"CAST({quote(_as_text(value))} AS {data_type})" for value in self.partitions_of(rows))
         return F.expr(f"{identifier(self.partition_column)} IN ({values})" if values else "false")
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -79,12 +84,12 @@ class Dataset:
         """Replace the partitions that occur among the rows and leave the others' files alone."""
         self.writer(self._clustered(rows)).option("partitionOverwriteMode", "dynamic").save(self.path)
 
-    def empty_partitions(self, spark: SparkSession, values: Iterable[object]) -> None:
-        """Replace the stored partitions with these values by no rows."""
-        wanted = {f"{self.partition_column}={value}" for value in values}
-        for name in files.list_names(spark, self.path):
-            if unquote(name) in wanted:
-                self.writer(spark.createDataFrame([], self.schema)).save(f"{self.path}/{name}")
+    def partition(self, value: object) -> Dataset:
+        """The subfolder for one value of the first partition column, as a dataset of the other columns."""
+        column, *inner = self.partition_by
+        name = _ESCAPED_IN_FOLDER_NAMES.sub(lambda match: f"%{ord(match[0]):02X}", _as_text(value))
+        schema = StructType([field for field in self.schema if field.name != column])
+        return Dataset(f"{self.path}/{column}={name}", schema, tuple(inner), self.file_format)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that replaces the whole dataset and leaves the rows in the tasks where they are."""
@@ -97,5 +102,17 @@ class Dataset:
         )
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows. Unlike a repartition, a rebalance splits heavy partitions."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        """Gather each partition's rows, so that it gets few files.
+
+        A rebalance splits heavy partitions over several tasks. It would also leave all files of a
+        small write to a single task, so a small write is dealt out over the cores instead.
+        """
+        if not self.partition_by:
+            return rows
+        if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _SMALL_WRITE_BYTES:
+            return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *self.partition_by)
+        return rows.hint("rebalance", *self.partition_by)
+
+
+def _as_text(value: object) -> str:
+    return str(value).lower() if isinstance(value, bool) else str(value)

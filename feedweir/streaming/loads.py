@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedweir.functions.sql import identifier, quote
 from feedweir.operators.route import OK, outcomes, route
 from feedweir.operators.versions import ARRIVAL, last_arrivals
 from feedweir.plans.batches import append_batch, batched_dataset, load_batch
@@ -29,25 +28,17 @@ def start_ingest(
 def start_distinct_ingest(lines: DataFrame, feed: Feed, output: Output, interval: str | None = None) -> RunningJob:
     """Append each distinct record once, however much later it is sent again.
 
-    The state store holds one key per record seen, so a batch costs the same whatever is stored.
-    Rejected lines are told apart by ``line_id``, so that all of them reach the logs.
+    The state store holds every record seen, so a batch costs the same whatever is stored. Records
+    are grouped rather than passed to ``dropDuplicates``, which would send all copies of one record
+    to one task. Rejected lines are kept apart by ``line_id``, so all of them reach the logs. The
+    counters do not include the dropped lines.
     """
-
-    def comparable(field: T.StructField) -> str:
-        # State keys compare by their bytes. Adding zero turns -0.0 into 0.0.
-        zero = f" + CAST(0 AS {field.dataType.simpleString()})" if isinstance(field.dataType, T.FractionalType) else ""
-        return f"record.{identifier(field.name)}{zero}"
-
-    is_ok = f"status = {quote(OK)}"
-    identity = {f"_key{i}": f"IF({is_ok}, {comparable(field)}, NULL)" for i, field in enumerate(feed.record.struct)}
-    identity["_rejected_line"] = f"IF({is_ok}, NULL, line_id)"
-    first_seen = (
-        outcomes(route(lines, feed), "line_id")
-        .selectExpr("*", *(f"{value} AS {name}" for name, value in identity.items()))
-        .dropDuplicates(list(identity))
-        .drop(*identity)
-    )
-    return _start_appending(first_seen, feed, output, (), interval)
+    is_rejected = F.col("status") != OK
+    judged = outcomes(route(lines, feed), "line_id").withColumn("line_id", F.when(is_rejected, F.col("line_id")))
+    # In a stream the current time is that of the batch, and it is the same when the batch is run again.
+    only_this_batch = F.expr("min(batch_time) = max(batch_time)").alias("is_new")
+    groups = judged.withColumn("batch_time", F.current_timestamp()).groupBy(*judged.columns).agg(only_this_batch)
+    return _start_appending(groups.where("is_new"), feed, output, (), interval, mode="update")
 
 
 def start_upsert(
@@ -76,7 +67,11 @@ def start_upsert(
 
 
 def _start_appending(
-    routed: DataFrame, feed: Feed, output: Output, keep: Sequence[str], interval: str | None
+    routed: DataFrame, feed: Feed, output: Output, keep: Sequence[str], interval: str | None, mode: str = "append"
 ) -> RunningJob:
     dataset = batched_dataset(output, feed.record, *(routed.schema[name] for name in keep))
-    return start(routed, output, dataset, lambda batch, n: append_batch(batch, n, output, dataset, *keep), interval)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch, batch_id, output, dataset, *keep)
+
+    return start(routed, output, dataset, write_batch, interval, mode)
