@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import argparse
-import json
+import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from feedweir.plans.incremental import load_new_files
 from feedweir.plans.ingest import run_ingest
 from feedweir.plans.output import Output
+from feedweir.queries import ingestion, rejects, stations, stored_schemas, streams, upkeep, validation
 from feedweir.schemas import Feed
 from feedweir.session import build_session
 from feedweir.sinks.catalog import publish_table
@@ -53,9 +54,22 @@ def parse(argv: Sequence[str] | None) -> argparse.Namespace:
     preview.add_argument("--where", default="true", help="SQL condition")
     preview.add_argument("--limit", type=int, default=5)
     preview.set_defaults(command=_preview)
+
+    _add_queries(commands.add_parser("query", help="run a ready-made query on a folder of the weather tables"))
     return parser.parse_args(argv)
 
 
+def _add_queries(parser: argparse.ArgumentParser) -> None:
+    names = parser.add_subparsers(required=True, metavar="NAME")
+    for module in (ingestion, validation, stored_schemas, rejects, upkeep, streams, stations):
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
+                query = names.add_parser(name, help=inspect.getdoc(function).splitlines()[0])
+                query.add_argument("data_dir")
+                query.add_argument("--save", metavar="FOLDER", help="write all rows as Parquet instead of showing some")
+                query.set_defaults(command=_query, query=function)
+
+
 def _add_dataset_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("output", help="folder of the dataset")
     parser.add_argument("output_schema", help="Avro record schema file")
@@ -75,14 +89,14 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
         file_format=arguments.format,
         grouped_log=arguments.grouped_log,
     )
-    print(json.dumps(result.counters._asdict()))
+    print(result.counters.to_json())
 
 
 def _append(spark: SparkSession, arguments: argparse.Namespace) -> None:
     feed = Feed.load(spark, arguments.output_schema, arguments.input_schema)
     partition_by = tuple(arguments.partition_by)
     output = Output(arguments.output, arguments.errors, partition_by, arguments.format, arguments.grouped_log)
-    print(json.dumps(load_new_files(spark, arguments.input, feed, output).counters._asdict()))
+    print(load_new_files(spark, arguments.input, feed, output).counters.to_json())
 
 
 def _register(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -93,6 +107,14 @@ def _preview(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _dataset(spark, arguments).read(spark).where(arguments.where).show(arguments.limit, truncate=False)
 
 
+def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    result = arguments.query(spark, arguments.data_dir)
+    if arguments.save:
+        result.write.parquet(arguments.save)
+    else:
+        result.show()
+
+
 def _dataset(spark: SparkSession, arguments: argparse.Namespace) -> Dataset:
     output = Output(arguments.output, partition_by=tuple(arguments.partition_by), file_format=arguments.format)
     return output.dataset(Feed.load(spark, arguments.output_schema).record)

@@ -41,7 +41,8 @@ def find_shifts(
     """One row per shift: ``id``, the ``shift_date`` of the first month at the new level, and ``shift`` in degrees.
 
     A step counts if it has ``min_months`` compared months on each side, and is at least ``min_shift``
-    degrees and ``min_score`` standard errors high.
+    degrees and ``min_score`` standard errors high. It is found against a median that includes the
+    station, which one shifted neighbour cannot move, and measured against the neighbours alone.
     """
     series = materialize(_smoothed(_departures(days, neighbourhoods)))
     settled = []
@@ -51,7 +52,7 @@ def find_shifts(
         series = series.where("was_split")
         if series.isEmpty():
             break
-    levels = reduce(DataFrame.union, settled).groupBy("id", "part").agg(F.median("departure").alias("level"))
+    levels = reduce(DataFrame.union, settled).groupBy("id", "part").agg(F.median("difference").alias("level"))
     step = F.col("level") - F.lag("level").over(Window.partitionBy("id").orderBy("part"))
     return levels.select("id", F.col("part").alias("shift_date"), step.alias("shift")).where("shift IS NOT NULL")
 
@@ -77,9 +78,9 @@ def remove_shifts(days: DataFrame, shifts: DataFrame) -> DataFrame:
 
 
 def _departures(days: DataFrame, neighbourhoods: Neighbourhoods) -> DataFrame:
-    """Each station month's ``departure`` from the median of its surroundings.
+    """Each station month's ``departure`` from the local median and ``difference`` from its neighbours'.
 
-    That median would jump whenever a warm or cold site starts or stops reporting. A median polish
+    The medians would jump whenever a warm or cold site starts or stops reporting. A median polish
     therefore first takes each station's usual offset out.
     """
     usual = F.expr(f"filter(temps, temp -> abs(temp - temps[int(size(temps) / 2)]) <= {_MAX_DAY_DEPARTURE})")
@@ -95,7 +96,7 @@ def _departures(days: DataFrame, neighbourhoods: Neighbourhoods) -> DataFrame:
     return (
         neighbourhoods.with_medians(months, "month", "level")
         .where(f"neighbours >= {_MIN_NEIGHBOURS}")
-        .selectExpr("id", "month", "level - local_median AS departure")
+        .selectExpr("id", "month", "level - local_median AS departure", "level - neighbour_median AS difference")
     )
 
 
@@ -111,6 +112,7 @@ def _smoothed(departures: DataFrame) -> DataFrame:
     return around.select(
         "id",
         "month",
+        "difference",
         F.expr(f"coalesce({smoothed}, departure) AS departure"),
         F.greatest(noise, F.lit(_MIN_NOISE)).alias("noise"),
         F.min("month").over(station).alias("part"),
@@ -135,6 +137,7 @@ def _split_at_best_step(series: DataFrame, min_shift: float, min_months: int, mi
     return sums.withColumn("best", F.expr(f"max(IF(n_before > 0, {step}, NULL))").over(part)).selectExpr(
         "id",
         "month",
+        "difference",
         "departure",
         "noise",
         f"IF({is_clear} AND month >= best.month, best.month, part) AS part",

@@ -26,6 +26,10 @@ class Parts(NamedTuple):
     digits: str
     magnitude: int
 
+    @property
+    def fits_double(self) -> bool:
+        return len(self.digits) <= _DOUBLE_DIGITS and abs(self.magnitude) <= _DOUBLE_MAGNITUDE
+
 
 def parts_of(number: Decimal | int) -> Parts:
     negative, digit_values, exponent = Decimal(number).as_tuple()
@@ -35,6 +39,11 @@ def parts_of(number: Decimal | int) -> Parts:
     return Parts(-1 if negative else 1, digits.rstrip("0"), len(digits) + exponent)
 
 
+def _is_short(number: str) -> str:
+    """Whether the number has no exponent and so few digits that ordinary casts are exact."""
+    return f"(octet_length({number}) <= {_DOUBLE_DIGITS} AND NOT (contains({number}, 'e') OR contains({number}, 'E')))"
+
+
 def _sign(number: str) -> str:
     return f"signum(double(regexp_replace({number}, '[eE].*|[.]', '')))"
 
@@ -55,10 +64,10 @@ def compare(number: str, operator: str, bound: Decimal | int) -> str:
 
     Rounding to double never swaps two numbers, so digits only matter when both round alike.
     """
-    sign, digits, magnitude = parts_of(bound)
+    sign, digits, magnitude = parts = parts_of(bound)
     rounded, rounded_bound = f"double({number})", f"double('{bound}')"
     in_doubt = f"{rounded} = {rounded_bound}"
-    if 0 < len(digits) <= _DOUBLE_DIGITS and abs(magnitude) <= _DOUBLE_MAGNITUDE:
+    if sign != 0 and parts.fits_double:
         in_doubt = f"octet_length({number}) > {_DOUBLE_DIGITS} AND {in_doubt}"
 
     sizes = [f"({_magnitude(number)}, {_digits(number)})", f"({magnitude}D, '{digits}')"]
@@ -92,7 +101,11 @@ def is_multiple(number: str, divisor: Decimal | int) -> str:
         )
         return case([(f"{digits} = ''", "true"), (f"{zeros} < 0", "false")], f"{remainder} = 0")
 
-    return let(_digits(number), divides)
+    by_digits = let(_digits(number), divides)
+    if max(magnitude, len(divisor_digits) - magnitude) > _DOUBLE_DIGITS:
+        return by_digits
+    fixed = f"DECIMAL({2 * _DOUBLE_DIGITS}, {_DOUBLE_DIGITS})"
+    return f"IF({_is_short(number)}, CAST({number} AS {fixed}) % CAST('{divisor}' AS {fixed}) = 0, {by_digits})"
 
 
 def integer_part(number: str) -> str:
@@ -103,15 +116,23 @@ def integer_part(number: str) -> str:
 
 def normal_form(number: str) -> str:
     """One spelling for all numbers of equal value, such as 2, 2.0 and 20e-1."""
-    minus = f"IF(startswith({number}, '-'), '-', '')"
-    return let(_digits(number), lambda digits: _spelling(minus, digits, _magnitude(number)))
+    as_double = f"string(double({number}) + 0)"
+
+    def spell(digits: str) -> str:
+        magnitude = _magnitude(number)
+        fits = f"{digits} = '' OR length({digits}) <= {_DOUBLE_DIGITS} AND abs({magnitude}) <= {_DOUBLE_MAGNITUDE}"
+        return f"IF({fits}, {as_double}, {_spelling(_sign(number), digits, magnitude)})"
+
+    return f"IF({_is_short(number)}, {as_double}, {let(_digits(number), spell)})"
 
 
 def normal_form_of(number: Decimal | int) -> str:
     """``normal_form`` of a constant."""
-    sign, digits, magnitude = parts_of(number)
-    return _spelling("'-'" if sign < 0 else "''", f"'{digits}'", f"{magnitude}D")
+    parts = parts_of(number)
+    if parts.fits_double:
+        return f"string(double('{number}') + 0)"
+    return _spelling(f"{parts.sign}D", f"'{parts.digits}'", f"{parts.magnitude}D")
 
 
-def _spelling(minus: str, digits: str, magnitude: str) -> str:
-    return f"IF({digits} = '', '0', concat({minus}, {digits}, 'e', string({magnitude})))"
+def _spelling(sign: str, digits: str, magnitude: str) -> str:
+    return f"concat(string({sign}), '*0.', {digits}, '*10^', string({magnitude}))"

@@ -80,13 +80,21 @@ def flat_object_tokens(line: str, keys: Sequence[str]) -> str:
     # A key that can only be written with escapes never occurs in such a line.
     names = [rf"\Q{key}\E" if re.fullmatch(_UNESCAPED_BODY, key) else "(?!)" for key in keys]
     members = [f'{name}" *+: *+({scalar})' for name in names] + [f'{_UNESCAPED_BODY}" *+: *+(?:{scalar})']
-    pattern = rf'(?s)\A(?: *+\{{ *+(?:"(?:{"|".join(members)}) *+(?:, *+(?=")|(?=\}})))*+(\}}))?+.*+'
+    member = rf'"(?:{"|".join(members)}) *+(?:, *+(?=")|(?=\}}))'
+    # The object is optional and the rest is swallowed, so that every line is replaced as a whole.
+    pattern = rf"(?s)\A(?: *+\{{ *+(?:{member})*+(\}}))?+.*+"
     groups = [len(keys) + 1, *range(1, len(keys) + 1)]
     separator = "\n"
     joined = _replace(line, pattern, separator.join(f"${group}" for group in groups))
     return f"split({joined}, {quote(separator)})"
 
 
+def flat_object_keys(line: str) -> str:
+    """The distinct keys of a line that ``flat_object_tokens`` could read."""
+    member = r'\G[ {,]*+"([^"]*+)" *+: *+(?:"[^"]*+"|[^,}]*+)'
+    return f"array_distinct(regexp_extract_all({line}, {quote(member)}))"
+
+
 def outline(line: str) -> str:
     """The line with its string values emptied and each number reduced to ``10``, ``1.0`` or ``1e0``.
 

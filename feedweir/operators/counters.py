@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 from fractions import Fraction
 from typing import NamedTuple
@@ -29,6 +30,9 @@ class Counters(NamedTuple):
     invalid: int = 0
     failed_conform: int = 0
 
+    def to_json(self) -> str:
+        return json.dumps(self._asdict())
+
 
 def status_counts() -> list[Column]:
     """Aggregates for the number of lines of each status."""

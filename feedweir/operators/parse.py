@@ -13,7 +13,6 @@ from feedweir.functions.sql import once, quote
 # SQL that parses ``raw`` again in full, for the few rules and reports that need more than named keys.
 ROOT_TOKEN = f"CAST({json_tokens.token_tree('raw')} AS STRING)"
 ROOT_MEMBERS = f"try_cast({json_tokens.token_tree('raw')} AS MAP<STRING, STRING>)"
-ROOT_KEYS = "IF(root_type = 'object', array_distinct(json_object_keys(raw)), NULL)"
 
 
 def token_column(key: str) -> str:
@@ -43,6 +42,7 @@ def parse_lines(lines: DataFrame, keys: Iterable[str] = ()) -> DataFrame:
     members = "try_cast(_tree AS MAP<STRING, STRING>)"
     other_root = "IF(_members IS NULL, CAST(_tree AS STRING), NULL)"
     root_type = f"IF(_is_flat OR _members IS NOT NULL, 'object', {json_tokens.type_of('root_token')})"
+    root_keys = f"IF(_is_flat, {json_tokens.flat_object_keys('raw')}, map_keys(_members))"
     tokens = {
         token_column(key): f"IF(_is_flat, IF(octet_length(_flat[{i}]) > 0, _flat[{i}], NULL), _members[{quote(key)}])"
         for i, key in enumerate(keys, start=1)
@@ -54,6 +54,6 @@ def parse_lines(lines: DataFrame, keys: Iterable[str] = ()) -> DataFrame:
         .selectExpr("*", f"{once(members)} AS _members")
         .selectExpr("*", f"{once(other_root)} AS root_token")
         .selectExpr("*", f"{once(root_type)} AS root_type", *(f"{once(sql)} AS {name}" for name, sql in tokens.items()))
-        .selectExpr("*", f"{once(ROOT_KEYS)} AS root_keys")
+        .selectExpr("*", f"{once(root_keys)} AS root_keys")
         .drop("_flat", "_is_flat", "_tree", "_members")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedweir.functions import decimals
 from feedweir.functions.sql import any_of, once, string_array
 from feedweir.functions.text import fold_key
-from feedweir.operators.parse import ROOT_KEYS, parse_lines, string_value
+from feedweir.operators.parse import ROOT_MEMBERS, parse_lines, string_value
 from feedweir.operators.rules import ROOT
 from feedweir.operators.validate import find_violations
 from feedweir.schemas import InputSchema, patterns
@@ -29,9 +29,11 @@ def incomplete_lines(lines: DataFrame, schema: InputSchema) -> DataFrame:
 
 def likely_misspellings(lines: DataFrame, schema: InputSchema, max_distance: int = 2) -> DataFrame:
     """Count the lines that lack a required key and have an unknown key within a few edits of it."""
+    # Parsing the few incomplete lines again is cheaper than having ``root_keys`` worked out for all.
+    unknown_keys = f"array_except(map_keys({ROOT_MEMBERS}), {string_array(schema.keys)})"
     return (
         incomplete_lines(lines, schema)
-        .selectExpr("missing", f"explode(array_except({ROOT_KEYS}, {string_array(schema.keys)})) AS found_key")
+        .selectExpr("missing", f"explode({unknown_keys}) AS found_key")
         .select(F.explode("missing").alias("missing_key"), "found_key")
         .withColumn("distance", F.levenshtein(fold_key("missing_key"), fold_key("found_key")))
         .where(F.col("distance") <= max_distance)

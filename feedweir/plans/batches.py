@@ -6,7 +6,6 @@ are written last and mark it as complete.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 from dataclasses import replace
 
@@ -39,12 +38,16 @@ def load_batch(
 ) -> Counters:
     """``load`` with reject logs and counters under the batch's number. ``store`` must be safe to repeat."""
     counters = load(routed, output.reject_logs.in_section(f"{BATCH_COLUMN}={batch_id}"), store, *keep)
-    files.write_text(routed.sparkSession, f"{_counters_folder(output)}/{batch_id}.json", json.dumps(counters._asdict()))
+    spark, marker = routed.sparkSession, f"{_counters_folder(output)}/{batch_id}.json"
+    if not files.exists(spark, marker):
+        draft = f"{_counters_folder(output)}/_{batch_id}.draft"
+        files.write_text(spark, draft, counters.to_json())
+        files.move(spark, draft, marker)
     return counters
 
 
 def completed_batches(spark: SparkSession, output: Output) -> int:
-    return len(files.list_names(spark, _counters_folder(output)))
+    return sum(name.endswith(".json") for name in files.list_names(spark, _counters_folder(output)))
 
 
 def running_counters(spark: SparkSession, output: Output) -> Counters:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -51,5 +50,5 @@ def run_ingest(
     output.refuse_overlap(spark, input_path)
 
     counters = load(route(read_lines(spark, input_path), feed), output.reject_logs, dataset.replace)
-    files.write_text(spark, f"{dataset.path}/{COUNTERS_FILE}", json.dumps(counters._asdict()))
+    files.write_text(spark, f"{dataset.path}/{COUNTERS_FILE}", counters.to_json())
     return IngestResult(dataset, output.reject_logs, counters)

@@ -2,7 +2,8 @@
 
 Spark replaces a partition by removing its folder and then moving the new one in. A job that stops
 in between has lost the rows that it would need to start again. So the new rows are first staged in
-full, and a later run finishes whatever was staged but not published. One writer at a time.
+full, and a later run finishes whatever was staged but not published. A run removes only its own
+stage, so that of a stopped run stays behind. There must be one writer at a time.
 """
 
 from __future__ import annotations

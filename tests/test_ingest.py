@@ -136,6 +136,11 @@ def test_command_line_loads_registers_and_previews(spark, tmp_path, capsys):
     assert capsys.readouterr().out.count(STATION) == 1
 
 
+def test_command_line_saves_a_ready_made_query(spark, data_dir, duck, tmp_path):
+    cli.run(spark, cli.parse(["query", "flatten_error_text", data_dir, "--save", f"{tmp_path}/flat"]))
+    assert pq.read_table(tmp_path / "flat").num_rows == len(duck.table("reject_log").fetchall())
+
+
 def test_command_line_fails_on_missing_arguments():
     with pytest.raises(SystemExit) as ended:
         cli.main(["ingest", "only-an-input"])

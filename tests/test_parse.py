@@ -89,10 +89,12 @@ def test_long_lines_are_read_to_the_end(spark):
         f'{{"list": [{"1, " * 50_000}1], "id": "list"}}',
         f'{{"deep": {"[" * 200}{"]" * 200}, "id": "deep"}}',
         f'{{"number": [{"9" * 5000}], "id": "digits"}}',
+        f'{{"number": {"9" * 5000}, "id": "flat"}}',
         f'{{"id": "cut", "note": "{escapes}',
     ]
-    found = parse_lines(lines_frame(spark, raws), ["id"]).selectExpr(string_value("id"))
-    assert [name for (name,) in rows_of(found)] == ["escapes", "wide", "list", "deep", "digits", None]
+    found = parse_lines(lines_frame(spark, raws), ["id"]).selectExpr(string_value("id"), "array_size(root_keys)")
+    names = ["escapes", "wide", "list", "deep", "digits", "flat", None]
+    assert rows_of(found) == list(zip(names, [2, 20_001, 2, 2, 2, 2, None]))
 
 
 @pytest.mark.parametrize(
