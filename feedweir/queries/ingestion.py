@@ -7,11 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedweir.operators.route import route
 from feedweir.plans.compaction import write_bare_folders
 from feedweir.plans.ingest import IngestResult, run_ingest
+from feedweir.plans.output import load
 from feedweir.queries import inputs
 from feedweir.queries.inputs import DAILY_RECORD, DAILY_SCHEMA
 from feedweir.schemas import bundled_path
+from feedweir.session import run_together
 from feedweir.sinks.catalog import attach_partition, publish_table, register_table
 from feedweir.sinks.dataset import Dataset
 from feedweir.sinks.line_files import restore_files
@@ -33,14 +36,17 @@ def daily_ingest_unvalidated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_ingest_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated load without year folders, as Parquet and as JSON Lines, told apart by ``out_format``."""
-    folder = inputs.as_text_files(inputs.daily_lines(spark, data_dir))
+    lines = read_lines(spark, inputs.as_text_files(inputs.daily_lines(spark, data_dir)))
+    feed, output = inputs.daily_feed(spark), inputs.new_output(spark)
+    parquet = Dataset(f"{output.path}/parquet", feed.record.struct)
+    text = Dataset(f"{output.path}/jsonl", feed.record.struct, file_format="json")
 
-    def load_as(label: str, file_format: str) -> DataFrame:
-        output = scratch_folder(spark, label)
-        result = run_ingest(spark, folder, output, DAILY_RECORD, DAILY_SCHEMA, partition_by=(), file_format=file_format)
-        return result.dataset.read(spark).select(F.lit(label).alias("out_format"), "*")
+    def store_both(rows: DataFrame) -> None:
+        run_together(spark, lambda: parquet.replace(rows), lambda: text.replace(rows))
 
-    return load_as("parquet", "parquet").union(load_as("jsonl", "json"))
+    load(route(lines, feed), output.reject_logs, store_both)
+    from_parquet = parquet.read(spark).selectExpr("'parquet' AS out_format", "*")
+    return from_parquet.union(text.read(spark).selectExpr("'jsonl' AS out_format", "*"))
 
 
 def daily_ingest_rerun(spark: SparkSession, data_dir: str) -> DataFrame:

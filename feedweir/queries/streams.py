@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedweir import files
 from feedweir.operators.skew import join_lookup
-from feedweir.plans.batches import BATCH_COLUMN
+from feedweir.plans.batches import BATCH_COLUMN, running_counters
 from feedweir.plans.incremental import load_new_files
 from feedweir.queries import inputs
 from feedweir.sinks.line_files import restore_files
@@ -19,6 +20,8 @@ from feedweir.streaming import loads, monitors
 from feedweir.streaming.jobs import RunningJob
 from feedweir.workspace import materialize, scratch_folder
 
+log = logging.getLogger(__name__)
+
 # The deliveries that arrive before each start of a job.
 _DELIVERIES_PER_RUN = ((0, 1), (2,))
 
@@ -40,7 +43,9 @@ def append_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted line exactly once, loaded continuously."""
     feed, output = inputs.daily_feed(spark), inputs.new_output(spark)
-    return _replay(spark, data_dir, lambda lines: loads.start_ingest(lines, feed, output, keep=["line_id"]))
+    stored = _replay(spark, data_dir, lambda lines: loads.start_ingest(lines, feed, output, keep=["line_id"]))
+    log.info("all batches: %s", running_counters(spark, output))
+    return stored
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:

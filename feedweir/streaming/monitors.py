@@ -11,9 +11,13 @@ from feedweir.operators.counters import rejects_exceed, status_counts
 from feedweir.operators.route import accepted, route
 from feedweir.plans.output import Output
 from feedweir.schemas import Feed
+from feedweir.session import temporary_settings
 from feedweir.sinks.dataset import Dataset
 from feedweir.streaming.jobs import RunningJob, start
 
+# A year adds 8,760 rows of state, however many lines arrive.
+_HOUR_STATE_STORES = 2
+
 
 def start_quality_watch(
     lines: DataFrame,
@@ -30,7 +34,8 @@ def start_quality_watch(
         .agg(F.count("*").alias("line_count"), *status_counts())
         .withColumn("alert", (F.col("line_count") >= min_lines) & rejects_exceed(max_reject_share))
     )
-    return _start_summary(hours, output, "hours", interval)
+    with temporary_settings(lines.sparkSession, {"spark.sql.shuffle.partitions": str(_HOUR_STATE_STORES)}):
+        return _start_summary(hours, output, "hours", interval)
 
 
 def start_session_watch(

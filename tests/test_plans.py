@@ -65,7 +65,8 @@ def test_sampling_trims_each_reason_before_the_shuffle(spark, data_dir):
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):
-    assert workspace.scratch_folder(spark, "any").startswith(spark.conf.get("spark.checkpoint.dir"))
+    shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
+    assert workspace.scratch_folder(spark, "any").startswith(shared)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -5,6 +5,7 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from feedweir.plans import updates
 from feedweir.plans.batches import running_counters
@@ -106,6 +107,19 @@ def test_old_files_show_the_default_of_a_new_field_but_a_stored_null_stays(spark
     assert set(old_files) < set(data_files(dataset.path))
 
 
+def test_tasks_that_fail_halfway_neither_lose_nor_double_lines(spark, feed, output):
+    def fail_after_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("task lost on purpose")
+
+    lines = lines_frame(spark, [reading(), "[", reading(month=13)] * 100)
+    counters = updates.append_lines(lines.mapInArrow(fail_after_first_attempt, lines.schema), feed, output)
+    assert (counters.total_processed, counters.accepted, counters.value_error) == (300, 100, 100)
+    assert output.dataset(feed.record).read(spark).count() == 100
+    assert output.reject_logs.read_parsing(spark).count() == 100
+
+
 def test_each_file_loads_once_across_a_stop(spark, feed, output, tmp_path, monkeypatch):
     inbox = tmp_path / "in"
     write_file(inbox / "a[1].jsonl", [reading()])

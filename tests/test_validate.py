@@ -7,8 +7,9 @@ import pytest
 
 from feedweir.operators.conform import conform
 from feedweir.operators.parse import parse_lines
+from feedweir.operators.route import route
 from feedweir.operators.validate import find_violations, validate
-from feedweir.schemas import InputSchema, Record
+from feedweir.schemas import Feed, InputSchema, Record
 from tests import model
 from tests.helpers import lines_frame, reading, rows_of, spelt
 
@@ -69,7 +70,7 @@ def test_random_schemas_on_random_documents(spark, seed):
 
 def test_daily_rules(spark, feed):
     cases = {
-        reading(id="USW00014950", day=99, note="x"): [],
+        reading(id="XYZ00012345", day=99, note="x"): [],
         reading(value=-273.15): [],
         spelt(value="100.00000000000000000001"): [("/value", "maximum", "VALUE_ERROR")],
         spelt(year="1971.0"): [("/year", "type", "TYPE_ERROR")],
@@ -87,6 +88,17 @@ def test_daily_rules(spark, feed):
     assert found == cases
 
 
+def test_a_feed_of_more_than_a_hundred_fields(spark):
+    names = [f"k{n}" for n in range(120)]
+    schema = {"required": names, "properties": dict.fromkeys(names, {"type": "integer", "maximum": 119})}
+    record = {"type": "record", "name": "wide", "fields": [{"name": name, "type": "int"} for name in names]}
+    wide = Feed(Record.parse(json.dumps(record)), InputSchema.parse(json.dumps(schema)))
+    sound = {name: n for n, name in enumerate(names)}
+    lines = lines_frame(spark, map(json.dumps, [sound, {**sound, "nested": []}, {**sound, "k110": 120}])).coalesce(1)
+    routed = route(lines, wide).select("status", "record", "violations.pointer")
+    assert rows_of(routed) == [("ok", sound, None)] * 2 + [("invalid", {**sound, "k110": 120}, ["/k110"])]
+
+
 LITERALS = [
     *SCALARS,
     *("false", "-2.9", "2147483647.9", "2147483648", "-2147483648.5", "9223372036854775807", "9223372036854775808"),
