@@ -1,8 +1,10 @@
-"""Finding the keys that hold a large share of all rows, and joins that are safe at any size."""
+"""Finding the keys that hold a large share of all rows, spreading them, and joins that are safe at any size."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,9 @@ HOT_SHARE = 0.001
 # Sampled rows to expect from a key that is just at the limit.
 _SAMPLE_HITS = 100
 
+# One input split sends a group's rows to at most this many tasks, which keeps shuffle blocks large.
+_TASKS_PER_SPLIT = 16
+
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROUP_ROWS) -> DataFrame | None:
     """The keys with more than about ``max_rows`` rows, or None if there are none.
@@ -34,6 +39,43 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROUP_R
     return None if heavy.isEmpty() else materialize(heavy)
 
 
+@dataclass(frozen=True)
+class GroupSizes:
+    """The rows per value of columns that have few values, such as those that name a dataset's folders."""
+
+    keys: Sequence[str]
+    by_hash: Mapping[int, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
+        return cls(keys, dict(rows.groupBy(*keys).count().selectExpr(_hash_of(keys), "count").collect()))
+
+    @property
+    def total(self) -> int:
+        return sum(self.by_hash.values())
+
+    def deal_out(self, rows: DataFrame, share: int) -> DataFrame:
+        """Give each group to one task or, if it has more than ``share`` rows, to as many of its own as it needs.
+
+        A row's task follows from its input split and its content. That parts even identical rows,
+        and unlike a random salt it gives the same answer when a task is run again.
+        """
+        spans, taken = [], 0
+        for key, size in self.by_hash.items():
+            if size > share:
+                spans.append(f"{key}L, struct({taken} AS first, {math.ceil(size / share)} AS length)")
+                taken += math.ceil(size / share)
+        light_rows = sum(size for size in self.by_hash.values() if size <= share)
+        shared = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(light_rows / share))
+
+        task = f"{taken} + pmod({_hash_of(self.keys)}, {shared})"
+        if spans:
+            span = f"map({', '.join(spans)})[{_hash_of(self.keys)}]"
+            salt = f"spark_partition_id() + pmod({_hash_of(rows.columns)}, {_TASKS_PER_SPLIT})"
+            task = f"coalesce({span}.first + ({salt}) % {span}.length, {task})"
+        return rows.selectExpr("*", f"int({task}) AS _task").repartitionById(taken + shared, "_task").drop("_task")
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -50,7 +92,7 @@ def join_lookup(
     if _size_in_bytes(lookup) <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
 
-    key_hash = f"xxhash64({', '.join(map(identifier, keys))})"
+    key_hash = _hash_of(keys)
     (frequent,) = rows.selectExpr(f"{key_hash} AS key").stat.freqItems(["key"], HOT_SHARE).first()
     is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in frequent)})" if frequent else "false"
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -69,6 +111,10 @@ def join_large(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.hint("merge"), list(keys), how)
 
 
+def _hash_of(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(identifier, keys))})"
+
+
 def _size_in_bytes(frame: DataFrame) -> int:
     """Eight bytes per value, plus the text of the values that are not of fixed size."""
     fixed = T.NumericType | T.BooleanType | T.DateType | T.TimestampType | T.TimestampNTZType

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir import files
-from feedweir.operators.skew import join_lookup
+from feedweir.operators.skew import GroupSizes
 from feedweir.sinks.dataset import Dataset
-from feedweir.workspace import staged
 
 MAX_FILE_ROWS = 10_000_000
 
@@ -31,15 +30,9 @@ def write_balanced_files(rows: DataFrame, target: Dataset, min_files: int = 50,
     A partition that needs k files is dealt out to k tasks. Each task starts a new file when one is
     full, so however uneven the deal is, at most k files are not full and there are at most 2k.
     """
-    by = list(target.partition_by)
-    with staged(rows.groupBy(*by).agg(F.count("*").alias("_rows"))) as sizes:
-        total = sizes.agg(F.sum("_rows")).first()[0] or 0
-        limit = max(1, min(math.ceil(total / min_files), max_rows))
-        # The input split takes part in the hash so that identical rows are dealt out as well.
-        slot = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.ceil(F.col("_rows") / limit))
-        tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total / max_rows))
-        dealt = join_lookup(rows, sizes, by, "left").withColumn("_slot", slot).repartition(tasks, *by, "_slot")
-        target.writer(dealt).option("maxRecordsPerFile", limit).save(target.path)
+    sizes = GroupSizes.of(rows, target.partition_by)
+    limit = max(1, min(math.ceil(sizes.total / min_files), max_rows))
+    target.writer(sizes.deal_out(rows, limit)).option("maxRecordsPerFile", limit).save(target.path)
 
 
 def write_bare_folders(rows: DataFrame, folder: str, column: str) -> None:

@@ -46,7 +46,7 @@ def gate_files(
         passed = join_lookup(routed, failed, ["source_file"], "anti")
         run_together(
             lines.sparkSession,
-            lambda: gated.published.replace(accepted(passed, "source_file")),
+            lambda: gated.published.replace(accepted(passed, "source_file"), sized_like=accepted(routed)),
             lambda: output.reject_logs.write(passed),
             lambda: gated.quarantine.replace(join_lookup(verbatim, failed, ["source_file"], "semi")),
         )
@@ -63,7 +63,7 @@ def gate_unknown_keys(lines: DataFrame, feed: Feed, output: Output, register: Da
 
     def store(rows: DataFrame) -> None:
         marked = join_lookup(rows, register.select(key, F.lit(True).alias("_known")), [key], "left")
-        _split(marked, F.col("_known").isNull(), gated)
+        _split(marked, F.col("_known").isNull(), gated, sized_like=rows)
 
     load(route(lines, feed), output.reject_logs, store, *(field.name for field in origin))
     return gated
@@ -73,13 +73,13 @@ def gate_stored_rows(rows: DataFrame, feed: Feed, output: Output, also_fails: Ma
     """Audit stored rows: quarantine those with ``failed_fields`` and write the others as a clean dataset."""
     audited = with_failed_fields(rows, feed.input_schema, also_fails)
     gated = Gated(output.dataset(feed.record), output.quarantine(audited.schema))
-    _split(audited, F.col("failed_fields") != "", gated)
+    _split(audited, F.col("failed_fields") != "", gated, sized_like=rows)
     return gated
 
 
-def _split(rows: DataFrame, is_held: Column, gated: Gated) -> None:
+def _split(rows: DataFrame, is_held: Column, gated: Gated, sized_like: DataFrame) -> None:
     run_together(
         rows.sparkSession,
-        lambda: gated.published.replace(rows.where(~is_held)),
+        lambda: gated.published.replace(rows.where(~is_held), sized_like),
         lambda: gated.quarantine.replace(rows.where(is_held).hint("rebalance")),
     )

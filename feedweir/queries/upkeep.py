@@ -99,7 +99,7 @@ def reading_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     with staged(accepted(inputs.routed_daily_lines(spark, data_dir), *versions.ARRIVAL)) as readings:
         history = versions.value_history(readings, STATION_DAY)
         dataset = Dataset(f"{scratch_folder(spark, 'output')}/history", history.schema, ("year",))
-        dataset.replace(history)
+        dataset.replace(history, sized_like=readings)
     return dataset.read(spark)
 
 

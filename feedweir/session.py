@@ -12,10 +12,10 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    # Readings shrink severalfold from shuffle to Parquet, so the default would make small files.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # A job generates more classes than the default cache holds, and each one lost must warm up again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A stored reading takes about two bytes, so a split of the default size would hold 60 million.
+    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedweir.functions.sql import identifier, quote
+from feedweir.operators.skew import MAX_GROUP_ROWS, GroupSizes
 
 # Writer options of each storage format: Snappy Parquet in 500 MiB row groups, or plain JSON Lines.
 FORMATS = {
@@ -21,8 +22,8 @@ FORMATS = {
 # The characters that Spark percent-encodes in the name of a partition's folder.
 _ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x00-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 
-# Up to this estimated size, creating the files takes longer than filling them.
-_SMALL_WRITE_BYTES = 16 * 1024 * 1024
+# The rows that one task of a large write should get, which also sets the size of its files.
+TASK_ROWS = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -73,9 +74,12 @@ class Dataset:
         schema = self.schema if self.file_format == "parquet" else self.columns_ddl
         return spark.read.load(self.path, self.file_format, schema).select(*self.schema.names)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Write the rows in place of everything in the folder, stale partitions and partial files included."""
-        self.writer(self._clustered(rows)).save(self.path)
+    def replace(self, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
+        """Write the rows in place of everything in the folder, stale partitions and partial files included.
+
+        Partitions are counted first. If the rows are costly to compute, ``sized_like`` can stand in for that.
+        """
+        self.writer(self._clustered(rows, sized_like)).save(self.path)
 
     def append(self, rows: DataFrame) -> None:
         self.writer(self._clustered(rows)).mode("append").save(self.path)
@@ -101,17 +105,13 @@ class Dataset:
             .partitionBy(*self.partition_by)
         )
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows, so that it gets few files.
-
-        A rebalance splits heavy partitions over several tasks. It would also leave all files of a
-        small write to a single task, so a small write is dealt out over the cores instead.
-        """
+    def _clustered(self, rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+        """Give a light partition to one task, for a single file, and split a heavy one over several."""
         if not self.partition_by:
             return rows
-        if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _SMALL_WRITE_BYTES:
-            return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *self.partition_by)
-        return rows.hint("rebalance", *self.partition_by)
+        sizes = GroupSizes.of(rows if sized_like is None else sized_like, self.partition_by)
+        even_share = sizes.total // (2 * rows.sparkSession.sparkContext.defaultParallelism)
+        return sizes.deal_out(rows, min(max(even_share, MAX_GROUP_ROWS), TASK_ROWS))
 
 
 def _as_text(value: object) -> str:
