@@ -57,9 +57,9 @@ def _merge_days(values: DataFrame) -> DataFrame:
     return distinct.groupBy("id", "obs_date").agg(F.avg("temp").alias("temp"), total)
 
 
-def join_stations(rows: DataFrame, stations: DataFrame, how: str = "inner") -> DataFrame:
+def join_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
     """Join station days or months to one row per station. Only the stations move, and nothing is sorted."""
-    return rows.join(stations.hint("shuffle_hash"), "id", how)
+    return rows.join(stations.hint("shuffle_hash"), "id")
 
 
 def station_months(days: DataFrame, *more: Column) -> DataFrame:

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ _FEATURES = {
     "equal_days": " + ".join(f"int(double(value) <=> {name})" for name in _NEARBY_DAYS),
     "fits_with_other_sign": "double(abs(value + median) + 2 < abs(value - median))",
 }
+_UNTRAINED = (-3.0, [1.0] * len(_FEATURES))
 
 
 class ScoredReviews(NamedTuple):
@@ -47,12 +49,7 @@ def score_reviews(reviews: DataFrame, readings: DataFrame, held_out: Column) ->
     labelled = described.where("suspect IS NOT NULL").selectExpr("*", "double(suspect) AS label")
     verdicts = dict(labelled.groupBy("held_out").agg(F.count_distinct("suspect")).collect())
 
-    intercept, weights = -3.0, [1.0] * len(_FEATURES)
-    if verdicts.get(False) == 2:
-        features = array_to_vector(F.array(*_FEATURES)).alias("features")
-        training = labelled.where("NOT held_out").select("label", features)
-        model = LogisticRegression(regParam=0.001, maxIter=50, tol=1e-4).fit(training)
-        intercept, weights = model.intercept, model.coefficients.toArray().tolist()
+    intercept, weights = _fit(labelled.where("NOT held_out")) if verdicts.get(False) == 2 else _UNTRAINED
     log_odds = " + ".join([f"{intercept!r}D", *(f"{weight!r}D * {name}" for weight, name in zip(weights, _FEATURES))])
     score = F.expr(f"1 / (1 + exp(-({log_odds})))").alias("score")
 
@@ -63,6 +60,14 @@ def score_reviews(reviews: DataFrame, readings: DataFrame, held_out: Column) ->
     return ScoredReviews(described.select("review_id", "held_out", score), auc)
 
 
+def _fit(labelled: DataFrame) -> tuple[float, list[float]]:
+    """The intercept and weights. The features overlap, so unless it is forbidden, some get a negative weight."""
+    at_least_zero = Matrices.dense(1, len(_FEATURES), [0.0] * len(_FEATURES))
+    regression = LogisticRegression(regParam=0.001, maxIter=50, tol=1e-4, lowerBoundsOnCoefficients=at_least_zero)
+    model = regression.fit(labelled.select("label", array_to_vector(F.array(*_FEATURES)).alias("features")))
+    return model.intercept, model.coefficients.toArray().tolist()
+
+
 def _describe(reviews: DataFrame, readings: DataFrame) -> DataFrame:
     # Plausible values have 1,501 different tenths, which bounds what an exact percentile has to hold.
     quartiles = F.expr("percentile(int(rint(value * 10)), array(0.25, 0.5, 0.75))").alias("tenths")

@@ -5,6 +5,7 @@ Table data never passes through here.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -21,9 +22,10 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """The path with its scheme and without ``.`` or ``..`` steps."""
+    """The path with its scheme, and without ``.`` or ``..`` steps or local symbolic links."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toString()
+    scheme, _, rest = system.makeQualified(location).toString().partition(":")
+    return f"{scheme}:{os.path.realpath(rest) if scheme == 'file' else rest}"
 
 
 def overlap(spark: SparkSession, glob: str, folder: str) -> bool:

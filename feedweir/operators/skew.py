@@ -20,6 +20,7 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # Keys with at least this share of the rows are salted. At most 1 / HOT_SHARE keys can have it.
 HOT_SHARE = 0.001
+_MAX_SALTS = 4096
 
 # Sampled rows to expect from a key that is just at the limit.
 _SAMPLE_HITS = 100
@@ -95,11 +96,11 @@ def join_lookup(
     key_hash = _hash_of(keys)
     (frequent,) = rows.selectExpr(f"{key_hash} AS key").stat.freqItems(["key"], HOT_SHARE).first()
     is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in frequent)})" if frequent else "false"
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
     # A retried task gives each row the same salt again, which a random one would not.
     salted = rows.selectExpr("*", f"IF({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
     copied = lookup.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return join_large(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_large(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -221,6 +221,16 @@ def test_classifier_beats_the_distance_to_the_median_without_seeing_held_out_ver
     assert again.held_out_auc == pytest.approx(1 - quality)
 
 
+def test_a_missing_value_code_is_never_less_suspect_than_an_ordinary_value(spark, data_dir):
+    reviews = read_table(spark, data_dir, "reading_reviews")
+    unknown = [(-1, "unknown", 2000, 1, 1, -999.9, None), (-2, "unknown", 2000, 1, 1, 5.0, None)]
+    added = reviews.union(frame(spark, unknown, reviews.schema.toDDL()))
+    scored = suspects.score_reviews(added, inputs.archive(spark, data_dir), held_out=F.lit(False))
+    scores = dict(rows_of(scored.scores.select("review_id", "score")))
+    assert scores[-1] >= scores[-2]
+    assert scored.held_out_auc is None
+
+
 def test_planted_shifts_are_found_and_removed_while_neighbours_come_and_go(spark):
     chance = random.Random(0)
     planted = {date(2002, 3, 1): 2.0, date(2005, 9, 1): -3.0}

@@ -94,9 +94,11 @@ def test_a_run_that_cannot_start_leaves_the_output_alone(spark, loaded):
         ("o*/partitions", "out", "e"),
         ("in", "in/out", "e"),
         ("e/parsing", "out", "e"),
+        ("link/partitions", "out", "e"),
     ],
 )
 def test_input_and_output_must_not_overlap(spark, tmp_path, source, target, errors):
+    (tmp_path / "link").symlink_to(tmp_path / "out")
     source, target, errors = (f"{tmp_path}/{path}" for path in (source, target, errors))
     with pytest.raises(ValueError, match="contain each other"):
         run_ingest(spark, source, f"file:{target}", DAILY_RECORD, None, errors)
