@@ -35,16 +35,17 @@ _NUMBER = _INTEGER + _FRACTION_AND_EXPONENT
 _WORD = "true|false|null"
 _BARE = f"{_NUMBER}|{_WORD}"
 _SPACE = r"[ \t\r\n]"
-_PUNCTUATION = r"[ \t\r\n\[\]{}:,]++"
+_PUNCTUATION = r"[ \t\r\n\[\]{}:,]*+"
+_ANY_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 _UNESCAPED_BODY = r'[^"\\\x00-\x1f]*+'
 _VALUE_END = rf"(?={_SPACE}*+[,\]}}])"
 
 # Each captures the text from the previous match up to the next value of its kind. Rewriting thus
-# never starts inside a string, and stops for good at the first thing that is not JSON.
+# never starts inside a string.
 _UP_TO_STRING_VALUE = rf'\G((?:[^"{{,]++|[{{,](?:{_SPACE}*+"{_STRING_BODY}"{_SPACE}*+:)?+)*+)'
-_UP_TO_BARE_VALUE = rf'\G((?:{_PUNCTUATION}|"{_STRING_BODY}")*+)'
-_UP_TO_NUMBER = rf'\G((?:{_PUNCTUATION}|"{_STRING_BODY}"|{_WORD})*+)'
+_UP_TO_BARE_VALUE = rf"\G({_PUNCTUATION}(?:{_ANY_STRING}{_PUNCTUATION})*+)"
+_UP_TO_NUMBER = rf"\G({_PUNCTUATION}(?:(?:{_ANY_STRING}|{_WORD}){_PUNCTUATION})*+)"
 
 _BARE_ROOT = rf"\A{_SPACE}*+({_BARE})(?:{_SPACE}|\z)"
 _DELIMITED_ROOT = rf'\A{_SPACE}*+[{{\["]'
@@ -162,7 +163,8 @@ def items(token: str) -> str:
 def normal_form(token: str) -> str:
     """Text that is equal for equal JSON values, whatever their key order and number spelling."""
     piece = variable()
-    pieces = quote(rf'"{_STRING_BODY}":?|[^"]++')
+    # A piece is one number, or everything up to the next. A key may look like a number, but a colon follows it.
+    pieces = quote(rf'(?:[^"]++|(?!"[-\d][^"]*+"[,\]}}]){_ANY_STRING})++|{_ANY_STRING}')
     normal_piece = f"IF({is_quoted_number(piece)}, {decimals.normal_form(text_of(piece))}, {piece})"
     container = f"array_join(transform(regexp_extract_all({token}, {pieces}, 0), {piece} -> {normal_piece}), '')"
     return case(

@@ -68,6 +68,13 @@ def test_random_schemas_on_random_documents(spark, seed):
         assert all(value is not None for violation in violations or [] for value in violation.values())
 
 
+def test_keys_and_strings_that_look_like_numbers_stay_distinct(spark):
+    distinct = ['[{"2": 0}, {"2.0": 0}]', '[["2"], ["2.0"], [2]]', '[{"1\\",": 1}, {"1.0\\",": 1}]']
+    repeated = ['[{"2": 0, "a": [1]}, {"a": [1e0], "2": -0.0}]', '[{"1\\",": 1}, {"1\\",": 1.0}]']
+    violations = find_violations(lines_frame(spark, distinct + repeated), InputSchema.parse('{"uniqueItems": true}'))
+    assert [raw for (raw,) in rows_of(violations.select("raw"))] == repeated
+
+
 def test_daily_rules(spark, feed):
     cases = {
         reading(id="XYZ00012345", day=99, note="x"): [],
