@@ -67,6 +67,15 @@ def test_resends_are_remembered_across_a_restart_but_rejects_all_count(spark, fe
     assert output.reject_logs.read_parsing(spark).count() == 3
 
 
+def test_a_reading_in_a_repeated_batch_is_not_taken_for_a_resend(spark, feed, inbox, output, monkeypatch):
+    inbox.deliver((0, reading()), (1, reading()))
+    with stop_after(monkeypatch, RejectLogs, "write"):
+        loads.start_distinct_ingest(inbox.stream(), feed, output).finish()
+    inbox.deliver((2, reading()))
+    dataset = loads.start_distinct_ingest(inbox.stream(), feed, output).finish()
+    assert rows_of(dataset.read(spark).select("load_batch", "value")) == [(0, 4.5)]
+
+
 def test_upsert_counts_a_repeated_batch_once_and_ignores_stale_values(spark, feed, inbox, output, monkeypatch):
     inbox.deliver((5, reading(value=1)), (5, reading(value=2)))
     with stop_after(monkeypatch, Dataset, "replace_partitions"):
