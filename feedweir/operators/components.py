@@ -10,16 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.operators.skew import join_lookup
-from feedweir.workspace import materialize
+from feedweir.workspace import Stages, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between the values of two columns, give each linked ``node`` its component's smallest, ``root``."""
     pairs = links.toDF("a", "b").where("a != b")
-    links = materialize(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
-    return links.union(links.select("root", "root").distinct())
+    with Stages() as stages:
+        links = stages.store(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
+        while not _are_stars(links):
+            before, halfway = links, stages.store(_large_star(links))
+            links = stages.store(_small_star(halfway))
+            stages.release(before, halfway)
+        return materialize(links.union(links.select("root", "root").distinct()))
 
 
 def _smallest_roots(links: DataFrame) -> DataFrame:

@@ -9,6 +9,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from feedweir import files
+from feedweir.session import temporary_settings
+
+# Nothing reads the shuffles behind a written table again, yet Spark would keep them until its next garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -26,18 +30,44 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _written(frame, scratch_folder(frame.sparkSession, "table"))
 
 
+class Stages:
+    """Tables that a job needs only while it runs. Those not released before are removed when the block ends."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, files.OwnFolder] = {}
+
+    def __enter__(self) -> Stages:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Like ``materialize``."""
+        folder = files.OwnFolder(frame.sparkSession, _shared_folder(frame.sparkSession), "stage")
+        try:
+            stored = _written(frame, folder.path)
+        except BaseException:
+            folder.remove()
+            raise
+        self._folders[stored] = folder
+        return stored
+
+    def release(self, *stored: DataFrame) -> None:
+        for frame in stored:
+            self._folders.pop(frame).remove()
+
+
 @contextmanager
 def staged(frame: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for a frame that is no longer needed when the block ends."""
-    folder = files.OwnFolder(frame.sparkSession, _shared_folder(frame.sparkSession), "stage")
-    try:
-        yield _written(frame, folder.path)
-    finally:
-        folder.remove()
+    with Stages() as stages:
+        yield stages.store(frame)
 
 
 def _written(frame: DataFrame, folder: str) -> DataFrame:
-    frame.write.parquet(f"{folder}/rows")
+    with temporary_settings(frame.sparkSession, _FREE_SHUFFLE_FILES):
+        frame.write.parquet(f"{folder}/rows")
     return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
 
 
