@@ -16,6 +16,12 @@ def pytest_addoption(parser):
     parser.addoption("--tables", help="check the queries on this subfolder of TEST_DATA_DIR, without added odd rows")
 
 
+def sample_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -37,7 +43,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir(request, tmp_path_factory) -> str:
     """The smallest sample tables with the rows of ``odd_tables`` added."""
-    samples = Path(os.environ["TEST_DATA_DIR"])
+    samples = sample_folder()
     if chosen := request.config.getoption("--tables", None):
         return str(samples / chosen)
     folder = tmp_path_factory.mktemp("tables")
