@@ -19,7 +19,7 @@ from feedweir.llm.tokenizing import TOKENIZER_CHUNK_BYTES, WordCache, library_id
 _ENCODED = pa.struct({"ids": pa.list_(pa.int32()), "has_parity": pa.bool_()})
 
 # Python decodes each byte that is no UTF-8 to one of these surrogates, and SentencePiece to U+FFFD.
-_REPLACE_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+_REPLACE_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
