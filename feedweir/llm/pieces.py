@@ -75,8 +75,9 @@ class PieceEncoder:
         joined = pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
         return pa.StructArray.from_arrays([joined, np.diff(n_differing) == 0], fields=list(_ENCODED))
 
-    def _encode_twice(self, words: list[str]) -> pa.Array:
-        pairs = zip(library_ids(self._tokenizer, words), self._original.encode(words, num_threads=1))
+    def _encode_twice(self, words: pa.Array) -> pa.Array:
+        texts = words.to_pylist()
+        pairs = zip(library_ids(self._tokenizer, texts), self._original.encode(texts, num_threads=1))
         return pa.array([(ids, ids == expected) for ids, expected in pairs], _ENCODED)
 
 

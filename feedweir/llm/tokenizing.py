@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable
+from itertools import chain
 from string import ascii_letters, digits
 
 import numpy as np
@@ -24,7 +25,12 @@ TOKENIZER_CHUNK_BYTES = 4 * 1024 * 1024
 _CACHE_BYTES = 64 * 1024 * 1024
 
 # The library needs some hundred bytes per token of a batch.
-_LIBRARY_BATCH_BYTES = 32 * 1024
+_LIBRARY_BATCH_BYTES = 128 * 1024
+
+# The library spends more on each text than on each word, so plain words reach it in lines of this many.
+_WORDS_PER_LINE = 64
+
+_BYTE_LEVEL_BLANK = "Ġ"
 
 _IS_CUT = ragged.byte_class(b" \n.,")
 _IS_ALPHANUMERIC = ragged.byte_class((ascii_letters + digits).encode())
@@ -67,9 +73,9 @@ class WordCache:
     When it is full, the words that came last go: a frequent word is met early.
     """
 
-    def __init__(self, function: Callable[[list[str]], pa.Array], max_bytes: int = _CACHE_BYTES) -> None:
+    def __init__(self, function: Callable[[pa.Array], pa.Array], max_bytes: int = _CACHE_BYTES) -> None:
         self._function, self._max_bytes = function, max_bytes
-        self._words, self._results = pa.array([], pa.binary()), function([])
+        self._words, self._results = pa.array([], pa.binary()), function(pa.array([], pa.string()))
 
     def __call__(self, words: pa.Array) -> pa.Array:
         """The function's result for each of the UTF-8 binaries."""
@@ -91,7 +97,7 @@ class WordCache:
 
     def _learn(self, words: pa.Array) -> None:
         batches = ragged.bounded_slices(ragged.row_offsets(words), _LIBRARY_BATCH_BYTES)
-        results = [self._function(words[rows].view(pa.string()).to_pylist()) for rows in batches]
+        results = [self._function(words[rows].view(pa.string())) for rows in batches]
         self._words = pa.concat_arrays([self._words, words])
         self._results = pa.concat_arrays([self._results, *results])
 
@@ -105,11 +111,18 @@ class DocumentEncoder:
 
     def __init__(self, definition: bytes) -> None:
         use_task_cores()
-        tokenizer = Tokenizer.from_buffer(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        self._tokenizer = Tokenizer.from_buffer(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self.is_wordwise = _is_wordwise(json.loads(definition))
-        self._encode = WordCache(lambda words: pa.array(library_ids(tokenizer, words), pa.list_(pa.uint32())))
+
+        # Tokens show where words part: either the last has the model's suffix, or the first begins with the blank.
+        self._suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._is_mark = np.zeros(max(vocabulary.values()) + 1, bool)
+        for token, number in vocabulary.items():
+            self._is_mark[number] = token.endswith(self._suffix) if self._suffix else token[:1] == _BYTE_LEVEL_BLANK
+        self._encode = WordCache(self._encode_words if self.is_wordwise else self._encode_each)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the offsets of the texts among them."""
@@ -124,6 +137,22 @@ class DocumentEncoder:
         ids = np.insert(encoded.flatten().to_numpy(), ends[1:], end_id)
         return ids.astype(ID_TYPE, copy=False), ends + np.arange(len(ends))
 
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        return pa.array(library_ids(self._tokenizer, texts.to_pylist()), pa.list_(pa.uint32()))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Plain words, a blank and letters, are encoded in lines and parted again if each has exactly one mark."""
+        is_plain = pc.match_substring_regex(words, r"^ \pL+$").to_numpy(zero_copy_only=False)
+        plain = words.filter(is_plain).to_numpy(zero_copy_only=False)
+        lines = ("".join(plain[start : start + _WORDS_PER_LINE]) for start in range(0, len(plain), _WORDS_PER_LINE))
+        ids = np.fromiter(chain.from_iterable(library_ids(self._tokenizer, [line])[0] for line in lines), np.uint32)
+        marks = np.flatnonzero(self._is_mark[ids])
+        if len(marks) != len(plain):
+            return self._encode_each(words)
+        parted = pa.ListArray.from_arrays(np.append(0, marks + 1) if self._suffix else np.append(marks, len(ids)), ids)
+        places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+        return pa.concat_arrays([parted, self._encode_each(words.filter(~is_plain))]).take(places)
+
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Where a blank or line feed follows something else than white space, or a stop or comma an ASCII word."""
@@ -141,6 +170,10 @@ def _is_wordwise(definition: dict) -> bool:
     def steps(component: dict | None, members: str) -> list[dict]:
         return component.get(members, [component]) if component else []
 
+    def disturbs_words(token: dict) -> bool:
+        looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
+        return looks_around or token["content"].isalpha() or _IS_CUT[list(token["content"].encode())].any()
+
     splitters = steps(definition.get("pre_tokenizer"), "pretokenizers")
     return (
         bool(splitters)
@@ -148,8 +181,5 @@ def _is_wordwise(definition: dict) -> bool:
         and all(step["type"] == "ByteLevel" for step in splitters[1:])
         and all(step in _WORDWISE_NORMALIZERS for step in steps(definition.get("normalizer"), "normalizers"))
         and not definition["model"].get("dropout")
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or _IS_CUT[list(token["content"].encode())].any()
-            for token in definition.get("added_tokens", [])
-        )
+        and not any(map(disturbs_words, definition.get("added_tokens", [])))
     )

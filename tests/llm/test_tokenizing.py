@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from feedweir.llm.tokenizing import DocumentEncoder, WordCache, tokenizer_path
 
-FRAGMENTS = [*"ab Z9.,'\n\t\r!-\x00\x1c", "  ", "'s", "'ll", "<|endoftext|>", *"é\u0301\u0085\u00a0\u1680\u2003\u3000Σİ日😀"]
+FRAGMENTS = [*"ab Z9.,'\n\t\r!-\x00\x1c", "  ", " the", " Éclair", " ß日", "'s", "'ll", "<|endoftext|>", *"é\u0301\u0085\u00a0\u1680\u2003\u3000Σİ日😀"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join) | st.text(max_size=8), max_size=8)
 
 
@@ -48,8 +48,8 @@ def test_a_full_cache_forgets_late_words_and_stays_right():
     asked = []
 
     def lengths(words):
-        asked.extend(words)
-        return pa.array(map(len, words), pa.int64())
+        asked.extend(words.to_pylist())
+        return pa.array(map(len, words.to_pylist()), pa.int64())
 
     remembered = WordCache(lengths, max_bytes=500)
     for size in range(1, 60):
