@@ -18,6 +18,8 @@ from feedweir.llm.tokenizing import TOKENIZER_CHUNK_BYTES, WordCache, library_id
 
 _ENCODED = pa.struct({"ids": pa.list_(pa.int32()), "has_parity": pa.bool_()})
 
+_STRAY_BYTE = b"\xff"
+
 # Python decodes each byte that is no UTF-8 to one of these surrogates, and SentencePiece to U+FFFD.
 _REPLACE_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
@@ -94,7 +96,9 @@ class PieceDecoder:
         kinds = np.array([piece.kind for piece in model.pieces])
         self._unknown_id = int(np.flatnonzero(kinds == Kind.UNKNOWN)[0])
         # The second half of the table serves the start of a text, where the prefix is taken off again.
-        self._table = pa.array(surfaces + openings, pa.binary())
+        self._table = pa.array([*surfaces, *openings, _STRAY_BYTE], pa.binary())
+        self._is_control = kinds == Kind.CONTROL
+        self._continues_character = np.array([b"\x80" <= surface < b"\xc0" for surface in surfaces])
         self._leaves_start_open = np.array([not text for text in (openings if model.squeeze_blanks else surfaces)])
 
     def decode(self, lists: pa.Array) -> pa.Array:
@@ -103,12 +107,17 @@ class PieceDecoder:
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < n_pieces), ids, self._unknown_id)
 
+        # The bytes on either side of a control piece never form a character together.
+        after_control = np.flatnonzero(self._is_control[ids[:-1]]) + 1
+        stray = after_control[self._continues_character[ids[after_control]]]
+
         starts, ends = offsets[:-1], offsets[1:]
         is_opening = np.append(~self._leaves_start_open[ids], True)
         while (unfinished := starts < ends).any():
             starts, ends = starts[unfinished], ends[unfinished]
             ids[starts] += n_pieces
             starts = np.where(is_opening[starts], ends, starts + 1)
+        ids[stray] = len(self._table) - 1
 
         data, borders = ragged.flat_bytes(self._table.take(ids))
         texts = ragged.binary_array(data, borders[offsets])

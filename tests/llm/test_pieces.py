@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
@@ -64,6 +64,7 @@ def test_whole_texts_get_the_ids_of_the_library(name, texts):
 @pytest.mark.parametrize("name", [MODEL, "unigram with bytes", "squeezing unigram"])
 @settings(max_examples=200, deadline=None)
 @given(lists=st.lists(st.lists(st.integers(0, 8) | st.integers(0, 300) | st.just(28705), max_size=8), min_size=1))
+@example(lists=[[211, 1, 145], [211, 145]])
 def test_any_ids_decode_as_in_the_library(name, lists):
     _, decoder, library = loaded(name)
     lists = [[number % library.vocab_size() for number in ids] for ids in lists]
