@@ -20,6 +20,9 @@ from feedweir.llm.hashing import GOLDEN, PrefixHashes, mix
 # A shingle's hash shares 64 bits with the number of its text, so that one sort orders the shingles of many texts.
 _HASH_BITS = 50
 
+# Prefix hashes take 32 bytes per byte, so a long text is hashed a stretch at a time.
+_HASH_STEP_BYTES = 1 << 16
+
 _IS_SOLID = ~ragged.byte_class(WHITE_SPACE)
 
 
@@ -128,5 +131,8 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     continues[1:-1] = is_solid[:-1] & is_solid[1:]
     continues[offsets] = False
     starts, ends = np.flatnonzero(is_solid & ~continues[:-1]), np.flatnonzero(is_solid & ~continues[1:]) + 1
-    hashes = mix(PrefixHashes(data).between(starts, ends) + (ends - starts).view(np.uint64))
-    return hashes, np.searchsorted(starts, offsets)
+    hashes = (ends - starts).view(np.uint64)
+    for words in ragged.bounded_slices(np.append(starts, len(data)), _HASH_STEP_BYTES):
+        first, last = starts[words.start], ends[words.stop - 1]
+        hashes[words] += PrefixHashes(data[first:last]).between(starts[words] - first, ends[words] - first)
+    return mix(hashes), np.searchsorted(starts, offsets)
