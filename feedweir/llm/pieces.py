@@ -17,6 +17,7 @@ from feedweir.llm.piece_model import METASPACE, Kind, PieceModel
 from feedweir.llm.tokenizing import TOKENIZER_CHUNK_BYTES, WordCache, library_ids, use_task_cores
 
 _ENCODED = pa.struct({"ids": pa.list_(pa.int32()), "has_parity": pa.bool_()})
+_RESULTS = ["ids", "has_parity", "is_lossless"]
 
 _STRAY_BYTE = b"\xff"
 
@@ -25,21 +26,22 @@ _REPLACE_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
-    """Add each text's ``ids``, without marks for its start and end, and ``has_parity``.
+    """Add each text's ``ids``, without marks for its start and end, and two checks on them.
 
     ``has_parity`` says that the sentencepiece library gives the same ids: for each word of the text if the model
-    encodes words independently, and otherwise for the text as a whole. Null and empty texts have no ids. Each row
-    is encoded on its own. Batches use as many threads as ``spark.task.cpus`` gives a task.
+    encodes words independently, and otherwise for the text as a whole. ``is_lossless`` says that the ids decode to
+    the text. Null and empty texts have no ids. Each row is encoded on its own. Batches use as many threads as
+    ``spark.task.cpus`` gives a task.
     """
     PieceModel.parse(Path(model_file).read_bytes())
     encoder = ModelFile(docs.sparkSession, model_file, PieceEncoder)
     encoded = map_column(
         corpus.whole_text(),
         lambda texts: encoder.loaded.encode(texts),
-        "ids array<int>, has_parity boolean",
+        "ids array<int>, has_parity boolean, is_lossless boolean",
         TOKENIZER_CHUNK_BYTES,
     )
-    results = {field.name: F.col("encoded")[field.name] for field in _ENCODED}
+    results = {name: F.col("encoded")[name] for name in _RESULTS}
     return corpus.unwrap(corpus.wrap(docs, encoded.alias("encoded")), results)
 
 
@@ -62,6 +64,7 @@ class PieceEncoder:
         model = PieceModel.parse(serialized)
         self._is_wordwise, self._tokenizer = model.is_wordwise, model.tokenizer()
         self._original = SentencePieceProcessor(model_proto=serialized)
+        self._decoder = PieceDecoder(model)
         self._encode = WordCache(self._encode_twice)
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -75,7 +78,8 @@ class PieceEncoder:
         first_words = before + np.arange(len(offsets))
         n_differing = ragged.offsets_of(~has_parity.to_numpy(zero_copy_only=False))[first_words]
         joined = pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
-        return pa.StructArray.from_arrays([joined, np.diff(n_differing) == 0], fields=list(_ENCODED))
+        is_lossless = pc.equal(self._decoder.decode(joined), texts)
+        return pa.StructArray.from_arrays([joined, np.diff(n_differing) == 0, is_lossless], _RESULTS)
 
     def _encode_twice(self, words: pa.Array) -> pa.Array:
         texts = words.to_pylist()

@@ -11,7 +11,7 @@ from feedweir.llm.language_id import identify_languages, train_language_model
 from feedweir.llm.line_dedup import remove_shared_lines
 from feedweir.llm.near_dedup import find_near_duplicates
 from feedweir.llm.packing import cut_pieces, pack_pieces
-from feedweir.llm.pieces import decode_pieces, encode_pieces
+from feedweir.llm.pieces import encode_pieces
 from feedweir.llm.quality import screen
 from feedweir.llm.sentence_dedup import remove_repeated_sentences
 from feedweir.llm.suffix_dedup import remove_repeated_bytes
@@ -76,10 +76,8 @@ def sequence_layout(docs: DataFrame) -> DataFrame:
 
 def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's ids, whether the sentencepiece library agrees with them, and whether they decode to the text."""
-    model_file = tokenizer_path("piece_bpe_32k.model")
-    decoded = decode_pieces(encode_pieces(documents(spark, data_dir).select("doc_id", "text"), model_file), model_file)
-    n_tokens, is_lossless = F.size("ids").cast("long"), F.col("decoded") == whole_text()
-    return decoded.select("doc_id", n_tokens.alias("n_tokens"), "ids", "has_parity", is_lossless.alias("is_lossless"))
+    encoded = encode_pieces(documents(spark, data_dir), tokenizer_path("piece_bpe_32k.model"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "has_parity", "is_lossless")
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,10 @@ def loaded(name):
 @given(texts=TEXTS)
 def test_whole_texts_get_the_ids_of_the_library(name, texts):
     encoder, _, library = loaded(name)
-    expected = [{"ids": library.encode(text), "has_parity": True} for text in texts]
+    expected = [
+        {"ids": ids, "has_parity": True, "is_lossless": library.decode(ids) == text}
+        for text, ids in zip(texts, map(library.encode, texts))
+    ]
     assert encoder.encode(pa.array(texts)).to_pylist() == expected
 
 
