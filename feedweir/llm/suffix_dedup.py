@@ -39,7 +39,7 @@ _NARROWING = 20
 _SORT_CHUNK_BYTES = 1536 * 1024
 
 
-def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, group_size: int = 1024) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, group_size: int = 128) -> DataFrame:
     """Remove each UTF-8 byte that lies in a string of ``min_bytes`` bytes which also starts somewhere else.
 
     All occurrences go, whether in other rows, repeated rows or the same text, and they may overlap. A match never
