@@ -40,8 +40,8 @@ class NearDuplicates:
     shingle_words: int = 5
     n_bands: int = 25
     band_size: int = 5
-    block_texts: int = 512
-    block_bytes: int = 4 * 1024 * 1024
+    block_texts: int = 128
+    block_bytes: int = 2 * 1024 * 1024
 
 
 def find_near_duplicates(docs: DataFrame, settings: NearDuplicates = NearDuplicates()) -> DataFrame:
