@@ -1,13 +1,13 @@
 """Exact arithmetic on JSON numbers, which may have any number of digits and any exponent.
 
-Every function takes SQL for the text of a well-formed JSON number and returns SQL. A number is
+Most functions take SQL for the text of a well-formed JSON number and return SQL. A number is
 seen as ``sign * 0.digits * 10 ** magnitude``, where ``digits`` has no leading or trailing zeros.
 Zero has no digits, and its magnitude means nothing.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
+from decimal import MAX_EMAX, Decimal
 from typing import NamedTuple
 
 from feedweir.functions.sql import case, let, seldom, variable
@@ -17,7 +17,7 @@ _DOUBLE_DIGITS = 15
 _DOUBLE_MAGNITUDE = 300
 _BIGINT_DIGITS = 19
 
-# A remainder times ten must still fit DECIMAL(38, 0).
+# The longest divisor for ``is_multiple``, where a remainder times ten must still fit DECIMAL(38, 0).
 MAX_DIVISOR_DIGITS = 36
 
 
@@ -39,6 +39,20 @@ def parts_of(number: Decimal | int) -> Parts:
     return Parts(-1 if negative else 1, digits.rstrip("0"), len(digits) + exponent)
 
 
+def exact_value(text: str) -> Decimal:
+    """The value of a JSON number's text. Exponents too large for a ``Decimal`` count as alike."""
+    digits, _, exponent = text.lower().partition("e")
+    limit = MAX_EMAX // 2
+    return Decimal(f"{digits}e{max(-limit, min(Decimal(exponent or 0), limit))}")
+
+
+def divides(divisor: Decimal | int, number: Decimal) -> bool:
+    """Whether ``number / divisor`` is whole, for constants of any length."""
+    (_, digits, magnitude), (_, divisor_digits, divisor_magnitude) = parts_of(number), parts_of(divisor)
+    zeros, modulus = magnitude - len(digits) - divisor_magnitude + len(divisor_digits), int(Decimal(divisor_digits))
+    return not digits or (zeros >= 0 and int(Decimal(digits)) * pow(10, zeros, modulus) % modulus == 0)
+
+
 def _is_short(number: str) -> str:
     """Whether the number has no exponent and so few digits that ordinary casts are exact."""
     return f"(octet_length({number}) <= {_DOUBLE_DIGITS} AND NOT (contains({number}, 'e') OR contains({number}, 'E')))"
@@ -88,7 +102,7 @@ def is_multiple(number: str, divisor: Decimal | int) -> str:
     _, divisor_digits, magnitude = parts_of(divisor)
     modulus = int(divisor_digits)
 
-    def divides(digits: str) -> str:
+    def is_divided(digits: str) -> str:
         zeros = f"({_magnitude(number)} - length({digits}) - ({magnitude - len(divisor_digits)}D))"
         if modulus == 1:
             return f"({digits} = '' OR {zeros} >= 0)"
@@ -101,7 +115,7 @@ def is_multiple(number: str, divisor: Decimal | int) -> str:
         )
         return case([(f"{digits} = ''", "true"), (f"{zeros} < 0", "false")], f"{remainder} = 0")
 
-    by_digits = let(_digits(number), divides)
+    by_digits = let(_digits(number), is_divided)
     if max(magnitude, len(divisor_digits) - magnitude) > _DOUBLE_DIGITS:
         return by_digits
     fixed = f"DECIMAL({2 * _DOUBLE_DIGITS}, {_DOUBLE_DIGITS})"

@@ -8,6 +8,9 @@ long numbers lose digits. Validation needs those differences. A token is
 * for an object or array: JSON text with sorted, distinct keys, in which every scalar has been
   replaced by a string that holds its token.
 
+Spark's parser refuses very deep nesting and very long keys. In a line that has them, every container at a multiple
+of 500 levels is held as a string with its token too, and a long key is replaced by its hash (``stored_key``).
+
 The first character therefore gives the type, and SQL NULL is free to mean "absent". Functions
 take and return Spark SQL text.
 """
@@ -17,15 +20,16 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Sequence
+from hashlib import sha256
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from feedweir.functions import decimals
-from feedweir.functions.sql import case, quote, variable
+from feedweir.functions.sql import case, let, quote, struct, variable
 
 TYPES = ("object", "array", "string", "integer", "number", "boolean", "null")
-_TYPE_BY_FIRST_CHARACTER = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+TYPE_BY_FIRST_CHARACTER = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
 # The lexical rules of JSON (RFC 8259) as Java regular expressions. Possessive quantifiers keep
 # matching linear in time and constant in stack depth, however long a line is.
@@ -46,6 +50,12 @@ _VALUE_END = rf"(?={_SPACE}*+[,\]}}])"
 _UP_TO_STRING_VALUE = rf'\G((?:[^"{{,]++|[{{,](?:{_SPACE}*+"{_STRING_BODY}"{_SPACE}*+:)?+)*+)'
 _UP_TO_BARE_VALUE = rf"\G({_PUNCTUATION}(?:{_ANY_STRING}{_PUNCTUATION})*+)"
 _UP_TO_NUMBER = rf"\G({_PUNCTUATION}(?:(?:{_ANY_STRING}|{_WORD}){_PUNCTUATION})*+)"
+_UP_TO_BRACKET = rf'\G(?:[^"\[\]{{}}]++|{_ANY_STRING})*+[\[\]{{}}]'
+_KEY_OR_OTHER_TEXT = rf'\G(?:[^"]++|{_ANY_STRING}(?:{_SPACE}*+:)?+)'
+
+# The parser takes 1,000 levels of nesting, and keys of up to 50,000 UTF-16 code units.
+_FOLD_LEVELS = 500
+_MAX_KEY_UNITS = 50_000
 
 _BARE_ROOT = rf"\A{_SPACE}*+({_BARE})(?:{_SPACE}|\z)"
 _DELIMITED_ROOT = rf'\A{_SPACE}*+[{{\["]'
@@ -63,14 +73,38 @@ def token_tree(line: str) -> str:
     """The first JSON value of a line as a variant whose scalars are tokens; NULL if malformed."""
     with_strings = _replace(line, f'{_UP_TO_STRING_VALUE}"({_STRING_BODY})"', r'$1"\\"$2\\""')
     with_scalars = _replace(with_strings, f"{_UP_TO_BARE_VALUE}({_BARE}){_VALUE_END}", '$1"$2"')
+    second_try = f"IF(octet_length({line}) > {4 * _FOLD_LEVELS}, {_parse_folded(_short_keys(with_scalars))}, NULL)"
     return case(
         [
-            (f"{line} RLIKE {quote(_DELIMITED_ROOT)}", f"try_parse_json({with_scalars})"),
+            (f"{line} RLIKE {quote(_DELIMITED_ROOT)}", f"coalesce(try_parse_json({with_scalars}), {second_try})"),
             (f"{line} RLIKE {quote(_BARE_ROOT)}", f"CAST(regexp_extract({line}, {quote(_BARE_ROOT)}) AS VARIANT)"),
         ]
     )
 
 
+def stored_key(key: str) -> str:
+    """What a token tree calls a key: the key itself, unless it is too long for the parser."""
+    if len(key.encode("utf-16-be", "surrogatepass")) <= 2 * _MAX_KEY_UNITS:
+        return key
+    return f"sha256:{sha256(key.encode(errors='replace')).hexdigest()}"
+
+
+def overlong_keys(line: str) -> str:
+    """A map from ``stored_key`` back to the key, for the keys of a line for which the two differ."""
+    part, key = variable(), variable()
+    keys = f"array_distinct(array_compact(transform({_keys_and_rest(line)}, {part} -> {_overlong_key(part)})))"
+    entries = f"map_from_entries(transform({keys}, {key} -> struct({_stand_in(key)}, {key})))"
+    return f"IF(octet_length({line}) > {_MAX_KEY_UNITS}, {entries}, NULL)"
+
+
+def nesting_depth(line: str) -> str:
+    """The most containers that are open at any place of a line."""
+    state, piece = variable(), variable()
+    depth = f"{state}.depth + IF({_opens(piece)}, 1, -1)"
+    step = struct({"depth": depth, "most": f"greatest({state}.most, {depth})"})
+    return f"aggregate({_up_to_brackets(line)}, struct(0 AS depth, 0 AS most), ({state}, {piece}) -> {step}).most"
+
+
 def flat_object_tokens(line: str, keys: Sequence[str]) -> str:
     """Read the usual line, an object without nesting or escapes, in a single regex pass.
 
@@ -135,7 +169,7 @@ def has_type(token: str, name: str) -> str:
 
 def type_of(token: str) -> str:
     """The name of the value's narrowest type."""
-    by_first_character = ", ".join(f"'{first}', '{name}'" for first, name in _TYPE_BY_FIRST_CHARACTER.items())
+    by_first_character = ", ".join(f"'{first}', '{name}'" for first, name in TYPE_BY_FIRST_CHARACTER.items())
     number = case([(f"{token} RLIKE '[.eE]'", "'number'"), (f"{token} IS NOT NULL", "'integer'")])
     return f"coalesce(map({by_first_character})[substr({token}, 1, 1)], {number})"
 
@@ -179,21 +213,102 @@ def normal_form(token: str) -> str:
 def normal_form_of(value: Any) -> str:
     """``normal_form`` of a constant, as ``json.loads`` gives it with decimals for floats."""
     if isinstance(value, dict | list):
-        return normal_form(f"string(parse_json({quote(json.dumps(_with_tokens(value)))}))")
+        return normal_form(f"string(parse_json({quote(json.dumps(with_tokens(value)))}))")
     if isinstance(value, str | bool | None):
-        return quote(_with_tokens(value))
+        return quote(with_tokens(value))
     return decimals.normal_form_of(value)
 
 
-def _with_tokens(value: Any) -> Any:
+def with_tokens(value: Any) -> Any:
+    """A constant with every scalar in it replaced by its token."""
     if isinstance(value, dict):
-        return {key: _with_tokens(member) for key, member in value.items()}
+        return {key: with_tokens(member) for key, member in value.items()}
     if isinstance(value, list):
-        return [_with_tokens(item) for item in value]
+        return [with_tokens(item) for item in value]
     if isinstance(value, bool | None):
         return json.dumps(value)
     return f'"{value}"' if isinstance(value, str) else str(value)
 
 
+def _keys_and_rest(text: str) -> str:
+    return f"regexp_extract_all({text}, {quote(_KEY_OR_OTHER_TEXT)}, 0)"
+
+
+def _overlong_key(part: str) -> str:
+    """The unescaped key, if a part of ``_keys_and_rest`` is one that is too long; else NULL."""
+    may_be = f"""octet_length({part}) > {_MAX_KEY_UNITS} AND {part} LIKE '"%:'"""
+    key = f"string(try_parse_json({part}))"
+    return f"IF({may_be} AND octet_length(encode({key}, 'UTF-16BE')) > {2 * _MAX_KEY_UNITS}, {key}, NULL)"
+
+
+def _stand_in(key: str) -> str:
+    return f"'sha256:' || sha2({key}, 256)"
+
+
+def _short_keys(text: str) -> str:
+    part = variable()
+    shortened = f"""coalesce('"' || {_stand_in(_overlong_key(part))} || '":', {part})"""
+    return f"array_join(transform({_keys_and_rest(text)}, {part} -> {shortened}), '')"
+
+
+def _up_to_brackets(text: str) -> str:
+    return f"regexp_extract_all({text}, {quote(_UP_TO_BRACKET)}, 0)"
+
+
+def _opens(piece: str) -> str:
+    return f"(endswith({piece}, '[') OR endswith({piece}, '{{'))"
+
+
+def _stretches(pieces: str) -> str:
+    """Join the pieces up to each bracket that opens or closes a container to be folded, and then the rest."""
+    state, piece, end, index = (variable() for _ in range(4))
+    depth, count, cuts = f"{state}.depth", f"{state}.count + 1", f"{state}.cuts"
+    outer = f"({depth} - IF({_opens(piece)}, 0, 1))"
+    moved = struct(
+        {
+            "depth": f"{depth} + IF({_opens(piece)}, 1, -1)",
+            "count": count,
+            "cuts": f"IF({outer} > 0 AND {outer} % {_FOLD_LEVELS} = 0, array_append({cuts}, {count}), {cuts})",
+        }
+    )
+    start = struct({"depth": "0", "count": "0", "cuts": "CAST(array() AS ARRAY<INT>)"})
+    step = f"IF({depth} = 0 AND {count} > 1, {state}, {moved})"
+
+    def joined(ends: str) -> str:
+        before = f"coalesce(get({ends}, {index} - 1), 0)"
+        return f"transform({ends}, ({end}, {index}) -> array_join(slice({pieces}, {before} + 1, {end} - {before}), ''))"
+
+    return let(f"array_append(aggregate({pieces}, {start}, ({state}, {piece}) -> {step}).cuts, size({pieces}))", joined)
+
+
+def _parse_folded(text: str) -> str:
+    """Parse a text of any depth. A stack holds the unfinished containers, and each is parsed when it closes."""
+    stack, stretch = variable(), variable()
+
+    def below(count: int) -> str:
+        return f"slice({stack}, {count + 1}, size({stack}))"
+
+    def extended(more: str) -> str:
+        # As a string, a folded container before a colon would pass for a key.
+        return f"IF({more} RLIKE {quote(f'^{_SPACE}*+:')}, NULL, {stack}[0] || {more})"
+
+    def parse(stretches: str) -> str:
+        before_bracket = f"left({stretch}, length({stretch}) - 1)"
+        pushed = f"concat(array(right({stretch}, 1), {extended(before_bracket)}), {below(1)})"
+        # These escapes grow by a few characters with each fold, where backslashes would double.
+        token = f"string(try_parse_json({extended(stretch)}))"
+        for character in '\\"':
+            token = f"replace({token}, {quote(character)}, chr(92) || 'u{ord(character):04x}')"
+        popped = f"""concat(array({stack}[1] || '"' || {token} || '"'), {below(2)})"""
+        folded = (
+            f"aggregate(slice({stretches}, 1, size({stretches}) - 1), CAST(array('') AS ARRAY<STRING>),"
+            f" ({stack}, {stretch}) -> IF({_opens(stretch)}, {pushed}, {popped}),"
+            f" {stack} -> {extended(f'element_at({stretches}, -1)')})"
+        )
+        return f"try_parse_json({folded})"
+
+    return let(let(_up_to_brackets(text), _stretches), parse)
+
+
 def _replace(text: str, pattern: str, replacement: str) -> str:
     return f"regexp_replace({text}, {quote(pattern)}, {quote(replacement)})"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedweir.functions.sql import all_of, identifier, quote
+from feedweir.operators.rule_walker import walked_violations
 from feedweir.operators.rules import Place, allowed_types, bounds, passes
 from feedweir.schemas import InputSchema
 from feedweir.schemas.input_schema import Rules
@@ -22,15 +23,15 @@ def with_failed_fields(rows: DataFrame, schema: InputSchema, also_fails: Mapping
     """
     names = []
     for field in rows.schema:
-        holds = _holds(field, schema.properties.get(field.name, {}))
+        holds = _holds(field, schema)
         fails = F.expr(f"IF({identifier(field.name)} IS NULL, {field.name in schema.required}, NOT {holds})")
         names.append(F.when(fails | also_fails[field.name] if field.name in also_fails else fails, field.name))
     return rows.withColumn("failed_fields", F.concat_ws(",", *names))
 
 
-def _holds(field: T.StructField, rules: Rules) -> str:
+def _holds(field: T.StructField, schema: InputSchema) -> str:
     """The column's type settles ``type``, and bounds apply to it directly. Other rules see it as a JSON token."""
-    column = identifier(field.name)
+    column, rules = identifier(field.name), schema.properties.get(field.name, Rules())
     token, conditions = f"string({column})", []
     if isinstance(field.dataType, T.StringType):
         json_types, token = {"string"}, f"""concat('"', {column}, '"')"""
@@ -45,7 +46,10 @@ def _holds(field: T.StructField, rules: Rules) -> str:
 
     if json_types.isdisjoint(allowed_types(rules)):
         return "false"
+    if rules and not schema.is_expression:
+        found = walked_violations(schema, f"IF({all_of(conditions)}, {token}, NULL)", rules.location)
+        return f"(array_size({found}) <=> 0)"
     if "number" in json_types:
         conditions += [f"{column} {operator} double({quote(str(bound))})" for _, operator, bound in bounds(rules)]
-    others = {keyword: value for keyword, value in rules.items() if keyword not in ("type", "minimum", "maximum")}
+    others = Rules(rule for rule in rules.items() if rule[0] not in ("type", "minimum", "maximum"))
     return all_of([*conditions, passes(others, Place(token, "''"))])

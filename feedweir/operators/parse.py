@@ -14,6 +14,9 @@ from feedweir.functions.sql import once, quote
 ROOT_TOKEN = f"CAST({json_tokens.token_tree('raw')} AS STRING)"
 ROOT_MEMBERS = f"try_cast({json_tokens.token_tree('raw')} AS MAP<STRING, STRING>)"
 
+# The column that holds the token of the whole line, if that was asked for.
+WHOLE_LINE = "line_token"
+
 
 def token_column(key: str) -> str:
     """The column that holds a top-level key's token. Keys are case-sensitive; column names are not."""
@@ -26,26 +29,28 @@ def string_value(key: str) -> str:
     return f"IF({json_tokens.has_type(token, 'string')}, {json_tokens.text_of(token)}, NULL)"
 
 
-def parse_lines(lines: DataFrame, keys: Iterable[str] = ()) -> DataFrame:
+def parse_lines(lines: DataFrame, keys: Iterable[str | None] = ()) -> DataFrame:
     """Parse ``raw`` and add a ``token_column`` for each of ``keys``, and three columns about the root.
 
     ``root_type`` is NULL for a malformed line. An object has ``root_keys``, which cost another pass
-    if something reads them; any other root has a ``root_token``.
+    if something reads them; any other root has a ``root_token``. The key None adds ``WHOLE_LINE``.
 
     A line must start with one strict JSON value. Text after it is ignored, and the last value of a
     repeated key wins. Flat objects are read by one regular expression; the general parser only
     sees the remaining lines.
     """
     json_tokens.allow_repeated_keys(lines.sparkSession)
-    keys = list(dict.fromkeys(keys))
+    wanted = dict.fromkeys(keys)
+    keys = [key for key in wanted if key is not None]
+    whole_line = [f"{once(ROOT_TOKEN)} AS {WHOLE_LINE}"] if None in wanted else []
     tree = f"IF(_is_flat, NULL, {json_tokens.token_tree('raw')})"
     members = "try_cast(_tree AS MAP<STRING, STRING>)"
     other_root = "IF(_members IS NULL, CAST(_tree AS STRING), NULL)"
     root_type = f"IF(_is_flat OR _members IS NOT NULL, 'object', {json_tokens.type_of('root_token')})"
     root_keys = f"IF(_is_flat, {json_tokens.flat_object_keys('raw')}, map_keys(_members))"
     tokens = {
-        token_column(key): f"IF(_is_flat, IF(octet_length(_flat[{i}]) > 0, _flat[{i}], NULL), _members[{quote(key)}])"
-        for i, key in enumerate(keys, start=1)
+        token_column(key): f"IF(_is_flat, IF(octet_length(_flat[{i}]) > 0, _flat[{i}], NULL), _members[{quote(name)}])"
+        for i, (key, name) in enumerate(zip(keys, map(json_tokens.stored_key, keys)), start=1)
     }
     return (
         lines.selectExpr("*", f"{once(json_tokens.flat_object_tokens('raw', keys))} AS _flat")
@@ -54,6 +59,6 @@ def parse_lines(lines: DataFrame, keys: Iterable[str] = ()) -> DataFrame:
         .selectExpr("*", f"{once(members)} AS _members")
         .selectExpr("*", f"{once(other_root)} AS root_token")
         .selectExpr("*", f"{once(root_type)} AS root_type", *(f"{once(sql)} AS {name}" for name, sql in tokens.items()))
-        .selectExpr("*", f"{once(root_keys)} AS root_keys")
+        .selectExpr("*", f"{once(root_keys)} AS root_keys", *whole_line)
         .drop("_flat", "_is_flat", "_tree", "_members")
     )

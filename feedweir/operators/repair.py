@@ -24,6 +24,8 @@ def repair_and_route(lines: DataFrame, feed: Feed) -> DataFrame:
     ``raw`` stays as it arrived; ``violations`` are those that remain.
     """
     schema = feed.input_schema
+    if not schema.is_expression:
+        raise ValueError("repairs work on columns, so they need a schema that is evaluated as a Spark expression")
     integers, numbers = _keys_of_type(schema, "integer"), _keys_of_type(schema, "number")
     repaired = (
         rejected(route(lines, feed))

@@ -30,7 +30,8 @@ def incomplete_lines(lines: DataFrame, schema: InputSchema) -> DataFrame:
 def likely_misspellings(lines: DataFrame, schema: InputSchema, max_distance: int = 2) -> DataFrame:
     """Count the lines that lack a required key and have an unknown key within a few edits of it."""
     # Parsing the few incomplete lines again is cheaper than having ``root_keys`` worked out for all.
-    unknown_keys = f"array_except(map_keys({ROOT_MEMBERS}), {string_array(schema.keys)})"
+    known_keys = schema.keys if schema.is_expression else [*schema.properties, *schema.required]
+    unknown_keys = f"array_except(map_keys({ROOT_MEMBERS}), {string_array(known_keys)})"
     return (
         incomplete_lines(lines, schema)
         .selectExpr("missing", f"explode({unknown_keys}) AS found_key")

@@ -8,13 +8,15 @@ from decimal import Decimal
 from typing import NamedTuple
 
 from feedweir.functions import decimals, json_tokens
-from feedweir.functions.sql import all_of, any_of, let, quote, string_array, variable
+from feedweir.functions.sql import all_of, any_of, let, quote, string_array, struct, variable
 from feedweir.operators.parse import ROOT_TOKEN, token_column
 from feedweir.schemas import patterns
 from feedweir.schemas.documents import dump
-from feedweir.schemas.input_schema import Rules
+from feedweir.schemas.input_schema import Rules, branches_of, pointer_step
 
-VIOLATION_TYPE = "STRUCT<pointer: STRING, keyword: STRING, message: STRING, expected: STRING, found: STRING>"
+# ``pointer`` leads to the value within the line, and ``schema_pointer`` to the subschema that holds the keyword.
+VIOLATION_FIELDS = ("pointer", "keyword", "message", "expected", "found", "schema_pointer")
+VIOLATION_TYPE = "STRUCT<" + ", ".join(f"{name}: STRING" for name in VIOLATION_FIELDS) + ">"
 NO_VIOLATIONS = f"CAST(array() AS ARRAY<{VIOLATION_TYPE}>)"
 
 _OBJECT_KEYWORDS = {"required", "properties", "additionalProperties", "minProperties", "maxProperties"}
@@ -37,7 +39,7 @@ class Place:
         return json_tokens.type_of(self.token)
 
     def member(self, key: str) -> str:
-        return f"{self.members}[{quote(key)}]"
+        return f"{self.members}[{quote(json_tokens.stored_key(key))}]"
 
     def keys(self) -> str:
         return f"map_keys({self.members})"
@@ -52,15 +54,15 @@ class Place:
         return json_tokens.normal_form(self.token)
 
     def child(self, key: str) -> Place:
-        step = "/" + key.replace("~", "~0").replace("/", "~1")
-        return Place(self.member(key), f"{self.pointer} || {quote(step)}")
+        return Place(self.member(key), f"{self.pointer} || {quote(pointer_step(key))}")
 
     def missing_keys(self, required: Iterable[str]) -> str:
         absent = ", ".join(f"IF({self.member(key)} IS NULL, {quote(key)}, NULL)" for key in sorted(required))
         return f"array_compact(CAST(array({absent}) AS ARRAY<STRING>))"
 
     def undeclared_keys(self, declared: Iterable[str]) -> str:
-        return f"sort_array(array_except({self.keys()}, {string_array(declared)}))"
+        spellings = sorted({spelling for key in declared for spelling in (key, json_tokens.stored_key(key))})
+        return f"sort_array(array_except({self.keys()}, {string_array(spellings)}))"
 
 
 class _Root(Place):
@@ -89,21 +91,46 @@ ROOT = _Root("coalesce(root_token, '{}')", "''")
 
 
 class Check(NamedTuple):
-    """One keyword at one place. ``fails`` and ``found`` are SQL, the rest is plain text."""
+    """One keyword at one place, with SQL for whether it ``fails`` and for what was ``found``."""
 
     keyword: str
     fails: str
-    message: str
-    expected: str
     found: str
 
-    def if_failed(self, place: Place, otherwise: str = "array()") -> str:
+    def if_failed(self, rules: Rules, place: Place, otherwise: str = "array()") -> str:
         """SQL for an array of this check's violation if it fails."""
-        violation = (
-            f"named_struct('pointer', {place.pointer}, 'keyword', '{self.keyword}', 'message', {quote(self.message)},"
-            f" 'expected', {quote(self.expected)}, 'found', string({self.found}))"
-        )
-        return f"IF({self.fails}, array({violation}), {otherwise})"
+        wording = map(quote, [self.keyword, *describe(self.keyword, rules)])
+        values = [place.pointer, *wording, f"string({self.found})", quote(rules.location)]
+        return f"IF({self.fails}, array({struct(dict(zip(VIOLATION_FIELDS, values)))}), {otherwise})"
+
+
+def describe(keyword: str, rules: Rules) -> tuple[str, str]:
+    """The ``message`` of a keyword's violations, and what was ``expected``."""
+    value = rules[keyword]
+    match keyword:
+        case "type":
+            return "value has the wrong type", " or ".join(allowed_types(rules))
+        case "minimum" | "maximum":
+            operator = next(operator for name, operator, _ in bounds(rules) if name == keyword)
+            return f"number is beyond the {keyword}", f"{operator} {value}"
+        case "multipleOf":
+            return "number is off the step", f"a multiple of {value}"
+        case "pattern":
+            return "string does not match the pattern", value
+        case "required":
+            return "object lacks required keys", dump(value)
+        case "additionalProperties":
+            return "object has undeclared keys", dump(list(rules.get("properties", {})))
+        case "uniqueItems":
+            return "array has repeated items", "no repeats"
+        case "enum":
+            return "value is not among those allowed", dump(value)
+        case "allOf" | "anyOf" | "oneOf" | "not":
+            wanted = {"allOf": "all", "anyOf": "at least one", "oneOf": "exactly one", "not": "none"}
+            return "value satisfies the wrong number of subschemas", wanted[keyword]
+    amount, operator = ("few", ">=") if keyword.startswith("min") else ("many", "<=")
+    unit = {"Length": "characters", "Properties": "keys", "Items": "items"}[keyword[3:]]
+    return f"value has too {amount} {unit}", f"{operator} {value}"
 
 
 def passes(rules: Rules, place: Place = ROOT) -> str:
@@ -123,29 +150,34 @@ def passes(rules: Rules, place: Place = ROOT) -> str:
     return f"IF({_type_check(rules, place).fails}, false, {holds})" if "type" in rules else holds
 
 
-def violations(rules: Rules, place: Place = ROOT) -> str:
+def violations(rules: Rules, place: Place = ROOT, type_hides: bool = True) -> str:
     """The array of the value's violations, members in order of their keys and items in order.
 
-    A wrong type is the only violation of its place, and a container's own violations hide those of
-    the values inside it.
+    A container's own violations hide those of the values inside it. With ``type_hides``, a wrong
+    type is the only violation of its place.
     """
 
     def inside(opened: Place) -> Iterator[str]:
         for key, inner in sorted(rules.get("properties", {}).items()):
-            yield f"IF({opened.member(key)} IS NULL, array(), {violations(inner, opened.child(key))})"
+            yield f"IF({opened.member(key)} IS NULL, array(), {violations(inner, opened.child(key), type_hides)})"
         if "items" in rules:
             item, index = variable(), variable()
-            each = violations(rules["items"], Place(item, f"{opened.pointer} || '/' || string({index})"))
+            each = violations(rules["items"], Place(item, f"{opened.pointer} || '/' || string({index})"), type_hides)
             yield f"coalesce(flatten(transform({opened.items}, ({item}, {index}) -> {each})), array())"
 
+    def checks(opened: Place) -> Iterable[Check]:
+        if type_hides or "type" not in rules:
+            return _value_checks(rules, opened)
+        return [_type_check(rules, opened), *_value_checks(Rules(rules, type=json_tokens.TYPES), opened)]
+
     def report(opened: Place) -> str:
-        own, inner = [check.if_failed(opened) for check in _value_checks(rules, opened)], list(inside(opened))
+        own, inner = [check.if_failed(rules, opened) for check in checks(opened)], list(inside(opened))
         if own and inner:
             return let(_joined(own), lambda first: f"IF(size({first}) > 0, {first}, {_joined(inner)})")
         return _joined(own + inner)
 
     found = _open(rules, place, report)
-    return _type_check(rules, place).if_failed(place, found) if "type" in rules else found
+    return _type_check(rules, place).if_failed(rules, place, found) if type_hides and "type" in rules else found
 
 
 def allowed_types(rules: Rules) -> list[str]:
@@ -174,9 +206,7 @@ def _open(rules: Rules, place: Place, body: Callable[[Place], str]) -> str:
 
 
 def _type_check(rules: Rules, place: Place) -> Check:
-    names = allowed_types(rules)
-    fails = f"NOT {any_of(map(place.has_type, names))}"
-    return Check("type", fails, "value has the wrong type", " or ".join(names), place.type_name())
+    return Check("type", f"NOT {any_of(map(place.has_type, allowed_types(rules)))}", place.type_name())
 
 
 def _value_checks(rules: Rules, place: Place) -> Iterator[Check]:
@@ -193,51 +223,42 @@ def _value_checks(rules: Rules, place: Place) -> Iterator[Check]:
 
 def _number_checks(rules: Rules, place: Place) -> Iterator[Check]:
     for keyword, operator, bound in bounds(rules):
-        holds = decimals.compare(place.token, operator, bound)
-        yield Check(keyword, f"NOT {holds}", f"number is beyond the {keyword}", f"{operator} {bound}", place.token)
+        yield Check(keyword, f"NOT {decimals.compare(place.token, operator, bound)}", place.token)
     if "multipleOf" in rules:
-        step = rules["multipleOf"]
-        holds = decimals.is_multiple(place.token, step)
-        yield Check("multipleOf", f"NOT {holds}", "number is off the step", f"a multiple of {step}", place.token)
+        yield Check("multipleOf", f"NOT {decimals.is_multiple(place.token, rules['multipleOf'])}", place.token)
 
 
 def _string_checks(rules: Rules, place: Place) -> Iterator[Check]:
     text = json_tokens.text_of(place.token)
     if "pattern" in rules:
-        fails = f"{text} NOT RLIKE {quote(patterns.to_java(rules['pattern']))}"
-        yield Check("pattern", fails, "string does not match the pattern", rules["pattern"], text)
-    yield from _size_checks(rules, "Length", f"(length({place.token}) - 2)", "characters")
+        yield Check("pattern", f"{text} NOT RLIKE {quote(patterns.to_java(rules['pattern']))}", text)
+    yield from _size_checks(rules, "Length", f"(length({place.token}) - 2)")
 
 
 def _object_checks(rules: Rules, place: Place) -> Iterator[Check]:
     if required := rules.get("required"):
         fails = any_of(f"{place.member(key)} IS NULL" for key in required)
-        found = f"'missing ' || to_json({place.missing_keys(required)})"
-        yield Check("required", fails, "object lacks required keys", dump(required), found)
+        yield Check("required", fails, f"'missing ' || to_json({place.missing_keys(required)})")
     if rules.get("additionalProperties") is False:
-        declared = list(rules.get("properties", {}))
-        extra = place.undeclared_keys(declared)
-        message = "object has undeclared keys"
-        yield Check("additionalProperties", f"size({extra}) > 0", message, dump(declared), f"to_json({extra})")
-    yield from _size_checks(rules, "Properties", f"size({place.keys()})", "keys")
+        extra = place.undeclared_keys(rules.get("properties", {}))
+        yield Check("additionalProperties", f"size({extra}) > 0", f"to_json({extra})")
+    yield from _size_checks(rules, "Properties", f"size({place.keys()})")
 
 
 def _array_checks(rules: Rules, place: Place) -> Iterator[Check]:
-    yield from _size_checks(rules, "Items", f"size({place.items})", "items")
+    yield from _size_checks(rules, "Items", f"size({place.items})")
     if rules.get("uniqueItems"):
         item = variable()
         distinct = f"array_distinct(transform({place.items}, {item} -> {json_tokens.normal_form(item)}))"
         repeats = f"(size({place.items}) - size({distinct}))"
-        fails = f"size({place.items}) > 1 AND {repeats} > 0"
-        yield Check("uniqueItems", fails, "array has repeated items", "no repeats", repeats)
+        yield Check("uniqueItems", f"size({place.items}) > 1 AND {repeats} > 0", repeats)
 
 
-def _size_checks(rules: Rules, suffix: str, size: str, unit: str) -> Iterator[Check]:
-    for keyword, operator, amount in ((f"min{suffix}", ">=", "few"), (f"max{suffix}", "<=", "many")):
+def _size_checks(rules: Rules, suffix: str, size: str) -> Iterator[Check]:
+    for keyword, operator in ((f"min{suffix}", ">="), (f"max{suffix}", "<=")):
         if keyword in rules:
             # Sizes are 32-bit, whereas a schema may state a limit that no SQL literal can hold.
-            fails = f"NOT {size} {operator} {min(rules[keyword], 2**32)}"
-            yield Check(keyword, fails, f"value has too {amount} {unit}", f"{operator} {rules[keyword]}", size)
+            yield Check(keyword, f"NOT {size} {operator} {min(rules[keyword], 2**32)}", size)
 
 
 def _enum_checks(rules: Rules, place: Place) -> Iterator[Check]:
@@ -248,21 +269,19 @@ def _enum_checks(rules: Rules, place: Place) -> Iterator[Check]:
         value = place.token if plain else place.normal_form()
         fails = f"{value} NOT IN ({', '.join(map(json_tokens.normal_form_of, options))})"
         found = f"IF({place.has_type('object')} OR {place.has_type('array')}, {place.type_name()}, {place.token})"
-        yield Check("enum", fails, "value is not among those allowed", dump(options), found)
+        yield Check("enum", fails, found)
 
 
 def _combinator_checks(rules: Rules, place: Place) -> Iterator[Check]:
-    for keyword, expected, holds in (
-        ("allOf", "all", all_of),
-        ("anyOf", "at least one", any_of),
-        ("oneOf", "exactly one", lambda outcomes: f"({_count_true(outcomes)} = 1)"),
-        ("not", "none", lambda outcomes: f"(NOT {any_of(outcomes)})"),
-    ):
-        if keyword in rules:
-            branches = [rules[keyword]] if keyword == "not" else rules[keyword]
-            outcomes = [passes(branch, place) for branch in branches]
-            message = "value satisfies the wrong number of subschemas"
-            yield Check(keyword, f"NOT {holds(outcomes)}", message, expected, _count_true(outcomes))
+    for keyword, branches in branches_of(rules):
+        outcomes = [passes(branch, place) for branch in branches]
+        holds = {
+            "allOf": all_of(outcomes),
+            "anyOf": any_of(outcomes),
+            "oneOf": f"({_count_true(outcomes)} = 1)",
+            "not": f"(NOT {any_of(outcomes)})",
+        }
+        yield Check(keyword, f"NOT {holds[keyword]}", _count_true(outcomes))
 
 
 def _count_true(conditions: Iterable[str]) -> str:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedweir.functions.sql import any_of, quote
 from feedweir.operators.conform import converted_fields, fits
 from feedweir.operators.parse import parse_lines, token_column
-from feedweir.operators.validate import verdict
+from feedweir.operators.validate import reports, verdict
 from feedweir.schemas import InputSchema, Record
 
 
@@ -55,6 +56,31 @@ def changed_verdicts(lines: DataFrame, present: InputSchema, candidates: Mapping
     )
 
 
+def broken_rules(lines: DataFrame, schemas: Mapping[str, InputSchema]) -> DataFrame:
+    """Each line once for every schema that it fails, with ``schema_name`` and ``violations``.
+
+    Every keyword that a value fails is reported, also beside a wrong type.
+    """
+    numbered = list(enumerate(schemas.items()))
+    found = [f"{reports(schema, f'valid{i}', type_hides=False)} AS violations{i}" for i, (_, schema) in numbered]
+    each = ", ".join(f"struct({quote(name)} AS schema_name, violations{i} AS violations)" for i, (name, _) in numbered)
+    reported = _verdicts(lines, list(schemas.values())).selectExpr(*lines.columns, *found)
+    return reported.selectExpr(*lines.columns, f"inline(array({each}))").where("violations IS NOT NULL")
+
+
+def count_by_rule(broken: DataFrame) -> DataFrame:
+    """Per schema and rule of ``broken_rules``: its ``violations``, the lines with any, and the first of those."""
+    rule = ["schema_name", "schema_pointer", "keyword"]
+    return (
+        broken.selectExpr("schema_name", "line_id", "inline(violations)")
+        .groupBy(*rule, "line_id")
+        .count()
+        .groupBy(*rule)
+        .agg(F.sum("count"), F.count("*"), F.min("line_id"))
+        .toDF(*rule, "violations", "line_count", "first_line_id")
+    )
+
+
 def _verdicts(lines: DataFrame, schemas: list[InputSchema]) -> DataFrame:
     parsed = parse_lines(lines, [key for schema in schemas for key in schema.keys])
     return parsed.selectExpr("*", *(f"{verdict(schema)} AS valid{i}" for i, schema in enumerate(schemas)))

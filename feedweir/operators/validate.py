@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from feedweir.functions.sql import case, once, quote, seldom
 from feedweir.operators import rules
-from feedweir.operators.parse import parse_lines
+from feedweir.operators.parse import WHOLE_LINE, parse_lines
+from feedweir.operators.rule_walker import walked_violations
 from feedweir.schemas import InputSchema
 
 # The error category of each keyword; every other keyword falls under OTHER_CATEGORY.
@@ -29,21 +30,26 @@ def category_of(keyword: str) -> str:
 
 def verdict(schema: InputSchema) -> str:
     """SQL for whether a line that was parsed with the schema's ``keys`` is valid; NULL if it is malformed."""
+    if not schema.is_expression:
+        return once(f"array_size({walked_violations(schema, WHOLE_LINE)}) = 0")
     return once(f"IF(root_type IS NULL, NULL, {rules.passes(schema.rules)})")
 
 
-def reports(schema: InputSchema) -> str:
-    """SQL for the violations of a line whose column ``valid`` is false; NULL for all other lines."""
-    return once(f"IF(NOT valid, {seldom(rules.violations(schema.rules))}, NULL)")
+def reports(schema: InputSchema, valid: str = "valid", type_hides: bool = True) -> str:
+    """SQL for the violations of a line whose verdict, in the column ``valid``, is false; NULL for all others."""
+    if not schema.is_expression:
+        return once(walked_violations(schema, f"IF(NOT {valid}, {WHOLE_LINE}, NULL)", type_hides=type_hides))
+    return once(f"IF(NOT {valid}, {seldom(rules.violations(schema.rules, type_hides=type_hides))}, NULL)")
 
 
-def validate(parsed: DataFrame, schema: InputSchema) -> DataFrame:
+def validate(parsed: DataFrame, schema: InputSchema, type_hides: bool = True) -> DataFrame:
     """Add ``valid`` and ``violations`` to lines that were parsed with the schema's ``keys``."""
-    return parsed.selectExpr("*", f"{verdict(schema)} AS valid").selectExpr("*", f"{reports(schema)} AS violations")
+    judged = parsed.selectExpr("*", f"{verdict(schema)} AS valid")
+    return judged.selectExpr("*", f"{reports(schema, type_hides=type_hides)} AS violations")
 
 
 def explode_violations(validated: DataFrame) -> DataFrame:
-    """One row per violation, with ``pointer``, ``keyword``, ``message``, ``expected``, ``found`` and ``category``."""
+    """One row per violation, with its ``rules.VIOLATION_FIELDS`` and its ``category``."""
     return (
         validated.selectExpr("*", "inline(violations)")
         .selectExpr("*", f"{category_of('keyword')} AS category")

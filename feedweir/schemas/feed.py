@@ -26,8 +26,8 @@ class Feed:
         return cls(record, InputSchema.parse(files.read_text(spark, input_schema_path)))
 
     @property
-    def keys(self) -> list[str]:
-        """The top-level keys that either schema names."""
+    def keys(self) -> list[str | None]:
+        """What parsing has to provide for the two schemas."""
         return list(dict.fromkeys([*self.record.names, *self.input_schema.keys]))
 
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from graphlib import CycleError, TopologicalSorter
 from typing import Any
 from urllib.parse import unquote
 
@@ -11,26 +12,30 @@ from feedweir.functions import decimals, json_tokens
 from feedweir.schemas import patterns
 from feedweir.schemas.documents import SchemaError, is_integer, is_number, load_object
 
-Rules = dict[str, Any]
+# The most subschemas and levels, with every $ref inlined, that are planned as one Spark expression.
+_EXPRESSION_SUBSCHEMAS = 1000
+_EXPRESSION_LEVELS = 12
 
-COMBINATORS = ("allOf", "anyOf", "oneOf")
 
-# A few definitions that each use the next one twice expand to an expression Spark cannot plan.
-MAX_SUBSCHEMAS = 5000
-MAX_DEPTH = 64
+class Rules(dict[str, Any]):
+    """A subschema's JSON with every ``$ref`` in it replaced by its target. ``location`` points at it in the schema."""
+
+    location = ""
 
 
 @dataclass(frozen=True)
 class InputSchema:
-    """A usable schema. ``rules`` is its JSON with every ``$ref`` replaced by its target."""
+    """A usable schema. ``is_expression`` decides only how its rules are evaluated, never what they find."""
 
-    rules: Rules
+    text: str
+    rules: Rules = field(repr=False, compare=False)
+    is_expression: bool = True
 
     @classmethod
     def parse(cls, text: str) -> InputSchema:
         """Raises ``SchemaError`` for a malformed schema and for any keyword that would go unchecked."""
-        document = load_object(text)
-        return cls(_Expansion(document).expand(document, "#", ()))
+        rules = link_subschemas(load_object(text), _check_keywords)[""]
+        return cls(text, rules, _fits_an_expression(rules))
 
     @property
     def properties(self) -> dict[str, Rules]:
@@ -41,22 +46,68 @@ class InputSchema:
         return self.rules.get("required", [])
 
     @property
-    def keys(self) -> list[str]:
-        """The top-level keys that some rule names."""
-        return list(dict.fromkeys(_named_keys(self.rules)))
+    def keys(self) -> list[str | None]:
+        """What parsing has to provide: the top-level keys that an expression names, or None for the whole line."""
+        return list(dict.fromkeys(_named_keys(self.rules))) if self.is_expression else [None]
+
+
+ANYTHING = InputSchema("{}", Rules())
+
 
+def pointer_step(key: str) -> str:
+    return "/" + key.replace("~", "~0").replace("/", "~1")
+
+
+def branches_of(rules: Rules) -> Iterator[tuple[str, list[Rules]]]:
+    """Each keyword that applies subschemas to the value itself, with those subschemas."""
+    yield from ((keyword, rules[keyword]) for keyword in ("allOf", "anyOf", "oneOf") if keyword in rules)
+    if "not" in rules:
+        yield "not", [rules["not"]]
+
+
+def link_subschemas(document: dict, check: Callable[[Any, str], None] | None = None) -> dict[str, Rules]:
+    """The rules at each location of a schema. A ``$ref`` shares the rules of its target, which are built once."""
+    nodes, needs, pending = {}, {}, [("", document)]
+    while pending:
+        location, node = pending.pop()
+        if location not in nodes:
+            if check:
+                check(node, f"#{location}")
+            inner = [*_children(node, location), *([_target(document, node, location)] if "$ref" in node else [])]
+            nodes[location], needs[location] = node, [place for place, _ in inner]
+            pending += inner
+    try:
+        order = list(TopologicalSorter(needs).static_order())
+    except CycleError as cycle:
+        raise SchemaError(f"#{min(cycle.args[1], key=len)}: $ref is recursive") from None
+
+    linked: dict[str, Rules] = {}
+    for location in order:
+        # Draft 4 ignores whatever stands beside a $ref.
+        node = nodes[location]
+        linked[location] = linked[needs[location][-1]] if "$ref" in node else _with_children(node, location, linked)
+    return linked
 
-ANYTHING = InputSchema({})
+
+def _fits_an_expression(root: Rules) -> bool:
+    pending = [(root, 0)]
+    for _ in range(_EXPRESSION_SUBSCHEMAS):
+        rules, level = pending.pop()
+        has_long_step = len(decimals.parts_of(rules.get("multipleOf", 1)).digits) > decimals.MAX_DIVISOR_DIGITS
+        if level > _EXPRESSION_LEVELS or has_long_step or patterns.may_recurse(rules.get("pattern", "")):
+            return False
+        pending += [(inner, level + 1) for place, inner in _children(rules, "") if not place.startswith("/definitions")]
+        if not pending:
+            return True
+    return False
 
 
 def _named_keys(rules: Rules) -> Iterator[str]:
     yield from rules.get("properties", {})
     yield from rules.get("required", [])
-    for keyword in COMBINATORS:
-        for branch in rules.get(keyword, []):
+    for _, branches in branches_of(rules):
+        for branch in branches:
             yield from _named_keys(branch)
-    if "not" in rules:
-        yield from _named_keys(rules["not"])
 
 
 def _identity(value: Any) -> Hashable:
@@ -76,10 +127,6 @@ def _is_type(value: Any) -> bool:
     return value in json_tokens.TYPES
 
 
-def _is_divisor(value: Any) -> bool:
-    return is_number(value) and value > 0 and len(decimals.parts_of(value).digits) <= decimals.MAX_DIVISOR_DIGITS
-
-
 _TEXT = ("a string", lambda value: isinstance(value, str))
 _FLAG = ("true or false", lambda value: isinstance(value, bool))
 _COUNT = ("an integer from 0", lambda value: is_integer(value) and value >= 0)
@@ -95,7 +142,7 @@ _KEYWORDS: dict[str, tuple[str, Callable[[Any], bool]]] = {
     "maximum": ("a number", is_number),
     "exclusiveMinimum": _FLAG,
     "exclusiveMaximum": _FLAG,
-    "multipleOf": (f"a positive number of at most {decimals.MAX_DIVISOR_DIGITS} significant digits", _is_divisor),
+    "multipleOf": ("a positive number", lambda v: is_number(v) and v > 0),
     "pattern": ("a regular expression", lambda v: isinstance(v, str) and patterns.compiles(v)),
     "minLength": _COUNT,
     "maxLength": _COUNT,
@@ -122,48 +169,43 @@ _KEYWORDS: dict[str, tuple[str, Callable[[Any], bool]]] = {
 _NEEDS = {"exclusiveMinimum": "minimum", "exclusiveMaximum": "maximum"}
 
 
-class _Expansion:
-    """Checks each subschema of one document and inlines its ``$ref`` targets."""
-
-    def __init__(self, document: Rules) -> None:
-        self._document = document
-        self._subschemas = 0
-
-    def expand(self, node: Any, where: str, parents: tuple[Rules, ...]) -> Rules:
-        if any(node is parent for parent in parents):
-            raise SchemaError(f"{where}: $ref is recursive")
-        self._subschemas += 1
-        if self._subschemas > MAX_SUBSCHEMAS or len(parents) > MAX_DEPTH:
-            raise SchemaError(f"{where}: more than {MAX_SUBSCHEMAS} subschemas or {MAX_DEPTH} levels")
-        _check_keywords(node, where)
-
-        parents = (*parents, node)
-        rules = {}
-        for keyword, value in node.items():
-            kind, inner = _KEYWORDS[keyword], f"{where}/{keyword}"
-            if kind is _SCHEMA:
-                rules[keyword] = self.expand(value, inner, parents)
-            elif kind is _SCHEMA_LIST:
-                rules[keyword] = [self.expand(child, f"{inner}/{i}", parents) for i, child in enumerate(value)]
-            elif kind is _SCHEMA_MAP:
-                rules[keyword] = {key: self.expand(child, f"{inner}/{key}", parents) for key, child in value.items()}
-            else:
-                rules[keyword] = value
-        # Draft 4 ignores whatever stands beside a $ref.
-        if "$ref" in node:
-            return self.expand(self._target(node["$ref"], where), node["$ref"], parents)
-        return rules
-
-    def _target(self, ref: str, where: str) -> Any:
-        anchor, *steps = unquote(ref).split("/")
-        target = self._document if anchor == "#" else None
-        for step in steps:
-            if isinstance(target, list):
-                target = {str(index): item for index, item in enumerate(target)}
-            target = target.get(step.replace("~1", "/").replace("~0", "~")) if isinstance(target, dict) else None
-        if target is None:
-            raise SchemaError(f"{where}: $ref {ref!r} points at nothing")
-        return target
+def _children(node: dict, location: str) -> Iterator[tuple[str, Any]]:
+    """The subschemas that stand directly within one, with their locations."""
+    for keyword, value in node.items():
+        kind, inner = _KEYWORDS[keyword], f"{location}/{keyword}"
+        if kind is _SCHEMA:
+            yield inner, value
+        elif kind is _SCHEMA_LIST:
+            yield from ((f"{inner}/{index}", child) for index, child in enumerate(value))
+        elif kind is _SCHEMA_MAP:
+            yield from ((inner + pointer_step(key), child) for key, child in value.items())
+
+
+def _with_children(node: dict, location: str, linked: dict[str, Rules]) -> Rules:
+    rules = Rules(node)
+    rules.location = location
+    for keyword, value in node.items():
+        kind, inner = _KEYWORDS[keyword], f"{location}/{keyword}"
+        if kind is _SCHEMA:
+            rules[keyword] = linked[inner]
+        elif kind is _SCHEMA_LIST:
+            rules[keyword] = [linked[f"{inner}/{index}"] for index in range(len(value))]
+        elif kind is _SCHEMA_MAP:
+            rules[keyword] = {key: linked[inner + pointer_step(key)] for key in value}
+    return rules
+
+
+def _target(document: dict, node: dict, location: str) -> tuple[str, Any]:
+    anchor, *steps = unquote(node["$ref"]).split("/")
+    keys = [step.replace("~1", "/").replace("~0", "~") for step in steps]
+    target = document if anchor == "#" else None
+    for key in keys:
+        if isinstance(target, list):
+            target = {str(index): item for index, item in enumerate(target)}
+        target = target.get(key) if isinstance(target, dict) else None
+    if target is None:
+        raise SchemaError(f"#{location}: $ref {node['$ref']!r} points at nothing")
+    return "".join(map(pointer_step, keys)), target
 
 
 def _check_keywords(node: Any, where: str) -> None:

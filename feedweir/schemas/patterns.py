@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import math
 import re
+from functools import cache
 
+import regex
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
 
 # White space and line terminators as ECMA 262 defines them, as the inside of a character class.
-_WHITE_SPACE = r"\t\n\x0B\f\r\p{Zs}\u2028\u2029\uFEFF"
+_WHITE_SPACE = r"\t\n\x0B\f\r \u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\ufeff"
 _LINE_ENDS = r"\n\r\u2028\u2029"
 
 # Elements that Java reads differently, and their Java spelling.
 _ANYWHERE = {r"\s": f"[{_WHITE_SPACE}]", r"\S": f"[^{_WHITE_SPACE}]", r"\v": r"\x0B", r"\0": r"\x00"}
-_INSIDE_CLASS = {**_ANYWHERE, "[": r"\[", "&": r"\&", r"\b": r"\x08"}
+_INSIDE_CLASS = {**_ANYWHERE, "[": r"\[", "&": r"\&", "|": r"\|", "~": r"\~", r"\b": r"\x08"}
 _OUTSIDE_CLASS = {
     **_ANYWHERE,
     "$": r"\z",
@@ -24,6 +27,10 @@ _OUTSIDE_CLASS = {
     r"\B": r"(?:(?<=\w)(?=\w)|(?<!\w)(?!\w))",
 }
 
+# Java's matcher takes stack frames for each repetition of a group, and may for a character with a counted one.
+_MAX_GROUP_REPEATS = 100
+_MAX_COUNTED_REPEATS = 1000
+
 _CHARACTER = re.compile(r"\\0\d+|\\.|.", re.DOTALL)
 _ELEMENT = re.compile(rf"\[(?:\\.|[^\]\\])*\]|{_CHARACTER.pattern}", re.DOTALL)
 
@@ -37,11 +44,37 @@ def compiles(pattern: str) -> bool:
     """Ask the JVM of the active session, so that a bad pattern is refused before any task meets it."""
     try:
         SparkSession.active()._jvm.java.util.regex.Pattern.compile(to_java(pattern))
-    except IllegalArgumentException:
+        if may_recurse(pattern):
+            without_recursion(pattern)
+    except (IllegalArgumentException, regex.error):
         return False
     return True
 
 
+def may_recurse(pattern: str) -> bool:
+    """Whether a long enough text could make Java's matcher overflow the stack, which would end the executor."""
+    outline = "".join(element if len(element) == 1 else "x" for element in _ELEMENT.findall(pattern))
+    group_repeats = [max(int(most), 1) for most in re.findall(r"\)\{(?:\d+,)?(\d+)\}", outline)]
+    return (
+        bool(re.search(r"\)(?:[*+]|\{\d+,\})", outline))
+        or math.prod(group_repeats) > _MAX_GROUP_REPEATS
+        or any(int(most) > _MAX_COUNTED_REPEATS for most in re.findall(r"\{\d+,(\d+)\}", outline))
+    )
+
+
+@cache
+def without_recursion(pattern: str) -> regex.Pattern:
+    """The pattern for the ``regex`` package, whose matcher keeps its choices on the heap."""
+
+    def respell(escape: re.Match) -> str:
+        if escape["control"]:
+            return f"\\x{ord(escape['control']) % 32:02x}"
+        return {r"\z": r"\Z", r"\k": r"\g"}.get(escape[0], escape[0])
+
+    respelt = re.sub(r"(?s)\\(?:c(?P<control>[A-Za-z])|.)", respell, to_java(pattern))
+    return regex.compile(respelt, regex.VERSION1 | regex.ASCII)
+
+
 def _java_element(element: str) -> str:
     if element in _OUTSIDE_CLASS:
         return _OUTSIDE_CLASS[element]

@@ -6,6 +6,7 @@ import json
 import math
 import re
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 
@@ -79,6 +80,23 @@ def violations(schema: dict, value, pointer: str = "", root: dict | None = None)
     return inner
 
 
+def broken_rules(schema: dict, value, location: str = "", root: dict | None = None) -> list[tuple[str, str]]:
+    """The place in the schema and the keyword of each violation, where a wrong type hides no other keyword."""
+    root = root or schema
+    if "$ref" in schema:
+        target = reduce(dict.get, schema["$ref"].split("/")[1:], root)
+        return broken_rules(target, value, schema["$ref"][1:], root)
+    wrong_type = "type" in schema and violations({"type": schema["type"]}, value)
+    if own := [name for name in schema if (wrong_type and name == "type") or _breaks(schema, name, value, root)]:
+        return [(location, name) for name in own]
+    if isinstance(value, dict):
+        declared = schema.get("properties", {})
+        inside = [(declared[key], value[key], f"/properties/{escape(key)}") for key in declared.keys() & value.keys()]
+    else:
+        inside = [(schema.get("items", {}), item, "/items") for item in value] if isinstance(value, list) else []
+    return [rule for rules, inner, step in inside for rule in broken_rules(rules, inner, location + step, root)]
+
+
 def escape(key: str) -> str:
     return key.replace("~", "~0").replace("/", "~1")
 

@@ -97,6 +97,24 @@ def test_long_lines_are_read_to_the_end(spark):
     assert rows_of(found) == list(zip(names, [2, 20_001, 2, 2, 2, 2, None]))
 
 
+def test_nesting_and_keys_beyond_the_limits_of_sparks_parser(spark):
+    def nested(depth, inner="1"):
+        return '{"a": [' * (depth // 2) + inner + "]}" * (depth // 2)
+
+    key = "k" * 60_000
+    extras = [nested(1002), nested(6000, '"]\\\\\\""'), f"[{nested(1500)}, {nested(998)}]"]
+    extras += [f'{{"{key}": [1], "{key}x": 2}}']
+    damaged = [nested(1500, "01"), nested(1500, "1,"), nested(1500)[:-1], f'{{"{key}\\x": [1]}}']
+    damaged += [nested(498, f"{{{nested(1000)}: 1}}"), nested(1500).replace("]}", "}]", 1)]
+    raws = [f'{{"id": "first", "x": {text}, "year": 1971, "id": "last"}} and [ a tail' for text in extras + damaged]
+    assert [model.parse(raw) is model.MALFORMED for raw in raws] == [False] * len(extras) + [True] * len(damaged)
+    assert_parsed_like_model(spark, raws)
+
+    longest = [f'{{"{key[:50_000]}": [], "{key[:50_001]}": [], "\\u006b{key[:50_000]}": 7}}']
+    found = parse_lines(lines_frame(spark, longest), [key[:50_001]])
+    assert rows_of(found.selectExpr("size(root_keys)", token_column(key[:50_001]))) == [(2, "7")]
+
+
 @pytest.mark.parametrize(
     ("texts", "expected"),
     [

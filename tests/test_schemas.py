@@ -47,10 +47,15 @@ def test_unusable_input_schema(text, reason):
         InputSchema.parse(text)
 
 
-def test_definitions_that_expand_without_end_are_refused():
-    doubling = {str(n): {"allOf": [{"$ref": f"#/definitions/{n + 1}"}] * 2} for n in range(25)}
-    with pytest.raises(SchemaError, match="subschemas"):
-        InputSchema.parse(json.dumps({"definitions": {**doubling, "25": {}}}))
+@pytest.mark.parametrize(
+    ("pattern", "expected"),
+    [
+        *((pattern, True) for pattern in [r"^(\w|\s)*$", "(?:a+,)+?", "(a|b){2,}", "((a|b){20}c){20}", ".{0,50000}"]),
+        *((pattern, False) for pattern in ["[A-Z]{2,2}[0-9]{4,9}", "(a|b)?c*", r"\)*[)]+", "(a|b){1,3}"]),
+    ],
+)
+def test_patterns_that_could_overflow_the_stack_are_recognised(pattern, expected):
+    assert patterns.may_recurse(pattern) == expected
 
 
 def test_names_and_values_are_not_keywords():
@@ -116,3 +121,4 @@ def test_patterns_follow_ecma_262(spark):
     ]
     matches = [f"{quote(text)} RLIKE {quote(patterns.to_java(pattern))}" for pattern, text, _ in cases]
     assert list(spark.range(1).selectExpr(*matches).first()) == [expected for _, _, expected in cases]
+    assert all(bool(patterns.without_recursion(pattern).search(text)) == expected for pattern, text, expected in cases)

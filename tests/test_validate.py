@@ -2,16 +2,19 @@
 
 import json
 import random
+from dataclasses import replace
 
 import pytest
 
+from feedweir.operators.audit import with_failed_fields
 from feedweir.operators.conform import conform
 from feedweir.operators.parse import parse_lines
 from feedweir.operators.route import route
+from feedweir.operators.trials import count_valid
 from feedweir.operators.validate import find_violations, validate
 from feedweir.schemas import Feed, InputSchema, Record
 from tests import model
-from tests.helpers import lines_frame, reading, rows_of, spelt
+from tests.helpers import frame, lines_frame, reading, rows_of, spelt
 
 KEYS = ["a", "A", "b/~"]
 NUMBERS = ["0", "-0.0", "1", "2", "2.0", "20e-1", "2.5", "1e300"]
@@ -68,6 +71,50 @@ def test_random_schemas_on_random_documents(spark, seed):
         assert all(value is not None for violation in violations or [] for value in violation.values())
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_walking_the_rules_gives_the_reports_of_the_expression(spark, seed):
+    chance = random.Random(seed)
+    schema = InputSchema.parse(json.dumps(random_schema(chance, 1)))
+    lines = lines_frame(spark, [random_value(chance) for _ in range(1500)]).coalesce(1)
+    as_expression, walked = (
+        rows_of(validate(parse_lines(lines, way.keys), way, seed % 2 == 0).select("raw", "valid", "violations"))
+        for way in (schema, replace(schema, is_expression=False))
+    )
+    assert walked == as_expression
+
+
+def test_schemas_of_any_size_depth_and_precision_give_counts(spark):
+    doubling = {str(n): {"allOf": [{"$ref": f"#/definitions/{n + 1}"}] * 2} for n in range(60)}
+    doubling["60"] = {"maxLength": 1}
+    step = 10**40 + 1
+    cases = {
+        "wide": (
+            json.dumps({"properties": {**{f"k{n}": {} for n in range(5000)}, "last": {"type": "null"}}}),
+            '{"last": 1}',
+        ),
+        "deep": ('{"items": ' * 1200 + '{"maximum": 1}' + "}" * 1200, "[" * 1200 + "2" + "]" * 1200),
+        "doubling": (json.dumps({"definitions": doubling, "$ref": "#/definitions/0"}), '"ab"'),
+        "precise": (json.dumps({"multipleOf": step}), str(3 * step + 1)),
+    }
+    sound = ["{}", "[" * 1200 + "1" + "]" * 1200, f"{3 * step}.0e99999999999999999999", '"a"']
+    lines = lines_frame(spark, [*sound, *(invalid for _, invalid in cases.values()), "["]).coalesce(1)
+    counts = count_valid(lines, {name: InputSchema.parse(text) for name, (text, _) in cases.items()})
+    assert rows_of(counts) == [(name, 7, 1) for name in cases]
+
+
+def test_a_repeated_group_gives_a_verdict_on_a_very_long_text(spark, feed):
+    schema = InputSchema.parse(json.dumps({"properties": {"notes": {"pattern": r"^(\w|\s)*$"}}}))
+    notes = ["word " * 15_000, "word " * 15_000 + "!"]
+    routed = route(lines_frame(spark, [*(reading(notes=text) for text in notes), "{"]), Feed(feed.record, schema))
+    assert rows_of(routed.select("status", "violations.keyword")) == [
+        ("ok", None),
+        ("invalid", ["pattern"]),
+        ("parse_error", None),
+    ]
+    audited = with_failed_fields(frame(spark, zip(notes), "notes STRING"), schema, {})
+    assert rows_of(audited.select("failed_fields")) == [("",), ("notes",)]
+
+
 def test_keys_and_strings_that_look_like_numbers_stay_distinct(spark):
     distinct = ['[{"2": 0}, {"2.0": 0}]', '[["2"], ["2.0"], [2]]', '[{"1\\",": 1}, {"1.0\\",": 1}]']
     repeated = ['[{"2": 0, "a": [1]}, {"a": [1e0], "2": -0.0}]', '[{"1\\",": 1}, {"1\\",": 1.0}]']
