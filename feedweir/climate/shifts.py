@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from feedweir.climate.neighbours import Neighbourhoods
 from feedweir.climate.series import station_months
-from feedweir.functions.arrays import array_mean
+from feedweir.functions.arrays import array_mean, using
 from feedweir.operators.skew import join_lookup
-from feedweir.workspace import materialize
+from feedweir.workspace import Stages, materialize
 
 # Days further than this from their month's median are faults, not climate.
 _MAX_DAY_DEPARTURE = 10
@@ -30,6 +30,9 @@ _LEVELLING_SWEEPS = 2
 _MEDIAN_STEP = 0.954
 _MIN_NOISE = 0.1
 
+# A month that lies this many standard deviations from those around it belongs to an excursion.
+_EXCURSION_DEVIATIONS = 5
+
 
 def find_shifts(
     days: DataFrame,
@@ -43,18 +46,21 @@ def find_shifts(
     A step counts if it has ``min_months`` compared months on each side, and is at least ``min_shift``
     degrees and ``min_score`` standard errors high. It is found against a median that includes the
     station, which one shifted neighbour cannot move, and measured against the neighbours alone.
+    Excursions of fewer months, such as a stretch in other units, are left out first.
     """
-    series = materialize(_smoothed(_departures(days, neighbourhoods)))
-    settled = []
-    while True:
-        series = materialize(_split_at_best_step(series, min_shift, min_months, min_score))
-        settled.append(series.where("NOT was_split"))
-        series = series.where("was_split")
-        if series.isEmpty():
-            break
-    levels = reduce(DataFrame.union, settled).groupBy("id", "part").agg(F.median("difference").alias("level"))
-    step = F.col("level") - F.lag("level").over(Window.partitionBy("id").orderBy("part"))
-    return levels.select("id", F.col("part").alias("shift_date"), step.alias("shift")).where("shift IS NOT NULL")
+    with Stages() as stages:
+        departures = _with_noise(_departures(days, neighbourhoods))
+        stored = series = stages.store(_smoothed(_without_excursions(departures, min_shift, min_months)))
+        settled = []
+        while not settled or not series.isEmpty():
+            before, stored = stored, stages.store(_split_at_best_step(series, min_shift, min_months, min_score))
+            whole = stored.where("NOT was_split").groupBy("id", "part").agg(F.median("difference").alias("level"))
+            settled.append(stages.store(whole))
+            series = stored.where("was_split")
+            stages.release(before)
+        step = F.col("level") - F.lag("level").over(Window.partitionBy("id").orderBy("part"))
+        steps = reduce(DataFrame.union, settled).select("id", F.col("part").alias("shift_date"), step.alias("shift"))
+        return materialize(steps.where("shift IS NOT NULL"))
 
 
 def remove_shifts(days: DataFrame, shifts: DataFrame) -> DataFrame:
@@ -91,36 +97,61 @@ def _departures(days: DataFrame, neighbourhoods: Neighbourhoods) -> DataFrame:
     )
     offset = F.expr("median(IF(neighbours > 0, level - local_median, NULL))").over(Window.partitionBy("id"))
     for _ in range(_LEVELLING_SWEEPS):
-        compared = neighbourhoods.with_medians(months, "month", "level")
+        compared = neighbourhoods.with_block_medians(months, "month", "level")
         months = compared.select("id", "month", (F.col("level") - F.zeroifnull(offset)).alias("level"))
     return (
-        neighbourhoods.with_medians(months, "month", "level")
+        neighbourhoods.with_block_medians(months, "month", "level")
         .where(f"neighbours >= {_MIN_NEIGHBOURS}")
         .selectExpr("id", "month", "level - local_median AS departure", "level - neighbour_median AS difference")
     )
 
 
-def _smoothed(departures: DataFrame) -> DataFrame:
-    """Take running medians of three, which drop odd months but keep steps, and measure each station's ``noise``."""
+def _with_noise(departures: DataFrame) -> DataFrame:
+    """Add each station's ``noise``, from the distances between successive months, which steps hardly affect."""
+    station = Window.partitionBy("id")
+    moves = departures.withColumn("move", F.col("departure") - F.lag("departure").over(station.orderBy("month")))
+    noise = F.median(F.abs("move")).over(station) / _MEDIAN_STEP
+    return moves.withColumn("noise", F.greatest(noise, F.lit(_MIN_NOISE))).drop("move")
+
+
+def _without_excursions(series: DataFrame, min_shift: float, min_months: int) -> DataFrame:
+    """Drop the months that are far from the median of those around them, which only a lasting level can move.
+
+    At the ends of a record the window moves inwards rather than shrink, so that it outvotes an excursion there too.
+    """
+    station, width = Window.partitionBy("id"), 2 * min_months - 1
+    in_order = station.orderBy("month")
+    around = series.select(
+        "*",
+        F.collect_list("departure").over(in_order.rowsBetween(1 - width, width - 1)).alias("nearby"),
+        F.least(F.row_number().over(in_order), F.lit(width)).alias("own_place"),
+    )
+    first = f"greatest(least(own_place - {min_months - 1}, size(nearby) - {width - 1}), 1)"
+    usual = using(F.expr(f"sort_array(slice(nearby, {first}, {width}))"), lambda a: a[F.shiftright(F.size(a), 1)])
+    limit = F.greatest(_EXCURSION_DEVIATIONS * F.col("noise"), F.lit(min_shift))
+    return around.where(F.abs(F.col("departure") - usual) <= limit).select(*series.columns)
+
+
+def _smoothed(series: DataFrame) -> DataFrame:
+    """Take running medians of three, which drop odd months but keep steps, and start with one ``part`` per station."""
     station = Window.partitionBy("id")
     in_order = station.orderBy("month")
-    around = departures.select(
+    around = series.select(
         "*", F.lag("departure").over(in_order).alias("before"), F.lead("departure").over(in_order).alias("after")
     )
     smoothed = "sort_array(array(coalesce(before, after), departure, coalesce(after, before)))[1]"
-    noise = F.expr("median(abs(departure - before))").over(station) / _MEDIAN_STEP
     return around.select(
         "id",
         "month",
         "difference",
         F.expr(f"coalesce({smoothed}, departure) AS departure"),
-        F.greatest(noise, F.lit(_MIN_NOISE)).alias("noise"),
+        "noise",
         F.min("month").over(station).alias("part"),
     )
 
 
 def _split_at_best_step(series: DataFrame, min_shift: float, min_months: int, min_score: float) -> DataFrame:
-    """Cut each ``part``, named by its first month, at its clearest step if that is clear enough."""
+    """Cut each ``part``, named by its first month, at the clearest of the steps that count, if it has any."""
     part = Window.partitionBy("id", "part")
     earlier = part.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
     sums = series.select(
@@ -130,16 +161,16 @@ def _split_at_best_step(series: DataFrame, min_shift: float, min_months: int, mi
         F.count("*").over(part).alias("n"),
         F.sum("departure").over(part).alias("total"),
     )
-    height = "abs((total - sum_before) / (n - n_before) - sum_before / n_before)"
+    height = "abs((total - sum_before) / (n - n_before) - try_divide(sum_before, n_before))"
     score = f"{height} * sqrt(n_before * (n - n_before) / n) / noise"
-    step = f"struct({score} AS score, {height} AS height, least(n_before, n - n_before) AS shorter_side, month)"
-    is_clear = f"best.score >= {min_score} AND best.height >= {min_shift} AND best.shorter_side >= {min_months}"
-    return sums.withColumn("best", F.expr(f"max(IF(n_before > 0, {step}, NULL))").over(part)).selectExpr(
+    counts = f"least(n_before, n - n_before) >= {min_months} AND {height} >= {min_shift} AND {score} >= {min_score}"
+    best = F.expr(f"max(IF({counts}, struct({score} AS score, month), NULL))").over(part)
+    return sums.withColumn("best", best).selectExpr(
         "id",
         "month",
         "difference",
         "departure",
         "noise",
-        f"IF({is_clear} AND month >= best.month, best.month, part) AS part",
-        f"coalesce({is_clear}, false) AS was_split",
+        "IF(month >= best.month, best.month, part) AS part",
+        "best IS NOT NULL AS was_split",
     )

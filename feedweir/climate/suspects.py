@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
@@ -11,6 +12,7 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedweir import files
 from feedweir.climate.series import has_plausible_value, has_real_date, station_days
 from feedweir.operators.skew import join_large, join_lookup
 from feedweir.workspace import materialize
@@ -38,6 +40,13 @@ class ScoredReviews(NamedTuple):
     scores: DataFrame
     held_out_auc: float | None
 
+    def save(self, folder: str) -> DataFrame:
+        """Write the ``scores`` as Parquet with ``quality.json`` beside them, and return them as stored."""
+        spark = self.scores.sparkSession
+        self.scores.write.parquet(f"{folder}/scores")
+        files.write_whole_text(spark, f"{folder}/quality.json", json.dumps({"held_out_auc": self.held_out_auc}))
+        return spark.read.schema(self.scores.schema).parquet(f"{folder}/scores")
+
 
 def score_reviews(reviews: DataFrame, readings: DataFrame, held_out: Column) -> ScoredReviews:
     """Give every review a ``score`` from 0 to 1, by logistic regression on how its reading fits the station.

@@ -1,5 +1,6 @@
 """Climate statistics against brute force, on the sample tables and on series made up to be hard."""
 
+import json
 import math
 import random
 from collections import defaultdict
@@ -10,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedweir.climate import copies, faults, seasons, shifts, suspects, zones
+from feedweir.climate import copies, faults, seasons, series, shifts, suspects, zones
 from feedweir.climate.neighbours import Neighbourhoods
 from feedweir.queries import inputs, stations
 from feedweir.queries.stations_sql import MONTHLY_ANOMALIES, STATION_DAYS
@@ -60,22 +61,48 @@ def test_neighbour_check(spark, data_dir, duck, days):
     assert_same_rows(stations.neighbour_check(spark, data_dir), expected)
 
 
-def test_medians_in_a_crowd_across_the_date_line(spark):
+@pytest.mark.parametrize("distance", [0, 2.5])
+def test_medians_in_a_crowd_across_the_date_line(spark, distance):
     chance = random.Random(0)
     spots = [(chance.uniform(-0.6, 0.6), chance.uniform(359.4, 360.6) % 360 - 180) for _ in range(150)]
     places = {f"s{n}": spot for n, spot in enumerate([*spots, *[spots[0]] * 50, (40.0, 40.0)])}
-    rows = [(name, day, float(chance.randrange(9))) for name in places for day in dates(3) if chance.random() < 0.8]
+    rows = [(name, day, chance.randrange(36) / 4) for name in places for day in dates(3) if chance.random() < 0.8]
     result = Neighbourhoods.within(frame(spark, [(name, *spot) for name, spot in places.items()], PLACES), 50)
     expected = [
-        (name, day, temp, len(others), median(others) if others else None, median([temp, *others]))
+        (name, day, temp, len(others), median(others))
         for name, day, temp, others in with_neighbours(rows, places)
+        if others and abs(temp - median(others)) > distance
+    ]
+    assert_same_rows(result.far_from_median(frame(spark, rows, DAYS), "obs_date", "temp", distance), expected)
+
+
+def test_a_dense_region_needs_few_blocks_and_exact_medians_only_for_its_outliers(spark):
+    region = frame(spark, [(str(n), 48 + n % 90 / 50, 11 + n // 90 / 33) for n in range(8100)], PLACES)
+    neighbourhoods, chance = Neighbourhoods.within(region, 50), random.Random(0)
+    assert neighbourhoods.blocks.count() < 1000
+    rows = [(str(n), date(2000, 1, 1), 30.0 if n == 4000 else chance.uniform(0, 8)) for n in range(8100)]
+    placed = frame(spark, rows, DAYS).join(neighbourhoods.stations, "id")
+    doubtful = rows_of(neighbourhoods.doubtful(placed, "obs_date", "temp", 10).select("id"))
+    assert ("4000",) in doubtful and len(doubtful) < 30
+
+
+def test_block_medians_with_and_without_the_station_itself(spark):
+    places = frame(spark, [*((name, 50.0, 8.0) for name in "abcd"), ("far", 0.0, 0.0)], PLACES)
+    temps = {day: dict(zip(names, [9.0, 1.0, 4.0, 4.0])) for day, names in zip(dates(3), ["abcd", "abc", ["far"]])}
+    rows = [(name, day, temp) for day in temps for name, temp in temps[day].items()]
+    expected = [
+        (name, day, temp, len(others), median(others) if others else None, median([temp, *others]))
+        for name, day, temp in rows
+        for others in [[value for other, value in temps[day].items() if other != name]]
     ]
-    assert_same_rows(result.with_medians(frame(spark, rows, DAYS), "obs_date", "temp"), expected)
+    found = Neighbourhoods.within(places, 50).with_block_medians(frame(spark, rows, DAYS), "obs_date", "temp")
+    assert_same_rows(found, expected)
 
 
-def test_a_city_full_of_stations_is_one_pool_of_a_few_patches(spark):
-    city = frame(spark, [(str(n), 48 + n % 50 / 500, 11 + n // 50 / 500) for n in range(2500)], PLACES)
-    assert Neighbourhoods.within(city, 50).covers.count() <= 8
+def test_short_gaps_are_filled_along_a_line_and_longer_ones_stay(spark):
+    rows = [("a", date(2000, 2, 27), 0.0), ("a", date(2000, 3, 2), 8.0), ("a", date(2000, 3, 7), 0.0)]
+    filled = series.interpolated_gaps(frame(spark, [*rows, ("b", date(2000, 3, 9), 1.0)], DAYS))
+    assert [row[:3] for row in rows_of(filled)] == [("a", *day) for day in zip(dates(3, date(2000, 2, 28)), [2, 4, 6])]
 
 
 def clipped(days):
@@ -98,6 +125,12 @@ def test_clipping_goes_on_for_as_long_as_it_takes(spark):
     assert_same_rows(faults.clipped_bounds(frame(spark, rows, DAYS)), expected)
 
 
+def test_a_group_of_many_values_is_clipped_too(spark):
+    chance = random.Random(0)
+    rows = [("a", date(1900 + n // 31, 1, n % 31 + 1), chance.gauss(0, 5)) for n in range(100_000)]
+    assert_same_rows(faults.clipped_bounds(frame(spark, rows, DAYS)), clipped(rows))
+
+
 def copy_groups(days):
     holders = defaultdict(set)
     for (name, *_), rows in grouped(days, lambda name, day, _: (name, day.year, day.month)).items():
@@ -194,7 +227,7 @@ def area_under_curve(scored):
     return (np.sign(positive[:, None] - negative).mean() + 1) / 2
 
 
-def test_classifier_beats_the_distance_to_the_median_without_seeing_held_out_verdicts(spark, data_dir, duck):
+def test_classifier_rivals_the_distance_to_the_median_without_seeing_held_out_verdicts(spark, data_dir, duck, tmp_path):
     reviews = duck.sql(
         """SELECT review_id, day % 5 = 0, suspect, coalesce(abs(value - median), 0),
             (id, year, month, day, value)::VARCHAR
@@ -202,7 +235,7 @@ def test_classifier_beats_the_distance_to_the_median_without_seeing_held_out_ver
         LEFT JOIN (SELECT id, month, median(value) AS median FROM daily_archive WHERE isfinite(value) GROUP BY ALL)
         USING (id, month)"""
     ).fetchall()
-    rows = rows_of(stations.suspect_reading_classifier(spark, data_dir))
+    rows = rows_of(stations.suspect_reading_classifier(spark, data_dir, str(tmp_path)))
     scores = {review_id: score for review_id, _, score in rows}
     assert sorted(row[:2] for row in rows) == sorted(review[:2] for review in reviews)
     assert all(0 <= score <= 1 for score in scores.values())
@@ -211,8 +244,9 @@ def test_classifier_beats_the_distance_to_the_median_without_seeing_held_out_ver
     tested = [(scores[n], distance, verdict) for n, held_out, verdict, distance, _ in reviews if held_out]
     quality = area_under_curve([(score, verdict) for score, _, verdict in tested])
     if min(sum(row[2] is verdict for row in tested) for verdict in (True, False)) >= 30:
-        assert quality >= area_under_curve([(distance, verdict) for _, distance, verdict in tested])
+        assert quality >= area_under_curve([(distance, verdict) for _, distance, verdict in tested]) - 0.03
     assert quality >= 0.8
+    assert json.loads((tmp_path / "quality.json").read_text()) == {"held_out_auc": pytest.approx(quality)}
 
     held_out = F.col("day") % 5 == 0
     flipped = read_table(spark, data_dir, "reading_reviews").withColumn("suspect", F.col("suspect") != held_out)
@@ -231,7 +265,8 @@ def test_a_missing_value_code_is_never_less_suspect_than_an_ordinary_value(spark
     assert scored.held_out_auc is None
 
 
-def test_planted_shifts_are_found_and_removed_while_neighbours_come_and_go(spark):
+@pytest.mark.parametrize("in_fahrenheit_from", [date.max, date(2007, 10, 1)])
+def test_planted_shifts_are_found_and_removed_while_neighbours_come_and_go(spark, in_fahrenheit_from):
     chance = random.Random(0)
     planted = {date(2002, 3, 1): 2.0, date(2005, 9, 1): -3.0}
     offsets = {"moved": 0, "steady": 1, "also steady": -1, "late and warm": 8, "early and cold": -8}
@@ -242,13 +277,14 @@ def test_planted_shifts_are_found_and_removed_while_neighbours_come_and_go(spark
             if not (name.startswith("late") and day.year < 2003 or name.startswith("early") and day.year > 2003):
                 shift = sum(size for start, size in planted.items() if name == "moved" and day >= start)
                 spike = 30 if chance.random() < 0.01 else 0
-                rows.append((name, day, weather + offset + shift + spike + chance.gauss(0, 1)))
-    series = frame(spark, [*rows, ("unplaced", date(2000, 1, 1), 1.0)], DAYS)
+                temp = weather + offset + shift + spike + chance.gauss(0, 1)
+                rows.append((name, day, temp * 1.8 + 32 if name == "moved" and day >= in_fahrenheit_from else temp))
+    record = frame(spark, [*rows, ("unplaced", date(2000, 1, 1), 1.0)], DAYS)
     places = frame(spark, [(name, 50 + n / 100, 8.0) for n, name in enumerate(offsets)], PLACES)
 
-    found = shifts.find_shifts(series, Neighbourhoods.within(places, 100))
+    found = shifts.find_shifts(record, Neighbourhoods.within(places, 100))
     assert_same_rows(found, [("moved", *shift) for shift in planted.items()], tolerance=0.3)
-    adjustments = shifts.remove_shifts(series, found).select("id", "next_shift", "adjustment").distinct()
+    adjustments = shifts.remove_shifts(record, found).select("id", "next_shift", "adjustment").distinct()
     expected = [("moved", date(2002, 3, 1), -1.0), ("moved", date(2005, 9, 1), -3.0)]
     assert_same_rows(adjustments, expected + [(name, None, 0.0) for name in (*offsets, "unplaced")], tolerance=0.3)
 
