@@ -9,6 +9,7 @@ from feedweir.schemas import Feed, InputSchema, Record, SchemaError, bundled_pat
 from feedweir.session import build_session
 from feedweir.sinks.catalog import publish_table
 from feedweir.sources.lines import read_lines
+from feedweir.streaming.loads import watch_inbox
 
 __all__ = [
     "Counters",
@@ -26,4 +27,5 @@ __all__ = [
     "rejected",
     "route",
     "run_ingest",
+    "watch_inbox",
 ]

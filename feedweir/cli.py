@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from feedweir.plans.compaction import compact_in_place
 from feedweir.plans.incremental import load_new_files
 from feedweir.plans.ingest import run_ingest
 from feedweir.plans.output import Output
@@ -16,10 +18,13 @@ from feedweir.schemas import Feed
 from feedweir.session import build_session
 from feedweir.sinks.catalog import publish_table
 from feedweir.sinks.dataset import FORMATS, Dataset
+from feedweir.streaming.loads import watch_inbox
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = parse(argv)
+    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger("feedweir").setLevel(logging.INFO)
     with build_session() as spark:
         run(spark, arguments)
 
@@ -35,6 +40,7 @@ def parse(argv: Sequence[str] | None) -> argparse.Namespace:
     for name, command, summary in (
         ("ingest", _ingest, "load files in place of all earlier output"),
         ("append", _append, "load the files that earlier runs of append have not loaded"),
+        ("watch", _watch, "load the files of a folder as a stream, naming the file of every line"),
     ):
         load = commands.add_parser(name, help=summary)
         load.add_argument("input", help="file, folder or glob of JSON Lines text")
@@ -43,8 +49,19 @@ def parse(argv: Sequence[str] | None) -> argparse.Namespace:
         load.add_argument("errors", nargs="?", help="folder for the reject logs (default: OUTPUT/errors)")
         load.add_argument("--grouped-log", action="store_true", help="log an invalid line once, then its violations")
         load.set_defaults(command=command)
+    watch = commands.choices["watch"]
+    watch.add_argument("--interval", help="such as '1 minute'; without it, load what has arrived and end")
+    watch.add_argument("--table", help="external table that shows each batch once it is loaded")
 
-    register = commands.add_parser("register", help="expose the output of ingest as an external table")
+    compact = commands.add_parser("compact", help="rewrite the dataset into few files of even size")
+    _add_dataset_arguments(compact)
+    compact.set_defaults(command=_compact)
+
+    history = commands.add_parser("history", help="print the counters of every load so far, one JSON line each")
+    history.add_argument("output", help="folder of the dataset")
+    history.set_defaults(command=_history)
+
+    register = commands.add_parser("register", help="expose the dataset as an external table")
     register.add_argument("table")
     _add_dataset_arguments(register)
     register.set_defaults(command=_register)
@@ -94,9 +111,23 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _append(spark: SparkSession, arguments: argparse.Namespace) -> None:
     feed = Feed.load(spark, arguments.output_schema, arguments.input_schema)
-    partition_by = tuple(arguments.partition_by)
-    output = Output(arguments.output, arguments.errors, partition_by, arguments.format, arguments.grouped_log)
-    print(load_new_files(spark, arguments.input, feed, output).counters.to_json())
+    print(load_new_files(spark, arguments.input, feed, _output(arguments)).counters.to_json())
+
+
+def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    feed, output = Feed.load(spark, arguments.output_schema, arguments.input_schema), _output(arguments)
+    watch_inbox(spark, arguments.input, feed, output, arguments.table, arguments.interval).finish()
+    print(output.history.totals(spark).to_json())
+
+
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    compact_in_place(spark, _dataset(spark, arguments))
+
+
+def _history(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    entries = Output(arguments.output).history.read(spark).orderBy("ended_at").selectExpr("to_json(struct(*))")
+    for (entry,) in entries.toLocalIterator():
+        print(entry)
 
 
 def _register(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -115,6 +146,11 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show()
 
 
+def _output(arguments: argparse.Namespace) -> Output:
+    partition_by = tuple(arguments.partition_by)
+    return Output(arguments.output, arguments.errors, partition_by, arguments.format, arguments.grouped_log)
+
+
 def _dataset(spark: SparkSession, arguments: argparse.Namespace) -> Dataset:
     output = Output(arguments.output, partition_by=tuple(arguments.partition_by), file_format=arguments.format)
     return output.dataset(Feed.load(spark, arguments.output_schema).record)

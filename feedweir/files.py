@@ -7,10 +7,14 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_PARALLEL_CALLS = 16
+
 
 def _path(spark: SparkSession, path: str) -> JavaObject:
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -68,6 +72,16 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def write_whole_text(spark: SparkSession, path: str, text: str) -> None:
+    """Like ``write_text``, but a new file appears only once it is complete."""
+    if exists(spark, path):
+        write_text(spark, path, text)
+    else:
+        folder, _, name = path.rpartition("/")
+        write_text(spark, f"{folder}/_{name}.draft", text)
+        move(spark, f"{folder}/_{name}.draft", path)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     if not system.mkdirs(location):
@@ -83,6 +97,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def in_parallel(call: Callable[[str], None], names: Iterable[str]) -> None:
+    """Make a file system call for each name, several at a time, as each mostly waits for its answer."""
+    with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+        list(pool.map(call, names))
+
+
 class OwnFolder:
     """A new folder with a unique name. Being new is what makes it safe to remove."""
 

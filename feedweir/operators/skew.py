@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedweir.functions.sql import identifier
+from feedweir.session import shuffle_partitions
 from feedweir.workspace import materialize
 
 # The most rows of one key that are left to a single task.
@@ -20,6 +21,7 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # Keys with at least this share of the rows are salted. At most 1 / HOT_SHARE keys can have it.
 HOT_SHARE = 0.001
+_MAX_HOT_KEYS = round(1 / HOT_SHARE)
 _MAX_SALTS = 4096
 
 # Sampled rows to expect from a key that is just at the limit.
@@ -42,18 +44,18 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROUP_R
 
 @dataclass(frozen=True)
 class GroupSizes:
-    """The rows per value of columns that have few values, such as those that name a dataset's folders."""
+    """The ``total`` of all rows, and the sizes of their largest groups by the hash of their keys."""
 
     keys: Sequence[str]
     by_hash: Mapping[int, int]
+    total: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
-        return cls(keys, dict(rows.groupBy(*keys).count().selectExpr(_hash_of(keys), "count").collect()))
-
-    @property
-    def total(self) -> int:
-        return sum(self.by_hash.values())
+        """Only as many groups are collected as could have ``HOT_SHARE`` of the rows each."""
+        sizes = rows.groupBy(*keys).count().selectExpr(_hash_of(keys), "count")
+        largest = dict(sizes.orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
+        return cls(keys, largest, sum(largest.values()) if len(largest) < _MAX_HOT_KEYS else rows.count())
 
     def deal_out(self, rows: DataFrame, share: int) -> DataFrame:
         """Give each group to one task or, if it has more than ``share`` rows, to as many of its own as it needs.
@@ -66,7 +68,7 @@ class GroupSizes:
             if size > share:
                 spans.append(f"{key}L, struct({taken} AS first, {math.ceil(size / share)} AS length)")
                 taken += math.ceil(size / share)
-        light_rows = sum(size for size in self.by_hash.values() if size <= share)
+        light_rows = self.total - sum(size for size in self.by_hash.values() if size > share)
         shared = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(light_rows / share))
 
         task = f"{taken} + pmod({_hash_of(self.keys)}, {shared})"
@@ -96,7 +98,7 @@ def join_lookup(
     key_hash = _hash_of(keys)
     (frequent,) = rows.selectExpr(f"{key_hash} AS key").stat.freqItems(["key"], HOT_SHARE).first()
     is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in frequent)})" if frequent else "false"
-    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+    salts = min(shuffle_partitions(rows.sparkSession), _MAX_SALTS)
     # A retried task gives each row the same salt again, which a random one would not.
     salted = rows.selectExpr("*", f"IF({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
     copied = lookup.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.operators.ordered import OrderedGroups
+from feedweir.operators.route import OK
 from feedweir.operators.skew import MAX_GROUP_ROWS
+from feedweir.workspace import materialize
 
 # The order in which lines arrived. The line's id settles ties.
 ARRIVAL = ("landed_at", "line_id")
@@ -39,15 +41,26 @@ def value_history(rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROU
     )
 
 
-def novelty_per_file(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Per ``source_file``: its ``readings``, how many of them it was the first to deliver, and the share resent."""
-    firsts = rows.groupBy(*identity).agg(F.min_by("source_file", F.struct(*ARRIVAL)).alias("source_file"))
+def resends_per_file(routed: DataFrame) -> DataFrame:
+    """Per ``source_file``: its ``line_count``, the ``resent_lines`` that another file brought first, and their share.
+
+    Accepted lines are the same if their records are, and all others if their texts are. Repeats within the file
+    that brought a line first are no resends.
+    """
+    is_accepted = F.col("status") == OK
+    identity = {"record": F.when(is_accepted, F.col("record")), "raw": F.when(~is_accepted, F.sha2("raw", 256))}
+    deliveries = materialize(
+        routed.withColumns(identity)
+        .groupBy(*identity, "source_file")
+        .agg(F.count("*").alias("lines"), F.min(F.struct(*ARRIVAL)).alias("arrival"))
+    )
+    firsts = deliveries.groupBy(*identity).agg(F.min_by(F.struct("source_file", "lines"), "arrival").alias("first"))
     return (
-        rows.selectExpr("source_file", "false AS is_first")
-        .union(firsts.selectExpr("source_file", "true AS is_first"))
+        deliveries.selectExpr("source_file", "lines", "lines AS resent")
+        .union(firsts.selectExpr("first.source_file", "0", "-first.lines"))
         .groupBy("source_file")
-        .agg(F.expr("count_if(NOT is_first)").alias("readings"), F.count_if("is_first").alias("new_readings"))
-        .selectExpr("*", "(readings - new_readings) / readings AS resent_share")
+        .agg(F.sum("lines").alias("line_count"), F.sum("resent").alias("resent_lines"))
+        .selectExpr("*", "resent_lines / line_count AS resent_share")
     )
 
 

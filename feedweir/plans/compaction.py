@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir import files
 from feedweir.operators.skew import GroupSizes
+from feedweir.session import shuffle_partitions
 from feedweir.sinks.dataset import Dataset
+from feedweir.sinks.history import name_run
+from feedweir.sinks.journal import rewrite_once
 
 MAX_FILE_ROWS = 10_000_000
 
@@ -20,8 +24,9 @@ def write_one_file_per_partition(rows: DataFrame, target: Dataset) -> None:
     One file means one task, which streams the whole partition. Where a partition may be heavy and
     the layout is free, use ``write_balanced_files``.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     target.writer(rows.repartition(tasks, *target.partition_by)).option("maxRecordsPerFile", 0).save(target.path)
+    target.remember_columns(rows.sparkSession)
 
 
 def write_balanced_files(rows: DataFrame, target: Dataset, min_files: int = 50, max_rows: int = MAX_FILE_ROWS) -> None:
@@ -33,6 +38,15 @@ def write_balanced_files(rows: DataFrame, target: Dataset, min_files: int = 50,
     sizes = GroupSizes.of(rows, target.partition_by)
     limit = max(1, min(math.ceil(sizes.total / min_files), max_rows))
     target.writer(sizes.deal_out(rows, limit)).option("maxRecordsPerFile", limit).save(target.path)
+    target.remember_columns(rows.sparkSession)
+
+
+def compact_in_place(
+    spark: SparkSession, dataset: Dataset, layout: Callable[[DataFrame, Dataset], None] = write_balanced_files
+) -> None:
+    """Rewrite a dataset where it lies, with all of its stored columns, in one of the two layouts above."""
+    whole = dataset.with_stored_columns(spark)
+    rewrite_once(spark, whole, name_run("compaction"), lambda target: layout(whole.read(spark), target))
 
 
 def write_bare_folders(rows: DataFrame, folder: str, column: str) -> None:

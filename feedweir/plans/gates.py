@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.operators.audit import with_failed_fields
-from feedweir.operators.counters import rejects_exceed, status_counts
+from feedweir.operators.counters import count_lines, rejects_exceed, status_counts
 from feedweir.operators.route import accepted, outcomes, route
 from feedweir.operators.skew import join_lookup
-from feedweir.plans.output import Output, load
+from feedweir.plans.output import Output, load_instead
 from feedweir.schemas import Feed
 from feedweir.session import run_together
 from feedweir.sinks.dataset import Dataset
+from feedweir.sinks.history import name_run
 from feedweir.workspace import materialize, staged
 
 
@@ -26,13 +27,17 @@ class Gated(NamedTuple):
 
 
 def gate_files(
-    lines: DataFrame, feed: Feed, output: Output, max_reject_share: Fraction = Fraction(1, 10)
+    lines: DataFrame,
+    feed: Feed,
+    output: Output,
+    max_reject_share: Fraction = Fraction(1, 10),
+    run_name: str | None = None,
 ) -> tuple[DataFrame, Gated]:
     """Score each ``source_file``, load those that pass and quarantine every line of the others.
 
-    Returns the scores: line counts by status, ``reject_rate`` and ``passed``.
+    Returns the scores: line counts by status, ``reject_rate`` and ``passed``. The run's counters cover all files.
     """
-    verbatim = lines.select("source_file", "raw")
+    verbatim, run_name = lines.select("source_file", "raw"), name_run("gate", run_name)
     gated = Gated(output.dataset(feed.record, lines.schema["source_file"]), output.quarantine(verbatim.schema))
 
     with staged(outcomes(route(lines, feed), "source_file")) as routed:
@@ -44,16 +49,21 @@ def gate_files(
         )
         failed = scores.where("NOT passed").select("source_file")
         passed = join_lookup(routed, failed, ["source_file"], "anti")
-        run_together(
+        counters, written, *_ = run_together(
             lines.sparkSession,
+            lambda: count_lines(routed),
+            accepted(passed).count,
             lambda: gated.published.replace(accepted(passed, "source_file"), sized_like=accepted(routed)),
             lambda: output.reject_logs.write(passed),
             lambda: gated.quarantine.replace(join_lookup(verbatim, failed, ["source_file"], "semi")),
         )
+    output.history.record(lines.sparkSession, run_name, counters, written)
     return scores, gated
 
 
-def gate_unknown_keys(lines: DataFrame, feed: Feed, output: Output, register: DataFrame, key: str) -> Gated:
+def gate_unknown_keys(
+    lines: DataFrame, feed: Feed, output: Output, register: DataFrame, key: str, run_name: str | None = None
+) -> Gated:
     """Load the accepted lines whose ``key`` the register has, and quarantine the others with their origin.
 
     The register must hold each key once.
@@ -61,11 +71,12 @@ def gate_unknown_keys(lines: DataFrame, feed: Feed, output: Output, register: Da
     origin = [field for field in lines.schema if field.name != "raw"]
     gated = Gated(output.dataset(feed.record), output.quarantine(output.dataset(feed.record, *origin).schema))
 
-    def store(rows: DataFrame) -> None:
+    def store(rows: DataFrame) -> int:
         marked = join_lookup(rows, register.select(key, F.lit(True).alias("_known")), [key], "left")
         _split(marked, F.col("_known").isNull(), gated, sized_like=rows)
+        return rows.count() - gated.quarantine.read(rows.sparkSession).count()
 
-    load(route(lines, feed), output.reject_logs, store, *(field.name for field in origin))
+    load_instead(route(lines, feed), output, name_run("gate", run_name), store, *(field.name for field in origin))
     return gated
 
 

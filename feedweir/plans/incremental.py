@@ -2,52 +2,69 @@
 
 from __future__ import annotations
 
+import math
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from feedweir import files
 from feedweir.operators.counters import Counters
 from feedweir.operators.route import route
 from feedweir.operators.skew import join_large
-from feedweir.plans.batches import BATCH_COLUMN, BATCH_FIELD, append_batch, batched_dataset, completed_batches
 from feedweir.plans.ingest import IngestResult
-from feedweir.plans.output import Output
+from feedweir.plans.output import Output, load
 from feedweir.schemas import Feed
 from feedweir.sinks.dataset import Dataset
+from feedweir.sinks.journal import append_once, journal_folder
 from feedweir.sources.lines import list_files, read_listed_files
-from feedweir.workspace import materialize
+from feedweir.workspace import staged
 
-_SOURCE_FILE = StructField("source_file", StringType())
-_LEDGER = StructType([_SOURCE_FILE, StructField("path", StringType()), StructField("length", LongType()), BATCH_FIELD])
+_LEDGER = "source_file STRING, path STRING, length BIGINT, batch STRING"
 
 
-def load_new_files(spark: SparkSession, input_path: str, feed: Feed, output: Output) -> IngestResult:
-    """Add the lines of the files whose names are new as one batch, each reading with its ``source_file``.
+def load_new_files(
+    spark: SparkSession, input_path: str, feed: Feed, output: Output, files_per_batch: int = 100_000
+) -> IngestResult:
+    """Add the lines of the files whose names are new to the dataset, each reading with its ``source_file``.
 
-    A ledger lists the files of every batch, but a batch's entries only count once it is complete. A
-    run after a stop therefore takes the same number and the same files again, with any newer ones.
+    Runs are named ``append_1``, ``append_2`` and so on. A run first enters the new files in the dataset's ledger,
+    in batches whose paths are few enough to be collected, and then loads each batch exactly once. A run after a stop
+    takes over the name and the batches of the stopped one, and adds any files that have arrived since.
     """
-    dataset, ledger = batched_dataset(output, feed.record, _SOURCE_FILE), _ledger(output)
+    dataset = output.dataset(feed.record, StructField("source_file", StringType()))
     output.refuse_overlap(spark, input_path)
-    for folder in (dataset.path, ledger.path):
-        files.make_folder(spark, folder)
-
-    batch_id, loaded = completed_batches(spark, output), loaded_files(spark, output)
-    new_files = materialize(join_large(list_files(spark, input_path), loaded, ["source_file"], "anti"))
-    # One path per new file, which is no more than planning the scan has to hold anyway.
-    paths = [row.path for row in new_files.select("path").collect()]
-    if not paths:
-        return IngestResult(dataset, output.reject_logs, Counters())
-    ledger.partition(batch_id).replace(new_files)
-    counters = append_batch(route(read_listed_files(spark, paths), feed), batch_id, output, dataset, "source_file")
+    n_earlier = sum(bool(re.fullmatch(r"append_\d+", name)) for name in output.history.run_names(spark))
+    run_name, ledger = f"append_{n_earlier + 1}", _ledger(dataset)
+
+    def own_batches() -> list[str]:
+        names = (name.removeprefix("batch=") for name in files.list_names(spark, ledger.path))
+        return [name for name in names if name.startswith(f"{run_name}.")]
+
+    unknown = join_large(list_files(spark, input_path), loaded_files(spark, dataset), ["source_file"], "anti")
+    with staged(unknown) as new:
+        if n_batches := math.ceil(new.count() / files_per_batch):
+            prefix = F.lit(f"{run_name}.{len(own_batches())}.")
+            ledger.append(new.withColumn("batch", F.concat(prefix, F.pmod(F.xxhash64("path"), F.lit(n_batches)))))
+
+    def load_batch(batch: str) -> Counters:
+        paths = [path for (path,) in ledger.partition(batch).read(spark).select("path").collect()]
+        if not paths:
+            return Counters()
+        routed, logs = route(read_listed_files(spark, paths), feed), output.reject_logs.of_run(batch)
+        return load(routed, logs, lambda rows: append_once(dataset, batch, rows), "source_file").counters
+
+    counters = Counters(*map(sum, zip(*map(load_batch, own_batches()))))
+    output.history.record(spark, run_name, counters, counters.accepted)
     return IngestResult(dataset, output.reject_logs, counters)
 
 
-def loaded_files(spark: SparkSession, output: Output) -> DataFrame:
-    """The ledger: every file of a completed batch, whether or not any of its lines was accepted."""
-    return _ledger(output).read(spark).where(F.col(BATCH_COLUMN) < completed_batches(spark, output))
+def loaded_files(spark: SparkSession, dataset: Dataset) -> DataFrame:
+    """The ledger: every file that a run has taken on, whether or not any of its lines was accepted."""
+    files.make_folder(spark, _ledger(dataset).path)
+    return _ledger(dataset).read(spark)
 
 
-def _ledger(output: Output) -> Dataset:
-    return Dataset(f"{output.path}/ledger", _LEDGER, (BATCH_COLUMN,))
+def _ledger(dataset: Dataset) -> Dataset:
+    return Dataset(journal_folder(dataset, "ledger"), StructType.fromDDL(_LEDGER), ("batch",))

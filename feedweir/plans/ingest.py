@@ -10,9 +10,10 @@ from pyspark.sql import SparkSession
 from feedweir import files
 from feedweir.operators.counters import Counters
 from feedweir.operators.route import route
-from feedweir.plans.output import Output, load
+from feedweir.plans.output import Output, load_instead
 from feedweir.schemas import Feed
 from feedweir.sinks.dataset import Dataset
+from feedweir.sinks.history import name_run
 from feedweir.sinks.reject_logs import RejectLogs
 from feedweir.sources.lines import read_lines
 
@@ -49,6 +50,6 @@ def run_ingest(
     dataset = output.dataset(feed.record)
     output.refuse_overlap(spark, input_path)
 
-    counters = load(route(read_lines(spark, input_path), feed), output.reject_logs, dataset.replace)
+    counters = load_instead(route(read_lines(spark, input_path), feed), output, name_run("ingest"), dataset.replace)
     files.write_text(spark, f"{dataset.path}/{COUNTERS_FILE}", counters.to_json())
     return IngestResult(dataset, output.reject_logs, counters)

@@ -1,10 +1,10 @@
-"""The folders that a job writes."""
+"""The folders that a job writes, and the steps that all loads share."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -15,21 +15,25 @@ from feedweir.operators.route import accepted, outcomes
 from feedweir.schemas import Record
 from feedweir.session import run_together
 from feedweir.sinks.dataset import Dataset
+from feedweir.sinks.history import LoadHistory
 from feedweir.sinks.reject_logs import RejectLogs
 from feedweir.workspace import staged
 
-log = logging.getLogger(__name__)
+# Stores accepted rows, and returns how many it added to the dataset unless that is all of them.
+Store = Callable[[DataFrame], int | None]
 
 
 @dataclass(frozen=True)
 class Output:
-    """Records go to ``<path>/partitions``, reject logs to ``error_path`` or else ``<path>/errors``."""
+    """Records go to ``<path>/partitions``; reject logs and history lie beside them unless they have own paths."""
 
     path: str
     error_path: str | None = None
     partition_by: tuple[str, ...] = ("year",)
     file_format: str = "parquet"
     grouped_log: bool = False
+    log_file_names: bool = False
+    history_path: str | None = None
 
     def dataset(self, record: Record, *extra: StructField) -> Dataset:
         """The dataset of the ``extra`` columns, such as a line's origin, followed by the record's fields."""
@@ -38,7 +42,11 @@ class Output:
 
     @property
     def reject_logs(self) -> RejectLogs:
-        return RejectLogs(self.error_path or f"{self.path}/errors", self.grouped_log)
+        return RejectLogs(self.error_path or f"{self.path}/errors", self.grouped_log, self.log_file_names)
+
+    @property
+    def history(self) -> LoadHistory:
+        return LoadHistory(self.history_path or f"{self.path}/history")
 
     def quarantine(self, schema: StructType) -> Dataset:
         return Dataset(f"{self.path}/quarantine", schema)
@@ -50,17 +58,36 @@ class Output:
                 raise ValueError(f"the input {input_path} and the output {written} must not contain each other")
 
 
-def load(routed: DataFrame, logs: RejectLogs, store: Callable[[DataFrame], None], *keep: str) -> Counters:
+class Loaded(NamedTuple):
+    counters: Counters
+    written: int
+
+
+def load_instead(routed: DataFrame, output: Output, run_name: str, store: Store, *keep: str) -> Counters:
+    """A whole run whose reject logs replace all earlier ones."""
+    loaded = load(routed, output.reject_logs, store, *keep)
+    output.history.record(routed.sparkSession, run_name, *loaded)
+    return loaded.counters
+
+
+def load_beside(routed: DataFrame, output: Output, run_name: str, store: Store, *keep: str) -> Counters:
+    """A whole run that keeps the reject logs of other runs."""
+    loaded = load(routed, output.reject_logs.of_run(run_name), store, *keep)
+    output.history.record(routed.sparkSession, run_name, *loaded)
+    return loaded.counters
+
+
+def load(routed: DataFrame, logs: RejectLogs, store: Store, *keep: str) -> Loaded:
     """Count routed lines, log the rejected ones and hand the accepted ones to ``store``, parsing once.
 
     All input is read before any output is touched, so unreadable input fails the job without harm.
     """
-    with staged(outcomes(routed, *keep)) as lines:
-        counters, *_ = run_together(
-            routed.sparkSession,
-            lambda: count_lines(lines),
-            lambda: store(accepted(lines, *keep)),
-            lambda: logs.write(lines),
-        )
-    log.info("%s", counters)
-    return counters
+    with staged(outcomes(routed, *dict.fromkeys([*keep, *logs.origin]))) as lines:
+        return account_for(lines, logs, lambda: store(accepted(lines, *keep)))
+
+
+def account_for(lines: DataFrame, logs: RejectLogs, store: Callable[[], int | None]) -> Loaded:
+    """Count stored outcomes and log the rejected ones, while ``store`` runs."""
+    spark = lines.sparkSession
+    counters, written, _ = run_together(spark, lambda: count_lines(lines), store, lambda: logs.write(lines))
+    return Loaded(counters, counters.accepted if written is None else written)

@@ -6,24 +6,26 @@ from pyspark.sql import DataFrame
 
 from feedweir.operators.repair import repair_and_route
 from feedweir.operators.route import route
-from feedweir.plans.output import Output, load
+from feedweir.plans.output import Output, load_instead
 from feedweir.schemas import Feed
 from feedweir.sinks.dataset import Dataset
+from feedweir.sinks.history import name_run
 from feedweir.sources.reject_history import distinct_rejected_lines
 
 
-def replay_history(history: DataFrame, feed: Feed, output: Output) -> Dataset:
+def replay_history(history: DataFrame, feed: Feed, output: Output, run_name: str | None = None) -> Dataset:
     """Judge the lines of old validation logs by the present schemas, each distinct line once."""
-    return _load_all(route(distinct_rejected_lines(history), feed), feed, output, "first_rejected")
+    routed = route(distinct_rejected_lines(history), feed)
+    return _load_all(routed, feed, output, name_run("replay", run_name), "first_rejected")
 
 
-def load_repaired(lines: DataFrame, feed: Feed, output: Output) -> Dataset:
+def load_repaired(lines: DataFrame, feed: Feed, output: Output, run_name: str | None = None) -> Dataset:
     """Store the rejected lines that repairs make acceptable, each beside its ``original_line``."""
     routed = repair_and_route(lines, feed).selectExpr("*", "raw AS original_line")
-    return _load_all(routed, feed, output, "line_id", "original_line")
+    return _load_all(routed, feed, output, name_run("repair", run_name), "line_id", "original_line")
 
 
-def _load_all(routed: DataFrame, feed: Feed, output: Output, *keep: str) -> Dataset:
+def _load_all(routed: DataFrame, feed: Feed, output: Output, run_name: str, *keep: str) -> Dataset:
     dataset = output.dataset(feed.record, *(routed.schema[name] for name in keep))
-    load(routed, output.reject_logs, dataset.replace, *keep)
+    load_instead(routed, output, run_name, dataset.replace, *keep)
     return dataset

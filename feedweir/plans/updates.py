@@ -1,85 +1,94 @@
-"""Jobs that bring lines into a dataset that exists already."""
+"""Jobs that bring lines into a dataset that exists already.
+
+Each goes through the dataset's journal, logs its rejects beside those of earlier runs and adds its counters to the
+history. A run that is given a ``run_name`` takes effect only once, however often it is started.
+"""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
-from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from feedweir import files
 from feedweir.operators.counters import Counters
 from feedweir.operators.route import route
-from feedweir.operators.skew import join_large, join_lookup
+from feedweir.operators.skew import join_lookup
 from feedweir.operators.versions import ARRIVAL, last_arrivals
-from feedweir.plans.output import Output, load
+from feedweir.plans.output import Output, load_beside
 from feedweir.schemas import Feed
 from feedweir.sinks.dataset import Dataset
-from feedweir.sinks.journal import rewrite_once
-from feedweir.workspace import staged
-
-# A merged row records which merge wrote it and whether it replaced stored rows.
-_MERGE_COLUMNS = (StructField("merge_id", StringType()), StructField("outcome", StringType()))
+from feedweir.sinks.history import name_run
+from feedweir.sinks.journal import append_once, journal_folder, replaced_by, rewrite_once
+from feedweir.workspace import materialize
 
 
 class MergeResult(NamedTuple):
+    """``merged`` holds the rows that the merge brought, and ``replaced`` its partitions as they were before."""
+
     dataset: Dataset
-    merge_id: str
+    merged: Dataset
+    replaced: Dataset
+    keys: Sequence[str]
     counters: Counters
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The whole dataset, with what this merge did to each row: 'inserted', 'updated' or 'kept'."""
-        outcome = F.when(F.col("merge_id") == self.merge_id, F.col("outcome")).otherwise("kept")
-        return self.dataset.read(spark).withColumn("outcome", outcome).drop("merge_id")
+        files.make_folder(spark, self.replaced.path)
+        brought = self.merged.read(spark).select(*self.keys)
+        found = join_lookup(self.replaced.read(spark).select(*self.keys), brought, self.keys, "semi")
+        labelled = brought.withColumn("outcome", F.lit("inserted")).union(found.withColumn("outcome", F.lit("updated")))
+        outcomes = materialize(labelled.groupBy(*self.keys).agg(F.max("outcome").alias("outcome")))
+        rows = join_lookup(self.dataset.read(spark), outcomes, self.keys, "left").fillna({"outcome": "kept"})
+        return rows.select(*self.dataset.schema.names, "outcome")
 
 
-def append_lines(lines: DataFrame, feed: Feed, output: Output) -> Counters:
+def append_lines(lines: DataFrame, feed: Feed, output: Output, run_name: str | None = None) -> Counters:
     """Add accepted lines as new files. The record may have more fields than the one of the old files."""
-    return load(route(lines, feed), output.reject_logs, output.dataset(feed.record).append)
+    dataset, run_name = output.dataset(feed.record), name_run("add", run_name)
+    return load_beside(route(lines, feed), output, run_name, lambda rows: append_once(dataset, run_name, rows))
 
 
-def reload_partitions(lines: DataFrame, feed: Feed, output: Output, values: Sequence[object]) -> Counters:
-    """Rebuild from the lines the partitions with these values, emptying any that has no accepted line.
-
-    The outcome depends on the lines alone, so a run that was stopped is simply started again.
-    """
-    dataset = output.dataset(feed.record)
+def reload_partitions(
+    lines: DataFrame, feed: Feed, output: Output, values: Sequence[object], run_name: str | None = None
+) -> Counters:
+    """Rebuild from the lines the partitions with these values, emptying any that has no accepted line."""
+    dataset, run_name = output.dataset(feed.record), name_run("reload", run_name)
     column = dataset.partition_column
 
-    def store(rows: DataFrame) -> None:
+    def store(rows: DataFrame) -> int:
         chosen = rows.where(F.col(column).isin(list(values)))
-        dataset.replace_partitions(chosen)
-        for value in set(values) - set(dataset.partitions_of(chosen)):
-            emptied = dataset.partition(value)
-            if files.exists(rows.sparkSession, emptied.path):
-                emptied.replace(chosen.limit(0))
+        rewrite_once(lines.sparkSession, dataset, run_name, lambda target: target.append(chosen), emptied=values)
+        return chosen.count()
 
-    return load(route(lines, feed), output.reject_logs, store)
+    return load_beside(route(lines, feed), output, run_name, store)
 
 
-def merge_lines(lines: DataFrame, feed: Feed, output: Output, keys: Sequence[str]) -> MergeResult:
+def merge_lines(
+    lines: DataFrame, feed: Feed, output: Output, keys: Sequence[str], run_name: str | None = None
+) -> MergeResult:
     """Let the last accepted line of each key replace all stored rows of that key.
 
-    Only partitions with accepted lines are read and rewritten, through the dataset's journal.
+    Only partitions with accepted lines are read, and each is written once. Stored rows keep the columns that the
+    feed's record lacks; in new rows those have their defaults, or else null.
     """
-    plain = output.dataset(feed.record)
-    dataset = replace(plain, schema=StructType([*plain.schema, *_MERGE_COLUMNS]))
+    spark, dataset, run_name = lines.sparkSession, output.dataset(feed.record), name_run("merge", run_name)
     dataset.check_merge_keys(keys)
-    merge_id = uuid.uuid4().hex
+    whole = dataset.with_stored_columns(spark)
+    merged = Dataset(journal_folder(dataset, f"merged/{run_name}"), dataset.schema)
 
-    def merge(stored: DataFrame, winners: DataFrame) -> DataFrame:
-        touched = stored.where(dataset.shares_partition_with(winners))
-        stored_keys = touched.select(*keys).distinct().withColumn("outcome", F.lit("updated"))
-        merged = join_large(winners, stored_keys, keys, "left").fillna({"outcome": "inserted"})
+    def write(rows: DataFrame, target: Dataset) -> None:
+        merged.replace(last_arrivals(rows, keys))
+        winners = whole.with_defaults(merged.read(spark))
+        touched = whole.within_partitions_of(whole.read(spark), winners)
         kept = join_lookup(touched, winners.select(*keys), keys, "anti")
-        return kept.unionByName(merged.withColumn("merge_id", F.lit(merge_id)))
+        target.append(kept.unionByName(winners), sized_like=touched.union(winners))
 
-    def store(rows: DataFrame) -> None:
-        with staged(last_arrivals(rows, keys).drop(*ARRIVAL)) as winners:
-            rewrite_once(lines.sparkSession, dataset, merge_id, lambda stored: merge(stored, winners))
+    def store(rows: DataFrame) -> int:
+        rewrite_once(spark, whole, run_name, lambda target: write(rows, target))
+        return merged.read(spark).count()
 
-    return MergeResult(dataset, merge_id, load(route(lines, feed), output.reject_logs, store, *ARRIVAL))
+    counters = load_beside(route(lines, feed), output, run_name, store, *ARRIVAL)
+    return MergeResult(dataset, merged, replaced_by(dataset, run_name), keys, counters)

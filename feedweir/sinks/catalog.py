@@ -40,8 +40,15 @@ def attach_partition(spark: SparkSession, name: str, values: Mapping[str, object
 def publish_table(spark: SparkSession, name: str, dataset: Dataset) -> None:
     """Register a dataset with all of its partitions attached."""
     register_table(spark, name, dataset)
+    attach_all_partitions(spark, name, dataset)
+
+
+def attach_all_partitions(spark: SparkSession, name: str, dataset: Dataset) -> None:
+    """Let a table show what its dataset now holds, in new partitions as well as in those that it has."""
+    files.make_folder(spark, dataset.path)
     if dataset.partition_by:
         spark.sql(f"ALTER TABLE {_table(name)} RECOVER PARTITIONS")
+    spark.sql(f"REFRESH TABLE {_table(name)}")
 
 
 def _table(name: str) -> str:

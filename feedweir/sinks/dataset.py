@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from feedweir import files
 from feedweir.functions.sql import identifier, quote
-from feedweir.operators.skew import MAX_GROUP_ROWS, GroupSizes
+from feedweir.operators.skew import MAX_GROUP_ROWS, GroupSizes, join_lookup
 
 # Writer options of each storage format: Snappy Parquet in 500 MiB row groups, or plain JSON Lines.
 FORMATS = {
@@ -25,6 +28,8 @@ _ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x00-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 # The rows that one task of a large write should get, which also sets the size of its files.
 TASK_ROWS = 20_000_000
 
+_MAX_LISTED_PARTITIONS = 1000
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -58,15 +63,44 @@ class Dataset:
         if self.partition_column not in keys or any(self.schema[key].nullable for key in keys):
             raise ValueError(f"merge keys must include {self.partition_column} and cannot be nullable: {keys}")
 
-    def partitions_of(self, rows: DataFrame) -> list[object]:
-        """The partition values among the rows: one per folder that writing them would touch."""
-        return [value for (value,) in rows.select(self.partition_column).distinct().collect()]
+    def within_partitions_of(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """Confine a read to the partitions that occur among the rows.
 
-    def shares_partition_with(self, rows: DataFrame) -> Column:
-        """A filter that confines a read to the partitions that occur among the rows."""
-        data_type = self.schema[self.partition_column].dataType.simpleString()
-        values = ", ".join(f"CAST({quote(_as_text(value))} AS {data_type})" for value in self.partitions_of(rows))
-        return F.expr(f"{identifier(self.partition_column)} IN ({values})" if values else "false")
+        Unless they are very many, the filter names them, so that the scan skips all other folders.
+        """
+        column = self.partition_column
+        values = rows.select(column).distinct()
+        listed = values.take(_MAX_LISTED_PARTITIONS + 1)
+        if len(listed) > _MAX_LISTED_PARTITIONS:
+            return join_lookup(stored, values, [column], "semi").select(*stored.columns)
+        data_type = self.schema[column].dataType.simpleString()
+        literals = ", ".join(f"CAST({quote(_as_text(value))} AS {data_type})" for (value,) in listed)
+        return stored.where(f"{identifier(column)} IN ({literals})" if listed else "false")
+
+    def remember_columns(self, spark: SparkSession) -> None:
+        """Note this schema in the folder, beside those that its other files were written with."""
+        text = self.schema.json()
+        path = f"{self.path}/_schemas/{sha256(text.encode()).hexdigest()}.json"
+        if not files.exists(spark, path):
+            self.with_stored_columns(spark)
+            files.write_whole_text(spark, path, text)
+
+    def with_stored_columns(self, spark: SparkSession) -> Dataset:
+        """The dataset with every column that any of its files has. A column cannot change its type."""
+        fields = {field.name: field for field in self.schema}
+        for name in files.list_names(spark, f"{self.path}/_schemas"):
+            if name.endswith(".json"):
+                for field in StructType.fromJson(json.loads(files.read_text(spark, f"{self.path}/_schemas/{name}"))):
+                    known = fields.setdefault(field.name, StructField(field.name, field.dataType, True, field.metadata))
+                    if known.dataType != field.dataType:
+                        raise ValueError(f"{self.path} stores {field.name} as {field.dataType.simpleString()}")
+        return replace(self, schema=StructType(list(fields.values())))
+
+    def with_defaults(self, rows: DataFrame) -> DataFrame:
+        """The dataset's columns of the rows; one that they lack holds its default, or else null."""
+        absent = [field for field in self.schema if field.name not in rows.columns]
+        defaults = {f.name: F.expr(f.metadata.get("EXISTS_DEFAULT", "NULL")).cast(f.dataType) for f in absent}
+        return rows.withColumns(defaults).select(*self.schema.names)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows, with columns in schema order. A filter on a partition column skips whole folders."""
@@ -80,20 +114,22 @@ class Dataset:
         Partitions are counted first. If the rows are costly to compute, ``sized_like`` can stand in for that.
         """
         self.writer(self._clustered(rows, sized_like)).save(self.path)
+        self.remember_columns(rows.sparkSession)
 
-    def append(self, rows: DataFrame) -> None:
-        self.writer(self._clustered(rows)).mode("append").save(self.path)
+    def append(self, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
+        """Add the rows as new files. A job that may be stopped and repeated adds them through the journal."""
+        self.writer(self._clustered(rows, sized_like)).mode("append").save(self.path)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur among the rows and leave the others' files alone."""
-        self.writer(self._clustered(rows)).option("partitionOverwriteMode", "dynamic").save(self.path)
+    def folder_name(self, value: object) -> str:
+        """The name of the subfolder for one value of the first partition column."""
+        escaped = _ESCAPED_IN_FOLDER_NAMES.sub(lambda match: f"%{ord(match[0]):02X}", _as_text(value))
+        return f"{self.partition_by[0]}={escaped}"
 
     def partition(self, value: object) -> Dataset:
-        """The subfolder for one value of the first partition column, as a dataset of the other columns."""
+        """That subfolder, as a dataset of the other columns."""
         column, *inner = self.partition_by
-        name = _ESCAPED_IN_FOLDER_NAMES.sub(lambda match: f"%{ord(match[0]):02X}", _as_text(value))
         schema = StructType([field for field in self.schema if field.name != column])
-        return Dataset(f"{self.path}/{column}={name}", schema, tuple(inner), self.file_format)
+        return Dataset(f"{self.path}/{self.folder_name(value)}", schema, tuple(inner), self.file_format)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that replaces the whole dataset and leaves the rows in the tasks where they are."""

@@ -1,14 +1,18 @@
-"""Rewrite partitions from their own contents without the risk of losing them.
+"""Change a stored dataset exactly once, and without the risk of losing what it holds.
 
-Spark replaces a partition by removing its folder and then moving the new one in. A job that stops
-in between has lost the rows that it would need to start again. So the new rows are first staged in
-full, and a later run finishes whatever was staged but not published. A run removes only its own
-stage, so that of a stopped run stays behind. There must be one writer at a time.
+New files are first written in their final layout to a stage, and then moved into place. A change that stopped
+between the two is finished by the next one before that reads or writes anything, so every job that changes a part
+of a dataset has to come through here. There must be one writer at a time, on a file system with atomic renames.
+
+No stored file is ever deleted. A partition that a change replaces is kept as its previous version under
+``_journal/replaced``, and a run removes only its own stage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,36 +20,92 @@ from feedweir import files
 from feedweir.sinks.dataset import Dataset
 
 
+def append_once(dataset: Dataset, change_id: str, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
+    """Add the rows as new files, unless this change was applied before."""
+
+    def stage_files(target: Dataset) -> list[str]:
+        target.append(rows, sized_like)
+        return []
+
+    _apply_once(rows.sparkSession, dataset, change_id, stage_files)
+
+
 def rewrite_once(
-    spark: SparkSession, dataset: Dataset, change_id: str, rewrite: Callable[[DataFrame], DataFrame]
+    spark: SparkSession,
+    dataset: Dataset,
+    change_id: str,
+    write: Callable[[Dataset], None],
+    emptied: Iterable[object] = (),
 ) -> None:
-    """Replace the partitions that occur in ``rewrite(stored rows)``, unless this change was applied before."""
-    _finish_stopped_changes(spark, dataset)
-    if files.exists(spark, _published_marker(dataset, change_id)):
-        return
-    stage = files.OwnFolder(spark, _staging_area(dataset), change_id)
-    rewrite(dataset.read(spark)).select(*dataset.schema.names).write.parquet(f"{stage.path}/rows")
-    files.write_text(spark, f"{stage.path}/complete")
-    _publish(spark, dataset, change_id, stage.path)
-    stage.remove()
+    """Replace the partitions that ``write`` puts into the dataset handed to it, unless this was done before.
+
+    ``write`` may read the stored rows. Partitions with one of the values ``emptied`` go even if it leaves them out.
+    """
+    if not dataset.partition_by:
+        raise ValueError(f"{dataset.path} has no partitions to rewrite")
+
+    def stage_files(target: Dataset) -> list[str]:
+        write(target)
+        return [*_data_names(spark, target.path), *map(dataset.folder_name, emptied)]
+
+    _apply_once(spark, dataset, change_id, stage_files)
 
 
-def _finish_stopped_changes(spark: SparkSession, dataset: Dataset) -> None:
-    for name in files.list_names(spark, _staging_area(dataset)):
-        stage, change_id = f"{_staging_area(dataset)}/{name}", name.rpartition("-")[0]
-        if files.exists(spark, f"{stage}/complete") and not files.exists(spark, _published_marker(dataset, change_id)):
-            _publish(spark, dataset, change_id, stage)
+def replaced_by(dataset: Dataset, change_id: str) -> Dataset:
+    """The partitions that a rewrite replaced, as they were before it."""
+    return replace(dataset, path=journal_folder(dataset, f"replaced/{change_id}"))
+
+
+def journal_folder(dataset: Dataset, name: str) -> str:
+    """The journal lies inside the dataset, hidden from readers, so that replacing the dataset resets it."""
+    return f"{dataset.path}/_journal/{name}"
+
+
+def _apply_once(
+    spark: SparkSession, dataset: Dataset, change_id: str, stage_files: Callable[[Dataset], list[str]]
+) -> None:
+    """``stage_files`` returns the names of the partitions that have to give way."""
+    staging_area = journal_folder(dataset, "staged")
+    for name in files.list_names(spark, staging_area):
+        stage, stopped_id = f"{staging_area}/{name}", name.rpartition("-")[0]
+        if files.exists(spark, f"{stage}/plan") and not files.exists(spark, _marker(dataset, stopped_id)):
+            _publish(spark, dataset, stopped_id, stage)
+    if files.exists(spark, _marker(dataset, change_id)):
+        return
+
+    dataset.remember_columns(spark)
+    own = files.OwnFolder(spark, staging_area, change_id)
+    outgoing = stage_files(replace(dataset, path=f"{own.path}/rows"))
+    files.write_whole_text(spark, f"{own.path}/plan", json.dumps(outgoing))
+    _publish(spark, dataset, change_id, own.path)
+    own.remove()
 
 
 def _publish(spark: SparkSession, dataset: Dataset, change_id: str, stage: str) -> None:
-    dataset.replace_partitions(spark.read.schema(dataset.schema).parquet(f"{stage}/rows"))
-    files.write_text(spark, _published_marker(dataset, change_id))
+    """Every step can be repeated. The marker ``cleared`` tells new partitions from the old ones of their names."""
+    outgoing = set(json.loads(files.read_text(spark, f"{stage}/plan")))
+    if outgoing and not files.exists(spark, f"{stage}/cleared"):
+        kept = replaced_by(dataset, change_id).path
+        files.make_folder(spark, kept)
+        names = outgoing.intersection(_data_names(spark, dataset.path))
+        files.in_parallel(lambda name: files.move(spark, f"{dataset.path}/{name}", f"{kept}/{name}"), names)
+        files.write_text(spark, f"{stage}/cleared")
+
+    def move_in(name: str) -> None:
+        source, target = f"{stage}/rows/{name}", f"{dataset.path}/{name}"
+        if files.exists(spark, target):
+            for inner in _data_names(spark, source):
+                move_in(f"{name}/{inner}")
+        else:
+            files.move(spark, source, target)
+
+    files.in_parallel(move_in, _data_names(spark, f"{stage}/rows"))
+    files.write_text(spark, _marker(dataset, change_id))
 
 
-# The journal lies inside the dataset, hidden from readers, so that replacing the dataset resets it.
-def _staging_area(dataset: Dataset) -> str:
-    return f"{dataset.path}/_journal/staged"
+def _data_names(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in files.list_names(spark, folder) if "=" in name or name[0] not in "._"]
 
 
-def _published_marker(dataset: Dataset, change_id: str) -> str:
-    return f"{dataset.path}/_journal/published/{change_id}"
+def _marker(dataset: Dataset, change_id: str) -> str:
+    return journal_folder(dataset, f"published/{change_id}")

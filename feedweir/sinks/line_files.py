@@ -1,37 +1,60 @@
-"""Write a table of lines out as text files."""
+"""Write a table of lines out as text files that read back as exactly those lines."""
 
 from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Window
+from pyspark.sql import functions as F
 
 from feedweir import files
+from feedweir.operators.skew import join_lookup
+from feedweir.session import temporary_settings
+from feedweir.sources.lines import name_on_disk, row_in_task
 
+_BYTE_ORDER_MARK = "\ufeff"
 
-def write_lines(lines: DataFrame, folder: str) -> None:
-    """Write ``raw`` to a new folder, split into files in whatever way is cheapest."""
-    lines.select("raw").write.text(folder, compression="none")
+# A task keeps this many files open. Only if it has more does it sort their remaining lines by file.
+_WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
+
+def write_lines(lines: DataFrame, folder: str, mode: str = "error", terminator: str = "\n") -> None:
+    """Write ``raw`` to a folder, split into files in whatever way is cheapest."""
+    _text_writer(lines.select(_protected(row_in_task() == 0))).mode(mode).text(folder, lineSep=terminator)
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:
-    """Add one file per ``source_file`` to a folder, under that name and with its lines in ``line_id`` order.
+    """Add one file per ``source_file`` to a folder, under its ``name_on_disk`` and with its lines in any order.
 
-    A file can only be written by one task, so the largest file sets the pace.
+    A file can only be written by one task, which streams it, so the largest file sets the pace.
     """
-    spark = lines.sparkSession
+    spark, named = lines.sparkSession, lines.select(name_on_disk(F.col("source_file")).alias("name"), "raw")
+    contents = named.repartition("name")
+    marked = named.where(F.col("raw").startswith(_BYTE_ORDER_MARK)).select("name").distinct()
+    if not marked.isEmpty():
+        # Only these rare files need to know which of their lines comes first, and so only these are sorted.
+        is_first = F.row_number().over(Window.partitionBy("name").orderBy("raw")) == 1
+        ordered = join_lookup(named, marked, ["name"], "semi").select("name", _protected(is_first))
+        contents = join_lookup(named, marked, ["name"], "anti").repartition("name").union(ordered)
+
     stage = files.OwnFolder(spark, folder, "_restoring")
     written = f"{stage.path}/files"
-    (
-        lines.repartition("source_file")
-        .sortWithinPartitions("source_file", "line_id")
-        .select("source_file", "raw")
-        .write.partitionBy("source_file")
-        .option("maxRecordsPerFile", 0)
-        .text(written, compression="none")
-    )
-    for subfolder in files.list_names(spark, written):
-        if name := unquote(subfolder.partition("=")[2]):
-            (part,) = files.list_names(spark, f"{written}/{subfolder}")
-            files.move(spark, f"{written}/{subfolder}/{part}", f"{folder}/{name}")
+    with temporary_settings(spark, _WRITE_WITHOUT_SORTING):
+        _text_writer(contents).partitionBy("name").text(written)
+
+    def move_out(subfolder: str) -> None:
+        (part,) = files.list_names(spark, f"{written}/{subfolder}")
+        files.move(spark, f"{written}/{subfolder}/{part}", f"{folder}/{unquote(subfolder.removeprefix('name='))}")
+
+    files.in_parallel(move_out, [name for name in files.list_names(spark, written) if name.startswith("name=")])
     stage.remove()
+
+
+def _protected(is_first: Column) -> Column:
+    """Readers drop a U+FEFF that starts a file, so a first line that starts with one gets a byte order mark."""
+    needs_mark = is_first & F.col("raw").startswith(_BYTE_ORDER_MARK)
+    return F.when(needs_mark, F.concat(F.lit(_BYTE_ORDER_MARK), "raw")).otherwise(F.col("raw")).alias("raw")
+
+
+def _text_writer(lines: DataFrame) -> DataFrameWriter:
+    return lines.write.options(compression="none", maxRecordsPerFile=0)

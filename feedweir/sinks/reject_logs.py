@@ -4,6 +4,8 @@
 ``validation``  ``<line> -> <violation as JSON>`` once per violation; or, grouped, a paragraph of the
                 line and one indented violation per row
 ``framework``   ``<line> -> <field and reason as JSON>`` for a valid line that does not fit the record
+
+In logs with file names, ``<line>`` is the URL-encoded name of its file, a space, and the line.
 """
 
 from __future__ import annotations
@@ -13,11 +15,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedweir import files
 from feedweir.functions.sql import quote
 from feedweir.functions.text import single_line, split_before_last
 from feedweir.operators.route import CONFORM_ERROR, INVALID, PARSE_ERROR, with_status
 from feedweir.operators.rules import VIOLATION_TYPE
 from feedweir.session import run_together
+from feedweir.sinks.line_files import write_lines
 
 CHANNELS = ("parsing", "validation", "framework")
 ARROW = " -> "
@@ -29,11 +33,17 @@ _PARAGRAPH_END = "\n\n"
 class RejectLogs:
     path: str
     grouped: bool = False
+    with_file_names: bool = False
     section: str | None = None
 
-    def in_section(self, name: str) -> RejectLogs:
-        """The same logs, but reading and replacing only one subfolder of each, such as one batch's."""
-        return replace(self, section=name)
+    def of_run(self, run_name: str) -> RejectLogs:
+        """The same logs, but reading and replacing only one run's subfolder of each."""
+        return replace(self, section=f"run={run_name}")
+
+    @property
+    def origin(self) -> list[str]:
+        """The columns that entries have besides a line and its reasons, when written and when read."""
+        return ["source_file"] if self.with_file_names else []
 
     def folder(self, channel: str) -> str:
         return "/".join(filter(None, [self.path, channel, self.section]))
@@ -48,10 +58,10 @@ class RejectLogs:
         )
 
     def write_parsing(self, routed: DataFrame) -> None:
-        self._write("parsing", with_status(routed, PARSE_ERROR).select("raw"))
+        self._write("parsing", self._lines(routed, PARSE_ERROR).select("raw"))
 
     def write_validation(self, routed: DataFrame) -> None:
-        invalid = with_status(routed, INVALID)
+        invalid = self._lines(routed, INVALID)
         if self.grouped:
             messages = "transform(sort_array(violations), violation -> to_json(violation))"
             paragraphs = invalid.selectExpr(f"concat_ws({quote(_MESSAGE_START)}, raw, {messages})")
@@ -62,37 +72,47 @@ class RejectLogs:
 
     def write_framework(self, routed: DataFrame) -> None:
         report = F.to_json(F.struct("misfit.field", single_line("misfit.reason").alias("reason")))
-        self._write("framework", with_status(routed, CONFORM_ERROR).select(F.concat_ws(ARROW, "raw", report)))
+        self._write("framework", self._lines(routed, CONFORM_ERROR).select(F.concat_ws(ARROW, "raw", report)))
 
     def read_parsing(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, "parsing").toDF("raw")
+        return self._read(spark, "parsing").withColumnRenamed("entry", "raw")
 
     def read_validation(self, spark: SparkSession) -> DataFrame:
         """``raw``, ``report`` and the violation's fields per entry; if grouped, ``raw`` and ``violations``."""
         if not self.grouped:
             return _split_entries(self._read(spark, "validation"), "pointer", VIOLATION_TYPE)
-        paragraphs = self._read(spark, "validation", _PARAGRAPH_END).select(F.split("entry", _MESSAGE_START))
+        paragraphs = self._read(spark, "validation", _PARAGRAPH_END)
+        parts = paragraphs.withColumn("parts", F.split("entry", _MESSAGE_START))
         violations = f"transform(slice(parts, 2, size(parts)), message -> from_json(message, '{VIOLATION_TYPE}'))"
-        return paragraphs.toDF("parts").selectExpr("parts[0] AS raw", f"{violations} AS violations")
+        return parts.selectExpr(*self.origin, "parts[0] AS raw", f"{violations} AS violations")
 
     def read_framework(self, spark: SparkSession) -> DataFrame:
         """``raw``, ``report``, ``field`` and ``reason`` per entry."""
         return _split_entries(self._read(spark, "framework"), "field", "STRUCT<field: STRING, reason: STRING>")
 
+    def _lines(self, routed: DataFrame, status: str) -> DataFrame:
+        names = [F.url_encode(column) for column in self.origin]
+        return with_status(routed, status).withColumn("raw", F.concat_ws(" ", *names, "raw"))
+
     def _write(self, channel: str, entries: DataFrame, terminator: str = "\n") -> None:
         # Without the rebalance, every input split would leave a tiny file of its own.
-        writer = entries.toDF("entry").hint("rebalance").write.mode("overwrite")
-        writer.text(self.folder(channel), compression="none", lineSep=terminator)
+        write_lines(entries.toDF("raw").hint("rebalance"), self.folder(channel), "overwrite", terminator)
 
     def _read(self, spark: SparkSession, channel: str, terminator: str = "\n") -> DataFrame:
-        return spark.read.text(self.folder(channel), lineSep=terminator, recursiveFileLookup=True).toDF("entry")
+        files.make_folder(spark, self.folder(channel))
+        entries = spark.read.text(self.folder(channel), lineSep=terminator, recursiveFileLookup=True).toDF("entry")
+        if not self.with_file_names:
+            return entries
+        parts = F.split("entry", " ", 2)
+        return entries.select(F.url_decode(parts[0]).alias("source_file"), parts[1].alias("entry"))
 
 
 def _split_entries(entries: DataFrame, first_key: str, report_type: str) -> DataFrame:
     """The line may contain anything, but the report cannot contain its own start, as it escapes quotes."""
     line, tail = split_before_last("entry", f'{ARROW}{{"{first_key}":')
     return (
-        entries.select(line.alias("raw"), F.substr(tail, F.lit(len(ARROW) + 1)).alias("report"))
+        entries.withColumns({"raw": line, "report": F.substr(tail, F.lit(len(ARROW) + 1))})
         .withColumn("fields", F.from_json("report", report_type))
-        .select("raw", "report", "fields.*")
+        .select("*", "fields.*")
+        .drop("entry", "fields")
     )

@@ -1,25 +1,41 @@
-"""Files as rows of lines."""
+"""Files as rows of lines. A byte order mark at the start of a file is no part of its first line."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 # A table of lines: a unique id that orders each file's lines, the file, the arrival time and the text.
 LINE_SCHEMA = "line_id BIGINT, source_file STRING, landed_at TIMESTAMP_NTZ, raw STRING"
 
-# The scan reports names as in a URI, where a plus sign stands for itself.
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file"
+# Endings by which Spark takes a file to be compressed, or still being copied.
+_SPECIAL_ENDINGS = "bz2|deflate|gz|gzip|lz4|lzo|snappy|zst|zstd|_COPYING_"
+
+# Local files are read without a look for their checksum files, which fails for any name with a colon.
+_WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 # A file must never be skipped because of its age.
 _FOREVER = "36500d"
 
 
+def name_on_disk(name: Column) -> Column:
+    """The name for a plain text file. A colon and the dot of a special ending are percent-encoded; scans undo that."""
+    unambiguous = F.regexp_replace(name, "%(?=25|3A|2E)", "%25")
+    return F.regexp_replace(F.regexp_replace(unambiguous, ":", "%3A"), rf"(?i)\.(?=(?:{_SPECIAL_ENDINGS})\z)", "%2E")
+
+
+def row_in_task() -> Column:
+    """The number of rows that the task has handled before this one."""
+    return F.monotonically_increasing_id() % 2**33
+
+
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """``source_file`` and ``raw`` for each line, blank ones too, of text files, folders or globs."""
-    return spark.read.text(path).selectExpr(_FILE_NAME, "value AS raw")
+    return spark.read.options(**_WITHOUT_CHECKSUMS).text(path).select(_source_file(), F.col("value").alias("raw"))
 
 
 def read_listed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -29,12 +45,49 @@ def read_listed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """``source_file``, ``path`` and ``length`` of each file that has lines. No file's content is read."""
-    return spark.read.format("binaryFile").load(path).selectExpr(_FILE_NAME, "path", "length")
+    return spark.read.options(**_WITHOUT_CHECKSUMS).load(path, "binaryFile").select(_source_file(), "path", "length")
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files of ``LINE_SCHEMA`` that arrive anywhere within a folder, as a stream."""
-    reader = spark.readStream.schema(LINE_SCHEMA).option("maxFileAge", _FOREVER)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    return _stream_reader(spark, files_per_batch).schema(LINE_SCHEMA).parquet(folder)
+
+
+def stream_text_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The lines of the text files that arrive anywhere within a folder, as a stream. A file must appear whole.
+
+    ``landed_at`` is when the file was last changed, in UTC. A stream cannot number its rows, so instead of
+    ``line_id`` there is ``split_start``, from which ``with_line_ids`` numbers a batch.
+    """
+    changed = F.col("_metadata.file_modification_time")
+    return (
+        _stream_reader(spark, files_per_batch)
+        .text(folder)
+        .select(
+            F.col("_metadata.file_block_start").alias("split_start"),
+            _source_file(),
+            F.timestamp_add("MICROSECOND", F.unix_micros(changed), F.expr("TIMESTAMP_NTZ '1970'")).alias("landed_at"),
+            F.col("value").alias("raw"),
+        )
+    )
+
+
+def with_line_ids(batch: DataFrame) -> DataFrame:
+    """Give an unshuffled batch of text lines a ``line_id`` that orders the lines of each file."""
+    if "line_id" in batch.columns:
+        return batch
+    # Splits start at least a kibibyte apart and have fewer than 2**31 lines.
+    return batch.withColumn("line_id", F.shiftleft(F.shiftright("split_start", 10), 31) + row_in_task())
+
+
+def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    # Without the recursive lookup, Spark reads a whole batch twice if one name in it looks like a glob.
+    reader = spark.readStream.options(maxFileAge=_FOREVER, recursiveFileLookup=True, **_WITHOUT_CHECKSUMS)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def _source_file() -> Column:
+    # The scan reports names as in a URI, where a plus sign stands for itself.
+    on_disk = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    decoded = f"regexp_replace(replace(replace({on_disk}, '%3A', ':'), '%2E', '.'), '%25(?=25|3A|2E)', '%')"
+    return F.expr(f"IF(contains(_metadata.file_name, '%'), {decoded}, _metadata.file_name)").alias("source_file")

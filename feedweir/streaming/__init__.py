@@ -1,6 +1,6 @@
 """Structured Streaming jobs over arriving lines.
 
 Each saves its progress under ``<output>/progress`` and resumes from there. Spark may run a batch a
-second time after a stop, so everything that a batch writes replaces what its first attempt wrote.
+second time after a stop, so its rows go through a journal and its logs replace those of its first attempt.
 No job has a watermark: a line counts however late it is read.
 """

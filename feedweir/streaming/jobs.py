@@ -12,23 +12,22 @@ from feedweir import files
 from feedweir.plans.output import Output
 from feedweir.session import temporary_settings
 from feedweir.sinks.dataset import Dataset
+from feedweir.sinks.summary_table import SummaryTable
 
-# A query copies the session's settings as it starts. State lives on disk and is checkpointed by
-# increments, and sessions merge within each task before the shuffle, which tames busy senders.
+# A query copies the session's settings as it starts. State lives on disk and is checkpointed by increments.
 _QUERY_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
 class RunningJob(NamedTuple):
     query: StreamingQuery
-    dataset: Dataset
+    dataset: Dataset | SummaryTable
 
-    def finish(self) -> Dataset:
+    def finish(self) -> Dataset | SummaryTable:
         """Wait for the end of the query and raise its failure, if any."""
         try:
             self.query.awaitTermination()
@@ -40,7 +39,7 @@ class RunningJob(NamedTuple):
 def start(
     stream: DataFrame,
     output: Output,
-    dataset: Dataset,
+    dataset: Dataset | SummaryTable,
     write_batch: Callable[[DataFrame, int], object],
     interval: str | None,
     mode: str = "append",

@@ -1,77 +1,126 @@
-"""Streams that load accepted lines into a dataset, exactly once, and log the rejected ones."""
+"""Streams that load accepted lines into a dataset, exactly once, and log the rejected ones.
+
+Every batch is a run of its own in the output's history and reject logs, named ``batch_<number>``.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedweir.operators.route import OK, outcomes, route
+from feedweir.operators.route import accepted, outcomes, route
 from feedweir.operators.versions import ARRIVAL, last_arrivals
-from feedweir.plans.batches import append_batch, batched_dataset, load_batch
-from feedweir.plans.output import Output
+from feedweir.plans.output import Output, account_for, load_beside
 from feedweir.schemas import Feed
-from feedweir.sinks.journal import rewrite_once
+from feedweir.session import share_package
+from feedweir.sinks.catalog import attach_all_partitions, publish_table
+from feedweir.sinks.journal import append_once
+from feedweir.sinks.summary_table import SummaryTable
+from feedweir.sources.lines import stream_text_lines, with_line_ids
 from feedweir.streaming.jobs import RunningJob, start
+from feedweir.workspace import staged
+
+_TRACKING = "landed_at TIMESTAMP_NTZ, line_id BIGINT, deliveries BIGINT"
+
+
+def watch_inbox(
+    spark: SparkSession,
+    inbox: str,
+    feed: Feed,
+    output: Output,
+    table: str | None = None,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+) -> RunningJob:
+    """Load each text file that appears in a folder once. Readings and reject logs name the file of every line."""
+    output.refuse_overlap(spark, inbox)
+    lines = stream_text_lines(spark, inbox, files_per_batch)
+    return start_ingest(lines, feed, replace(output, log_file_names=True), ["source_file"], interval, table)
 
 
 def start_ingest(
-    lines: DataFrame, feed: Feed, output: Output, keep: Sequence[str] = (), interval: str | None = None
+    lines: DataFrame,
+    feed: Feed,
+    output: Output,
+    keep: Sequence[str] = (),
+    interval: str | None = None,
+    table: str | None = None,
 ) -> RunningJob:
-    """Append every accepted line, with its ``keep`` columns."""
-    return _start_appending(outcomes(route(lines, feed), *keep), feed, output, keep, interval)
+    """Append every accepted line, with its ``keep`` columns. An external ``table`` shows each batch once it is in."""
+    spark, dataset = lines.sparkSession, output.dataset(feed.record, *(lines.schema[name] for name in keep))
+    if table:
+        publish_table(spark, table, dataset)
+
+    def write_batch(routed: DataFrame, batch_id: int) -> None:
+        run_name = f"batch_{batch_id}"
+        load_beside(routed, output, run_name, lambda rows: append_once(dataset, run_name, rows), *keep)
+        if table:
+            attach_all_partitions(spark, table, dataset)
+
+    return start(_judged(lines, feed), output, dataset, write_batch, interval)
 
 
 def start_distinct_ingest(lines: DataFrame, feed: Feed, output: Output, interval: str | None = None) -> RunningJob:
     """Append each distinct record once, however much later it is sent again.
 
-    The state store holds every record seen, so a batch costs the same whatever is stored. Records
-    are grouped rather than passed to ``dropDuplicates``, which would send all copies of one record
-    to one task. Rejected lines are kept apart by ``line_id``, so all of them reach the logs. The
-    counters do not include the dropped lines.
+    The state store holds the fields of every record seen and nothing else, so a batch costs the same whatever is
+    stored. A second branch without state logs and counts all lines; the resends are those accepted but not written.
     """
-    is_rejected = F.col("status") != OK
-    judged = outcomes(route(lines, feed), "line_id").withColumn("line_id", F.when(is_rejected, F.col("line_id")))
-    # In a stream the current time is that of the batch, and it is the same when the batch is run again.
-    only_this_batch = F.expr("min(batch_time) = max(batch_time)").alias("is_new")
-    groups = judged.withColumn("batch_time", F.current_timestamp()).groupBy(*judged.columns).agg(only_this_batch)
-    return _start_appending(groups.where("is_new"), feed, output, (), interval, mode="update")
+    dataset = output.dataset(feed.record)
+    # State keys are compared by their bits. Adding zero turns -0.0 into 0.0.
+    floats = {field.name: field.dataType for field in dataset.schema if isinstance(field.dataType, T.FractionalType)}
+    records = accepted(route(lines, feed)).withColumns({name: (F.col(name) + 0).cast(t) for name, t in floats.items()})
+    share_package(lines.sparkSession)
+    unseen = records.mapInArrow(_distinct_per_batch, records.schema).dropDuplicates()
+    both = _judged(lines, feed).drop("record").unionByName(unseen.select(F.struct("*").alias("record")), True)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        run_name = f"batch_{batch_id}"
+        with staged(batch) as rows:
+            new = rows.where("status IS NULL").select("record.*")
+
+            def store() -> int:
+                append_once(dataset, run_name, new)
+                return new.count()
+
+            loaded = account_for(rows.where("status IS NOT NULL"), output.reject_logs.of_run(run_name), store)
+        output.history.record(batch.sparkSession, run_name, *loaded)
+
+    return start(both, output, dataset, write_batch, interval)
 
 
 def start_upsert(
     lines: DataFrame, feed: Feed, output: Output, keys: Sequence[str], interval: str | None = None
 ) -> RunningJob:
-    """Keep one row per key: the line that landed last, and the number of ``deliveries``.
-
-    A batch rewrites the partitions it touches. The dataset's journal keeps it from counting twice.
-    """
+    """Keep a ``SummaryTable`` with one row per key: the line that landed last, and the number of ``deliveries``."""
     plain = output.dataset(feed.record)
-    tracking = [*(lines.schema[name] for name in ARRIVAL), T.StructField("deliveries", T.LongType())]
-    table = replace(plain, schema=T.StructType([*plain.schema, *tracking]))
-    table.check_merge_keys(keys)
+    parts = replace(plain, schema=T.StructType([*plain.schema, *T.StructType.fromDDL(_TRACKING)]))
+    parts.check_merge_keys(keys)
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return last_arrivals(rows, keys, deliveries=F.sum("deliveries"))
 
-    def merge(stored: DataFrame, rows: DataFrame) -> DataFrame:
-        both = stored.where(table.shares_partition_with(rows)).unionByName(rows.selectExpr("*", "1L AS deliveries"))
-        return last_arrivals(both, keys, deliveries=F.sum("deliveries"))
+    table = SummaryTable(parts, combine, parts.schema.names)
 
     def write_batch(routed: DataFrame, batch_id: int) -> None:
         def store(rows: DataFrame) -> None:
-            rewrite_once(rows.sparkSession, table, f"batch-{batch_id}", lambda stored: merge(stored, rows))
+            table.add(batch_id, rows.selectExpr("*", "1L AS deliveries"))
 
-        load_batch(routed, batch_id, output, store, *ARRIVAL)
+        load_beside(with_line_ids(routed), output, f"batch_{batch_id}", store, *ARRIVAL)
 
-    return start(outcomes(route(lines, feed), *ARRIVAL), output, table, write_batch, interval)
+    return start(_judged(lines, feed), output, table, write_batch, interval)
 
 
-def _start_appending(
-    routed: DataFrame, feed: Feed, output: Output, keep: Sequence[str], interval: str | None, mode: str = "append"
-) -> RunningJob:
-    dataset = batched_dataset(output, feed.record, *(routed.schema[name] for name in keep))
+def _judged(lines: DataFrame, feed: Feed) -> DataFrame:
+    return outcomes(route(lines, feed), *(name for name in lines.columns if name != "raw"))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, batch_id, output, dataset, *keep)
 
-    return start(routed, output, dataset, write_batch, interval, mode)
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream has no partial aggregation for ``dropDuplicates``, which would give one task all copies of a record."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedweir.functions.sql import quote
 from feedweir.operators.counters import rejects_exceed, status_counts
 from feedweir.operators.route import accepted, route
 from feedweir.plans.output import Output
 from feedweir.schemas import Feed
 from feedweir.session import temporary_settings
 from feedweir.sinks.dataset import Dataset
+from feedweir.sinks.summary_table import SummaryTable
 from feedweir.streaming.jobs import RunningJob, start
+from feedweir.workspace import staged
 
 # A year adds 8,760 rows of state, however many lines arrive.
 _HOUR_STATE_STORES = 2
@@ -34,30 +37,52 @@ def start_quality_watch(
         .agg(F.count("*").alias("line_count"), *status_counts())
         .withColumn("alert", (F.col("line_count") >= min_lines) & rejects_exceed(max_reject_share))
     )
+    table = Dataset(f"{output.path}/hours", hours.schema)
     with temporary_settings(lines.sparkSession, {"spark.sql.shuffle.partitions": str(_HOUR_STATE_STORES)}):
-        return _start_summary(hours, output, "hours", interval)
+        return start(hours, output, table, lambda rows, _: table.replace(rows), interval, mode="complete")
 
 
 def start_session_watch(
-    lines: DataFrame, feed: Feed, output: Output, sender: str, silence: str = "24 hours", interval: str | None = None
+    lines: DataFrame,
+    feed: Feed,
+    output: Output,
+    sender: str,
+    silence: str = "24 hours",
+    interval: str | None = None,
+    n_buckets: int = 16,
 ) -> RunningJob:
     """Group each sender's accepted lines into sessions, parted by more than ``silence``.
 
-    Sessions stay in the state store, so a late line can still join two of them into one.
+    A batch adds its own sessions to a ``SummaryTable``, which is split into buckets of senders. Sessions that come
+    close enough merge there, so a late line can still join two of them into one.
     """
-    sessions = (
-        accepted(route(lines, feed), "landed_at")
-        .groupBy(sender, F.session_window("landed_at", silence))
-        .agg(
-            F.min("landed_at").alias("session_start"),
-            F.max("landed_at").alias("session_end"),
-            F.count("*").alias("readings"),
-        )
-        .drop("session_window")
+    keys = ["bucket", sender]
+    spans = [F.min("session_start"), F.max("session_end"), F.sum("readings")]
+    arrivals = accepted(route(lines, feed), "landed_at").select(
+        F.pmod(F.hash(sender), F.lit(n_buckets)).alias("bucket"),
+        sender,
+        F.col("landed_at").alias("session_start"),
+        F.col("landed_at").alias("session_end"),
+        F.lit(1).cast("long").alias("readings"),
     )
-    return _start_summary(sessions, output, "sessions", interval)
 
+    def merge(sessions: DataFrame, number: Column) -> DataFrame:
+        return sessions.groupBy(*keys, number.alias("_number")).agg(*spans).drop("_number").toDF(*arrivals.columns)
+
+    def combine(sessions: DataFrame) -> DataFrame:
+        # Whatever starts within one stretch of that length belongs together. Merging it first tames busy senders.
+        stretches = merge(sessions, F.window("session_start", silence))
+        in_order = Window.partitionBy(*keys).orderBy("session_start")
+        last_heard = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        opens = F.col("session_start") > last_heard + F.expr(f"INTERVAL {quote(silence)}")
+        numbered = stretches.withColumn("_opens", opens).withColumn("_session", F.count_if("_opens").over(in_order))
+        return merge(numbered, F.col("_session"))
+
+    parts = Dataset(f"{output.path}/sessions", arrivals.schema, ("bucket",))
+    table = SummaryTable(parts, combine, arrivals.columns[1:])
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with staged(batch) as rows:
+            table.add(batch_id, rows)
 
-def _start_summary(summary: DataFrame, output: Output, name: str, interval: str | None) -> RunningJob:
-    table = Dataset(f"{output.path}/{name}", summary.schema)
-    return start(summary, output, table, lambda rows, _: table.replace(rows), interval, mode="complete")
+    return start(arrivals, output, table, write_batch, interval)

@@ -9,11 +9,18 @@ from pyspark.errors import AnalysisException
 
 from feedweir import cli
 from feedweir.operators.counters import Counters
+from feedweir.operators.profile import profile_paths
 from feedweir.plans.ingest import COUNTERS_FILE, run_ingest
+from feedweir.plans.output import Output
+from feedweir.queries.ingestion import ingest_and_publish_table
 from feedweir.queries.inputs import DAILY_RECORD, DAILY_SCHEMA
 from feedweir.schemas import SchemaError
 from feedweir.session import temporary_settings
-from tests.helpers import STATION, assert_same_rows, data_files, reading, rows_of, write_file
+from feedweir.sinks.catalog import publish_table
+from feedweir.sinks.dataset import Dataset
+from feedweir.sinks.line_files import restore_files, write_lines
+from feedweir.sources.lines import read_lines
+from tests.helpers import STATION, assert_same_rows, data_files, lines_frame, reading, rows_of, write_file
 
 MALFORMED = ["", "  ", "{'id': 1}"]
 TWO_FAULTS = reading(month=13, value=-300, note=' -> {"pointer":')
@@ -37,10 +44,11 @@ def loaded(spark, tmp_path_factory):
     return root, run_ingest(spark, f"{root}/in", f"{root}/out", DAILY_RECORD, DAILY_SCHEMA, f"{root}/errors")
 
 
-def test_counters_count_lines_and_violations(loaded):
+def test_counters_count_lines_and_violations(spark, loaded):
     root, result = loaded
     assert result.counters == Counters(10, 3, 1, 1, 2, 0, accepted=3, invalid=3, failed_conform=1)
     assert json.loads((root / "out" / "partitions" / COUNTERS_FILE).read_text()) == result.counters._asdict()
+    assert Output(f"{root}/out").history.totals(spark) == result.counters
 
 
 def test_dataset_is_snappy_parquet_by_year(spark, loaded):
@@ -51,6 +59,46 @@ def test_dataset_is_snappy_parquet_by_year(spark, loaded):
     assert_same_rows(result.dataset.read(spark), [(STATION, 1971, 3, 9, 4.5)] * 2 + [(STATION, 1940, 3, 99, 4.5)])
 
 
+def test_row_groups_may_outgrow_the_default_of_128_mebibytes(spark, tmp_path):
+    noise = spark.range(0, 2_300_000, 1, 1).selectExpr(*(f"xxhash64(id, {n}) AS c{n}" for n in range(8)))
+    Dataset(str(tmp_path), noise.schema).replace(noise)
+    (path,) = data_files(tmp_path)
+    assert path.stat().st_size > 135 * 2**20 and pq.read_metadata(path).num_row_groups == 1
+
+
+def test_the_ready_made_table_leaves_a_users_table_alone(spark, data_dir, loaded):
+    publish_table(spark, "daily_readings", loaded[1].dataset)
+    ingest_and_publish_table(spark, data_dir)
+    assert spark.table("daily_readings").count() == 3
+
+
+def test_a_line_that_starts_like_a_byte_order_mark_survives_files_and_logs(spark, tmp_path):
+    marked = "\ufeff" + reading()
+    lines = lines_frame(spark, [marked, marked]).coalesce(1)
+    write_lines(lines, f"{tmp_path}/in")
+    restore_files(lines.union(lines_frame(spark, ["{}"], "b.jsonl")), f"{tmp_path}/in")
+    assert_same_rows(read_lines(spark, f"{tmp_path}/in").select("raw"), [(marked,)] * 4 + [("{}",)])
+
+    write_file(tmp_path / "in" / "from an editor.jsonl", [marked])
+    result = run_ingest(spark, f"{tmp_path}/in", f"{tmp_path}/out", DAILY_RECORD, DAILY_SCHEMA)
+    assert (result.counters.accepted, rows_of(result.reject_logs.read_parsing(spark))) == (1, [(marked,)] * 4)
+
+
+def test_profiling_takes_any_depth_and_key_in_the_same_jobs(spark):
+    tracker, key = spark.sparkContext.statusTracker(), "k/" * 30_000
+
+    def profile(raws):
+        before = max(tracker.getJobIdsForGroup(), default=-1)
+        rows = rows_of(profile_paths(lines_frame(spark, raws)).select("json_path", "json_type"))
+        return rows, max(tracker.getJobIdsForGroup()) - before
+
+    _, few_jobs = profile(["[1]", "{}"])
+    paths, n_jobs = profile(["[" * 1100 + "1" + "]" * 1100, json.dumps({key: []})])
+    expected = [("/*" * depth, "array") for depth in range(1100)] + [("/*" * 1100, "integer")]
+    assert_same_rows(paths, [*expected, ("", "object"), ("/" + key.replace("/", "~1"), "array")])
+    assert n_jobs == few_jobs
+
+
 def test_every_other_line_is_in_one_plain_text_log(spark, loaded):
     root, result = loaded
     assert log_lines(root / "errors" / "parsing") == sorted(MALFORMED)

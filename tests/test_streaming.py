@@ -4,15 +4,14 @@ from datetime import timedelta
 
 import pytest
 
-from feedweir.plans.batches import running_counters
 from feedweir.plans.output import Output
 from feedweir.queries.inputs import STATION_DAY
 from feedweir.session import temporary_settings
-from feedweir.sinks.dataset import Dataset
 from feedweir.sinks.reject_logs import RejectLogs
-from feedweir.sources.lines import LINE_SCHEMA, stream_lines
+from feedweir.sinks.summary_table import SummaryTable
+from feedweir.sources.lines import LINE_SCHEMA, stream_lines, stream_text_lines
 from feedweir.streaming import loads, monitors
-from tests.helpers import NOON, STATION, assert_same_rows, frame, reading, rows_of, stop_after
+from tests.helpers import NOON, STATION, assert_same_rows, data_files, frame, reading, rows_of, stop_after, write_file
 
 
 class Inbox:
@@ -53,7 +52,7 @@ def test_a_repeated_batch_replaces_its_first_attempt(spark, feed, inbox, output,
 
     assert_same_rows(dataset.read(spark).select("line_id", "year"), [(0, 1971), (1, 1971), (3, 2000)])
     assert rows_of(output.reject_logs.read_parsing(spark)) == [("[",)]
-    counters = running_counters(spark, output)
+    counters = output.history.totals(spark)
     assert (counters.total_processed, counters.accepted) == (4, 3)
 
 
@@ -61,10 +60,13 @@ def test_resends_are_remembered_across_a_restart_but_rejects_all_count(spark, fe
     inbox.deliver((0, reading(value=0)), (0, "["), (0, "["))
     loads.start_distinct_ingest(inbox.stream(), feed, output).finish()
     inbox.deliver((9999, reading(value=-0.0, note="again")), (1, reading(value=1)), (1, "["))
-    dataset = loads.start_distinct_ingest(inbox.stream(), feed, output).finish()
+    job = loads.start_distinct_ingest(inbox.stream(), feed, output)
 
-    assert_same_rows(dataset.read(spark).select("value"), [(0.0,), (1.0,)])
+    assert_same_rows(job.finish().read(spark).select("value"), [(0.0,), (1.0,)])
     assert output.reject_logs.read_parsing(spark).count() == 3
+    assert job.query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+    batches = output.history.read(spark).select("total_processed", "accepted", "written")
+    assert_same_rows(batches, [(3, 1, 1), (3, 2, 1)])
 
 
 def test_a_reading_in_a_repeated_batch_is_not_taken_for_a_resend(spark, feed, inbox, output, monkeypatch):
@@ -73,24 +75,64 @@ def test_a_reading_in_a_repeated_batch_is_not_taken_for_a_resend(spark, feed, in
         loads.start_distinct_ingest(inbox.stream(), feed, output).finish()
     inbox.deliver((2, reading()))
     dataset = loads.start_distinct_ingest(inbox.stream(), feed, output).finish()
-    assert rows_of(dataset.read(spark).select("load_batch", "value")) == [(0, 4.5)]
+    assert rows_of(dataset.read(spark).select("value")) == [(4.5,)]
+    assert_same_rows(output.history.read(spark).select("run_name", "written"), [("batch_0", 1), ("batch_1", 0)])
 
 
 def test_upsert_counts_a_repeated_batch_once_and_ignores_stale_values(spark, feed, inbox, output, monkeypatch):
     inbox.deliver((5, reading(value=1)), (5, reading(value=2)))
-    with stop_after(monkeypatch, Dataset, "replace_partitions"):
+    with stop_after(monkeypatch, SummaryTable, "add"):
         loads.start_upsert(inbox.stream(), feed, output, STATION_DAY).finish()
     inbox.deliver((4, reading(value=3)))
     table = loads.start_upsert(inbox.stream(), feed, output, STATION_DAY).finish()
     assert rows_of(table.read(spark)) == [(STATION, 1971, 3, 9, 2.0, at(5), 1, 3)]
 
 
+def test_a_batch_rewrites_no_stored_file_until_its_partition_is_due(spark, feed, inbox, output):
+    inbox.deliver(*((0, reading(day=day)) for day in range(10)), (0, reading(year=2000)))
+    table = loads.start_upsert(inbox.stream(), feed, output, STATION_DAY).finish()
+    stored = data_files(table.path)
+    inbox.deliver((1, reading(day=0, value=1)), (1, reading(year=2000, value=1)))
+    loads.start_upsert(inbox.stream(), feed, output, STATION_DAY).finish()
+    assert set(stored) < set(data_files(table.path))
+
+    before, hardly_grown = rows_of(table.read(spark)), data_files(f"{table.path}/year=1971")
+    table.compact(spark, "by_hand")
+    assert_same_rows(table.read(spark), before)
+    assert data_files(f"{table.path}/year=1971") == hardly_grown
+    assert rows_of(table.parts.read(spark).where("year = 2000").select("value", "deliveries")) == [(1.0, 2)]
+
+
+def test_text_files_reach_a_table_once_whatever_their_names(spark, feed, output, tmp_path, monkeypatch):
+    write_file(tmp_path / "in" / "[u] 12:30.jsonl", [reading(), "cut line"])
+    write_file(tmp_path / "in" / "b.jsonl", [reading(), reading(month=13)])
+    with stop_after(monkeypatch, RejectLogs, "write"):
+        loads.watch_inbox(spark, f"{tmp_path}/in", feed, output, "watched").finish()
+    write_file(tmp_path / "in" / "c.jsonl", [reading(year=2000)])
+    loads.watch_inbox(spark, f"{tmp_path}/in", feed, output, "watched").finish()
+
+    expected = [("[u] 12:30.jsonl", 1971), ("b.jsonl", 1971), ("c.jsonl", 2000)]
+    assert_same_rows(spark.table("watched").select("source_file", "year"), expected)
+    logs = RejectLogs(output.reject_logs.path, with_file_names=True)
+    assert rows_of(logs.read_parsing(spark)) == [("[u] 12:30.jsonl", "cut line")]
+    assert rows_of(logs.read_validation(spark).select("source_file", "raw")) == [("b.jsonl", reading(month=13))]
+
+
+def test_the_last_line_of_a_text_file_wins_across_its_splits(spark, feed, output, tmp_path):
+    write_file(tmp_path / "in" / "a.jsonl", [reading(value=-n) for n in range(200)])
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        table = loads.start_upsert(stream_text_lines(spark, f"{tmp_path}/in"), feed, output, STATION_DAY).finish()
+    assert rows_of(table.read(spark).select("value", "deliveries")) == [(-199.0, 200)]
+
+
 def test_a_late_line_joins_sessions_that_are_exactly_a_day_away(spark, feed, inbox, output):
     inbox.deliver((0, reading()), (48, reading()), (72.001, reading()), (24, "["))
     table = monitors.start_session_watch(inbox.stream(), feed, output, "id").finish()
     assert table.read(spark).count() == 3
+    stored = data_files(table.path)
     inbox.deliver((24, reading()))
     monitors.start_session_watch(inbox.stream(), feed, output, "id").finish()
+    assert set(stored) < set(data_files(table.path))
     assert_same_rows(table.read(spark), [(STATION, at(0), at(48), 3), (STATION, at(72.001), at(72.001), 1)])
 
 

@@ -1,21 +1,25 @@
 """Jobs that change a stored dataset touch only what they must, and survive being stopped."""
 
 import json
-import shutil
+from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
+from pyspark.sql.types import DoubleType
 
+from feedweir import cli, files
+from feedweir.operators.route import route
+from feedweir.operators.versions import resends_per_file
 from feedweir.plans import updates
-from feedweir.plans.batches import running_counters
-from feedweir.plans.gates import gate_files, gate_unknown_keys
+from feedweir.plans.gates import gate_files, gate_stored_rows, gate_unknown_keys
 from feedweir.plans.incremental import load_new_files, loaded_files
 from feedweir.plans.output import Output
-from feedweir.plans.recovery import load_repaired
-from feedweir.queries.inputs import STATION_DAY
-from feedweir.schemas import Feed, Record
-from feedweir.sinks.dataset import Dataset
+from feedweir.plans.recovery import load_repaired, replay_history
+from feedweir.queries.inputs import DAILY_RECORD, STATION_DAY
+from feedweir.schemas import Feed, Record, bundled_path
+from feedweir.schemas.record import Field
 from feedweir.sinks.reject_logs import RejectLogs
 from tests.helpers import (
     READINGS,
@@ -71,19 +75,67 @@ def test_merge_rewrites_only_touched_years_and_reports_its_own_outcomes(spark, f
     assert_same_rows(merged.read(spark), [*kept, (*corrected, "kept"), (*new, "updated")])
 
 
-def test_merge_stopped_between_removing_and_replacing_a_year_loses_nothing(spark, feed, output, dataset, monkeypatch):
-    def remove_and_stop(self, rows):
-        shutil.rmtree(Path(dataset.path, "year=1971"))
-        raise Stopped
+def stop_merge(spark, feed, output, monkeypatch):
+    """Stop a merge after it has taken the stored year away, and before the new one is in its place."""
+
+    def move_unless_into_dataset(spark, source, target):
+        if target.endswith("/partitions/year=1971"):
+            raise Stopped
+        move(spark, source, target)
 
-    lines = lines_frame(spark, [reading(value=6)])
+    move = files.move
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Dataset, "replace_partitions", remove_and_stop)
-        updates.merge_lines(lines, feed, output, STATION_DAY)
-    updates.merge_lines(lines, feed, output, STATION_DAY)
+        patch.setattr(files, "move", move_unless_into_dataset)
+        updates.merge_lines(lines_frame(spark, [reading(value=6)]), feed, output, STATION_DAY)
+    assert not Path(output.path, "partitions", "year=1971").exists()
+
+
+def test_merge_stopped_between_removing_and_replacing_a_year_loses_nothing(spark, feed, output, dataset, monkeypatch):
+    stop_merge(spark, feed, output, monkeypatch)
+    updates.merge_lines(lines_frame(spark, [reading(value=6)]), feed, output, STATION_DAY)
     assert_same_rows(dataset.read(spark), [*STORED[2:], (STATION, 1971, 3, 9, 6.0)])
 
 
+@pytest.mark.parametrize("reloads", [False, True])
+def test_a_job_between_a_stopped_merge_and_its_restart_keeps_its_rows_and_rejects(
+    spark, feed, output, dataset, monkeypatch, reloads
+):
+    stop_merge(spark, feed, output, monkeypatch)
+    between = lines_frame(spark, [reading(day=20), "from between"])
+    if reloads:
+        updates.reload_partitions(between, feed, output, [1971])
+    else:
+        updates.append_lines(between, feed, output)
+    updates.merge_lines(lines_frame(spark, [reading(value=6), "from the merge"]), feed, output, STATION_DAY)
+    older = STORED[4:] if reloads else STORED[2:]
+    assert_same_rows(dataset.read(spark), [*older, (STATION, 1971, 3, 9, 6.0), (STATION, 1971, 3, 20, 4.5)])
+    assert_same_rows(output.reject_logs.read_parsing(spark), [("from between",), ("from the merge",)])
+
+
+def test_a_merge_with_a_narrower_record_keeps_the_stored_columns(spark, feed, output, dataset):
+    wider = Feed.load(spark, bundled_path("daily_flagged.avsc"))
+    updates.append_lines(lines_frame(spark, [reading(day=20, flag="E", estimated=True)]), wider, output)
+    updates.merge_lines(lines_frame(spark, [reading()]), feed, output, STATION_DAY)
+    stored = output.dataset(wider.record).read(spark).where("year = 1971").select("day", "flag", "estimated")
+    assert_same_rows(stored, [(9, None, False), (10, None, False), (10, None, False), (20, "E", True)])
+    (rewritten,) = data_files(f"{dataset.path}/year=1971")
+    assert set(pq.read_schema(rewritten).names) == {"id", "month", "day", "value", "flag", "estimated"}
+
+
+def test_a_column_cannot_change_its_type(spark, feed, output, dataset):
+    doubled = Feed(Record((*feed.record.fields[:-1], Field("value", DoubleType()))))
+    with pytest.raises(ValueError, match="stores value as float"):
+        updates.append_lines(lines_frame(spark, [reading()]), doubled, output)
+    assert_same_rows(dataset.read(spark), STORED)
+
+
+def test_a_named_run_takes_effect_once(spark, feed, output):
+    for _ in range(2):
+        updates.append_lines(lines_frame(spark, [reading(), "["]), feed, output, run_name="nightly")
+    assert (output.dataset(feed.record).read(spark).count(), output.reject_logs.read_parsing(spark).count()) == (1, 1)
+    assert rows_of(output.history.read(spark).select("run_name", "total_processed", "written")) == [("nightly", 2, 1)]
+
+
 def test_merge_keys_must_include_the_partition_column(spark, feed, output):
     with pytest.raises(ValueError, match="merge keys"):
         updates.merge_lines(lines_frame(spark, []), feed, output, ["id"])
@@ -136,8 +188,23 @@ def test_each_file_loads_once_across_a_stop(spark, feed, output, tmp_path, monke
     assert last.counters.total_processed == 0
     assert_same_rows(last.dataset.read(spark).select("source_file"), [("a[1].jsonl",), ("b*{x}.jsonl",), ("c.jsonl",)])
     assert_same_rows(output.reject_logs.read_parsing(spark), [("[",), ("{",)])
-    assert loaded_files(spark, output).count() == 4
-    assert running_counters(spark, output).total_processed == 5
+    assert loaded_files(spark, last.dataset).count() == 4
+    runs = output.history.read(spark).select("run_name", "total_processed", "written")
+    assert_same_rows(runs, [("append_1", 2, 1), ("append_2", 3, 2), ("append_3", 0, 0)])
+
+
+def test_appended_files_can_be_registered_merged_into_and_compacted(spark, feed, output, tmp_path, capsys):
+    for day, name in enumerate(["feed 12:30.jsonl", "b.jsonl", "c.jsonl"]):
+        write_file(tmp_path / "in" / name, [reading(day=day)])
+    dataset = load_new_files(spark, f"{tmp_path}/in", feed, output, files_per_batch=2).dataset
+    updates.merge_lines(lines_frame(spark, [reading(day=2, value=1)]), feed, output, STATION_DAY)
+    cli.run(spark, cli.parse(["compact", output.path, DAILY_RECORD]))
+    cli.run(spark, cli.parse(["register", "appended", output.path, DAILY_RECORD]))
+    assert_same_rows(spark.table("appended").select("day", "value"), [(0, 4.5), (1, 4.5), (2, 1.0)])
+    assert_same_rows(dataset.read(spark).select("source_file"), [("feed 12:30.jsonl",), ("b.jsonl",), (None,)])
+
+    cli.run(spark, cli.parse(["history", output.path]))
+    assert [json.loads(line)["written"] for line in capsys.readouterr().out.splitlines()] == [3, 1]
 
 
 def test_file_gate_quarantines_whole_files_and_logs_only_the_others(spark, feed, output):
@@ -147,6 +214,7 @@ def test_file_gate_quarantines_whole_files_and_logs_only_the_others(spark, feed,
     assert rows_of(gated.published.read(spark).select("source_file", "year")) == [("good", 1971)] * 9
     assert_same_rows(gated.quarantine.read(spark), [("bad", raw) for raw in beyond])
     assert rows_of(output.reject_logs.read_parsing(spark)) == [("cut",)]
+    assert rows_of(output.history.read(spark).select("total_processed", "accepted", "written")) == [(19, 17, 9)]
 
 
 def test_register_gate_splits_the_accepted_lines(spark, feed, output):
@@ -161,3 +229,27 @@ def test_repair_keeps_the_original_line_and_logs_what_remains_wrong(spark, feed,
     repaired = load_repaired(lines_frame(spark, [reading(), mendable, hopeless]), feed, output)
     assert rows_of(repaired.read(spark).select("original_line", "year")) == [(mendable, 1971)]
     assert rows_of(output.reject_logs.read_validation(spark).select("raw", "pointer")) == [(hopeless, "/month")]
+
+
+def test_an_audit_writes_the_rows_that_pass_as_a_clean_dataset(spark, feed, output):
+    gated = gate_stored_rows(frame(spark, STORED, READINGS), feed, output, {})
+    assert_same_rows(gated.published.read(spark), STORED[:4])
+    assert rows_of(gated.quarantine.read(spark)) == [(*STORED[4], "id")]
+
+
+def test_a_replay_logs_what_is_still_wrong(spark, feed, output):
+    report = json.dumps({"level": "error", "instance": {"pointer": "/month"}, "keyword": "maximum"})
+    raws = [reading(), reading(month=13), reading(month=13), reading(day=2**31)]
+    entries = [(n, date(2024, 1, 1), "validation", f"{raw} -> {report}") for n, raw in enumerate(raws)]
+    history = frame(spark, entries, "entry_id BIGINT, run_date DATE, channel STRING, entry STRING")
+    assert replay_history(history, feed, output).read(spark).count() == 1
+    logged = output.reject_logs.read_validation(spark).select("raw", "schema_pointer")
+    assert rows_of(logged) == [(reading(month=13), "/properties/month")]
+    assert rows_of(output.reject_logs.read_framework(spark).select("field")) == [("day",)]
+
+
+def test_only_what_another_file_brought_first_is_resent(spark, feed):
+    deliveries = {"first": [reading()] * 10 + ["cut"], "again": [reading(note="x"), reading(day=1)], "rejects": ["cut"]}
+    lines = [lines_frame(spark, raws, name, 100 * n) for n, (name, raws) in enumerate(deliveries.items())]
+    found = resends_per_file(route(lines[2].union(lines[1]).union(lines[0]), feed))
+    assert_same_rows(found, [("first", 11, 0, 0.0), ("again", 2, 1, 0.5), ("rejects", 1, 1, 1.0)])
