@@ -11,7 +11,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from feedweir.llm import ragged
 from feedweir.llm.hashing import PrefixHashes
 
 # Windows that are looked at in one step, few enough for the processor's cache.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ DOCUMENT = ["id", "tag"]
 
 _LARGEST_ID = 2**63 - 1
 
-# The most keys that a join salts. Any other key has less than this fraction's inverse of all rows.
+# The most keys that a join salts. Any key beyond them has at most a ten-thousandth of all rows.
 _MAX_SALTED_KEYS = 10_000
 
 
@@ -56,11 +56,6 @@ def wrapped_text() -> Column:
     return F.make_valid_utf8(F.col("row.text").cast("string"))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate a value once for an expression that uses it per array element, where Spark would repeat it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def join_counted(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", max_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedweir.functions.arrays import using
 from feedweir.llm import corpus
 from feedweir.llm.corpus import DOCUMENT
 from feedweir.operators.skew import join_large
@@ -68,4 +69,4 @@ def _without_lines(text: Column, positions: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
         return F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
 
-    return corpus.let(F.split(text, "\n"), remaining)
+    return using(F.split(text, "\n"), remaining)

@@ -172,7 +172,7 @@ def _links_between_blocks(members: DataFrame, texts: DataFrame, settings: NearDu
 
 def _verified_links(seats: DataFrame, texts: DataFrame, settings: NearDuplicates) -> DataFrame:
     """Send each node's text to its ``meetings`` within a group, and link the labels of similar texts there."""
-    seated = join_large(seats, texts, ["node"]).select("label", "leader", F.explode("meetings").alias("meeting"), "text")
+    seated = join_large(seats, texts, ["node"]).selectExpr("label", "leader", "explode(meetings) AS meeting", "text")
     return map_groups(seated, ["leader", "meeting"], partial(_link, settings=settings), "node long, root long")
 
 

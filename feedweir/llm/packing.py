@@ -57,7 +57,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, max_pieces: int = 12, n_classe
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``, with its ``ids`` and, for attention masks, its pieces' ``doc_ids`` and ``offsets``."""
+    """Per ``sequence_id``: its ``ids`` and, for attention masks, its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedweir.llm.corpus import let
+from feedweir.functions.arrays import using
 
 SPANS = "array<struct<start: int, end: int>>"
 
@@ -21,7 +21,7 @@ def merged(spans: Column) -> Column:
         closings = F.filter(ends, lambda end, i: F.coalesce(end < F.get(starts, i + 1), F.lit(True)))
         return F.zip_with(openings, closings, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
 
-    return let(F.sort_array(spans["start"]), lambda a: let(F.sort_array(spans["end"]), lambda b: runs(a, b)))
+    return using(F.sort_array(spans["start"]), lambda a: using(F.sort_array(spans["end"]), lambda b: runs(a, b)))
 
 
 def or_none(runs: Column) -> Column:
@@ -40,4 +40,4 @@ def remaining_parts(text: Column, runs: Column) -> Column:
         starts, ends = F.array_prepend(runs["end"], 0), F.array_append(runs["start"], F.length(data))
         return F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
 
-    return F.when(text.isNotNull(), let(text.cast("binary"), parts))
+    return F.when(text.isNotNull(), using(text.cast("binary"), parts))

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedweir.functions.arrays import using
 from feedweir.llm import corpus, ragged, spans
 from feedweir.llm.anchors import find_segments
 from feedweir.llm.batches import map_chunks, map_groups
@@ -49,7 +50,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, group_size: int
     """
     if min_bytes < 1 or group_size < 4:
         raise ValueError("min_bytes must be at least 1 and group_size at least 4")
-    texts = docs.select(corpus.text_digest(), F.lit(0).alias("origin"), corpus.whole_text().cast("binary").alias("text"))
+    texts = docs.select(corpus.text_digest(), F.lit(0), corpus.whole_text().cast("binary")).toDF(*_STRETCH, "text")
     with Stages() as stages:
         found, n_places = [], min_bytes - min_bytes // 5
         unsettled = texts.where(F.length("text") >= min_bytes)
@@ -98,7 +99,7 @@ def _search(texts: DataFrame, window: int, anchor_bytes: int, group_size: int, r
         distinct_texts = texts.groupBy(*_STRETCH).agg(F.first("text").alias("text"))
         cut = (
             join_large(distinct_texts, stages.store(wanted), _STRETCH)
-            .select(*_STRETCH, F.inline_outer(corpus.let(F.col("text"), _segments_with_bytes)))
+            .select(*_STRETCH, F.inline_outer(using(F.col("text"), _segments_with_bytes)))
             .withColumns({"origin": F.col("origin") + F.col("start"), "anchor": F.col("anchor") - F.col("start")})
             .withColumn("group", F.pmod(F.xxhash64(*_STRETCH, "n_groups"), F.col("n_groups")))
             .drop("start", "end")

@@ -38,7 +38,8 @@ def test_scores_are_the_posteriors_of_unhashed_ngrams(spark):
     labelled = frame(spark, [*TRAINING, (None, "no label"), ("it", None)], LABELLED).repartition(3)
     model = train_language_model(labelled, hasher=NgramHasher(bucket_bits=20))
     texts = ["t", "the", "TÜR", "é", "e t", "Ж"]
-    found = results_of(identify_languages(corpus_frame(spark, enumerate(texts), 1), model), "text", "lang_pred", "score")
+    identified = identify_languages(corpus_frame(spark, enumerate(texts), 1), model)
+    found = results_of(identified, "text", "lang_pred", "score")
     assert_same_rows(found, [(text, *by_the_book(text)) for text in texts], tolerance=1e-4)
 
 

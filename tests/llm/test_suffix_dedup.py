@@ -55,8 +55,8 @@ def test_a_hash_collision_is_noticed_and_overcome():
     # A Thue-Morse word and its complement collide for every odd base.
     word = bytes(97 + n.bit_count() % 2 for n in range(2048))
     complement = word.translate(bytes.maketrans(b"ab", b"ba"))
-    hashes = PrefixHashes(np.frombuffer(word + complement, np.uint8)).between(np.array([0, 2048]), np.array([2048, 4096]))
-    assert hashes[0] == hashes[1]
+    hashes = PrefixHashes(np.frombuffer(word + complement, np.uint8))
+    assert len(set(hashes.between(np.array([0, 2048]), np.array([2048, 4096])))) == 1
     assert_sorted([[complement + b"a", word + b"z", complement]])
 
 

@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 
 from feedweir.llm.tokenizing import DocumentEncoder, WordCache, tokenizer_path
 
-FRAGMENTS = [*"ab Z9.,'\n\t\r!-\x00\x1c", "  ", " the", " Éclair", " ß日", "'s", "'ll", "<|endoftext|>", *"é\u0301\u0085\u00a0\u1680\u2003\u3000Σİ日😀"]
+FRAGMENTS = [*"ab Z9.,'\n\t\r!-\x00\x1c", "  ", " the", " Éclair", " ß日", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS += [*"é\u0301\u0085\u00a0\u1680\u2003\u3000Σİ日😀"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join) | st.text(max_size=8), max_size=8)
 
 
