@@ -26,22 +26,24 @@ def has_impossible_day() -> Column:
     return F.expr(f"month BETWEEN 1 AND 12 AND day NOT BETWEEN 1 AND {days_in_month('year', 'month')}")
 
 
-def has_plausible_value() -> Column:
-    return F.expr(f"value BETWEEN {MIN_TEMP}F AND {MAX_TEMP}F")
+def has_plausible_value(lowest: float = MIN_TEMP, highest: float = MAX_TEMP) -> Column:
+    return F.expr(f"value BETWEEN {lowest}F AND {highest}F")
 
 
 def by_date() -> WindowSpec:
     return Window.partitionBy("id").orderBy("obs_date")
 
 
-def station_days(readings: DataFrame, max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def station_days(
+    readings: DataFrame, max_rows: int = MAX_GROUP_ROWS, plausible: tuple[float, float] = (MIN_TEMP, MAX_TEMP)
+) -> DataFrame:
     """Per ``id`` and real ``obs_date``: ``temp``, the mean of the distinct plausible values, and ``readings``.
 
     Readings are shuffled once, by station, and that serves every later grouping, window and join
     per station as well. A station with more than ``max_rows`` readings is first reduced to its
     days by all tasks together, so no task ever receives its raw readings.
     """
-    kept = readings.where(F.col("id").isNotNull() & has_real_date() & has_plausible_value()).selectExpr(
+    kept = readings.where(F.col("id").isNotNull() & has_real_date() & has_plausible_value(*plausible)).selectExpr(
         "id", "make_date(year, month, day) AS obs_date", "double(value) AS temp", "1L AS readings"
     )
     heavy = heavy_keys(readings, ["id"], max_rows)

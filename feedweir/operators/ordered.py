@@ -67,7 +67,10 @@ class OrderedGroups:
 
     def with_count_before(self, name: str, condition: Column | None = None) -> OrderedGroups:
         """Add the number of earlier rows of the group, or of those among them that meet a condition."""
-        weight = F.lit(1) if condition is None else condition.cast("int")
+        return self.with_sum_before(name, F.lit(1) if condition is None else condition.cast("int"))
+
+    def with_sum_before(self, name: str, weight: Column) -> OrderedGroups:
+        """Add the sum of a non-null value over the earlier rows of the group."""
 
         def sum_before(value: Column, rows: WindowSpec) -> Column:
             return F.sum(value).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - value

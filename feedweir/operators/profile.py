@@ -2,52 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions import json_tokens
-from feedweir.functions.sql import once
-from feedweir.workspace import materialize
+from feedweir.functions.sql import let, once, struct
+from feedweir.operators.parse import ROOT_TOKEN
 
-_IS_CONTAINER = f"{json_tokens.has_type('token', 'object')} OR {json_tokens.has_type('token', 'array')}"
-_CHILDREN = f"""coalesce(
-    transform(
-        map_entries({json_tokens.members("token")}),
-        member -> struct(replace(replace(member.key, '~', '~0'), '/', '~1') AS step, member.value AS child)
-    ),
-    transform({json_tokens.items("token")}, item -> struct('*' AS step, item AS child))
-)"""
+_LEVEL = "ARRAY<STRUCT<path: STRING, token: STRING>>"
 
 
 def profile_paths(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per ``by`` columns, ``json_path`` and ``json_type``: values, lines, and the first ``landed_at``.
 
     Paths are JSON pointers with ``*`` for every array index, to any depth. Most lines of a feed
-    differ only in their values, so lines are first grouped by their outline, and only the distinct
-    outlines are taken apart, one level of nesting at a time.
+    differ only in their values, so lines are first grouped by their outline. Each distinct outline
+    is then taken apart within its row, so the depth of nesting adds no job and no shuffle.
     """
-    json_tokens.allow_repeated_keys(lines.sparkSession)
     carried = [*by, "outline_id", "lines", "first_seen"]
-    root = f"CAST({json_tokens.token_tree('outline')} AS STRING)"
-    level = materialize(
-        lines.groupBy(*by, F.expr(json_tokens.outline("raw")).alias("outline"))
+    outlines = (
+        lines.groupBy(*by, F.expr(json_tokens.outline("raw")).alias("raw"))
         .agg(F.count("*").alias("lines"), F.min("landed_at").alias("first_seen"))
-        .selectExpr("*", "unhex(sha2(outline, 256)) AS outline_id")
-        .selectExpr(*carried, "'' AS json_path", f"{once(root)} AS token")
-        .where("token IS NOT NULL")
+        .selectExpr("*", "unhex(sha2(raw, 256)) AS outline_id")
     )
-    levels = [level]
-    while not (containers := level.where(_IS_CONTAINER)).isEmpty():
-        children = containers.selectExpr(*carried, "json_path", f"inline({_CHILDREN})")
-        level = materialize(children.selectExpr(*carried, "json_path || '/' || step AS json_path", "child AS token"))
-        levels.append(level)
-
     return (
-        reduce(DataFrame.union, levels)
-        .groupBy(*carried, "json_path", F.expr(json_tokens.type_of("token")).alias("json_type"))
+        explode_values(outlines, carried)
+        .groupBy(*carried, "json_path", "json_type")
         .agg(F.sum("lines").alias("occurrences"))
         .groupBy(*by, "json_path", "json_type")
         .agg(
@@ -56,3 +38,34 @@ def profile_paths(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.min("first_seen").alias("first_seen"),
         )
     )
+
+
+def explode_values(lines: DataFrame, keep: Sequence[str], details: Mapping[str, str] | None = None) -> DataFrame:
+    """One row for every value, at any depth, of each well-formed line: its ``json_path`` and ``json_type``.
+
+    ``details`` are further columns, as SQL on ``value.token``. Values are gathered within the line's row, one level
+    of nesting per step.
+    """
+    json_tokens.allow_repeated_keys(lines.sparkSession)
+    key = "replace(replace(coalesce(overlong[member.key], member.key), '~', '~0'), '/', '~1')"
+    children = f"""coalesce(
+        transform(
+            map_entries({json_tokens.members("value.token")}),
+            member -> struct(value.path || '/' || {key} AS path, member.value AS token)
+        ),
+        transform({json_tokens.items("value.token")}, item -> struct(value.path || '/*' AS path, item AS token)),
+        array()
+    )"""
+    row = struct({"json_path": "value.path", "json_type": json_tokens.type_of("value.token"), **(details or {})})
+    root = f"CAST(array(struct('', root)) AS {_LEVEL})"
+    start = struct({"level": root, "found": f"transform({root}, value -> {row})"})
+    step = let(
+        f"flatten(transform(walk.level, value -> {children}))",
+        lambda level: struct({"level": level, "found": f"concat(walk.found, transform({level}, value -> {row}))"}),
+    )
+    walk = f"aggregate(array_repeat(0, {json_tokens.nesting_depth('raw')}), {start}, (walk, deeper) -> {step})"
+    return (
+        lines.selectExpr("*", f"{once(ROOT_TOKEN)} AS root", f"{once(json_tokens.overlong_keys('raw'))} AS overlong")
+        .where("root IS NOT NULL")
+        .selectExpr(*keep, f"inline({walk}.found)")
+    )

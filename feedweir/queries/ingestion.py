@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from feedweir.operators.route import route
 from feedweir.plans.compaction import write_bare_folders
 from feedweir.plans.ingest import IngestResult, run_ingest
-from feedweir.plans.output import load
+from feedweir.plans.output import load_instead
 from feedweir.queries import inputs
 from feedweir.queries.inputs import DAILY_RECORD, DAILY_SCHEMA
 from feedweir.schemas import bundled_path
 from feedweir.session import run_together
 from feedweir.sinks.catalog import attach_partition, publish_table, register_table
 from feedweir.sinks.dataset import Dataset
+from feedweir.sinks.history import name_run
 from feedweir.sinks.line_files import restore_files
 from feedweir.sinks.reject_logs import CHANNELS
 from feedweir.sources.lines import read_lines
@@ -44,7 +45,7 @@ def daily_ingest_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     def store_both(rows: DataFrame) -> None:
         run_together(spark, lambda: parquet.replace(rows), lambda: text.replace(rows))
 
-    load(route(lines, feed), output.reject_logs, store_both)
+    load_instead(route(lines, feed), output, name_run("ingest"), store_both)
     from_parquet = parquet.read(spark).selectExpr("'parquet' AS out_format", "*")
     return from_parquet.union(text.read(spark).selectExpr("'jsonl' AS out_format", "*"))
 
@@ -69,11 +70,16 @@ def station_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.dataset.read(spark)
 
 
-def ingest_and_publish_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the daily feed, publish it as the table ``daily_readings``, and sum up each year from that table."""
-    publish_table(spark, "daily_readings", _ingest_daily(spark, data_dir, DAILY_SCHEMA).dataset)
+def ingest_and_publish_table(
+    spark: SparkSession, data_dir: str, table: str = "scratch_daily_readings", output_path: str | None = None
+) -> DataFrame:
+    """Load the daily feed, publish it as an external table, and sum up each year from that table.
+
+    Without an ``output_path`` the files last only as long as the application, so name a table only together with one.
+    """
+    publish_table(spark, table, _ingest_daily(spark, data_dir, DAILY_SCHEMA, output_path).dataset)
     return (
-        spark.table("daily_readings")
+        spark.table(table)
         .groupBy("year")
         .agg(
             F.count("*").alias("readings"),
@@ -84,14 +90,14 @@ def ingest_and_publish_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def register_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``archived_readings`` over folders named by the bare year, with only 1971 attached."""
+def register_daily_table(spark: SparkSession, data_dir: str, table: str = "scratch_archived_readings") -> DataFrame:
+    """An external table over folders named by the bare year, with only 1971 attached."""
     folder = f"{scratch_folder(spark, 'output')}/partitions"
     archive = inputs.archive(spark, data_dir)
     write_bare_folders(archive, folder, "year")
-    register_table(spark, "archived_readings", Dataset(folder, archive.schema, ("year",)))
-    attach_partition(spark, "archived_readings", {"year": 1971}, f"{folder}/1971")
-    return spark.table("archived_readings")
+    register_table(spark, table, Dataset(folder, archive.schema, ("year",)))
+    attach_partition(spark, table, {"year": 1971}, f"{folder}/1971")
+    return spark.table(table)
 
 
 def scan_line_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +116,8 @@ def scan_line_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _ingest_daily(spark: SparkSession, data_dir: str, input_schema: str | None) -> IngestResult:
+def _ingest_daily(
+    spark: SparkSession, data_dir: str, input_schema: str | None, output_path: str | None = None
+) -> IngestResult:
     folder = inputs.as_text_files(inputs.daily_lines(spark, data_dir))
-    return run_ingest(spark, folder, scratch_folder(spark, "output"), DAILY_RECORD, input_schema)
+    return run_ingest(spark, folder, output_path or scratch_folder(spark, "output"), DAILY_RECORD, input_schema)

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedweir import files
 from feedweir.operators.route import route
+from feedweir.operators.skew import join_lookup
 from feedweir.plans.output import Output
 from feedweir.schemas import Feed, InputSchema, bundled_path
 from feedweir.sinks.dataset import Dataset
 from feedweir.sinks.line_files import write_lines
 from feedweir.sources.tables import read_table, spread
-from feedweir.workspace import scratch_folder
+from feedweir.workspace import materialize, scratch_folder
 
 DAILY_RECORD = bundled_path("daily.avsc")
 DAILY_SCHEMA = bundled_path("daily.schema.json")
@@ -26,6 +27,14 @@ def daily_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "daily_lines"), "line_id")
 
 
+def earlier_and_later_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The lines of the files that were complete by the end of January 2025, and those of all other files."""
+    lines = read_table(spark, data_dir, "daily_lines")
+    later_files = materialize(lines.where("landed_at >= TIMESTAMP_NTZ '2025-02-01'").select("source_file").distinct())
+    earlier, later = (join_lookup(lines, later_files, ["source_file"], membership) for membership in ("anti", "semi"))
+    return earlier, later
+
+
 def station_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "station_lines"), "line_id")
 

@@ -38,11 +38,11 @@ SELECT run_date, channel, pointer, keyword, count(*) AS entries, count(DISTINCT
 FROM reject_log LEFT JOIN readable USING (entry_id, run_date) GROUP BY ALL
 """
 
-REPLAYED_READINGS = f"""{_READABLE_ENTRIES},
+REPLAYED_LINES = f"""{_READABLE_ENTRIES},
 lines AS (SELECT min(entry_id) AS line_id, raw, min(run_date) AS first_rejected FROM readable GROUP BY raw),
-limits AS (SELECT 1850 AS first_year), {PARSED}, fields AS (FROM members), {JUDGED}
-SELECT id, year, month, day, value, first_rejected FROM accepted
-"""
+limits AS (SELECT 1850 AS first_year), {PARSED}, fields AS (FROM members), {JUDGED}"""
+
+REPLAYED_READINGS = f"{REPLAYED_LINES} SELECT id, year, month, day, value, first_rejected FROM accepted"
 
 REPAIRED_READINGS = f"""{DAILY_LINES}, {PARSED}, {MISSING_KEYS},
 renamed AS (

@@ -7,17 +7,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweir.climate import anomalies, copies, faults, seasons, series, shifts, suspects, zones
+from feedweir.climate import anomalies, copies, faults, seasons, series, shifts, spells, suspects, units, zones
 from feedweir.climate.neighbours import Neighbourhoods
 from feedweir.queries import inputs
 from feedweir.sources.tables import read_table
-from feedweir.workspace import materialize
+from feedweir.workspace import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
 # Single days agree over a shorter distance than monthly means do.
 _DAILY_RADIUS_KM = 50
-_MONTHLY_RADIUS_KM = 100
+_MONTHLY_RADIUS_KM = 75
 
 
 def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +55,17 @@ def clipped_value_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return faults.clipped_bounds(daily_series(spark, data_dir))
 
 
+def convert_unit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger days that were typed in Fahrenheit or without their sign, with the values they should have had."""
+    typed = series.station_days(read_table(spark, data_dir, "ledger_readings"), plausible=units.PLAUSIBLE_IN_ANY_UNIT)
+    return units.unit_errors(typed, daily_series(spark, data_dir))
+
+
+def warm_and_cold_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of three or more days among the warmest or coldest tenth for their station and month."""
+    return spells.extreme_spells(daily_series(spark, data_dir))
+
+
 def monthly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's monthly means and their departure from its normal for the calendar month."""
     return anomalies.monthly_anomalies(daily_series(spark, data_dir))
@@ -85,12 +96,15 @@ def climate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.cluster_zones(daily_series(spark, data_dir))
 
 
-def suspect_reading_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A learnt score for every review, open ones too. Every fifth day of the month is held out to test it."""
+def suspect_reading_classifier(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """A learnt score for every review, open ones too. Every fifth day of the month is held out to test it.
+
+    The scores are stored together with their quality on the held-out reviews.
+    """
     reviews = read_table(spark, data_dir, "reading_reviews")
     scored = suspects.score_reviews(reviews, inputs.archive(spark, data_dir), held_out=F.col("day") % 5 == 0)
     log.info("area under the ROC curve on held-out reviews: %s", scored.held_out_auc)
-    return scored.scores
+    return scored.save(output_path or scratch_folder(spark, "output"))
 
 
 def station_shifts(spark: SparkSession, data_dir: str) -> DataFrame:

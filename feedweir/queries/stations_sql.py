@@ -70,3 +70,46 @@ SELECT IF(lat = 90, 85, floor(lat / 5) * 5)::INT AS cell_lat, IF(lon = 180, -180
     year, month, count(*) AS stations, avg(anomaly) AS mean_anomaly
 FROM anomalies JOIN placed USING (id) WHERE anomaly IS NOT NULL GROUP BY ALL
 """
+
+CORRECTED_LEDGER_DAYS = f"""
+WITH normals AS (SELECT id, month(obs_date) AS month, median(temp) AS normal FROM ({STATION_DAYS}) GROUP BY ALL),
+typed AS (
+    SELECT id, month, try(make_date(year, month, day)) AS obs_date, avg(DISTINCT value::DOUBLE) AS temp
+    FROM ledger_readings WHERE year BETWEEN 1900 AND 9999 AND value BETWEEN -130 AND 140 AND obs_date IS NOT NULL
+    GROUP BY ALL
+),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY obs_date) AS nth
+    FROM typed LEFT JOIN normals USING (id, month)
+),
+high AS (
+    SELECT *, nth - row_number() OVER (PARTITION BY id ORDER BY obs_date) AS run
+    FROM numbered WHERE temp - normal > 10 + 1e-9
+),
+stretches AS (
+    SELECT id, run, min(obs_date) AS first_date, max(obs_date) AS last_date,
+        avg(abs((temp - 32) / 1.8e0 - normal)) AS as_fahrenheit, avg(abs(temp + normal)) AS as_negative,
+        min(temp) >= -1e-9 AND as_negative < as_fahrenheit - 1e-9 AS lost_sign
+    FROM high GROUP BY id, run HAVING count(*) >= 3
+)
+SELECT id, obs_date, temp, IF(lost_sign, 'sign', 'fahrenheit') AS fault,
+    IF(lost_sign, -temp, (temp - 32) / 1.8e0) AS corrected_temp, first_date, last_date
+FROM high JOIN stretches USING (id, run) WHERE IF(lost_sign, as_negative, as_fahrenheit) <= 5 + 1e-9
+"""
+
+EXTREME_SPELLS = f"""
+WITH ranked AS (
+    SELECT *, count(*) OVER (PARTITION BY id, month(obs_date)) AS n, CASE
+        WHEN 10 * (rank() OVER (PARTITION BY id, month(obs_date) ORDER BY temp) - 1) >= 9 * n THEN 'warm'
+        WHEN 10 * (rank() OVER (PARTITION BY id, month(obs_date) ORDER BY temp DESC) - 1) >= 9 * n THEN 'cold'
+    END AS kind
+    FROM ({STATION_DAYS})
+)
+SELECT id, min(obs_date) AS first_date, max(obs_date) AS last_date, kind, count(*)::INT AS day_count,
+    IF(kind = 'warm', max(temp), min(temp)) AS peak_temp
+FROM (
+    SELECT *, obs_date - (row_number() OVER (PARTITION BY id, kind ORDER BY obs_date))::INT AS run
+    FROM ranked WHERE n >= 50 AND kind IS NOT NULL
+)
+GROUP BY id, kind, run HAVING count(*) >= 3
+"""

@@ -1,9 +1,10 @@
-"""Trials of the schemas that users handed in, on the feeds that they are meant for."""
+"""Trials of the schemas that users handed in, on the feeds that they are meant for, and drafts of new ones."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
+from fractions import Fraction
 from functools import reduce
 from typing import TypeVar
 
@@ -12,9 +13,13 @@ from pyspark.sql import functions as F
 
 from feedweir.functions.sql import string_array
 from feedweir.operators import trials
+from feedweir.operators.route import INVALID
+from feedweir.plans.drafts import write_draft
 from feedweir.queries import inputs
 from feedweir.schemas import InputSchema, Record, SchemaError
+from feedweir.schemas.input_schema import ANYTHING
 from feedweir.sources.tables import read_table
+from feedweir.workspace import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +27,12 @@ Schema = TypeVar("Schema", InputSchema, Record)
 
 _FEEDS = {"daily": inputs.daily_lines, "station": inputs.station_lines}
 
+_MIN_PASSING = {"daily": Fraction(95, 100), "station": Fraction(70, 100)}
+_DRAFTED_RULES = (
+    "feed STRING, json_path STRING, json_types STRING, required BOOLEAN, minimum DOUBLE, maximum DOUBLE,"
+    " slack INT, passing_lines BIGINT"
+)
+
 
 def validate_stored_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each stored input schema: whether it is usable, and how many lines of its feed pass and fail."""
@@ -42,6 +53,28 @@ def schema_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return trials.changed_verdicts(lines, present, candidates).select("schema_name", "line_id", "effect")
 
 
+def locate_broken_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each rule of the usable stored schemas, by its place in the schema: how many values and lines break it.
+
+    The violations also go to a validation log, each with its place in the line and in the schema.
+    """
+    usable = _usable(_stored(spark, data_dir, "input"), InputSchema.parse)
+    schemas = {feed: usable.get(feed, {"": ANYTHING}) for feed in _FEEDS}
+    feeds = [trials.broken_rules(read(spark, data_dir), schemas[feed]) for feed, read in _FEEDS.items()]
+    broken = materialize(reduce(DataFrame.union, feeds).select("schema_name", "line_id", "raw", "violations"))
+    inputs.new_output(spark).reject_logs.write_validation(broken.withColumn("status", F.lit(INVALID)))
+    return trials.count_by_rule(broken)
+
+
+def draft_input_schema(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """The rules of a schema drafted from each feed, which 95% of the daily and 70% of the station lines pass."""
+    folder, rows = output_path or scratch_folder(spark, "drafts"), []
+    for feed, read in _FEEDS.items():
+        rules, _, *outcome = write_draft(read(spark, data_dir), _MIN_PASSING[feed], f"{folder}/{feed}")
+        rows += [(feed, path, ",".join(types), *others, *outcome) for path, types, *others in rules]
+    return spark.createDataFrame(rows, _DRAFTED_RULES)
+
+
 def _stored(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return read_table(spark, data_dir, "schema_files").where(F.col("kind") == kind)
 

@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir import files
-from feedweir.operators.skew import join_lookup
-from feedweir.plans.batches import BATCH_COLUMN, running_counters
 from feedweir.plans.incremental import load_new_files
+from feedweir.plans.output import Output
 from feedweir.queries import inputs
 from feedweir.sinks.line_files import restore_files
+from feedweir.sinks.reject_logs import CHANNELS
 from feedweir.sources.lines import stream_lines
-from feedweir.sources.tables import read_table
 from feedweir.streaming import loads, monitors
 from feedweir.streaming.jobs import RunningJob
-from feedweir.workspace import materialize, scratch_folder
-
-log = logging.getLogger(__name__)
+from feedweir.workspace import scratch_folder
 
 # The deliveries that arrive before each start of a job.
 _DELIVERIES_PER_RUN = ((0, 1), (2,))
@@ -31,21 +27,32 @@ def append_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The ledger names every file that was loaded, so the second run takes only the new ones.
     """
-    lines = read_table(spark, data_dir, "daily_lines")
     feed, output, inbox = inputs.daily_feed(spark), inputs.new_output(spark), scratch_folder(spark, "inbox")
-    later_files = materialize(lines.where("landed_at >= TIMESTAMP_NTZ '2025-02-01'").select("source_file").distinct())
-    for membership in ("anti", "semi"):
-        restore_files(join_lookup(lines, later_files, ["source_file"], membership), inbox)
+    for lines in inputs.earlier_and_later_lines(spark, data_dir):
+        restore_files(lines, inbox)
         dataset = load_new_files(spark, inbox, feed, output).dataset
-    return dataset.read(spark).drop(BATCH_COLUMN)
+    return dataset.read(spark)
+
+
+def stream_text_inbox(spark: SparkSession, data_dir: str, table: str = "scratch_inbox_readings") -> DataFrame:
+    """Every reading and reject of an inbox of text files, with its file; the later files arrive during a stop."""
+    feed, inbox = inputs.daily_feed(spark), scratch_folder(spark, "inbox")
+    output = Output(scratch_folder(spark, "output"), log_file_names=True)
+    for lines in inputs.earlier_and_later_lines(spark, data_dir):
+        restore_files(lines, inbox)
+        loads.watch_inbox(spark, inbox, feed, output, table).finish()
+
+    rows, logs = spark.table(table).withColumn("channel", F.lit("dataset")), output.reject_logs
+    for channel, read in zip(CHANNELS, (logs.read_parsing, logs.read_validation, logs.read_framework)):
+        entries = read(spark).select("source_file", "raw", F.lit(channel).alias("channel"))
+        rows = rows.unionByName(entries, allowMissingColumns=True)
+    return rows.select("source_file", "channel", "raw", *feed.record.names)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted line exactly once, loaded continuously."""
     feed, output = inputs.daily_feed(spark), inputs.new_output(spark)
-    stored = _replay(spark, data_dir, lambda lines: loads.start_ingest(lines, feed, output, keep=["line_id"]))
-    log.info("all batches: %s", running_counters(spark, output))
-    return stored
+    return _replay(spark, data_dir, lambda lines: loads.start_ingest(lines, feed, output, keep=["line_id"]))
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,4 +96,4 @@ def _replay(spark: SparkSession, data_dir: str, start_job: Callable[[DataFrame],
                 files.move(spark, f"{outbox}/delivery={delivery}", f"{inbox}/{delivery}")
                 files_per_batch = max(files_per_batch, len(names))
         dataset = start_job(stream_lines(spark, inbox, files_per_batch)).finish()
-    return dataset.read(spark).drop(BATCH_COLUMN)
+    return dataset.read(spark)

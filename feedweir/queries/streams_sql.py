@@ -4,6 +4,14 @@ from feedweir.queries.inputs_sql import ROUTED_DAILY_LINES, STATUS_COUNTS
 
 READINGS_BY_FILE = f"{ROUTED_DAILY_LINES} SELECT source_file, id, year, month, day, value FROM accepted"
 
+READINGS_AND_REJECTS_BY_FILE = f"""{ROUTED_DAILY_LINES}
+SELECT source_file, 'dataset' AS channel, NULL::VARCHAR AS raw, id, year, month, day, value FROM accepted
+UNION ALL BY NAME
+SELECT source_file, raw,
+    CASE status WHEN 'parse_error' THEN 'parsing' WHEN 'invalid' THEN 'validation' ELSE 'framework' END AS channel
+FROM routed LEFT JOIN violations USING (line_id) WHERE status != 'ok'
+"""
+
 READINGS_BY_LINE = f"{ROUTED_DAILY_LINES} SELECT line_id, id, year, month, day, value FROM accepted"
 
 DISTINCT_READINGS = f"{ROUTED_DAILY_LINES} SELECT DISTINCT id, year, month, day, value FROM accepted"

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweir.climate.series import has_impossible_day
+from feedweir.climate.series import has_impossible_day, has_plausible_value
 from feedweir.operators import sketches, versions
 from feedweir.operators.route import accepted
 from feedweir.operators.skew import join_large
 from feedweir.plans import compaction, gates, updates
+from feedweir.plans.incremental import load_new_files
+from feedweir.plans.recovery import replay_history
 from feedweir.queries import inputs
 from feedweir.queries.inputs import STATION_DAY
 from feedweir.schemas import Feed, bundled_path
+from feedweir.sinks.catalog import attach_all_partitions, register_table
 from feedweir.sinks.dataset import Dataset
-from feedweir.sources.tables import read_table
+from feedweir.sinks.line_files import restore_files
+from feedweir.sources.tables import read_table, spread
 from feedweir.workspace import materialize, scratch_folder, staged
 
 
@@ -88,6 +95,43 @@ def upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.read(spark)
 
 
+def maintain_daily_table(spark: SparkSession, data_dir: str, table: str = "scratch_maintained_readings") -> DataFrame:
+    """Each year's figures in one external table, after its dataset was stored, appended to, merged and compacted."""
+    feed, output, inbox = inputs.daily_feed(spark), inputs.new_output(spark), scratch_folder(spark, "inbox")
+    earlier, later = inputs.earlier_and_later_lines(spark, data_dir)
+    dataset = output.dataset(feed.record)
+    restore_files(earlier, inbox)
+    register_table(spark, table, dataset)
+    stages = {
+        "stored": lambda: inputs.store_archive(spark, data_dir, output),
+        "appended": lambda: load_new_files(spark, inbox, feed, output),
+        "merged": lambda: updates.merge_lines(spread(later, "line_id"), feed, output, STATION_DAY),
+        "compacted": lambda: compaction.compact_in_place(spark, dataset, compaction.write_one_file_per_partition),
+    }
+    figures = []
+    for stage, change in stages.items():
+        change()
+        attach_all_partitions(spark, table, dataset)
+        years = spark.table(table).groupBy(F.lit(stage).alias("stage"), "year")
+        mean = F.avg(F.when(has_plausible_value(), F.col("value").cast("double"))).alias("mean_value")
+        figures.append(materialize(years.agg(F.count("*"), F.count_distinct("id"), mean)))
+    return reduce(DataFrame.union, figures).toDF("stage", "year", "readings", "stations", "mean_value")
+
+
+def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five loads of three kinds left in one shared history: three appends, the file gate and a replay."""
+    feed, inbox, history = inputs.daily_feed(spark), scratch_folder(spark, "inbox"), scratch_folder(spark, "history")
+    appends, gate, replay = (replace(inputs.new_output(spark), history_path=history) for _ in range(3))
+    for lines in inputs.earlier_and_later_lines(spark, data_dir):
+        restore_files(lines, inbox)
+        load_new_files(spark, inbox, feed, appends)
+    load_new_files(spark, inbox, feed, appends)
+    gates.gate_files(inputs.daily_lines(spark, data_dir), feed, gate, run_name="gate")
+    relaxed = Feed.load(spark, inputs.DAILY_RECORD, inputs.daily_schema_since(spark, 1850))
+    replay_history(read_table(spark, data_dir, "reject_log"), relaxed, replay, run_name="replay")
+    return replay.history.read(spark).drop("ended_at")
+
+
 def reconcile_feed_with_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the station days that a merge would add, leave alone, confirm and change."""
     feed = accepted(inputs.routed_daily_lines(spark, data_dir))
@@ -104,9 +148,8 @@ def reading_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each delivered file had arrived before, to find senders that repeat whole deliveries."""
-    readings = materialize(accepted(inputs.routed_daily_lines(spark, data_dir), "source_file", *versions.ARRIVAL))
-    return versions.novelty_per_file(readings, [*STATION_DAY, "value"])
+    """How much of each file another had delivered before, to find senders that repeat whole deliveries."""
+    return versions.resends_per_file(inputs.routed_daily_lines(spark, data_dir))
 
 
 def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the queries of ``upkeep`` return, as DuckDB SQL."""
 
 from feedweir.queries.inputs_sql import ID_PATTERN, ROUTED_DAILY_LINES, STATUS_COUNTS
+from feedweir.queries.rejects_sql import REPLAYED_LINES
 
 SUMMERS_1961_TO_1990 = "FROM daily_archive WHERE year BETWEEN 1961 AND 1990 AND month BETWEEN 6 AND 8"
 
@@ -52,15 +53,71 @@ FROM openers WINDOW history AS (PARTITION BY id, year, month, day ORDER BY lande
 """
 
 RESENT_SHARES = f"""{ROUTED_DAILY_LINES}
-SELECT source_file, count(*) AS readings, count(*) FILTER (nth = 1) AS new_readings,
-    (readings - new_readings) / readings AS resent_share
+SELECT source_file, count(*) AS line_count, count(*) FILTER (source_file != first_file) AS resent_lines,
+    resent_lines / line_count AS resent_share
 FROM (
-    SELECT *, row_number() OVER (PARTITION BY id, year, month, day, value ORDER BY landed_at, line_id) AS nth
-    FROM accepted
+    SELECT source_file, first(source_file) OVER same AS first_file
+    FROM routed
+    WINDOW same AS (
+        PARTITION BY IF(status = 'ok', (id, year, month, day, value), NULL), IF(status = 'ok', NULL, raw)
+        ORDER BY landed_at, line_id
+    )
 )
 GROUP BY source_file
 """
 
+_EARLIER_FILES = "SELECT source_file FROM daily_lines GROUP BY source_file HAVING max(landed_at) < '2025-02-01'"
+
+YEARS_AFTER_EACH_CHANGE = f"""{ROUTED_DAILY_LINES},
+appended AS (
+    FROM daily_archive
+    UNION ALL SELECT id, year, month, day, value FROM accepted WHERE source_file IN ({_EARLIER_FILES})
+),
+winners AS (
+    SELECT DISTINCT ON (id, year, month, day) id, year, month, day, value
+    FROM accepted WHERE source_file NOT IN ({_EARLIER_FILES}) ORDER BY landed_at DESC, line_id DESC
+),
+merged AS (FROM appended ANTI JOIN winners USING (id, year, month, day) UNION ALL FROM winners)
+SELECT stage, year, count(*) AS readings, count(DISTINCT id) AS stations,
+    avg(value::DOUBLE) FILTER (value BETWEEN -90 AND 60) AS mean_value
+FROM (
+    SELECT 'stored' AS stage, * FROM daily_archive
+    UNION ALL SELECT 'appended', * FROM appended
+    UNION ALL SELECT unnest(['merged', 'compacted']), * FROM merged
+)
+GROUP BY stage, year
+"""
+
+# After ``JUDGED``: the counters of each run, from the ``runs`` that say which lines it read and whether it stored them.
+_COUNTERS_PER_RUN = """
+SELECT run_name, count(line_id) AS total_processed, count(*) FILTER (status = 'parse_error') AS failed_parsing,
+    coalesce(sum(types), 0)::BIGINT AS type_error, coalesce(sum(absent), 0)::BIGINT AS field_missing,
+    coalesce(sum(others), 0)::BIGINT AS value_error, 0::BIGINT AS other_validation,
+    count(*) FILTER (status = 'ok') AS accepted, count(*) FILTER (status = 'invalid') AS invalid,
+    count(*) FILTER (status = 'conform_error') AS failed_conform, count(*) FILTER (status = 'ok' AND stores) AS written
+FROM runs LEFT JOIN routed USING (line_id) LEFT JOIN (
+    SELECT line_id, count(*) FILTER (keyword = 'type') AS types, count(*) FILTER (keyword = 'required') AS absent,
+        count(*) - types - absent AS others
+    FROM violations GROUP BY line_id
+) USING (line_id)
+GROUP BY run_name
+"""
+
+COUNTERS_OF_FIVE_LOADS = f"""(
+{ROUTED_DAILY_LINES},
+runs AS (
+    SELECT IF(source_file IN ({_EARLIER_FILES}), 'append_1', 'append_2') AS run_name, line_id, true AS stores FROM lines
+    UNION ALL SELECT unnest(['append_1', 'append_2', 'append_3', 'gate']), NULL, NULL
+    UNION ALL SELECT 'gate', line_id, 10 * count(*) FILTER (status != 'ok') OVER file <= count(*) OVER file
+    FROM routed WINDOW file AS (PARTITION BY source_file)
+)
+{_COUNTERS_PER_RUN}
+) UNION ALL (
+{REPLAYED_LINES},
+runs AS (SELECT 'replay' AS run_name, line_id, true AS stores FROM lines UNION ALL SELECT 'replay', NULL, NULL)
+{_COUNTERS_PER_RUN}
+)"""
+
 REPEATED_STATION_DAYS = """
 SELECT id, year, month, day, count(*) AS copies, count(DISTINCT value) AS distinct_values, min(value) AS min_value,
     max(value) AS max_value, count(DISTINCT value) > 1 AS conflicting

@@ -14,7 +14,10 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-TABLES = ("daily_lines", "daily_archive", "station_lines", "schema_files", "reject_log", "stations", "reading_reviews")
+TABLES = (
+    *("daily_lines", "daily_archive", "station_lines", "schema_files"),
+    *("reject_log", "stations", "reading_reviews", "ledger_readings"),
+)
 LINES = "line_id BIGINT, source_file STRING, landed_at TIMESTAMP_NTZ, raw STRING"
 READINGS = "id STRING, year INT, month INT, day INT, value FLOAT"
 DAYS = "id STRING, obs_date DATE, temp DOUBLE"

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from tests.helpers import STATION, TABLES, reading, spelt
 
 ODD_DAILY_LINES = [
+    "\ufeff" + reading(),
     "",
     " \t ",
     "null",
@@ -63,7 +64,7 @@ ODD_DAILY_LINES = [
     '{"id": "XAW1234", "year": 1971, "month": 3, "dÄy": 9, "": 1}',
 ]
 
-ODD_FILES = ["a+b 100%.jsonl", "x=1 [ü] #2.jsonl", "007"]
+ODD_FILES = ["a+b 100%.jsonl", "x=1 [ü] #2.jsonl", "007", "feed 12:30.jsonl", "a.jsonl.gz", "a._COPYING_", "%3A%25"]
 
 
 def _report(**changes) -> str:
@@ -130,9 +131,16 @@ def _odd_readings() -> list[tuple]:
     for number, name in enumerate(("EDGE0000001", "EDGE0000002", "EDGE0000003", "EDGE0000004")):
         for year in (1990, 1991):
             rows += [(name, year, 5, day, number**2 * 3.0 + day % 7 + year % 2) for day in range(1, 22)]
+    rows += [("ODD00000004", year, 1, day, day / 4 - 12) for year in (1990, 1991) for day in range(1, 32)]
     return rows
 
 
+def _odd_ledger() -> list[tuple]:
+    """Around a normal of -8: Fahrenheit, lost signs, too short a stretch, and one that neither correction mends."""
+    typed = [17.6, 18, 16, -8, 8, 7, 9, 8, -8, 18, 18, -8, 99.9, 99.9, 99.9]
+    return [("ODD00000004", 1980, 1, 2 * day + 1, value) for day, value in enumerate(typed)]
+
+
 ODD_STATIONS = [
     ("EDGE0000001", None, 90.0, 180.0, None),
     ("EDGE0000002", None, 89.9, -0.1, None),
@@ -170,6 +178,7 @@ def extend(samples: Path, target: Path) -> None:
         ],
         "stations": ODD_STATIONS,
         "reading_reviews": [(n, *review) for n, review in enumerate(ODD_REVIEWS, after("reading_reviews"))],
+        "ledger_readings": [(n, *row) for n, row in enumerate(_odd_ledger(), after("ledger_readings"))],
     }
     for name, table in tables.items():
         records = [dict(zip(table.column_names, row)) for row in added[name]]

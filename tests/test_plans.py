@@ -31,7 +31,7 @@ def filtered_readings(spark, data_dir):
 def test_lines_are_parsed_once_and_never_leave_the_jvm(spark, data_dir, query):
     plan = plan_of(query(spark, data_dir))
     assert plan.count("split(regexp_replace(raw") == 1
-    assert plan.count(".parseJson(") == 1
+    assert plan.count(".parseJson(regexp_replace(") == 1
     assert "Python" not in plan
 
 
@@ -49,6 +49,7 @@ def test_nothing_passes_through_one_task_or_a_cross_join(spark, data_dir, query)
         stations.monthly_anomalies,
         stations.yearly_station_summary,
         stations.clipped_value_bounds,
+        stations.warm_and_cold_spells,
     ],
 )
 def test_statistics_per_station_take_one_shuffle(spark, data_dir, query):

@@ -4,6 +4,7 @@ import json
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -29,6 +30,9 @@ CATEGORIES = defaultdict(
 )
 
 
+parsed_schema = cache(model.parse)
+
+
 def bundled(name):
     return model.parse(Path(bundled_path(name).removeprefix("file:")).read_text())
 
@@ -62,7 +66,8 @@ def test_validation_reject_log(spark, data_dir, routed):
     rows = rows_of(rejects.validation_reject_log(spark, data_dir))
     expected = routed("SELECT raw, pointer, keyword FROM violations JOIN routed USING (line_id)")
     assert_same_rows([row[:3] for row in rows], expected)
-    assert {tuple(json.loads(row[3])) for row in rows} == {("pointer", "keyword", "message", "expected", "found")}
+    fields = {tuple(json.loads(row[3])) for row in rows}
+    assert fields == {("pointer", "keyword", "message", "expected", "found", "schema_pointer")}
 
 
 def test_framework_reject_log(spark, data_dir, routed):
@@ -106,6 +111,16 @@ def test_validate_stored_schemas(spark, data_dir, duck, documents, caplog):
     assert "station_tree: #/definitions/node: $ref is recursive" in caplog.text
 
 
+def test_locate_broken_rules(spark, data_dir, duck, documents):
+    lines = defaultdict(list)
+    for name, feed, body in stored(duck, "input"):
+        for line_id, _, value in documents[feed] if name not in UNUSABLE else []:
+            for rule in model.broken_rules(parsed_schema(body), value):
+                lines[name, *rule].append(line_id)
+    expected = [(*rule, len(ids), len(set(ids)), min(ids)) for rule, ids in lines.items()]
+    assert_same_rows(stored_schemas.locate_broken_rules(spark, data_dir), expected)
+
+
 def test_conform_stored_schemas(spark, data_dir, duck, documents):
     def counts(feed, fields):
         objects = [value for _, _, value in documents[feed] if isinstance(value, dict)]

@@ -57,12 +57,17 @@ STATED = {
     upkeep.revalidate_archive: upkeep_sql.FAILING_STORED_READINGS,
     upkeep.file_quality_gate: upkeep_sql.FILE_SCORES,
     upkeep.unknown_stations: upkeep_sql.UNKNOWN_STATIONS,
+    upkeep.load_history: upkeep_sql.COUNTERS_OF_FIVE_LOADS,
+    upkeep.maintain_daily_table: upkeep_sql.YEARS_AFTER_EACH_CHANGE,
+    streams.stream_text_inbox: streams_sql.READINGS_AND_REJECTS_BY_FILE,
     streams.append_new_files: streams_sql.READINGS_BY_FILE,
     streams.stream_ingest: streams_sql.READINGS_BY_LINE,
     streams.stream_drop_resends: streams_sql.DISTINCT_READINGS,
     streams.stream_upsert_readings: streams_sql.CURRENT_READINGS,
     streams.stream_quality_windows: streams_sql.HOURLY_QUALITY,
     streams.stream_delivery_sessions: streams_sql.DELIVERY_SESSIONS,
+    stations.convert_unit_errors: stations_sql.CORRECTED_LEDGER_DAYS,
+    stations.warm_and_cold_spells: stations_sql.EXTREME_SPELLS,
     stations.daily_series: stations_sql.STATION_DAYS,
     stations.station_coverage: stations_sql.STATION_COVERAGE,
     stations.fill_short_gaps: stations_sql.SHORT_GAP_ESTIMATES,
