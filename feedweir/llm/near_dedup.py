@@ -22,11 +22,15 @@ from feedweir.llm.corpus import join_counted
 from feedweir.llm.probminhash import ShingleSets, band_keys
 from feedweir.operators.components import connected_components
 from feedweir.operators.skew import join_large
+from feedweir.session import shuffle_partitions
 from feedweir.workspace import Stages, materialize
 
 # Allows for floating-point error in a similarity that is exactly at the threshold.
 _TOLERANCE = 1e-9
 
+# A text that has to meet more blocks than this is copied by several tasks.
+_COPIES_PER_ROW = 1024
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -116,12 +120,12 @@ def _roots(docs: DataFrame, nodes: DataFrame, settings: NearDuplicates, stages:
     distinct_texts = docs.groupBy(corpus.text_digest()).agg(F.first(corpus.whole_text()).alias("text"))
     texts = stages.store(join_large(distinct_texts, candidates, ["digest"]).select("node", "text"))
 
-    # The leader joins every block of its group, which is all it takes to unite a group of its near copies.
-    members = join_counted(members, groups, ["leader"])
-    blocks = F.when(F.col("node") == F.col("leader"), _numbers_below(F.col("n_blocks")))
-    blocks = blocks.otherwise(F.array(_block_among(F.col("n_blocks"))))
-    seats = members.select("node", F.col("node").alias("label"), "leader", blocks.alias("meetings"))
-    roots = connected_components(_verified_links(seats, texts, settings))
+    # A large group is cut up in two unrelated ways. Its blocks then overlap enough to unite a mass of near copies.
+    members, n_blocks = join_counted(members, groups, ["leader"]), F.col("n_blocks")
+    second_cut = F.when(n_blocks > 1, n_blocks + _block_among(n_blocks, cut=1))
+    meeting = F.explode(F.array_compact(F.array(_block_among(n_blocks), second_cut))).alias("meeting")
+    seats = join_large(members, texts, ["node"]).select(F.col("node").alias("label"), "leader", meeting, "text")
+    roots = connected_components(_verified_links(seats, settings))
     if groups.where("n_blocks > 1").isEmpty():
         return roots
 
@@ -161,31 +165,35 @@ def _links_between_blocks(members: DataFrame, texts: DataFrame, settings: NearDu
         )
         .where("n_classes > 1")
     )
-    # The blocks outside the largest class are numbered first.
+    seats = _seats_across_blocks(join_large(join_counted(members, groups, ["leader"]), texts, ["node"]))
+    return stages.store(_verified_links(seats, settings))
+
+
+def _seats_across_blocks(members: DataFrame) -> DataFrame:
+    """A row for each member and each block that its own has to meet. Those outside the largest class come first."""
     is_inside, n_inside, n_outside = F.col("label") == F.col("largest"), F.col("n_inside"), F.col("n_outside")
     block = F.when(is_inside, n_outside + _block_among(n_inside)).otherwise(_block_among(n_outside))
-    partners = _numbers_below(F.when(is_inside, n_outside).otherwise(n_outside + n_inside))
-    meetings = F.transform(partners, lambda other: F.greatest(block, other) * n_outside + F.least(block, other))
-    seats = join_counted(members, groups, ["leader"]).select("node", "label", "leader", meetings.alias("meetings"))
-    return stages.store(_verified_links(seats, texts, settings))
+    last = F.when(is_inside, n_outside).otherwise(n_outside + n_inside) - 1
+    return (
+        members.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_ROW))))
+        .repartition(shuffle_partitions(members.sparkSession), "node", "first")
+        .withColumn("other", F.explode(F.sequence("first", F.least(F.col("first") + _COPIES_PER_ROW - 1, last))))
+        .withColumn("meeting", F.greatest(block, "other") * n_outside + F.least(block, "other"))
+        .select("label", "leader", "meeting", "text")
+    )
 
 
-def _verified_links(seats: DataFrame, texts: DataFrame, settings: NearDuplicates) -> DataFrame:
-    """Send each node's text to its ``meetings`` within a group, and link the labels of similar texts there."""
-    seated = join_large(seats, texts, ["node"]).selectExpr("label", "leader", "explode(meetings) AS meeting", "text")
-    return map_groups(seated, ["leader", "meeting"], partial(_link, settings=settings), "node long, root long")
+def _verified_links(seats: DataFrame, settings: NearDuplicates) -> DataFrame:
+    """Bring the texts of each ``meeting`` within a group together, and link the labels of those that are similar."""
+    return map_groups(seats, ["leader", "meeting"], partial(_link, settings=settings), "node long, root long")
 
 
 def _labelled(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return join_large(nodes, roots, ["node"], "left").withColumn("label", F.coalesce("root", "node")).drop("root")
 
 
-def _block_among(n_blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("leader", "node"), n_blocks)
-
-
-def _numbers_below(limit: Column) -> Column:
-    return F.sequence(F.lit(0).cast("long"), limit - 1)
+def _block_among(n_blocks: Column, cut: int = 0) -> Column:
+    return F.pmod(F.xxhash64("leader", "node", F.lit(cut)), n_blocks)
 
 
 def _bands(texts: pa.Array, settings: NearDuplicates) -> pa.Array:
