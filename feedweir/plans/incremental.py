@@ -36,11 +36,13 @@ def load_new_files(
     dataset = output.dataset(feed.record, StructField("source_file", StringType()))
     output.refuse_overlap(spark, input_path)
     n_earlier = sum(bool(re.fullmatch(r"append_\d+", name)) for name in output.history.run_names(spark))
-    run_name, ledger = f"append_{n_earlier + 1}", _ledger(dataset)
+    run_name, ledger, finished = f"append_{n_earlier + 1}", _ledger(dataset), journal_folder(dataset, "appended")
 
     def own_batches() -> list[str]:
-        names = (name.removeprefix("batch=") for name in files.list_names(spark, ledger.path))
-        return [name for name in names if name.startswith(f"{run_name}.")]
+        """Those of any unfinished run, whose name another dataset that shares the history may have taken since."""
+        others = set(files.list_names(spark, finished)) - {run_name}
+        names = (name.partition("batch=")[2] for name in files.list_names(spark, ledger.path))
+        return [name for name in names if name and _run_of(name) not in others]
 
     unknown = join_large(list_files(spark, input_path), loaded_files(spark, dataset), ["source_file"], "anti")
     with staged(unknown) as new:
@@ -55,7 +57,10 @@ def load_new_files(
         routed, logs = route(read_listed_files(spark, paths), feed), output.reject_logs.of_run(batch)
         return load(routed, logs, lambda rows: append_once(dataset, batch, rows), "source_file").counters
 
-    counters = Counters(*map(sum, zip(*map(load_batch, own_batches()))))
+    batches = own_batches()
+    counters = Counters(*map(sum, zip(*map(load_batch, batches))))
+    for name in set(map(_run_of, batches)):
+        files.write_text(spark, f"{finished}/{name}")
     output.history.record(spark, run_name, counters, counters.accepted)
     return IngestResult(dataset, output.reject_logs, counters)
 
@@ -66,5 +71,9 @@ def loaded_files(spark: SparkSession, dataset: Dataset) -> DataFrame:
     return _ledger(dataset).read(spark)
 
 
+def _run_of(batch: str) -> str:
+    return batch.partition(".")[0]
+
+
 def _ledger(dataset: Dataset) -> Dataset:
     return Dataset(journal_folder(dataset, "ledger"), StructType.fromDDL(_LEDGER), ("batch",))

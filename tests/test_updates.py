@@ -20,6 +20,7 @@ from feedweir.plans.recovery import load_repaired, replay_history
 from feedweir.queries.inputs import DAILY_RECORD, STATION_DAY
 from feedweir.schemas import Feed, Record, bundled_path
 from feedweir.schemas.record import Field
+from feedweir.sinks.dataset import Dataset
 from feedweir.sinks.reject_logs import RejectLogs
 from tests.helpers import (
     READINGS,
@@ -193,6 +194,15 @@ def test_each_file_loads_once_across_a_stop(spark, feed, output, tmp_path, monke
     assert_same_rows(runs, [("append_1", 2, 1), ("append_2", 3, 2), ("append_3", 0, 0)])
 
 
+def test_a_stopped_append_is_finished_although_another_dataset_took_its_name(spark, feed, tmp_path, monkeypatch):
+    stopped, other = (Output(f"{tmp_path}/{name}", history_path=f"{tmp_path}/history") for name in "ab")
+    source = write_file(tmp_path / "in.jsonl", [reading()])
+    with stop_after(monkeypatch, Dataset, "append"):
+        load_new_files(spark, source, feed, stopped)
+    load_new_files(spark, source, feed, other)
+    assert load_new_files(spark, source, feed, stopped).dataset.read(spark).count() == 1
+
+
 def test_appended_files_can_be_registered_merged_into_and_compacted(spark, feed, output, tmp_path, capsys):
     for day, name in enumerate(["feed 12:30.jsonl", "b.jsonl", "c.jsonl"]):
         write_file(tmp_path / "in" / name, [reading(day=day)])
