@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
@@ -98,5 +99,6 @@ class ModelFile[T]:
     def loaded(self) -> T:
         if self._key not in _LOADED:
             _LOADED.clear()
+            gc.collect()
             _LOADED[self._key] = self._load(self._content.value)
         return _LOADED[self._key]

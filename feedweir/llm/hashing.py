@@ -9,7 +9,7 @@ import numpy as np
 # 2**64 divided by the golden ratio. It is odd, so it has an inverse.
 GOLDEN = 0x9E3779B97F4A7C15
 
-_MIN_POWERS = 1 << 21
+_MIN_POWERS = 1 << 17
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -32,7 +32,7 @@ class PrefixHashes:
         return (self._sums[ends] - self._sums[starts]) * self._inverse_powers[starts]
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=4)
 def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     """The base to the powers 1, 2, 3 ... and to the powers 0, -1, -2 ..."""
     factors = np.full(size, pow(GOLDEN, -1, 1 << 64), np.uint64)

@@ -93,6 +93,7 @@ class WordCache:
         while len(self._words) and self._words.nbytes + self._results.nbytes > self._max_bytes:
             kept = len(self._words) * 3 // 4
             self._words, self._results = self._words[:kept], self._results[:kept]
+        pa.default_memory_pool().release_unused()
         return results
 
     def _learn(self, words: pa.Array) -> None:
