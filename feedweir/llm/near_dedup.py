@@ -129,48 +129,52 @@ def _roots(docs: DataFrame, nodes: DataFrame, settings: NearDuplicates, stages:
     if groups.where("n_blocks > 1").isEmpty():
         return roots
 
-    split = stages.store(_labelled(members.where("n_blocks > 1").drop("n_blocks"), roots))
-    links = _links_between_blocks(split, texts, settings, stages)
+    unsettled = _in_mixed_groups(stages.store(_labelled(members.where("n_blocks > 1"), roots)), stages)
+    if unsettled.isEmpty() or (hopeful := _hopeful_outsiders(unsettled, texts, settings, stages)).isEmpty():
+        return roots
+    sizes = [F.max("n_members").alias("n_rows"), F.ceil(F.sum("load")).alias("n_outside")]
+    open_groups = stages.store(hopeful.groupBy("leader").agg(*sizes))
+    remaining = join_counted(unsettled.where("label = largest").unionByName(hopeful), open_groups, ["leader"])
+    links = stages.store(_verified_links(_seats_across_blocks(join_large(remaining, texts, ["node"])), settings))
     return roots if links.isEmpty() else connected_components(roots.union(links))
 
 
-def _links_between_blocks(members: DataFrame, texts: DataFrame, settings: NearDuplicates, stages: Stages) -> DataFrame:
-    """The links that are still missing between the classes within groups that were cut into blocks.
+def _in_mixed_groups(members: DataFrame, stages: Stages) -> DataFrame:
+    """The members of groups with several classes, with the ``largest`` class and the blocks that this fills."""
+    classes = members.groupBy("leader", "label").agg(F.count("*").alias("n"), F.sum("load").alias("load"))
+    groups = classes.groupBy("leader").agg(
+        F.count("*").alias("n_classes"),
+        F.sum("n").alias("n_members"),
+        F.max_by("label", "load").alias("largest"),
+        F.ceil(F.max("load")).alias("n_inside"),
+    )
+    mixed = stages.store(groups.where("n_classes > 1").withColumn("n_rows", F.col("n_members")))
+    return stages.store(join_counted(members, mixed, ["leader"]))
+
 
-    A text can be a near duplicate of one in another class only if that much of its weight lies on shingles which
-    another class has too. This rules out texts that merely share a passage, at linear cost. Of those that remain,
-    each block outside the group's largest class meets all blocks of the group.
+def _hopeful_outsiders(members: DataFrame, texts: DataFrame, settings: NearDuplicates, stages: Stages) -> DataFrame:
+    """The members outside their group's largest class that could still have a near duplicate in another class.
+
+    That takes as much of a text's weight as the threshold on shingles which another class has too. So texts that
+    merely share a passage are ruled out at linear cost, however many they are.
     """
-    labelled_texts = join_large(texts, members.select("node", "label").distinct(), ["node"])
-    weigh = partial(_shingle_shares, settings=settings)
-    shares = stages.store(map_chunks(labelled_texts, weigh, "node long, label long, shingle long, share double"))
-    crossing = stages.store(
-        shares.groupBy("shingle")
-        .agg(F.count("*").alias("n_rows"), (F.min("label") != F.max("label")).alias("crosses"))
-        .where("crosses")
-    )
-    reach = join_counted(shares, crossing, ["shingle"]).groupBy("node").agg(F.sum("share").alias("reach"))
-    hopeful = reach.where(F.col("reach") >= settings.threshold - _TOLERANCE)
-    members = stages.store(join_large(members, hopeful, ["node"], "semi"))
 
-    classes = members.groupBy("leader", "label").agg(F.count("*").alias("n"), F.sum("load").alias("load"))
-    groups = stages.store(
-        classes.groupBy("leader")
-        .agg(
-            F.count("*").alias("n_classes"),
-            F.sum("n").alias("n_rows"),
-            F.max_by("label", "load").alias("largest"),
-            F.ceil(F.max("load")).alias("n_inside"),
-            F.ceil(F.sum("load") - F.max("load")).alias("n_outside"),
-        )
-        .where("n_classes > 1")
-    )
-    seats = _seats_across_blocks(join_large(join_counted(members, groups, ["leader"]), texts, ["node"]))
-    return stages.store(_verified_links(seats, settings))
+    def shares_of(rows: DataFrame) -> DataFrame:
+        labelled = join_large(texts, rows.select("node", "label").distinct(), ["node"])
+        weigh = partial(_shingle_shares, settings=settings)
+        return map_chunks(labelled, weigh, "node long, label long, shingle long, share double")
+
+    crosses = (F.min("label") != F.max("label")).alias("crosses")
+    shingles = shares_of(members).groupBy("shingle").agg(F.count("*").alias("n_rows"), crosses)
+    outsiders = members.where("label != largest")
+    crossing = join_counted(shares_of(outsiders), stages.store(shingles.where("crosses")), ["shingle"])
+    reach = crossing.groupBy("node").agg(F.sum("share").alias("reach"))
+    hopeful = reach.where(F.col("reach") >= settings.threshold - _TOLERANCE)
+    return stages.store(join_large(outsiders, hopeful, ["node"], "semi"))
 
 
 def _seats_across_blocks(members: DataFrame) -> DataFrame:
-    """A row for each member and each block that its own has to meet. Those outside the largest class come first."""
+    """Let each block outside a group's largest class meet all of its blocks. The former are numbered first."""
     is_inside, n_inside, n_outside = F.col("label") == F.col("largest"), F.col("n_inside"), F.col("n_outside")
     block = F.when(is_inside, n_outside + _block_among(n_inside)).otherwise(_block_among(n_outside))
     last = F.when(is_inside, n_outside).otherwise(n_outside + n_inside) - 1

@@ -92,6 +92,14 @@ def test_no_link_is_lost_between_the_blocks_of_a_large_group(spark):
     assert_same_rows(results_of(find_near_duplicates(corpus_frame(spark, rows), crowded), *RESULTS), brute_force(rows))
 
 
+def test_a_mass_of_near_copies_unites_while_texts_that_share_a_passage_stay_apart(spark):
+    original, passage = words(0, 200), words(1, 60)
+    copies = [(n, " ".join([*original[: n % 200], f"edit{n}", *original[n % 200 :]])) for n in range(1500)]
+    others = [(n, " ".join(passage + words(n, 25))) for n in range(1500, 3000)]
+    found = results_of(find_near_duplicates(corpus_frame(spark, copies + others)), "doc_id", "class_id")
+    assert_same_rows(found, [(n, 0 if n < 1500 else n) for n in range(3000)])
+
+
 def test_one_row_of_each_class_stays(docs, rows):
     representatives = {row for row, (*_, is_representative) in zip(rows, brute_force(rows)) if is_representative}
     assert_same_rows(results_of(drop_near_duplicates(docs), "doc_id", "text"), representatives)
