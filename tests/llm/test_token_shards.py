@@ -8,9 +8,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
-from feedweir.llm import simple8b
+from feedweir.llm import simple8b, token_shards
+from feedweir.llm.batches import map_tasks
 from feedweir.llm.queries import token_shard_index
 from feedweir.llm.token_shards import ShardReader, read_token_shards, write_token_shards
 from feedweir.llm.tokenizing import tokenizer_path
@@ -69,6 +71,21 @@ def test_odd_rows_come_back_in_order_from_many_shards(spark, docs, rows, tmp_pat
         ShardReader(pa.BufferReader(content[:-1]))
 
 
+def test_tasks_that_are_lost_after_writing_neither_lose_nor_double_documents(spark, docs, rows, tmp_path, monkeypatch):
+    def map_and_fail_once(frame, function, schema):
+        def fail_after_first_attempt(batches):
+            yield from function(batches)
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("task lost on purpose")
+
+        return map_tasks(frame, fail_after_first_attempt, schema)
+
+    monkeypatch.setattr(token_shards, "map_tasks", map_and_fail_once)
+    manifest = write_token_shards(docs, str(tmp_path), tokenizer_path(TOKENIZER), 2)
+    assert len(list(tmp_path.glob("*.s8b"))) == 2 * manifest.count()
+    assert_same_rows(read_token_shards(spark, str(tmp_path)).select("ids"), zip(ids_of(rows)))
+
+
 def test_a_folder_is_written_once_even_for_an_empty_corpus(spark, no_docs, docs, tmp_path):
     assert write_token_shards(no_docs, str(tmp_path), tokenizer_path(TOKENIZER), 2).isEmpty()
     with pytest.raises(Exception, match="already exists"):
