@@ -15,6 +15,12 @@ from feedweir.workspace import Stages, materialize
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between the values of two columns, give each linked ``node`` its component's smallest, ``root``."""
+    stars = links_to_roots(links)
+    return stars.union(stars.select("root", "root").distinct())
+
+
+def links_to_roots(links: DataFrame) -> DataFrame:
+    """``connected_components`` as a stored table, without the rows of the roots themselves."""
     pairs = links.toDF("a", "b").where("a != b")
     with Stages() as stages:
         links = stages.store(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
@@ -22,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             before, halfway = links, stages.store(_large_star(links))
             links = stages.store(_small_star(halfway))
             stages.release(before, halfway)
-        return materialize(links.union(links.select("root", "root").distinct()))
+        return materialize(links)
 
 
 def _smallest_roots(links: DataFrame) -> DataFrame:
