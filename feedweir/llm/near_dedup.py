@@ -20,7 +20,8 @@ from feedweir.llm import corpus, ragged
 from feedweir.llm.batches import map_chunks, map_column, map_groups
 from feedweir.llm.corpus import join_counted
 from feedweir.llm.probminhash import ShingleSets, band_keys
-from feedweir.operators.components import connected_components
+from feedweir.llm.shared_weight import shared_weights
+from feedweir.operators.components import links_to_roots
 from feedweir.operators.skew import join_large
 from feedweir.session import shuffle_partitions
 from feedweir.workspace import Stages, materialize
@@ -107,7 +108,7 @@ def _signed_texts(docs: DataFrame, settings: NearDuplicates) -> DataFrame:
 
 
 def _roots(docs: DataFrame, nodes: DataFrame, settings: NearDuplicates, stages: Stages) -> DataFrame:
-    """The ``root`` of each ``node`` that has a near duplicate."""
+    """For each ``node`` that is not the smallest of its class, that smallest one as its ``root``."""
     cells = nodes.select("node", "load", F.explode("bands").alias("bucket"))
     buckets = stages.store(
         cells.groupBy("bucket").agg(F.count("*").alias("n_rows"), F.min("node").alias("leader")).where("n_rows > 1")
@@ -125,7 +126,7 @@ def _roots(docs: DataFrame, nodes: DataFrame, settings: NearDuplicates, stages:
     second_cut = F.when(n_blocks > 1, n_blocks + _block_among(n_blocks, cut=1))
     meeting = F.explode(F.array_compact(F.array(_block_among(n_blocks), second_cut))).alias("meeting")
     seats = join_large(members, texts, ["node"]).select(F.col("node").alias("label"), "leader", meeting, "text")
-    roots = connected_components(_verified_links(seats, settings))
+    roots = links_to_roots(_verified_links(seats, settings))
     if groups.where("n_blocks > 1").isEmpty():
         return roots
 
@@ -136,7 +137,7 @@ def _roots(docs: DataFrame, nodes: DataFrame, settings: NearDuplicates, stages:
     open_groups = stages.store(hopeful.groupBy("leader").agg(*sizes))
     remaining = join_counted(unsettled.where("label = largest").unionByName(hopeful), open_groups, ["leader"])
     links = stages.store(_verified_links(_seats_across_blocks(join_large(remaining, texts, ["node"])), settings))
-    return roots if links.isEmpty() else connected_components(roots.union(links))
+    return roots if links.isEmpty() else links_to_roots(roots.union(links))
 
 
 def _in_mixed_groups(members: DataFrame, stages: Stages) -> DataFrame:
@@ -158,19 +159,11 @@ def _hopeful_outsiders(members: DataFrame, texts: DataFrame, settings: NearDupli
     That takes as much of a text's weight as the threshold on shingles which another class has too. So texts that
     merely share a passage are ruled out at linear cost, however many they are.
     """
-
-    def shares_of(rows: DataFrame) -> DataFrame:
-        labelled = join_large(texts, rows.select("node", "label").distinct(), ["node"])
-        weigh = partial(_shingle_shares, settings=settings)
-        return map_chunks(labelled, weigh, "node long, label long, shingle long, share double")
-
-    crosses = (F.min("label") != F.max("label")).alias("crosses")
-    shingles = shares_of(members).groupBy("shingle").agg(F.count("*").alias("n_rows"), crosses)
-    outsiders = members.where("label != largest")
-    crossing = join_counted(shares_of(outsiders), stages.store(shingles.where("crosses")), ["shingle"])
-    reach = crossing.groupBy("node").agg(F.sum("share").alias("reach"))
-    hopeful = reach.where(F.col("reach") >= settings.threshold - _TOLERANCE)
-    return stages.store(join_large(outsiders, hopeful, ["node"], "semi"))
+    nodes = members.groupBy("node").agg(F.expr("min(label) AS label"), F.expr("any(label != largest) AS is_asked"))
+    (n_blocks,) = members.agg(F.ceil(F.sum("load"))).first()
+    shares = shared_weights(join_large(texts, nodes, ["node"]), settings.shingle_words, n_ranges=n_blocks)
+    hopeful = shares.where(F.col("share") >= settings.threshold - _TOLERANCE)
+    return stages.store(join_large(members.where("label != largest"), hopeful, ["node"], "semi"))
 
 
 def _seats_across_blocks(members: DataFrame) -> DataFrame:
@@ -206,13 +199,6 @@ def _bands(texts: pa.Array, settings: NearDuplicates) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, settings.n_bands), keys.ravel())
 
 
-def _shingle_shares(chunk: pa.RecordBatch, settings: NearDuplicates) -> pa.RecordBatch:
-    sets = ShingleSets.of(chunk["text"], settings.shingle_words)
-    rows = ragged.owners(sets.offsets)
-    shares = {"shingle": sets.shingles.view(np.int64), "share": sets.weights / sets.totals[rows]}
-    return pa.record_batch({"node": chunk["node"].take(rows), "label": chunk["label"].take(rows), **shares})
-
-
 def _link(chunk: pa.RecordBatch, meetings: np.ndarray, settings: NearDuplicates) -> pa.RecordBatch:
     sets, labels = ShingleSets.of(chunk["text"], settings.shingle_words), chunk["label"].to_numpy()
     threshold = settings.threshold - _TOLERANCE

@@ -15,7 +15,8 @@ from feedweir.llm.hashing import GOLDEN, mix
 from feedweir.llm.near_dedup import NearDuplicates, drop_near_duplicates, find_near_duplicates
 from feedweir.llm.probminhash import ShingleSets
 from feedweir.llm.queries import near_duplicate_classes
-from tests.helpers import assert_same_rows
+from feedweir.llm.shared_weight import shared_weights
+from tests.helpers import assert_same_rows, frame
 from tests.llm.corpora import corpus_frame, rank, results_of, words
 
 RESULTS = ["doc_id", "class_id", "class_size", "is_representative"]
@@ -72,6 +73,17 @@ def test_stopping_early_changes_no_register():
         assert signature.tolist() == [winners[register] for register in range(16)]
 
 
+def test_shared_weight_counts_only_shingles_of_other_labels(spark):
+    rows = [(n, n % 7, n % 3 > 0, " ".join(words(n % 25, 5 + n))) for n in range(40)]
+    sets, expected = [weighted_shingles(text, 1) for *_, text in rows], []
+    for (node, label, is_asked, _), own in zip(rows, sets):
+        foreign = set().union(*(other for (_, other_label, *_), other in zip(rows, sets) if other_label != label))
+        if is_asked and own.keys() & foreign:
+            expected.append((node, sum(own[shingle] for shingle in own.keys() & foreign) / sum(own.values())))
+    texts = frame(spark, rows, "node BIGINT, label BIGINT, is_asked BOOLEAN, text STRING").repartition(6)
+    assert_same_rows(shared_weights(texts, shingle_words=1, n_ranges=5), expected)
+
+
 def test_odd_rows_match_brute_force(spark, rows):
     at_the_threshold = [(30, " ".join(words(30, 104))), (31, " ".join(words(30, 84)).replace("k", "K"))]
     just_below = [(32, " ".join(words(32, 104))), (33, " ".join(words(32, 83)))]
