@@ -34,7 +34,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int)
     )
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, max_pieces: int = 12, n_classes: int = 256) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, max_pieces: int = 12, n_classes: int = 384) -> DataFrame:
     """Give each row with a ``length`` from 1 to ``capacity`` a ``sequence_id`` and its ``offset`` there.
 
     Sequences are numbered from 0 and filled without gaps. Only the histogram of lengths is collected, and the plan

@@ -40,7 +40,7 @@ class Plan:
         return self.first_sequences[runs] + (ranks - self.run_starts[runs]) // self.pieces_per_sequence[runs]
 
 
-def plan_packing(histogram: np.ndarray, max_pieces: int = 12, n_classes: int = 256) -> Plan:
+def plan_packing(histogram: np.ndarray, max_pieces: int = 12, n_classes: int = 384) -> Plan:
     """Plan for ``histogram[n]`` pieces of each length ``n`` from 1 to the capacity, which is its last index.
 
     Patterns have up to ``max_pieces`` pieces. For them, lengths are pooled into ``n_classes`` classes, and a piece
