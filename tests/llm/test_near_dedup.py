@@ -43,7 +43,7 @@ def brute_force(rows):
         yield doc_id, min(members, key=rank), len(members), doc_id == min(members, key=rank)
 
 
-@settings(max_examples=100, deadline=None)
+@settings(max_examples=100, deadline=None, derandomize=True)
 @given(st.lists(st.text("abÉé \n", max_size=40), min_size=2, max_size=5))
 def test_similarities_follow_the_definition_and_keep_their_bound(texts):
     sets, others = ShingleSets.of(pa.array(texts), 2), np.arange(1, len(texts))

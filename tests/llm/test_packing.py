@@ -55,7 +55,7 @@ def test_the_fit_meets_the_conditions_of_an_optimum(seed):
     assert (x >= 0).all() and (gains < 1e-6).all() and np.abs(gains[x > 0]).max() < 1e-6
 
 
-@settings(max_examples=200, deadline=None)
+@settings(max_examples=200, deadline=None, derandomize=True)
 @given(st.lists(st.sampled_from([0, 0, 1, 2, 5, 300]), min_size=1, max_size=60), st.integers(1, 40))
 def test_any_histogram_is_packed_within_the_capacity(counts, n_classes):
     histogram = np.array([0, *counts])

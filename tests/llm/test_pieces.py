@@ -53,7 +53,7 @@ def loaded(name):
 
 
 @pytest.mark.parametrize("name", [MODEL, "unigram with bytes", "squeezing unigram"])
-@settings(max_examples=200, deadline=None)
+@settings(max_examples=200, deadline=None, derandomize=True)
 @given(texts=TEXTS)
 def test_whole_texts_get_the_ids_of_the_library(name, texts):
     encoder, _, library = loaded(name)
@@ -65,7 +65,7 @@ def test_whole_texts_get_the_ids_of_the_library(name, texts):
 
 
 @pytest.mark.parametrize("name", [MODEL, "unigram with bytes", "squeezing unigram"])
-@settings(max_examples=200, deadline=None)
+@settings(max_examples=200, deadline=None, derandomize=True)
 @given(lists=st.lists(st.lists(st.integers(0, 8) | st.integers(0, 300) | st.just(28705), max_size=8), min_size=1))
 @example(lists=[[211, 1, 145], [211, 145]])
 def test_any_ids_decode_as_in_the_library(name, lists):

@@ -45,7 +45,7 @@ def assert_sorted(groups):
     assert array.common.tolist() == [*(n for group in common for n in group), -1]
 
 
-@settings(max_examples=150, deadline=None)
+@settings(max_examples=150, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.text("\0aÿ", max_size=9).map(str.encode), min_size=1, max_size=20), min_size=1, max_size=4))
 def test_suffixes_are_sorted_within_their_groups(groups):
     assert_sorted(groups)

@@ -31,7 +31,7 @@ def ids_of(rows):
     return [np.array([*encoding.ids, 2], "<u4").tobytes() for encoding in encodings]
 
 
-@settings(max_examples=150, deadline=None)
+@settings(max_examples=150, deadline=None, derandomize=True)
 @given(STRETCHES, STRETCHES)
 def test_any_ids_survive_coding_and_concatenation(first, second):
     chance = np.random.default_rng(0)

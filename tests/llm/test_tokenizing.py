@@ -30,7 +30,7 @@ def assert_same_ids(encoder, tokenizer, texts):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-@settings(max_examples=500, deadline=None)
+@settings(max_examples=500, deadline=None, derandomize=True)
 @given(texts=TEXTS)
 def test_cutting_into_words_changes_no_id(name, texts):
     encoder, tokenizer = loaded(name)
