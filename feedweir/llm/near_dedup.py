@@ -2,7 +2,10 @@
 
 No pairs are ever rows. Equal texts become one node. All buckets with the same smallest node, their leader, form
 one group, whose texts meet in a task; it verifies them and returns only as many links as it takes to connect them.
-A group that is too large for that is cut into blocks, and what the blocks leave open is settled afterwards.
+
+A group that is too large for that is cut into blocks, and its most typical text, the hub, joins each of them. That
+unites a mass of near copies. Of the texts left outside the hub's class, two exact bounds rule out nearly all at
+linear cost, and the others meet every text of their group that the bounds admit, block by block.
 """
 
 from __future__ import annotations
@@ -29,6 +32,9 @@ from feedweir.workspace import Stages, materialize
 # Allows for floating-point error in a similarity that is exactly at the threshold.
 _TOLERANCE = 1e-9
 
+# Texts whose sizes are within this factor of each other are on one level.
+_LEVEL_RATIO = 1.05
+
 # A text that has to meet more blocks than this is copied by several tasks.
 _COPIES_PER_ROW = 1024
 
@@ -48,6 +54,15 @@ class NearDuplicates:
     block_texts: int = 128
     block_bytes: int = 2 * 1024 * 1024
 
+    @property
+    def lowest_similarity(self) -> float:
+        return self.threshold - _TOLERANCE
+
+    @property
+    def spare_odds(self) -> float:
+        """The most that the odds of two near duplicates, each one's own weight over its shared weight, add up to."""
+        return 1 / self.lowest_similarity - 1
+
 
 def find_near_duplicates(docs: DataFrame, settings: NearDuplicates = NearDuplicates()) -> DataFrame:
     """Add ``class_id``, ``class_size`` and ``is_representative``.
@@ -93,129 +108,159 @@ def _text_classes(docs: DataFrame, settings: NearDuplicates) -> DataFrame:
 
 
 def _signed_texts(docs: DataFrame, settings: NearDuplicates) -> DataFrame:
-    """The distinct texts, numbered as nodes, with their band keys and the share of a block that each takes up."""
+    """The distinct texts, numbered as nodes, with their ``_sketch`` and the share of a block that each takes up."""
     text = corpus.whole_text()
     load = F.greatest(F.octet_length(text) / settings.block_bytes, F.lit(1 / settings.block_texts))
-    bands = map_column(text, partial(_bands, settings=settings), "array<long>")
+    sketch = map_column(text, partial(_sketch, settings=settings), "bands array<long>, weight double, size double")
     return (
-        docs.select(F.col("doc_id").cast("long"), corpus.text_digest(), F.least(load, F.lit(0.5)), bands)
-        .toDF("doc_id", "digest", "load", "bands")
+        docs.select(F.col("doc_id").cast("long"), corpus.text_digest(), F.least(load, F.lit(0.5)), sketch)
+        .toDF("doc_id", "digest", "load", "sketch")
         .groupBy("digest")
-        .agg(F.min("doc_id"), F.count("*"), F.first("load"), F.first("bands"))
-        .toDF("digest", "doc_id", "n_copies", "load", "bands")
-        .withColumn("node", F.monotonically_increasing_id())
+        .agg(F.min("doc_id"), F.count("*"), F.first("load"), F.first("sketch"))
+        .toDF("digest", "doc_id", "n_copies", "load", "sketch")
+        .selectExpr("* EXCEPT (sketch)", "sketch.*", "monotonically_increasing_id() AS node")
     )
 
 
 def _roots(docs: DataFrame, nodes: DataFrame, settings: NearDuplicates, stages: Stages) -> DataFrame:
     """For each ``node`` that is not the smallest of its class, that smallest one as its ``root``."""
-    cells = nodes.select("node", "load", F.explode("bands").alias("bucket"))
-    buckets = stages.store(
-        cells.groupBy("bucket").agg(F.count("*").alias("n_rows"), F.min("node").alias("leader")).where("n_rows > 1")
-    )
-    members = stages.store(join_counted(cells, buckets, ["bucket"]).select("leader", "node", "load").distinct())
-    groups = stages.store(
-        members.groupBy("leader").agg(F.count("*").alias("n_rows"), F.ceil(F.sum("load")).alias("n_blocks"))
-    )
-    candidates = join_large(nodes.select("node", "digest"), members.select("node"), ["node"], "semi")
+    members = _group_members(nodes, stages)
+    sizes = [F.count("*").alias("n_rows"), F.ceil(F.sum("load")).alias("n_blocks")]
+    groups = stages.store(members.groupBy("leader").agg(*sizes, F.max_by("node", "company").alias("hub")))
+    candidates = join_large(nodes.select("node", "digest", "weight", "size"), members, ["node"], "semi")
     distinct_texts = docs.groupBy(corpus.text_digest()).agg(F.first(corpus.whole_text()).alias("text"))
-    texts = stages.store(join_large(distinct_texts, candidates, ["digest"]).select("node", "text"))
+    texts = stages.store(join_large(distinct_texts, candidates, ["digest"]).drop("digest"))
 
-    # A large group is cut up in two unrelated ways. Its blocks then overlap enough to unite a mass of near copies.
-    members, n_blocks = join_counted(members, groups, ["leader"]), F.col("n_blocks")
-    second_cut = F.when(n_blocks > 1, n_blocks + _block_among(n_blocks, cut=1))
-    meeting = F.explode(F.array_compact(F.array(_block_among(n_blocks), second_cut))).alias("meeting")
-    seats = join_large(members, texts, ["node"]).select(F.col("node").alias("label"), "leader", meeting, "text")
+    members, n_blocks = join_large(join_counted(members, groups, ["leader"]), texts, ["node"]), F.col("n_blocks")
+    hubs = _copies(join_large(groups.withColumnRenamed("hub", "node"), texts, ["node"]), n_blocks, "meeting")
+    others = members.where("node != hub").withColumn("meeting", _block_among(n_blocks))
+    seats = others.unionByName(hubs, allowMissingColumns=True).withColumnRenamed("node", "label")
     roots = links_to_roots(_verified_links(seats, settings))
     if groups.where("n_blocks > 1").isEmpty():
         return roots
 
-    unsettled = _in_mixed_groups(stages.store(_labelled(members.where("n_blocks > 1"), roots)), stages)
-    if unsettled.isEmpty() or (hopeful := _hopeful_outsiders(unsettled, texts, settings, stages)).isEmpty():
+    level = F.floor(F.log(_LEVEL_RATIO, F.greatest("size", F.lit(1.0))))
+    split = stages.store(_labelled(members.where("n_blocks > 1"), roots).withColumn("level", level).drop("text"))
+    questions = _open_questions(split, texts, settings, stages)
+    if questions.isEmpty():
         return roots
-    sizes = [F.max("n_members").alias("n_rows"), F.ceil(F.sum("load")).alias("n_outside")]
-    open_groups = stages.store(hopeful.groupBy("leader").agg(*sizes))
-    remaining = join_counted(unsettled.where("label = largest").unionByName(hopeful), open_groups, ["leader"])
-    links = stages.store(_verified_links(_seats_across_blocks(join_large(remaining, texts, ["node"])), settings))
-    return roots if links.isEmpty() else links_to_roots(roots.union(links))
-
-
-def _in_mixed_groups(members: DataFrame, stages: Stages) -> DataFrame:
-    """The members of groups with several classes, with the ``largest`` class and the blocks that this fills."""
-    classes = members.groupBy("leader", "label").agg(F.count("*").alias("n"), F.sum("load").alias("load"))
-    groups = classes.groupBy("leader").agg(
-        F.count("*").alias("n_classes"),
-        F.sum("n").alias("n_members"),
-        F.max_by("label", "load").alias("largest"),
-        F.ceil(F.max("load")).alias("n_inside"),
+    return links_to_roots(roots.union(_verified_links(_seats_across_blocks(questions, split, texts, stages), settings)))
+
+
+def _group_members(nodes: DataFrame, stages: Stages) -> DataFrame:
+    """Each node under the ``leader`` of each of its buckets. A typical text has the most ``company`` in those."""
+    cells = nodes.select("node", "load", F.explode("bands").alias("bucket"))
+    buckets = stages.store(
+        cells.groupBy("bucket").agg(F.count("*").alias("n_rows"), F.min("node").alias("leader")).where("n_rows > 1")
+    )
+    return stages.store(
+        join_counted(cells, buckets.withColumn("company", F.col("n_rows")), ["bucket"])
+        .groupBy("node", "load")
+        .agg(F.sum("company").alias("company"), F.collect_set("leader").alias("leader"))
+        .withColumn("leader", F.explode("leader"))
     )
-    mixed = stages.store(groups.where("n_classes > 1").withColumn("n_rows", F.col("n_members")))
-    return stages.store(join_counted(members, mixed, ["leader"]))
 
 
-def _hopeful_outsiders(members: DataFrame, texts: DataFrame, settings: NearDuplicates, stages: Stages) -> DataFrame:
-    """The members outside their group's largest class that could still have a near duplicate in another class.
+def _open_questions(members: DataFrame, texts: DataFrame, settings: NearDuplicates, stages: Stages) -> DataFrame:
+    """Each member outside the class of its group's hub, with each ``level`` on which it may yet have a near duplicate.
 
-    That takes as much of a text's weight as the threshold on shingles which another class has too. So texts that
-    merely share a passage are ruled out at linear cost, however many they are.
+    Let s be the share of its weight w that lies on shingles which another class has too. No text of another class
+    is more similar to it than s, which rules out texts that merely share a passage. And its near duplicates have
+    sizes of at most w (s (2 + spare odds) - 1), which rules out copies with a few edits too many.
     """
-    nodes = members.groupBy("node").agg(F.expr("min(label) AS label"), F.expr("any(label != largest) AS is_asked"))
+    levels = members.groupBy("leader", "level").agg(
+        F.count("*").alias("n_members"),
+        F.sum("load").alias("load"),
+        F.min("size").alias("smallest"),
+        F.expr("max(IF(node = hub, label, NULL)) AS hub_label"),
+    )
+    groups = stages.store(
+        levels.groupBy("leader").agg(
+            F.sum("n_members").alias("n_rows"),
+            F.max("hub_label").alias("hub_label"),
+            F.expr("collect_list(struct(level, smallest, n_members, ceil(load) AS n_level_blocks)) AS levels"),
+        )
+    )
+    outsiders = stages.store(join_counted(members.drop("level"), groups, ["leader"]).where("label != hub_label"))
+    if outsiders.isEmpty():
+        return outsiders
+
+    roles = members.selectExpr("node", "label", "false AS asks").union(outsiders.selectExpr("node", "label", "true"))
+    nodes = roles.groupBy("node").agg(F.min("label").alias("label"), F.max("asks").alias("is_asked"))
     (n_blocks,) = members.agg(F.ceil(F.sum("load"))).first()
     shares = shared_weights(join_large(texts, nodes, ["node"]), settings.shingle_words, n_ranges=n_blocks)
-    hopeful = shares.where(F.col("share") >= settings.threshold - _TOLERANCE)
-    return stages.store(join_large(members.where("label != largest"), hopeful, ["node"], "semi"))
+    largest = F.col("weight") * (F.col("share") * (2 + settings.spare_odds) - 1)
+    return stages.store(
+        join_large(outsiders, shares.where(F.col("share") >= settings.lowest_similarity), ["node"]).select(
+            "leader", "node", "label", "load", F.inline(F.filter("levels", lambda level: level["smallest"] <= largest))
+        )
+    )
+
+
+def _seats_across_blocks(questions: DataFrame, members: DataFrame, texts: DataFrame, stages: Stages) -> DataFrame:
+    """Let each block of the members that ask about a level meet each block of those that are on it."""
+    level, member = ["leader", "level"], ["node", "label", "load"]
+    asked = questions.groupBy(*level, "n_level_blocks").agg(
+        (F.count("*") + F.max("n_members")).alias("n_rows"), F.ceil(F.sum("load")).alias("n_asking_blocks")
+    )
+    sides = questions.selectExpr(*level, *member, "true AS asks").union(members.selectExpr(*level, *member, "false"))
+    seated = join_large(join_counted(sides, stages.store(asked), level), texts, ["node"])
+    seated = seated.withColumn("own", _block_among(F.expr("IF(asks, n_asking_blocks, n_level_blocks)")))
+    copied = _copies(seated, F.expr("IF(asks, n_level_blocks, n_asking_blocks)"), "other")
+    return copied.withColumn("meeting", F.expr("IF(asks, xxhash64(level, own, other), xxhash64(level, other, own))"))
 
 
-def _seats_across_blocks(members: DataFrame) -> DataFrame:
-    """Let each block outside a group's largest class meet all of its blocks. The former are numbered first."""
-    is_inside, n_inside, n_outside = F.col("label") == F.col("largest"), F.col("n_inside"), F.col("n_outside")
-    block = F.when(is_inside, n_outside + _block_among(n_inside)).otherwise(_block_among(n_outside))
-    last = F.when(is_inside, n_outside).otherwise(n_outside + n_inside) - 1
+def _copies(rows: DataFrame, count: Column, number: str) -> DataFrame:
+    """Each row so many times, with a column that numbers its copies from 0."""
     return (
-        members.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_ROW))))
-        .repartition(shuffle_partitions(members.sparkSession), "node", "first")
-        .withColumn("other", F.explode(F.sequence("first", F.least(F.col("first") + _COPIES_PER_ROW - 1, last))))
-        .withColumn("meeting", F.greatest(block, "other") * n_outside + F.least(block, "other"))
-        .select("label", "leader", "meeting", "text")
+        rows.withColumn("first", F.explode(F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_ROW))))
+        .repartition(shuffle_partitions(rows.sparkSession), "node", "first")
+        .withColumn(number, F.explode(F.sequence("first", F.least(F.col("first") + _COPIES_PER_ROW, count) - 1)))
     )
 
 
 def _verified_links(seats: DataFrame, settings: NearDuplicates) -> DataFrame:
     """Bring the texts of each ``meeting`` within a group together, and link the labels of those that are similar."""
-    return map_groups(seats, ["leader", "meeting"], partial(_link, settings=settings), "node long, root long")
+    meeting = ["leader", "meeting"]
+    link = partial(_link, settings=settings)
+    return map_groups(seats.select(*meeting, "label", "text"), meeting, link, "node long, root long")
 
 
 def _labelled(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return join_large(nodes, roots, ["node"], "left").withColumn("label", F.coalesce("root", "node")).drop("root")
 
 
-def _block_among(n_blocks: Column, cut: int = 0) -> Column:
-    return F.pmod(F.xxhash64("leader", "node", F.lit(cut)), n_blocks)
+def _block_among(n_blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("leader", "node"), n_blocks)
 
 
-def _bands(texts: pa.Array, settings: NearDuplicates) -> pa.Array:
-    signatures = ShingleSets.of(texts, settings.shingle_words).signatures(settings.n_bands * settings.band_size)
-    keys = band_keys(signatures, settings.n_bands)
-    return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, settings.n_bands), keys.ravel())
+def _sketch(texts: pa.Array, settings: NearDuplicates) -> pa.Array:
+    """A text's ``size`` is its number of shingles, less a part of the weight that repeats add to them."""
+    sets = ShingleSets.of(texts, settings.shingle_words)
+    keys = band_keys(sets.signatures(settings.n_bands * settings.band_size), settings.n_bands)
+    bands = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, settings.n_bands), keys.ravel())
+    counts = np.diff(sets.offsets)
+    sizes = counts - settings.spare_odds * (sets.totals - counts)
+    return pa.StructArray.from_arrays([bands, sets.totals, sizes], ["bands", "weight", "size"])
 
 
 def _link(chunk: pa.RecordBatch, meetings: np.ndarray, settings: NearDuplicates) -> pa.RecordBatch:
     sets, labels = ShingleSets.of(chunk["text"], settings.shingle_words), chunk["label"].to_numpy()
-    threshold = settings.threshold - _TOLERANCE
-    merged = np.concatenate([_merge_similar(sets.part(a, b), labels[a:b], threshold) for a, b in pairwise(meetings)])
+    merged = np.concatenate([_merge_similar(sets.part(a, b), labels[a:b], settings) for a, b in pairwise(meetings)])
     return pa.record_batch({"node": labels, "root": merged}).filter(labels != merged)
 
 
-def _merge_similar(sets: ShingleSets, labels: np.ndarray, threshold: float) -> np.ndarray:
+def _merge_similar(sets: ShingleSets, labels: np.ndarray, settings: NearDuplicates) -> np.ndarray:
     """Give connected texts their smallest label. Texts that are connected already are not compared."""
-    labels, odds, spare_odds = labels.copy(), sets.private_odds(), 1 / threshold - 1
+    labels, odds = labels.copy(), sets.private_odds()
     # The most typical texts go first, as they connect the most.
     order = np.argsort(odds, kind="stable")
-    order = order[odds[order] <= spare_odds]
+    order = order[odds[order] <= settings.spare_odds]
     for done, text in enumerate(order[:-1], 1):
         others = order[done:]
-        others = others[(labels[others] != labels[text]) & (odds[others] + odds[text] <= spare_odds)]
+        others = others[(labels[others] != labels[text]) & (odds[others] + odds[text] <= settings.spare_odds)]
         if len(others):
-            joined = np.append(labels[others[sets.similarities(text, others) >= threshold]], labels[text])
+            similar = others[sets.similarities(text, others) >= settings.lowest_similarity]
+            joined = np.append(labels[similar], labels[text])
             labels[np.isin(labels, joined)] = joined.min()
     return labels

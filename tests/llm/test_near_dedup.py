@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from feedweir.llm import near_dedup
 from feedweir.llm.hashing import GOLDEN, mix
 from feedweir.llm.near_dedup import NearDuplicates, drop_near_duplicates, find_near_duplicates
 from feedweir.llm.probminhash import ShingleSets
@@ -104,12 +105,16 @@ def test_no_link_is_lost_between_the_blocks_of_a_large_group(spark):
     assert_same_rows(results_of(find_near_duplicates(corpus_frame(spark, rows), crowded), *RESULTS), brute_force(rows))
 
 
-def test_a_mass_of_near_copies_unites_while_texts_that_share_a_passage_stay_apart(spark):
-    original, passage = words(0, 200), words(1, 60)
-    copies = [(n, " ".join([*original[: n % 200], f"edit{n}", *original[n % 200 :]])) for n in range(1500)]
-    others = [(n, " ".join(passage + words(n, 25))) for n in range(1500, 3000)]
-    found = results_of(find_near_duplicates(corpus_frame(spark, copies + others)), "doc_id", "class_id")
-    assert_same_rows(found, [(n, 0 if n < 1500 else n) for n in range(3000)])
+def test_masses_of_copies_and_of_texts_that_share_a_passage_need_no_blocks_to_meet(spark, monkeypatch):
+    # Each replaced word costs five of the 196 shingles, so copies with up to four are near duplicates of the original.
+    def copy(n):
+        places = random.Random(n).sample(range(5, 195, 5), n % 8)
+        return " ".join(f"edit{n}" if place in places else word for place, word in enumerate(words(0, 200)))
+
+    rows = [(n, copy(n)) for n in range(1500)] + [(n, " ".join(words(1, 60) + words(n, 25))) for n in range(1500, 3000)]
+    monkeypatch.delattr(near_dedup, "_seats_across_blocks")
+    found = results_of(find_near_duplicates(corpus_frame(spark, rows)), "doc_id", "class_id")
+    assert_same_rows(found, [(n, 0 if n < 1500 and n % 8 <= 4 else n) for n in range(3000)])
 
 
 def test_one_row_of_each_class_stays(docs, rows):
