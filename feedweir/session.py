@@ -19,6 +19,8 @@ SETTINGS = {
     # A stored reading takes about two bytes, so a split of the default size would hold 60 million.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.session.timeZone": "UTC",
+    # Listing a folder per year directly is quicker than starting a job with a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.ui.enabled": "false",
 }
 
