@@ -126,11 +126,7 @@ def band_keys(signatures: np.ndarray, n_bands: int) -> np.ndarray:
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = ragged.flat_bytes(pc.utf8_lower(texts))
-    is_solid = _IS_SOLID.take(data)
-    continues = np.zeros(len(data) + 1, bool)
-    continues[1:-1] = is_solid[:-1] & is_solid[1:]
-    continues[offsets] = False
-    starts, ends = np.flatnonzero(is_solid & ~continues[:-1]), np.flatnonzero(is_solid & ~continues[1:]) + 1
+    starts, ends = ragged.true_runs(_IS_SOLID.take(data), offsets)
     hashes = (ends - starts).view(np.uint64)
     for words in ragged.bounded_slices(np.append(starts, len(data)), _HASH_STEP_BYTES):
         first, last = starts[words.start], ends[words.stop - 1]

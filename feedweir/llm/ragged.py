@@ -32,6 +32,14 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(borders)
 
 
+def true_runs(flags: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of true flags within each row."""
+    continues = np.zeros(len(flags) + 1, bool)
+    continues[1:-1] = flags[:-1] & flags[1:]
+    continues[offsets] = False
+    return np.flatnonzero(flags & ~continues[:-1]), np.flatnonzero(flags & ~continues[1:]) + 1
+
+
 def is_repeated(values: np.ndarray) -> np.ndarray:
     """Whether each value occurs more than once."""
     _, distinct, counts = np.unique(values, return_inverse=True, return_counts=True)

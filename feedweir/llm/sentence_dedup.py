@@ -2,47 +2,33 @@
 
 from __future__ import annotations
 
-from functools import partial
-from itertools import chain
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
-from feedweir.llm import corpus, ragged, spans
+from feedweir.llm import corpus, spans
 from feedweir.llm.batches import map_chunks
 from feedweir.llm.corpus import DOCUMENT
-from feedweir.llm.sentences import sentence_ends
+from feedweir.llm.sentence_spans import HASHED_SPANS, SentenceSpans
 from feedweir.operators.skew import join_large
 from feedweir.workspace import Stages, materialize
 
 _HASH = ["high", "low"]
-_OCCURRENCES = "id long, tag long, start int, end int, high long, low long"
-
-_IS_WHITE = ragged.byte_class(corpus.WHITE_SPACE)
 
 
-def remove_repeated_sentences(docs: DataFrame, min_sentences: int = 2, min_bytes: int = 100) -> DataFrame:
-    """Cut out every sentence that lies in a span which occurred before, in any document including its own.
+def remove_repeated_sentences(docs: DataFrame, settings: SentenceSpans = SentenceSpans()) -> DataFrame:
+    """Cut out every span of sentences that occurred before, in any document including its own.
 
-    A span starts at each sentence and takes ``min_sentences`` of them, or as many more as it needs to hold
-    ``min_bytes`` bytes besides white space, so that "Yes. No. Maybe." is no passage. Spans are equal if they
-    differ only in white space and the case of A-Z. The first is the one with the smallest ``doc_id`` and offset.
+    Spans are equal if they differ only in white space and the case of A-Z. The first is the one with the smallest
+    ``doc_id`` and offset.
 
     ``text`` becomes what is left, and ``removed_spans`` lists the byte ranges of the old text that went. A line
     break at the end of such a range stays. A null text stays null. Rows that agree in id and text count as one
     document and get the same result; different texts under one id are ordered by their hashes.
     """
-    if min_sentences < 1:
-        raise ValueError("a span needs at least one sentence")
     texts = docs.select(*corpus.document_key(), corpus.whole_text().alias("text"))
-    hash_spans = partial(_hash_spans, min_sentences=min_sentences, min_bytes=min_bytes)
     place = F.struct(*DOCUMENT, "start")
     with Stages() as stages:
-        occurrences = stages.store(map_chunks(texts, hash_spans, _OCCURRENCES))
+        occurrences = stages.store(map_chunks(texts, settings.hashed, HASHED_SPANS))
         repeated = stages.store(
             occurrences.groupBy(*_HASH)
             .agg(F.count("*").alias("n_rows"), F.min(place).alias("first"))
@@ -58,37 +44,3 @@ def remove_repeated_sentences(docs: DataFrame, min_sentences: int = 2, min_bytes
     runs = spans.or_none(F.col("runs"))
     text = F.array_join(spans.remaining_parts(corpus.wrapped_text(), runs), "")
     return corpus.unwrap(joined, {"text": text, "removed_spans": runs})
-
-
-def _hash_spans(chunk: pa.RecordBatch, min_sentences: int, min_bytes: int) -> pa.RecordBatch:
-    """One row per span, with its byte range and a hash of 128 bits."""
-    data, offsets = ragged.flat_bytes(pc.ascii_lower(chunk["text"]))
-    found = [sentence_ends(text) for text in chunk["text"].cast(pa.binary()).to_pylist()]
-    rows = ragged.owners(ragged.offsets_of([len(ends) for ends in found]))
-    borders = np.append(0, np.fromiter(chain.from_iterable(found), np.int64) + offsets[rows])
-
-    # Spans are measured and hashed in a copy of the texts without white space, where blank lines take no room.
-    is_white = _IS_WHITE[data]
-    solid = data[~is_white].tobytes()
-    solid_borders = borders - np.searchsorted(np.flatnonzero(is_white), borders)
-    sentences = np.flatnonzero(np.diff(solid_borders))
-    rows, solid_starts, solid_ends = rows[sentences], solid_borders[sentences], solid_borders[sentences + 1]
-
-    long_enough = np.searchsorted(solid_ends, solid_starts + min_bytes)
-    last = np.maximum(np.arange(len(sentences)) + min_sentences - 1, long_enough)
-    first = np.flatnonzero(last < np.searchsorted(rows, rows, "right"))
-    last, rows = last[first], rows[first]
-
-    digests = [xxh3_128_digest(solid[a:b]) for a, b in zip(solid_starts[first].tolist(), solid_ends[last].tolist())]
-    high, low = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T
-    starts, ends = borders[sentences[first]], borders[sentences[last] + 1]
-    ends -= data[ends - 1] == ord("\n")
-    return pa.record_batch(
-        {
-            **{name: chunk[name].take(rows) for name in DOCUMENT},
-            "start": (starts - offsets[rows]).astype(np.int32),
-            "end": (ends - offsets[rows]).astype(np.int32),
-            "high": high,
-            "low": low,
-        }
-    )

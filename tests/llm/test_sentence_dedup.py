@@ -1,30 +1,50 @@
 """Repeated runs of sentences go everywhere but where they occur first."""
 
+import re
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from feedweir.llm.queries import sentence_span_dedup
 from feedweir.llm.sentence_dedup import remove_repeated_sentences
+from feedweir.llm.sentence_spans import SentenceSpans
 from feedweir.llm.sentences import sentence_ends
 from tests.helpers import assert_same_rows
-from tests.llm.corpora import corpus_frame, rank, results_of, runs_of
+from tests.llm.corpora import corpus_frame, rank, results_of, runs_of, words
 
 
-def brute_force(rows, min_sentences=2, min_bytes=100):
+def spans_of(data):
+    sentences = [(a, b) for a, b in pairwise([0, *sentence_ends(data)]) if data[a:b].strip()]
+    by_sentence = [[word.span() for word in re.compile(rb"\S+").finditer(data, a, b)] for a, b in sentences]
+    all_words, opening = [word for sentence in by_sentence for word in sentence], 0
+    lengths = [end - start for start, end in all_words]
+    for first, (start, _) in enumerate(sentences):
+        closing = opening + len(by_sentence[first])
+        windows = [range(n, n + 19) for n in range(opening + 1, closing - 18)]
+        excerpts = {opening, *(max(window, key=lengths.__getitem__) for window in windows)}
+        for last in range(first + 1, len(sentences)):
+            span = data[start : sentences[last][1]].removesuffix(b"\n")
+            if len(b"".join(span.split())) >= 100:
+                yield start, start + len(span)
+                if sum(map(len, by_sentence[first : last + 1])) <= 32:
+                    excerpts.remove(opening)
+                break
+        yield from ((all_words[n][0], all_words[n + 31][1]) for n in excerpts if n + 32 <= len(all_words))
+        opening = closing
+
+
+def brute_force(rows):
     seen, cleaned = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: rank(row[0])):
         data = (text or "").encode()
-        sentences = [(a, b) for a, b in pairwise([0, *sentence_ends(data)]) if data[a:b].strip()]
         goes = [False] * len(data)
-        for first, (start, _) in enumerate(sentences):
-            for last in range(first + min_sentences - 1, len(sentences)):
-                span = data[start : sentences[last][1]].removesuffix(b"\n")
-                if len(key := b"".join(span.lower().split())) >= min_bytes:
-                    if key in seen:
-                        goes[start : start + len(span)] = [True] * len(span)
-                    seen.add(key)
-                    break
+        for start, end in sorted(spans_of(data)):
+            if (key := b"".join(data[start:end].lower().split())) in seen:
+                goes[start:end] = [True] * (end - start)
+            seen.add(key)
         kept = bytes(byte for byte, gone in zip(data, goes) if not gone).decode()
         cleaned[doc_id, text] = (doc_id, text and kept, runs_of(goes))
     return [cleaned[row] for row in rows]
@@ -45,14 +65,44 @@ def test_a_later_span_goes_despite_case_and_spacing_but_shorter_runs_stay(spark)
         (1, "Alpha one. Beta two. Gamma three. A. B. C."),
         (3, "Alpha one. Beta two. Delta four. A. B. C."),
     ]
-    cleaned = remove_repeated_sentences(corpus_frame(spark, rows), min_sentences=3, min_bytes=20)
+    cleaned = remove_repeated_sentences(corpus_frame(spark, rows), SentenceSpans(min_sentences=3, min_bytes=20))
     assert sorted(results_of(cleaned, "doc_id", "text")) == [rows[1], (2, "Mine. \nAlso mine."), rows[2]]
 
 
+@settings(max_examples=500, deadline=None, derandomize=True)
+@given(st.randoms(use_true_random=True), st.sampled_from([0, 0.02, 0.08, 0.5]), st.integers(1, 12))
+def test_any_copy_of_over_fifty_words_shares_a_span_with_its_original(chance, stop_share, longest_word):
+    def stretch(n_words):
+        gaps = chance.choices([" ", ". ", "\n"], [1, stop_share, stop_share / 3], k=n_words)
+        return "".join("".join(chance.choices("abcdefg", k=chance.randint(1, longest_word))) + gap for gap in gaps)
+
+    passage = stretch(51).rstrip()
+    texts = [f"{stretch(chance.randint(0, 40))}{passage}{gap}{stretch(chance.randint(0, 40))}" for gap in " \n"]
+    found = SentenceSpans().hashed(pa.record_batch({"id": [0, 1], "tag": [0, 0], "text": texts})).to_pylist()
+    assert set.intersection(*({span["high"] for span in found if span["id"] == n} for n in (0, 1)))
+
+
+def test_a_passage_within_one_sentence_goes_unless_sentences_are_to_stay_whole(spark):
+    passage = " ".join(words(0, 80))
+    rows = [(1, f"One says that {passage} and so on."), (2, f"Another quotes {passage} as well.")]
+    docs = corpus_frame(spark, rows)
+    cleaned = dict(results_of(remove_repeated_sentences(docs), "doc_id", "text"))
+    assert cleaned[1] == rows[0][1]
+    assert re.fullmatch(r"Another quotes( +\w+){0,37} +as well\.", cleaned[2])
+    whole = remove_repeated_sentences(docs, SentenceSpans(passage_words=None))
+    assert sorted(results_of(whole, "doc_id", "text")) == rows
+
+
+@pytest.mark.parametrize("wrong", [{"min_sentences": 0}, {"excerpt_words": 0}, {"passage_words": 32}])
+def test_spans_that_cannot_be_formed_are_refused(wrong):
+    with pytest.raises(ValueError):
+        SentenceSpans(**wrong)
+
+
 def test_odd_rows_match_brute_force(docs, rows):
     expected = brute_force(rows)
     assert_same_rows(results_of(remove_repeated_sentences(docs), "doc_id", "text", "removed_spans"), expected)
-    assert {doc_id for doc_id, _, removed in expected if removed} == {2, 3, 5, 6, 2**40}
+    assert {doc_id for doc_id, _, removed in expected if removed} == {2, 3, 5, 6, 18, 2**40}
 
 
 def test_an_empty_corpus_stays_empty(no_docs):
