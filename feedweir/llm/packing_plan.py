@@ -104,17 +104,21 @@ def _class_sizes(histogram: np.ndarray, n_classes: int) -> np.ndarray:
     return np.union1d([0], lengths)
 
 
-def _tight_patterns(sizes: np.ndarray, capacity: int, max_pieces: int) -> tuple[np.ndarray, np.ndarray]:
-    """All ways to fill a sequence with some pieces of one class and up to two more: their classes and counts."""
+def _patterns(sizes: np.ndarray, capacity: int, max_pieces: int) -> tuple[np.ndarray, np.ndarray]:
+    """All ways to fill a sequence with some pieces of one class and up to two more: their classes and counts.
+
+    A piece of over half the capacity needs a sequence of its own in any case, so its patterns may leave any room.
+    Otherwise the fit would spend its only partners on sequences of their own.
+    """
     found = []
     for copies in range(1, max(max_pieces - 2, 1) + 1):
         room = capacity - copies * sizes[:, None] - sizes
         repeated, second = np.nonzero((room >= 0) & (sizes[:, None] > 0))
         room = room[repeated, second]
         third = np.searchsorted(sizes, room, "right") - 1
-        is_tight = (room - sizes[third] <= _PATTERN_SLACK * capacity) & (third <= second)
+        is_useful = (room - sizes[third] <= _PATTERN_SLACK * capacity) | (2 * sizes[repeated] > capacity)
         columns = [repeated, second, third, np.full(len(room), copies), second > 0, third > 0]
-        found.append(np.stack(columns)[:, is_tight])
+        found.append(np.stack(columns)[:, is_useful & (third <= second)])
     classes, counts = np.split(np.ascontiguousarray(np.concatenate(found, axis=1)), 2)
     return classes, counts
 
@@ -123,7 +127,7 @@ def _fit_patterns(
     sizes: np.ndarray, n_pieces: np.ndarray, capacity: int, max_pieces: int
 ) -> list[tuple[np.ndarray, float]]:
     """The pieces per class of each pattern in use, with its fitted number of repeats; the most used comes first."""
-    classes, counts = _tight_patterns(sizes, capacity, max_pieces)
+    classes, counts = _patterns(sizes, capacity, max_pieces)
     # A short piece that is left over finds room more easily than a long one.
     weights = np.sqrt(sizes / capacity)
     repeats = nonnegative_least_squares(classes, counts * weights[classes], n_pieces * weights)

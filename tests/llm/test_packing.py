@@ -70,6 +70,12 @@ def test_patterns_find_the_optimum_that_longest_first_misses():
     assert plan.n_sequences == plan.n_patterned == 900
 
 
+@pytest.mark.parametrize("n_short, fewest", [(300, 300), (600, 400)])
+def test_long_pieces_keep_partners_that_would_fill_sequences_of_their_own(n_short, fewest):
+    plan = plan_packing(np.bincount([55, 33], [300, n_short], 100).astype(int))
+    assert plan.n_sequences == plan.n_patterned == fewest
+
+
 @pytest.mark.parametrize("typical, min_patterned", [(15, 0), (250, 0.9), (700, 0.9)])
 def test_skewed_lengths_waste_under_one_percent(typical, min_patterned):
     lengths = np.random.default_rng(0).lognormal(np.log(typical), 1, 200_000).astype(int) % 4096 + 1
