@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from enum import IntEnum
+from functools import partial
 from typing import NamedTuple
 
-from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
+from tokenizers import AddedToken, Regex, Tokenizer, models, normalizers, pre_tokenizers
+
+from feedweir.llm.character_map import CharacterMap
+from feedweir.llm.tokenizing import library_ids
 
 # What stands for a blank within pieces.
 METASPACE = "▁"
@@ -86,13 +90,26 @@ class PieceModel:
         joins_words = any(METASPACE in piece.text.lstrip(METASPACE) for piece in self.pieces)
         return self.dummy_prefix and not (self.character_map or self.squeeze_blanks or joins_words)
 
-    def tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer(self._unigram() if self.is_unigram else self._bpe())
-        tokenizer.normalizer = self._normalizer()
-        if whole := [piece.text for piece in self.pieces if piece.kind == Kind.USER_DEFINED]:
-            escaped = ("".join(rf"\x{{{ord(c):x}}}" for c in text) for text in sorted(whole, key=len, reverse=True))
-            tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex("|".join(escaped)), "isolated")
-        return tokenizer
+    def encoder(self) -> Callable[[list[str]], list[list[int]]]:
+        """A function that gives the ids of a batch of texts."""
+        tokenizer, normalizer = Tokenizer(self._unigram() if self.is_unigram else self._bpe()), self._normalizer()
+        if self.is_unigram and self.byte_fallback:
+            # The library would take "<0x41>" in a text for the piece of that byte.
+            tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex("<(?=0x[0-9A-F]{2}>)"), "merged_with_previous")
+        whole = [piece.text for piece in self.pieces if piece.kind == Kind.USER_DEFINED]
+        if not whole and not self.character_map:
+            tokenizer.normalizer = normalizer
+            return partial(library_ids, tokenizer)
+
+        # Texts are normalised beforehand, as the library would put a prefix on each stretch between added tokens.
+        tokenizer.add_tokens([AddedToken(text, normalized=False) for text in whole])
+        characters = CharacterMap(self.character_map, whole) if self.character_map else None
+        lone_prefix = METASPACE if self.dummy_prefix and not self.squeeze_blanks else ""
+
+        def normalized(text: str) -> str:
+            return text and (normalizer.normalize_str(characters.apply(text) if characters else text) or lone_prefix)
+
+        return lambda texts: library_ids(tokenizer, list(map(normalized, texts)))
 
     def surface(self, piece: Piece) -> bytes:
         """The bytes that a piece stands for in a text."""
@@ -106,7 +123,7 @@ class PieceModel:
         return piece.text.replace(METASPACE, " ").encode()
 
     def _normalizer(self) -> normalizers.Normalizer:
-        steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
+        steps = []
         if self.squeeze_blanks:
             steps.append(normalizers.Replace(Regex(" {2,}"), " "))
             steps.append(normalizers.Replace(Regex(rf"\A |[ {METASPACE}]+\z"), ""))

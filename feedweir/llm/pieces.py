@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from feedweir.llm import corpus, ragged
 from feedweir.llm.batches import ModelFile, map_column
 from feedweir.llm.piece_model import METASPACE, Kind, PieceModel
-from feedweir.llm.tokenizing import TOKENIZER_CHUNK_BYTES, WordCache, library_ids, use_task_cores
+from feedweir.llm.tokenizing import TOKENIZER_CHUNK_BYTES, WordCache, use_task_cores
 
 _ENCODED = pa.struct({"ids": pa.list_(pa.int32()), "has_parity": pa.bool_()})
 _RESULTS = ["ids", "has_parity", "is_lossless"]
@@ -62,7 +62,7 @@ class PieceEncoder:
     def __init__(self, serialized: bytes) -> None:
         use_task_cores()
         model = PieceModel.parse(serialized)
-        self._is_wordwise, self._tokenizer = model.is_wordwise, model.tokenizer()
+        self._is_wordwise, self._rebuilt = model.is_wordwise, model.encoder()
         self._original = SentencePieceProcessor(model_proto=serialized)
         self._decoder = PieceDecoder(model)
         self._encode = WordCache(self._encode_twice)
@@ -83,7 +83,7 @@ class PieceEncoder:
 
     def _encode_twice(self, words: pa.Array) -> pa.Array:
         texts = words.to_pylist()
-        pairs = zip(library_ids(self._tokenizer, texts), self._original.encode(texts, num_threads=1))
+        pairs = zip(self._rebuilt(texts), self._original.encode(texts, num_threads=1))
         return pa.array([(ids, ids == expected) for ids, expected in pairs], _ENCODED)
 
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from feedweir.llm.piece_model import Kind, PieceModel
 from feedweir.llm.pieces import PieceDecoder, PieceEncoder, decode_pieces, encode_pieces
@@ -19,42 +19,58 @@ from tests.llm.corpora import results_of
 
 MODEL = "piece_bpe_32k.model"
 FRAGMENTS = [*"abc .\n\t1é\u0301▁日😀\x00", "  ", " " * 17, "the", "ab", "<s>", "</s>", "<unk>"]
+FRAGMENTS += [*"ａｂ①ﬁ…ｶﾞ\x01\u00a0\u200d\u3000", "\r\n", "\u1100\u1161\u11a8", "<mask>", "<m", "<0x41>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join) | st.text(max_size=8), min_size=1)
 
+MADE_UP_MODELS = {
+    "unigram with bytes": {"byte_fallback": True},
+    "squeezing unigram": {"squeeze_blanks": True},
+    "unigram with NFKC": {"byte_fallback": True, "squeeze_blanks": True, "rules": "nmt_nfkc", "whole": ["<mask>"]},
+    "case-folding unigram": {"byte_fallback": True, "rules": "nmt_nfkc_cf"},
+    "BPE with own pieces": {"model_type": 2, "byte_fallback": True, "whole": ["<m", "<mask>", "ca"]},
+    "BPE with pieces that NFKC would change": {"model_type": 2, "rules": "nmt_nfkc", "whole": ["ａｂ", "\n"]},
+}
+
+
+def varint(number: int) -> bytes:
+    return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + varint(number // 128)
+
 
 def message(**fields) -> bytes:
-    """A protobuf message from fields named ``f<number>``, none of which is longer than 127 bytes."""
+    """A protobuf message from fields named ``f<number>``."""
     parts = []
     for name, value in fields.items():
         if isinstance(value, bytes):
-            wire_type, content = 2, bytes([len(value)]) + value
+            wire_type, content = 2, varint(len(value)) + value
         else:
-            wire_type, content = (5, struct.pack("<f", value)) if isinstance(value, float) else (0, bytes([value]))
-        key = int(name[1:]) * 8 + wire_type
-        parts += [bytes([key]) if key < 128 else bytes([key % 128 + 128, key // 128]), content]
+            wire_type, content = (5, struct.pack("<f", value)) if isinstance(value, float) else (0, varint(value))
+        parts += [varint(int(name[1:]) * 8 + wire_type), content]
     return b"".join(parts)
 
 
-def made_up_unigram(byte_fallback: bool, squeeze_blanks: bool, model_type: int = 1) -> bytes:
+def made_up_model(byte_fallback=False, squeeze_blanks=False, model_type=1, rules=None, whole=(), more=()) -> bytes:
     """A vocabulary written by hand, with scores that leave no ties."""
-    texts = ["▁", "a", "b", "c", "▁a", "ab", "bc", "▁the", "t", "h", "e", "abc", "é", "."]
+    texts = ["▁", "a", "b", "c", "▁a", "ab", "bc", "▁the", "t", "h", "e", "abc", "é", ".", *more]
     pieces = [("<unk>", 0.0, Kind.UNKNOWN), ("<s>", 0.0, Kind.CONTROL), ("</s>", 0.0, Kind.CONTROL)]
     pieces += [(text, -((n + 2) ** 0.53), Kind.NORMAL) for n, text in enumerate(texts)]
     pieces += [(f"<0x{byte:02X}>", 0.0, Kind.BYTE) for byte in range(256 * byte_fallback)]
+    pieces += [(text, 0.0, Kind.USER_DEFINED) for text in whole]
     entries = b"".join(message(f1=message(f1=text.encode(), f2=score, f3=kind)) for text, score, kind in pieces)
-    return entries + message(f2=message(f3=model_type, f35=byte_fallback), f3=message(f4=squeeze_blanks))
+    normalizer = SentencePieceNormalizer(rule_name=rules).serialized_normalizer_spec() if rules else b""
+    normalizer += message(f3=True, f4=squeeze_blanks, f5=True)
+    return entries + message(f2=message(f3=model_type, f35=byte_fallback), f3=normalizer)
 
 
 @cache
 def loaded(name):
-    variants = {"unigram with bytes": (True, False), "squeezing unigram": (False, True)}
-    content = made_up_unigram(*variants[name]) if name in variants else Path(tokenizer_path(name)).read_bytes()
+    content = Path(tokenizer_path(name)).read_bytes() if name == MODEL else made_up_model(**MADE_UP_MODELS[name])
     return PieceEncoder(content), PieceDecoder(PieceModel.parse(content)), SentencePieceProcessor(model_proto=content)
 
 
-@pytest.mark.parametrize("name", [MODEL, "unigram with bytes", "squeezing unigram"])
+@pytest.mark.parametrize("name", [MODEL, *MADE_UP_MODELS])
 @settings(max_examples=200, deadline=None, derandomize=True)
 @given(texts=TEXTS)
+@example(texts=["ａ\u0301", "ｶﾞ", "a\r\nb", "\x01", "a<mask> ca", "ａｂａ", "<0x41>"])
 def test_whole_texts_get_the_ids_of_the_library(name, texts):
     encoder, _, library = loaded(name)
     expected = [
@@ -64,7 +80,7 @@ def test_whole_texts_get_the_ids_of_the_library(name, texts):
     assert encoder.encode(pa.array(texts)).to_pylist() == expected
 
 
-@pytest.mark.parametrize("name", [MODEL, "unigram with bytes", "squeezing unigram"])
+@pytest.mark.parametrize("name", [MODEL, *MADE_UP_MODELS])
 @settings(max_examples=200, deadline=None, derandomize=True)
 @given(lists=st.lists(st.lists(st.integers(0, 8) | st.integers(0, 300) | st.just(28705), max_size=8), min_size=1))
 @example(lists=[[211, 1, 145], [211, 145]])
@@ -75,12 +91,12 @@ def test_any_ids_decode_as_in_the_library(name, lists):
 
 
 def test_a_difference_between_the_libraries_is_reported():
-    # Only the tokenizers library finds the name of a fallback byte in a text.
-    encoder, _, _ = loaded("unigram with bytes")
+    # The rebuilt tokenizer cuts the name of a fallback byte after its bracket, and so misses this piece.
+    encoder = PieceEncoder(made_up_model(byte_fallback=True, more=["<0"]))
     assert encoder.encode(pa.array(["a b", "a <0x41> b", "b"])).field("has_parity").to_pylist() == [True, False, True]
 
 
-@pytest.mark.parametrize("content", [b"", b"{not a model}", made_up_unigram(True, True)[:-3], made_up_unigram(0, 0, 3)])
+@pytest.mark.parametrize("content", [b"", b"{not a model}", made_up_model()[:-3], made_up_model(model_type=3)])
 def test_files_that_cannot_be_rebuilt_are_refused(content):
     with pytest.raises(ValueError):
         PieceModel.parse(content)
