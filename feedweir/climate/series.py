@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedweir.functions.dates import days_in_month
-from feedweir.operators.skew import MAX_GROUP_ROWS, heavy_keys, join_lookup
+from feedweir.operators.skew import MAX_GROUP_ROWS, reduce_by
 
 FIRST_YEAR, LAST_YEAR = 1900, 9999
 
@@ -39,18 +39,14 @@ def station_days(
 ) -> DataFrame:
     """Per ``id`` and real ``obs_date``: ``temp``, the mean of the distinct plausible values, and ``readings``.
 
-    Readings are shuffled once, by station, and that serves every later grouping, window and join
-    per station as well. A station with more than ``max_rows`` readings is first reduced to its
-    days by all tasks together, so no task ever receives its raw readings.
+    Readings are shuffled once, by station and into as many tasks as their number asks for. That serves every later
+    grouping, window and join per station as well. A station with more than ``max_rows`` readings is first reduced
+    to its days by all tasks together, so no task ever receives its raw readings.
     """
     kept = readings.where(F.col("id").isNotNull() & has_real_date() & has_plausible_value(*plausible)).selectExpr(
         "id", "make_date(year, month, day) AS obs_date", "double(value) AS temp", "1L AS readings"
     )
-    heavy = heavy_keys(readings, ["id"], max_rows)
-    if heavy is not None:
-        reduced = _merge_days(join_lookup(kept, heavy, ["id"], "semi"))
-        kept = join_lookup(kept, heavy, ["id"], "anti").union(reduced)
-    return _merge_days(kept.repartition("id"))
+    return reduce_by(kept, ["id"], _merge_days, readings, max_rows)
 
 
 def _merge_days(values: DataFrame) -> DataFrame:
