@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedweir.climate.neighbours import Neighbourhoods
-from feedweir.climate.series import station_months
+from feedweir.climate.series import by_station, station_months
 from feedweir.functions.arrays import array_mean, using
 from feedweir.operators.skew import join_lookup
 from feedweir.workspace import Stages, materialize
@@ -53,9 +53,10 @@ def find_shifts(
         stored = series = stages.store(_smoothed(_without_excursions(departures, min_shift, min_months)))
         settled = []
         while not settled or not series.isEmpty():
-            before, stored = stored, stages.store(_split_at_best_step(series, min_shift, min_months, min_score))
-            whole = stored.where("NOT was_split").groupBy("id", "part").agg(F.median("difference").alias("level"))
-            settled.append(stages.store(whole))
+            split = _split_at_best_step(by_station(series), min_shift, min_months, min_score)
+            before, stored = stored, stages.store(split)
+            whole = by_station(stored.where("NOT was_split"))
+            settled.append(stages.store(whole.groupBy("id", "part").agg(F.median("difference").alias("level"))))
             series = stored.where("was_split")
             stages.release(before)
         step = F.col("level") - F.lag("level").over(Window.partitionBy("id").orderBy("part"))

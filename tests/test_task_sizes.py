@@ -65,3 +65,9 @@ def shuffles_of(monkeypatch):
 )
 def test_station_days_get_as_many_tasks_as_their_readings_need(spark, network, shuffles_of, query):
     assert min(shuffles_of(query(spark, network))["id"]) >= TASKS
+
+
+def test_stored_days_and_months_are_brought_together_by_station(spark, network, shuffles_of):
+    shuffles = shuffles_of(stations.homogenize_series(spark, network))
+    assert [keys for keys in shuffles if keys.startswith("id")] == ["id"]
+    assert sum(tasks >= TASKS for tasks in shuffles["id"]) >= 2
