@@ -71,3 +71,8 @@ def test_stored_days_and_months_are_brought_together_by_station(spark, network,
     shuffles = shuffles_of(stations.homogenize_series(spark, network))
     assert [keys for keys in shuffles if keys.startswith("id")] == ["id"]
     assert sum(tasks >= TASKS for tasks in shuffles["id"]) >= 2
+
+
+def test_cells_and_blocks_get_as_many_tasks_as_their_days_need(spark, network, shuffles_of):
+    shuffles = shuffles_of(stations.neighbour_check(spark, network))
+    assert min(shuffles["cell, obs_date"][0], shuffles["home, obs_date"][0]) >= TASKS
