@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedweir import files
 from feedweir.climate.series import has_plausible_value, has_real_date, station_days
-from feedweir.operators.skew import join_large, join_lookup
+from feedweir.operators.skew import join_large, join_lookup, reduce_by, task_count
 from feedweir.workspace import materialize
 
 # The days around a reading that give it context.
@@ -77,15 +77,24 @@ def _fit(labelled: DataFrame) -> tuple[float, list[float]]:
     return model.intercept, model.coefficients.toArray().tolist()
 
 
-def _describe(reviews: DataFrame, readings: DataFrame) -> DataFrame:
+def _monthly_climate(readings: DataFrame) -> DataFrame:
+    """The ``median`` and the ``spread`` between the quartiles for each station and calendar month."""
+
+    def tally(values: DataFrame) -> DataFrame:
+        return values.groupBy("id", "month", "tenth").agg(F.sum("n").alias("n"))
+
     # Plausible values have 1,501 different tenths, which bounds what an exact percentile has to hold.
-    quartiles = F.expr("percentile(int(rint(value * 10)), array(0.25, 0.5, 0.75))").alias("tenths")
-    climate = materialize(
-        readings.where(has_plausible_value())
+    values = readings.where(has_plausible_value()).selectExpr("id", "month", "int(rint(value * 10)) AS tenth")
+    return (
+        reduce_by(values.withColumn("n", F.lit(1)), ["id"], tally, readings)
         .groupBy("id", "month")
-        .agg(quartiles)
+        .agg(F.expr("percentile(tenth, array(0.25, 0.5, 0.75), n)").alias("tenths"))
         .selectExpr("id", "month", "tenths[1] / 10 AS median", "(tenths[2] - tenths[0]) / 10 AS spread")
     )
+
+
+def _describe(reviews: DataFrame, readings: DataFrame) -> DataFrame:
+    climate, tasks = materialize(_monthly_climate(readings)), task_count(readings)
     reviewed = F.when(has_real_date(), F.make_date("year", "month", "day"))
     dated = reviews.withColumns({"reviewed": reviewed, "is_plausible": has_plausible_value()})
     shifts = ", ".join(map(str, _NEARBY_DAYS.values()))
@@ -95,8 +104,10 @@ def _describe(reviews: DataFrame, readings: DataFrame) -> DataFrame:
         .selectExpr("*", f"explode(array({shifts})) AS shift")
         .withColumn("obs_date", F.date_add("reviewed", "shift"))
     )
+    day = ["id", "obs_date"]
     nearby = materialize(
-        join_large(wanted, station_days(readings), ["id", "obs_date"])
+        join_large(wanted.repartition(tasks, *day), station_days(readings).repartition(tasks, *day), day)
+        .repartition(tasks, "id", "reviewed")
         .groupBy("id", "reviewed")
         .agg(*(F.expr(f"max(temp) FILTER (WHERE shift = {shift})").alias(name) for name, shift in _NEARBY_DAYS.items()))
     )

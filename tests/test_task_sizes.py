@@ -76,3 +76,9 @@ def test_stored_days_and_months_are_brought_together_by_station(spark, network,
 def test_cells_and_blocks_get_as_many_tasks_as_their_days_need(spark, network, shuffles_of):
     shuffles = shuffles_of(stations.neighbour_check(spark, network))
     assert min(shuffles["cell, obs_date"][0], shuffles["home, obs_date"][0]) >= TASKS
+
+
+def test_the_context_of_reviews_gets_as_many_tasks_as_the_readings_need(spark, network, shuffles_of):
+    shuffles = shuffles_of(stations.suspect_reading_classifier(spark, network))
+    assert "id, month" not in shuffles
+    assert min(*shuffles["id"], *shuffles["id, obs_date"]) >= TASKS
