@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from feedweir import files
 from feedweir.operators.skew import GroupSizes
-from feedweir.session import shuffle_partitions
 from feedweir.sinks.dataset import Dataset
 from feedweir.sinks.history import name_run
 from feedweir.sinks.journal import rewrite_once
@@ -24,8 +23,8 @@ def write_one_file_per_partition(rows: DataFrame, target: Dataset) -> None:
     One file means one task, which streams the whole partition. Where a partition may be heavy and
     the layout is free, use ``write_balanced_files``.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
-    target.writer(rows.repartition(tasks, *target.partition_by)).option("maxRecordsPerFile", 0).save(target.path)
+    sizes = GroupSizes.of(rows, target.partition_by)
+    target.write(sizes.deal_out(rows, max(sizes.total, 1)), maxRecordsPerFile=0)
     target.remember_columns(rows.sparkSession)
 
 
@@ -37,7 +36,7 @@ def write_balanced_files(rows: DataFrame, target: Dataset, min_files: int = 50,
     """
     sizes = GroupSizes.of(rows, target.partition_by)
     limit = max(1, min(math.ceil(sizes.total / min_files), max_rows))
-    target.writer(sizes.deal_out(rows, limit)).option("maxRecordsPerFile", limit).save(target.path)
+    target.write(sizes.deal_out(rows, limit), maxRecordsPerFile=limit)
     target.remember_columns(rows.sparkSession)
 
 

@@ -8,8 +8,10 @@ import pytest
 
 from feedweir import workspace
 from feedweir.operators import skew
+from feedweir.plans.compaction import write_one_file_per_partition
 from feedweir.queries import stations
-from tests.helpers import READINGS, frame, plan_of
+from feedweir.sinks.dataset import Dataset
+from tests.helpers import READINGS, assert_same_rows, data_files, frame, plan_of, rows_of
 
 NAMES = [f"s{n}" for n in range(6)]
 DATES = [date(2000, 1, 1) + timedelta(n) for n in range(400)]
@@ -82,3 +84,15 @@ def test_the_context_of_reviews_gets_as_many_tasks_as_the_readings_need(spark, n
     shuffles = shuffles_of(stations.suspect_reading_classifier(spark, network))
     assert "id, month" not in shuffles
     assert min(*shuffles["id"], *shuffles["id, obs_date"]) >= TASKS
+
+
+def test_large_years_are_compacted_by_tasks_of_their_own(spark, tmp_path):
+    rows = spark.range(3000).selectExpr("id AS value", "int(IF(id < 2400, 2000 + id % 12, 1900 + id % 40)) AS year")
+    target = Dataset(str(tmp_path), rows.schema, ("year",))
+    write_one_file_per_partition(rows, target)
+    years_by_task = defaultdict(list)
+    for path in data_files(tmp_path):
+        years_by_task[path.name.split("-")[1]].append(path.parent.name)
+    assert all([f"year={year}"] in years_by_task.values() for year in range(2000, 2012))
+    assert len(data_files(tmp_path)) == 52
+    assert_same_rows(target.read(spark), rows_of(rows))
