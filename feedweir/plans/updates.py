@@ -11,22 +11,24 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from feedweir import files
 from feedweir.operators.counters import Counters
 from feedweir.operators.route import route
 from feedweir.operators.skew import join_lookup
-from feedweir.operators.versions import ARRIVAL, last_arrivals
+from feedweir.operators.versions import ARRIVAL, merge_winners
 from feedweir.plans.output import Output, load_beside
 from feedweir.schemas import Feed
 from feedweir.sinks.dataset import Dataset
 from feedweir.sinks.history import name_run
 from feedweir.sinks.journal import append_once, journal_folder, replaced_by, rewrite_once
-from feedweir.workspace import materialize
 
 
 class MergeResult(NamedTuple):
-    """``merged`` holds the rows that the merge brought, and ``replaced`` its partitions as they were before."""
+    """``merged`` holds the rows that the merge brought, and ``replaced`` its partitions as they were before.
+
+    In ``merged``, ``_replaces`` tells whether a row took the place of stored ones.
+    """
 
     dataset: Dataset
     merged: Dataset
@@ -36,13 +38,10 @@ class MergeResult(NamedTuple):
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The whole dataset, with what this merge did to each row: 'inserted', 'updated' or 'kept'."""
-        files.make_folder(spark, self.replaced.path)
-        brought = self.merged.read(spark).select(*self.keys)
-        found = join_lookup(self.replaced.read(spark).select(*self.keys), brought, self.keys, "semi")
-        labelled = brought.withColumn("outcome", F.lit("inserted")).union(found.withColumn("outcome", F.lit("updated")))
-        outcomes = materialize(labelled.groupBy(*self.keys).agg(F.max("outcome").alias("outcome")))
-        rows = join_lookup(self.dataset.read(spark), outcomes, self.keys, "left").fillna({"outcome": "kept"})
-        return rows.select(*self.dataset.schema.names, "outcome")
+        brought = self.merged.read(spark).select(*self.keys, "_replaces")
+        outcome = F.expr("CASE WHEN _replaces THEN 'updated' WHEN NOT _replaces THEN 'inserted' ELSE 'kept' END")
+        rows = join_lookup(self.dataset.read(spark), brought, self.keys, "left")
+        return rows.select(*self.dataset.schema.names, outcome.alias("outcome"))
 
 
 def append_lines(lines: DataFrame, feed: Feed, output: Output, run_name: str | None = None) -> Counters:
@@ -77,13 +76,15 @@ def merge_lines(
     spark, dataset, run_name = lines.sparkSession, output.dataset(feed.record), name_run("merge", run_name)
     dataset.check_merge_keys(keys)
     whole = dataset.with_stored_columns(spark)
-    merged = Dataset(journal_folder(dataset, f"merged/{run_name}"), dataset.schema)
+    marked = StructType([*dataset.schema, StructField("_replaces", BooleanType())])
+    merged = Dataset(journal_folder(dataset, f"merged/{run_name}"), marked)
 
     def write(rows: DataFrame, target: Dataset) -> None:
-        merged.replace(last_arrivals(rows, keys))
-        winners = whole.with_defaults(merged.read(spark))
-        touched = whole.within_partitions_of(whole.read(spark), winners)
-        kept = join_lookup(touched, winners.select(*keys), keys, "anti")
+        touched = whole.within_partitions_of(whole.read(spark), rows)
+        merged.replace(merge_winners(rows, touched, keys))
+        brought = merged.read(spark)
+        winners = whole.with_defaults(brought)
+        kept = join_lookup(touched, brought.where("_replaces").select(*keys), keys, "anti")
         target.append(kept.unionByName(winners), sized_like=touched.union(winners))
 
     def store(rows: DataFrame) -> int:

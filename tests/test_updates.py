@@ -76,6 +76,14 @@ def test_merge_rewrites_only_touched_years_and_reports_its_own_outcomes(spark, f
     assert_same_rows(merged.read(spark), [*kept, (*corrected, "kept"), (*new, "updated")])
 
 
+def test_outcomes_are_read_without_another_pass_over_the_replaced_years(spark, feed, output, dataset):
+    merged = updates.merge_lines(lines_frame(spark, [reading(value=6), reading(day=11)]), feed, output, STATION_DAY)
+    (replaced,) = data_files(merged.replaced.path)
+    replaced.write_text("made unreadable for this test")
+    brought = [(STATION, 1971, 3, 9, 6.0, "updated"), (STATION, 1971, 3, 11, 4.5, "inserted")]
+    assert_same_rows(merged.read(spark), [*brought, *((*row, "kept") for row in STORED[2:])])
+
+
 def stop_merge(spark, feed, output, monkeypatch):
     """Stop a merge after it has taken the stored year away, and before the new one is in its place."""
 
