@@ -7,6 +7,7 @@ from datetime import date, timedelta
 import pytest
 
 from feedweir import workspace
+from feedweir.climate.neighbours import Neighbourhoods
 from feedweir.operators import skew
 from feedweir.plans.compaction import write_one_file_per_partition
 from feedweir.queries import stations
@@ -96,3 +97,9 @@ def test_large_years_are_compacted_by_tasks_of_their_own(spark, tmp_path):
     assert all([f"year={year}"] in years_by_task.values() for year in range(2000, 2012))
     assert len(data_files(tmp_path)) == 52
     assert_same_rows(target.read(spark), rows_of(rows))
+
+
+def test_block_medians_get_as_many_tasks_as_their_values_need(spark, network, shuffles_of):
+    neighbourhoods = Neighbourhoods.within(spark.read.parquet(f"{network}/stations.parquet"), 75)
+    compared = neighbourhoods.with_block_medians(stations.daily_series(spark, network), "obs_date", "temp")
+    assert min(shuffles_of(compared)["home, obs_date"]) >= TASKS
