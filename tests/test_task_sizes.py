@@ -64,6 +64,7 @@ def shuffles_of(monkeypatch):
     "query",
     [
         stations.warm_and_cold_spells,
+        stations.fill_short_gaps,
     ],
 )
 def test_station_days_get_as_many_tasks_as_their_readings_need(spark, network, shuffles_of, query):
