@@ -67,6 +67,7 @@ def shuffles_of(monkeypatch):
         stations.fill_short_gaps,
         stations.spikes_and_flatlines,
         stations.yearly_station_summary,
+        stations.convert_unit_errors,
     ],
 )
 def test_station_days_get_as_many_tasks_as_their_readings_need(spark, network, shuffles_of, query):
