@@ -69,6 +69,7 @@ def shuffles_of(monkeypatch):
         stations.yearly_station_summary,
         stations.convert_unit_errors,
         stations.clipped_value_bounds,
+        stations.copied_station_groups,
     ],
 )
 def test_station_days_get_as_many_tasks_as_their_readings_need(spark, network, shuffles_of, query):
