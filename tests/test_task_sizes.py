@@ -70,6 +70,7 @@ def shuffles_of(monkeypatch):
         stations.convert_unit_errors,
         stations.clipped_value_bounds,
         stations.copied_station_groups,
+        stations.daily_series,
     ],
 )
 def test_station_days_get_as_many_tasks_as_their_readings_need(spark, network, shuffles_of, query):
