@@ -72,6 +72,7 @@ def shuffles_of(monkeypatch):
         stations.copied_station_groups,
         stations.daily_series,
         stations.climate_zones,
+        stations.yearly_temperature_index,
     ],
 )
 def test_station_days_get_as_many_tasks_as_their_readings_need(spark, network, shuffles_of, query):
