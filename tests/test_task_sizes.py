@@ -74,6 +74,7 @@ def shuffles_of(monkeypatch):
         stations.climate_zones,
         stations.yearly_temperature_index,
         stations.monthly_anomalies,
+        stations.gridded_anomalies,
     ],
 )
 def test_station_days_get_as_many_tasks_as_their_readings_need(spark, network, shuffles_of, query):
