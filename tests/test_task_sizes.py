@@ -75,6 +75,7 @@ def shuffles_of(monkeypatch):
         stations.yearly_temperature_index,
         stations.monthly_anomalies,
         stations.gridded_anomalies,
+        stations.seasonal_station_model,
     ],
 )
 def test_station_days_get_as_many_tasks_as_their_readings_need(spark, network, shuffles_of, query):
