@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from feedweir.climate import anomalies, copies, faults, seasons, series, shifts, spells, suspects, units, zones
 from feedweir.climate.neighbours import Neighbourhoods
-from feedweir.queries import inputs
-from feedweir.sources.tables import read_table
+from feedweir.sources.tables import read_in_small_splits, read_table
 from feedweir.workspace import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -22,7 +21,7 @@ _MONTHLY_RADIUS_KM = 75
 
 def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """One temperature per station and real calendar day."""
-    return series.station_days(inputs.archive(spark, data_dir))
+    return series.station_days(_archive(spark, data_dir))
 
 
 def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +56,8 @@ def clipped_value_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def convert_unit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger days that were typed in Fahrenheit or without their sign, with the values they should have had."""
-    typed = series.station_days(read_table(spark, data_dir, "ledger_readings"), plausible=units.PLAUSIBLE_IN_ANY_UNIT)
+    ledger = read_in_small_splits(spark, data_dir, "ledger_readings")
+    typed = series.station_days(ledger, plausible=units.PLAUSIBLE_IN_ANY_UNIT)
     return units.unit_errors(typed, daily_series(spark, data_dir))
 
 
@@ -102,7 +102,7 @@ def suspect_reading_classifier(spark: SparkSession, data_dir: str, output_path:
     The scores are stored together with their quality on the held-out reviews.
     """
     reviews = read_table(spark, data_dir, "reading_reviews")
-    scored = suspects.score_reviews(reviews, inputs.archive(spark, data_dir), held_out=F.col("day") % 5 == 0)
+    scored = suspects.score_reviews(reviews, _archive(spark, data_dir), held_out=F.col("day") % 5 == 0)
     log.info("area under the ROC curve on held-out reviews: %s", scored.held_out_auc)
     return scored.save(output_path or scratch_folder(spark, "output"))
 
@@ -119,6 +119,10 @@ def homogenize_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return shifts.remove_shifts(days, found)
 
 
+def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_in_small_splits(spark, data_dir, "daily_archive")
+
+
 def _neighbourhoods(spark: SparkSession, data_dir: str, radius_km: float) -> Neighbourhoods:
-    reporting = inputs.archive(spark, data_dir).select("id").distinct()
+    reporting = _archive(spark, data_dir).select("id").distinct()
     return Neighbourhoods.within(series.join_stations(reporting, read_table(spark, data_dir, "stations")), radius_km)

@@ -4,13 +4,17 @@ import re
 from collections import defaultdict
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from feedweir import workspace
+from feedweir.climate import series
 from feedweir.climate.neighbours import Neighbourhoods
 from feedweir.operators import skew
 from feedweir.plans.compaction import write_one_file_per_partition
 from feedweir.queries import stations
+from feedweir.session import temporary_settings
 from feedweir.sinks.dataset import Dataset
 from tests.helpers import READINGS, assert_same_rows, data_files, frame, plan_of, rows_of
 
@@ -116,3 +120,39 @@ def test_block_medians_get_as_many_tasks_as_their_values_need(spark, network, sh
     neighbourhoods = Neighbourhoods.within(spark.read.parquet(f"{network}/stations.parquet"), 75)
     compared = neighbourhoods.with_block_medians(stations.daily_series(spark, network), "obs_date", "temp")
     assert min(shuffles_of(compared)["home, obs_date"]) >= TASKS
+
+
+@pytest.fixture(scope="module")
+def compact_network(network, tmp_path_factory):
+    """The same tables, each as one small file of many row groups."""
+    folder = tmp_path_factory.mktemp("compact_network")
+    for name in ("daily_archive", "ledger_readings", "stations"):
+        pq.write_table(pq.read_table(f"{network}/{name}.parquet"), folder / f"{name}.parquet", row_group_size=100)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        stations.fill_short_gaps,
+    ],
+)
+def test_scans_of_readings_are_cut_by_rows_however_few_their_bytes(spark, compact_network, monkeypatch, query):
+    split_sizes = []
+
+    def note_and_reduce(rows, *arguments):
+        split_sizes.extend(size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count()))
+        return skew.reduce_by(rows, *arguments)
+
+    monkeypatch.setattr(series, "reduce_by", note_and_reduce)
+    query(spark, compact_network)
+    assert max(split_sizes) <= len(NAMES) * len(DATES) / 3
+
+
+def test_a_cut_scan_keeps_its_rows_and_the_callers_session_and_settings(spark, compact_network):
+    with temporary_settings(spark, {"spark.sql.parquet.enableVectorizedReader": "false"}):
+        settings = spark.conf.getAll
+        days = stations.daily_series(spark, compact_network)
+        assert days.sparkSession is spark and spark.conf.getAll == settings
+        assert "Batched: false" in plan_of(days)
+        assert_same_rows(days, [(name, day, n + day.day / 8, 1) for n, name in enumerate(NAMES) for day in DATES])
