@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from feedweir.climate.series import station_months
 from feedweir.operators.components import connected_components
-from feedweir.operators.skew import join_lookup
+from feedweir.operators.skew import join_lookup, reduce_by
 from feedweir.workspace import materialize
 
+_FINGERPRINT = ["print_high", "print_low"]
+
 
 def copy_groups(days: DataFrame, min_distinct_temps: int = 5) -> DataFrame:
     """Group the ids that share an identical month, directly or through others, under their smallest id.
@@ -24,11 +26,14 @@ def copy_groups(days: DataFrame, min_distinct_temps: int = 5) -> DataFrame:
         .where(f"size(array_distinct(days.temp)) >= {min_distinct_temps}")
         .selectExpr("id", "xxhash64(1, days) AS print_high", "xxhash64(2, days) AS print_low")
     )
-    fingerprint = ["print_high", "print_low"]
-    holders = months.groupBy(*fingerprint).agg(F.min("id").alias("first_id"), F.count("*").alias("holders"))
-    shared = materialize(holders.where("holders > 1"))
+    held = months.selectExpr(*_FINGERPRINT, "id AS first_id", "1L AS holders")
+    shared = materialize(reduce_by(held, _FINGERPRINT, _merge_holders, months).where("holders > 1"))
 
-    links = join_lookup(months, shared, fingerprint).select("id", "first_id")
+    links = join_lookup(months, shared, _FINGERPRINT).select("id", "first_id")
     members = connected_components(links).toDF("id", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return join_lookup(members, sizes, ["group_id"]).select("id", "group_id", "group_size")
+
+
+def _merge_holders(held: DataFrame) -> DataFrame:
+    return held.groupBy(*_FINGERPRINT).agg(F.min("first_id").alias("first_id"), F.sum("holders").alias("holders"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedweir import workspace
 from feedweir.climate import series
+from feedweir.climate.copies import copy_groups
 from feedweir.climate.neighbours import Neighbourhoods
 from feedweir.operators import skew
 from feedweir.plans.compaction import write_one_file_per_partition
@@ -139,6 +140,7 @@ def compact_network(network, tmp_path_factory):
         stations.yearly_station_summary,
         stations.convert_unit_errors,
         stations.clipped_value_bounds,
+        stations.copied_station_groups,
     ],
 )
 def test_scans_of_readings_are_cut_by_rows_however_few_their_bytes(spark, compact_network, monkeypatch, query):
@@ -160,3 +162,11 @@ def test_a_cut_scan_keeps_its_rows_and_the_callers_session_and_settings(spark, c
         assert days.sparkSession is spark and spark.conf.getAll == settings
         assert "Batched: false" in plan_of(days)
         assert_same_rows(days, [(name, day, n + day.day / 8, 1) for n, name in enumerate(NAMES) for day in DATES])
+
+
+def test_fingerprints_get_as_many_tasks_as_their_months_need(spark, network, shuffles_of, monkeypatch):
+    days = stations.daily_series(spark, network)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", series.station_months(days).count() // TASKS)
+    groups = copy_groups(days.union(days.where("id = 's0'").withColumn("id", F.lit("twin"))))
+    assert min(shuffles_of(groups)["print_high, print_low"]) >= TASKS
+    assert_same_rows(groups, [("s0", "s0", 2), ("twin", "s0", 2)])
