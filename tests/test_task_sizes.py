@@ -141,6 +141,7 @@ def compact_network(network, tmp_path_factory):
         stations.convert_unit_errors,
         stations.clipped_value_bounds,
         stations.copied_station_groups,
+        stations.station_shifts,
     ],
 )
 def test_scans_of_readings_are_cut_by_rows_however_few_their_bytes(spark, compact_network, monkeypatch, query):
@@ -170,3 +171,14 @@ def test_fingerprints_get_as_many_tasks_as_their_months_need(spark, network, shu
     groups = copy_groups(days.union(days.where("id = 's0'").withColumn("id", F.lit("twin"))))
     assert min(shuffles_of(groups)["print_high, print_low"]) >= TASKS
     assert_same_rows(groups, [("s0", "s0", 2), ("twin", "s0", 2)])
+
+
+def test_a_shuffled_join_to_blocks_gets_as_many_tasks_as_its_result_needs(spark, network, shuffles_of, monkeypatch):
+    # The equator runs between two cells, so each station is in two blocks.
+    places = [(name, n % 2 / 5 - 0.1, 8.0) for n, name in enumerate(NAMES)]
+    neighbourhoods = Neighbourhoods.within(frame(spark, places, "id STRING, lat DOUBLE, lon DOUBLE"), 75)
+    monkeypatch.setattr(skew, "_size_in_bytes", lambda lookup: skew.MAX_BROADCAST_BYTES + 1)
+    compared = neighbourhoods.with_block_medians(stations.daily_series(spark, network), "obs_date", "temp")
+    assert min(shuffles_of(compared)["cell, _salt"]) >= 2 * TASKS
+    expected = [(name, day, 5, 2.5 + day.day / 8) for name in NAMES for day in DATES]
+    assert_same_rows(compared.select("id", "obs_date", "neighbours", "local_median"), expected)
