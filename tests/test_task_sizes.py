@@ -189,3 +189,50 @@ def test_a_shuffled_join_to_blocks_gets_as_many_tasks_as_its_result_needs(spark,
     assert min(shuffles_of(compared)["cell, _salt"]) >= 2 * TASKS
     expected = [(name, day, 5, 2.5 + day.day / 8) for name in NAMES for day in DATES]
     assert_same_rows(compared.select("id", "obs_date", "neighbours", "local_median"), expected)
+
+
+@pytest.fixture(scope="module")
+def crowded_network(spark, network, tmp_path_factory):
+    """A made-up station that many loggers share, so that each of its readings has another value."""
+    folder = tmp_path_factory.mktemp("crowded_network")
+    readings = frame(spark, [("s0", 2000, 1, 1 + n % 20, n / 64) for n in range(len(NAMES) * len(DATES))], READINGS)
+    for name in ("daily_archive", "ledger_readings"):
+        readings.write.parquet(f"{folder}/{name}.parquet")
+    spark.read.parquet(f"{network}/stations.parquet").write.parquet(f"{folder}/stations.parquet")
+    return str(folder)
+
+
+@pytest.fixture
+def heavy_task_counts(monkeypatch):
+    """Makes every station heavy. Gives, for each table of readings, how many tasks really merged its values."""
+    reduced = []
+
+    def reduce_and_note(rows, keys, reduce, sized_like, max_rows):
+        def note_task(values):
+            merged = values.groupBy("id", "obs_date", "temp").agg(F.max("task").alias("task"))
+            return merged.withColumn("task", F.coalesce("task", F.spark_partition_id()))
+
+        unmarked = rows.selectExpr("id", "obs_date", "temp", "int(NULL) AS task")
+        reduced.append(skew.reduce_by(unmarked, keys, note_task, sized_like, max_rows=1))
+        return skew.reduce_by(rows, keys, reduce, sized_like, max_rows=1)
+
+    monkeypatch.setattr(series, "reduce_by", reduce_and_note)
+    return lambda: [values.select("task").distinct().count() for values in reduced]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        stations.spikes_and_flatlines,
+    ],
+)
+def test_a_heavy_station_gets_as_many_tasks_as_its_values_need(spark, crowded_network, heavy_task_counts, query):
+    query(spark, crowded_network)
+    assert min(heavy_task_counts()) >= TASKS
+
+
+def test_reducing_a_heavy_station_keeps_its_days_and_the_callers_settings(spark, crowded_network):
+    settings = spark.conf.getAll
+    days = series.station_days(spark.read.parquet(f"{crowded_network}/daily_archive.parquet"), max_rows=1)
+    assert spark.conf.getAll == settings
+    assert_same_rows(days, [("s0", DATES[n], (n + 1190) / 64, 120) for n in range(20)])
