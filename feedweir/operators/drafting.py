Draft schemas without grouping every value by its line

Symptom: draft_input_schema spilled to disk while it looked for the common paths of a feed.
Evidence: A distinct count of lines per path kept eight counters for every pair of path and line. On the large input that stage shuffled 24.5 million rows, took 805 MB in one task and made all 97 MB of spill.
Fix: Count values per path, and tell line ids apart only where that count leaves doubt: array items, and paths near the limit when ids repeat or are missing. Groupings by line get tasks in proportion to their rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3734 -> 2844 s, shuffle 2.18 -> 0.54 GB, spill 2.59 -> 0.00 GB, read 2.26 -> 2.31 GB, longest task 152 -> 152 s, peak JVM execution memory of a task 1712 -> 336 MB; at 6 GB of input CPU 20457 -> 16328 s, shuffle 11.66 -> 3.35 GB, spill 17.97 -> 0.00 GB, read 13.69 -> 13.98 GB, longest task 225 -> 219 s, peak JVM execution memory of a task 2181 -> 872 MB; with hot keys, at 1 GB of input CPU 3741 -> 3097 s, shuffle 2.18 -> 0.54 GB, spill 2.59 -> 0.00 GB, read 2.26 -> 2.31 GB, longest task 147 -> 152 s, peak JVM execution memory of a task 1712 -> 336 MB.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from feedweir.functions import json_tokens
 from feedweir.operators.ordered import OrderedGroups
 from feedweir.operators.profile import explode_values
-from feedweir.operators.skew import join_lookup
+from feedweir.operators.skew import bounded_groupings, join_lookup
 from feedweir.workspace import Stages
 
 MAX_SLACK = 50
@@ -51,14 +51,15 @@ def draft_schema(lines: DataFrame, min_passing: Fraction, min_presence: Fraction
     """The strictest draft that a share of the well-formed lines passes. Lines need a unique ``line_id``.
 
     Only the paths that ``min_presence`` of the lines have get rules. They are collected, and that share bounds them
-    by a multiple of the paths in an average line.
+    by a multiple of the values in an average line.
     """
     with Stages() as stages:
         values = stages.store(explode_values(lines, ["line_id"], _DETAILS))
         n_lines = values.where("json_path = ''").count()
-        paths = _common_paths(values, math.ceil(n_lines * min_presence))
+        paths = _common_paths(values, n_lines, math.ceil(n_lines * min_presence))
         _find_bounds(values, paths, stages)
-        failing = _lines_by_failing_slack(values, paths)
+        with bounded_groupings(lines.sparkSession, n_lines):
+            failing = _lines_by_failing_slack(values, paths)
     passing = [sum(n for first, n in failing.items() if first > slack) for slack in range(_NEVER)]
     slack = max(slack for slack, n in enumerate(passing) if n >= n_lines * min_passing)
     rules = [paths[name].rules(name, slack) for name in sorted(paths)]
@@ -94,12 +95,14 @@ def _parent_and_key(path: str) -> tuple[str, str]:
     return parent, step.replace("~1", "/").replace("~0", "~")
 
 
-def _common_paths(values: DataFrame, min_lines: int) -> dict[str, _Path]:
+def _common_paths(values: DataFrame, n_lines: int, min_lines: int) -> dict[str, _Path]:
     per_type = [F.count_if(F.col("json_type") == name) for name in json_tokens.TYPES]
     counted = values.groupBy("json_path").agg(
-        F.count_distinct("line_id").alias("n_lines"), F.count_if(F.array_contains("keys", "*")), *per_type
+        F.count("*").alias("n_values"), F.count_if(F.array_contains("keys", "*")), *per_type
     )
-    common = counted.where(F.col("n_lines") >= min_lines).collect()
+    frequent = counted.where(F.col("n_values") >= min_lines).collect()
+    names = _in_enough_lines(values, {row.json_path: row.n_values for row in frequent}, n_lines, min_lines)
+    common = [row for row in frequent if row.json_path in names]
     paths = {name: _Path(dict(zip(json_tokens.TYPES, counts)), n_stars) for name, _, n_stars, *counts in common}
     for name in paths.keys() - {""}:
         parent, key = _parent_and_key(name)
@@ -110,6 +113,28 @@ def _common_paths(values: DataFrame, min_lines: int) -> dict[str, _Path]:
     return paths
 
 
+def _in_enough_lines(values: DataFrame, n_values: dict[str, int], n_lines: int, min_lines: int) -> set[str]:
+    """The paths of ``n_values`` that occur under at least ``min_lines`` distinct line ids.
+
+    A path that a line can have only once has an id for each value, short of at most the lines without an id of their
+    own. That settles most paths, so ids are told apart only for the others.
+    """
+    spark, n_ids = values.sparkSession, F.count_distinct("line_id")
+    with bounded_groupings(spark, n_lines):
+        without_own_id = n_lines - values.where("json_path = ''").agg(n_ids).first()[0]
+    found = {name for name, n in n_values.items() if not _may_repeat(name) and n - without_own_id >= min_lines}
+    if in_doubt := sorted(n_values.keys() - found):
+        with bounded_groupings(spark, sum(n_values[name] for name in in_doubt)):
+            counted = values.where(F.col("json_path").isin(in_doubt)).groupBy("json_path").agg(n_ids).collect()
+        found.update(name for name, n in counted if n >= min_lines)
+    return found
+
+
+def _may_repeat(path: str) -> bool:
+    """Array items share a path, as do keys that differ only in lone surrogates, which are read as question marks."""
+    return "/*" in path or "?" in path
+
+
 def _find_bounds(values: DataFrame, paths: dict[str, _Path], stages: Stages) -> None:
     """A number is cut off once those up to it, or those from it on, are rare. The bounds are the extremes that stay."""
     sizes = [(name, path.n_by_type["integer"] + path.n_by_type["number"]) for name, path in paths.items()]

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedweir.functions.sql import identifier
-from feedweir.session import wide_shuffles
+from feedweir.session import small_splits, wide_shuffles
 from feedweir.workspace import materialize
 
 # The most rows of one key that are left to a single task.
@@ -63,6 +64,14 @@ def split_count(rows: DataFrame) -> int:
     return math.ceil(rows.count() / (_SCAN_FACTOR * ROWS_PER_TASK))
 
 
+@contextmanager
+def bounded_groupings(spark: SparkSession, n_groups: int) -> Iterator[None]:
+    """Give the scans and groupings within the block enough tasks that each holds a bounded part of so many groups."""
+    tasks = _tasks_for(spark, n_groups)
+    with small_splits(spark, tasks), wide_shuffles(spark, tasks):
+        yield
+
+
 def reduce_by(
     rows: DataFrame,
     keys: Sequence[str],

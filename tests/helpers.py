@@ -8,6 +8,7 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
@@ -88,6 +89,27 @@ def plan_of(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+class StageWork(NamedTuple):
+    tasks: int
+    rows_read: int
+    rows_shuffled: int
+    rows_fetched: int
+
+
+@contextmanager
+def stages_run(spark):
+    """Gives a list that holds the ``StageWork`` of the block's stages once it has ended."""
+    context, found = spark.sparkContext._jsc.sc(), []
+    first_job = context.dagScheduler().numTotalJobs()
+    yield found
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    for number in sorted({number for job in jobs for number in job.stageIds}):
+        stage = context.statusStore().lastStageAttempt(number)
+        counts = stage.numCompleteTasks(), stage.inputRecords(), stage.shuffleWriteRecords(), stage.shuffleReadRecords()
+        found.append(StageWork(*counts))
+
+
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Equal as multisets, with floats equal within a tolerance and NaN equal to NaN."""
 

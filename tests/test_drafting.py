@@ -4,10 +4,11 @@ import json
 from collections import Counter, defaultdict
 from fractions import Fraction
 
+from feedweir.operators import skew
 from feedweir.operators.drafting import draft_schema
 from feedweir.queries import stored_schemas
 from tests import model
-from tests.helpers import assert_same_rows, lines_frame
+from tests.helpers import assert_same_rows, frame, lines_frame, reading, stages_run
 
 
 def walk(value, path=""):
@@ -73,3 +74,22 @@ def test_a_draft_worked_by_hand(spark):
 
 def test_a_feed_without_well_formed_lines_gets_no_rules(spark):
     assert draft_schema(lines_frame(spark, ["["]), Fraction(1)).rules == []
+
+
+def test_tasks_group_a_bounded_number_of_lines_and_not_all_their_values(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    with stages_run(spark) as stages:
+        assert draft_schema(lines_frame(spark, [reading()] * 2000).coalesce(2), Fraction(1)).passing_lines == 2000
+    assert max(stage.rows_shuffled for stage in stages) == 2000
+    assert min(stage.tasks for stage in stages if stage.rows_fetched == 2000) >= 20
+
+
+def test_a_path_counts_once_for_each_line_id(spark):
+    # Made-up lines, among them repeated and missing ids, and keys that are lone surrogates.
+    rows = [(n, '{"usual": 1, "list": []}') for n in range(3)] + [(n, '{"tags": [1, 2]}') for n in range(3, 6)]
+    rows += [(6, '{"list": [1, 2, 3]}'), (7, r'{"\ud800": 1, "\ud801": 2, "?": 3}'), (8, None), (9, "")]
+    without_own_id = [(10, '{"resent": 1}'), (None, '{"unnumbered": 1}')] * 3
+    for more in ([], without_own_id):
+        lines = frame(spark, rows + more, "line_id BIGINT, raw STRING").coalesce(2)
+        draft = draft_schema(lines, Fraction(0), min_presence=Fraction(3, 8 + len(more)))
+        assert [rule.json_path for rule in draft.rules] == ["", "/list", "/tags", "/tags/*", "/usual"]
