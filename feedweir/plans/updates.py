@@ -7,12 +7,14 @@ history. A run that is given a ``run_name`` takes effect only once, however ofte
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from feedweir import files
 from feedweir.operators.counters import Counters
 from feedweir.operators.route import route
 from feedweir.operators.skew import join_lookup
@@ -21,7 +23,9 @@ from feedweir.plans.output import Output, load_beside
 from feedweir.schemas import Feed
 from feedweir.sinks.dataset import Dataset
 from feedweir.sinks.history import name_run
-from feedweir.sinks.journal import append_once, journal_folder, replaced_by, rewrite_once
+from feedweir.sinks.journal import append_once, change_count, journal_folder, replaced_by, rewrite_once
+
+_REPLACES = StructField("_replaces", BooleanType())
 
 
 class MergeResult(NamedTuple):
@@ -37,10 +41,18 @@ class MergeResult(NamedTuple):
     counters: Counters
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The whole dataset, with what this merge did to each row: 'inserted', 'updated' or 'kept'."""
-        brought = self.merged.read(spark).select(*self.keys, "_replaces")
+        """The whole dataset, with what this merge did to each row: 'inserted', 'updated' or 'kept'.
+
+        Until the dataset changes again, labelled files tell that by their names. Otherwise each key is looked up.
+        """
+        rows, change = self.dataset.read(spark), change_count(spark, self.dataset)
+        if files.exists(spark, _labelled_marker(self.merged, change)):
+            name, labels = F.col("_metadata.file_name"), _labels(change)
+            replaces = F.when(name.startswith(labels[True]), True).when(name.startswith(labels[False]), False)
+            rows = rows.withColumn("_replaces", replaces)
+        else:
+            rows = join_lookup(rows, self.merged.read(spark).select(*self.keys, "_replaces"), self.keys, "left")
         outcome = F.expr("CASE WHEN _replaces THEN 'updated' WHEN NOT _replaces THEN 'inserted' ELSE 'kept' END")
-        rows = join_lookup(self.dataset.read(spark), brought, self.keys, "left")
         return rows.select(*self.dataset.schema.names, outcome.alias("outcome"))
 
 
@@ -66,26 +78,40 @@ def reload_partitions(
 
 
 def merge_lines(
-    lines: DataFrame, feed: Feed, output: Output, keys: Sequence[str], run_name: str | None = None
+    lines: DataFrame,
+    feed: Feed,
+    output: Output,
+    keys: Sequence[str],
+    run_name: str | None = None,
+    label_files: bool = False,
 ) -> MergeResult:
     """Let the last accepted line of each key replace all stored rows of that key.
 
     Only partitions with accepted lines are read, and each is written once. Stored rows keep the columns that the
     feed's record lacks; in new rows those have their defaults, or else null.
+
+    With ``label_files``, inserted and updated rows get files of their own, named after that outcome. Reading the
+    outcomes then needs no shuffle, but a small partition has up to three files instead of one.
     """
     spark, dataset, run_name = lines.sparkSession, output.dataset(feed.record), name_run("merge", run_name)
     dataset.check_merge_keys(keys)
     whole = dataset.with_stored_columns(spark)
-    marked = StructType([*dataset.schema, StructField("_replaces", BooleanType())])
-    merged = Dataset(journal_folder(dataset, f"merged/{run_name}"), marked)
+    merged = Dataset(journal_folder(dataset, f"merged/{run_name}"), StructType([*dataset.schema, _REPLACES]))
 
     def write(rows: DataFrame, target: Dataset) -> None:
         touched = whole.within_partitions_of(whole.read(spark), rows)
         merged.replace(merge_winners(rows, touched, keys))
         brought = merged.read(spark)
-        winners = whole.with_defaults(brought)
         kept = join_lookup(touched, brought.where("_replaces").select(*keys), keys, "anti")
-        target.append(kept.unionByName(winners), sized_like=touched.union(winners))
+        if label_files:
+            marked = replace(whole, schema=StructType([*whole.schema, _REPLACES])).with_defaults
+            winners, change = marked(brought), change_count(spark, dataset) + 1
+            sized_like = marked(touched).union(winners)
+            target.append_apart(marked(kept).union(winners), "_replaces", _labels(change), sized_like)
+            files.write_text(spark, _labelled_marker(merged, change))
+        else:
+            winners = whole.with_defaults(brought)
+            target.append(kept.unionByName(winners), sized_like=touched.union(winners))
 
     def store(rows: DataFrame) -> int:
         rewrite_once(spark, whole, run_name, lambda target: write(rows, target))
@@ -93,3 +119,12 @@ def merge_lines(
 
     counters = load_beside(route(lines, feed), output, run_name, store, *ARRIVAL)
     return MergeResult(dataset, merged, replaced_by(dataset, run_name), keys, counters)
+
+
+def _labels(change: int) -> dict[bool, str]:
+    """What file names start with, by ``_replaces``. The change's number sets them apart from earlier merges' files."""
+    return {True: f"updated-{change}-", False: f"inserted-{change}-"}
+
+
+def _labelled_marker(merged: Dataset, change: int) -> str:
+    return f"{merged.path}/_labelled-{change}"

@@ -91,7 +91,9 @@ def upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dataset after the feed was merged in, the last arrival for a station and day winning."""
     output = inputs.new_output(spark)
     inputs.store_archive(spark, data_dir, output)
-    merged = updates.merge_lines(inputs.daily_lines(spark, data_dir), inputs.daily_feed(spark), output, STATION_DAY)
+    merged = updates.merge_lines(
+        inputs.daily_lines(spark, data_dir), inputs.daily_feed(spark), output, STATION_DAY, label_files=True
+    )
     return merged.read(spark)
 
 

@@ -56,6 +56,11 @@ def replaced_by(dataset: Dataset, change_id: str) -> Dataset:
     return replace(dataset, path=journal_folder(dataset, f"replaced/{change_id}"))
 
 
+def change_count(spark: SparkSession, dataset: Dataset) -> int:
+    """The number of changes that have been published so far."""
+    return len(files.list_names(spark, journal_folder(dataset, "published")))
+
+
 def journal_folder(dataset: Dataset, name: str) -> str:
     """The journal lies inside the dataset, hidden from readers, so that replacing the dataset resets it."""
     return f"{dataset.path}/_journal/{name}"

@@ -13,10 +13,12 @@ from feedweir import cli, files
 from feedweir.operators.route import route
 from feedweir.operators.versions import resends_per_file
 from feedweir.plans import updates
+from feedweir.plans.compaction import compact_in_place
 from feedweir.plans.gates import gate_files, gate_stored_rows, gate_unknown_keys
 from feedweir.plans.incremental import load_new_files, loaded_files
 from feedweir.plans.output import Output
 from feedweir.plans.recovery import load_repaired, replay_history
+from feedweir.queries import upkeep
 from feedweir.queries.inputs import DAILY_RECORD, STATION_DAY
 from feedweir.schemas import Feed, Record, bundled_path
 from feedweir.schemas.record import Field
@@ -30,6 +32,7 @@ from tests.helpers import (
     data_files,
     frame,
     lines_frame,
+    plan_of,
     reading,
     rows_of,
     stop_after,
@@ -84,7 +87,31 @@ def test_outcomes_are_read_without_another_pass_over_the_replaced_years(spark, f
     assert_same_rows(merged.read(spark), [*brought, *((*row, "kept") for row in STORED[2:])])
 
 
-def stop_merge(spark, feed, output, monkeypatch):
+def test_upserted_readings_are_read_back_without_a_shuffle_or_broadcast(spark, tmp_path):
+    with_nulls = [(None, 1971, 3, 9, 1.0), (STATION, 1971, None, 9, None), (STATION, None, 3, 9, 1.0)] * 2
+    lines = lines_frame(spark, [reading(value=5), reading(value=6), reading(day=11), None, ""])
+    frame(spark, STORED + with_nulls, READINGS).coalesce(1).write.parquet(f"{tmp_path}/daily_archive.parquet")
+    lines.union(lines).coalesce(1).write.parquet(f"{tmp_path}/daily_lines.parquet")
+    result = upkeep.upsert_readings(spark, str(tmp_path))
+    assert "Exchange" not in plan_of(result)
+    brought = [(STATION, 1971, 3, 9, 6.0, "updated"), (STATION, 1971, 3, 11, 4.5, "inserted")]
+    assert_same_rows(result, [*brought, *((*row, "kept") for row in STORED[2:] + with_nulls)])
+
+
+def test_labelled_outcomes_hold_across_a_stop_and_later_changes(spark, feed, output, dataset, monkeypatch):
+    kept = [(*row, "kept") for row in STORED[2:]]
+    corrected, new = (STATION, 1971, 3, 9, 6.0), (STATION, 2000, 3, 9, 4.5)
+    stop_merge(spark, feed, output, monkeypatch, run_name="first", label_files=True)
+    first = updates.merge_lines(lines_frame(spark, [reading(value=6)]), feed, output, STATION_DAY, "first", True)
+    assert_same_rows(first.read(spark), [*kept, (*corrected, "updated")])
+
+    second = updates.merge_lines(lines_frame(spark, [reading(year=2000)]), feed, output, STATION_DAY, label_files=True)
+    assert_same_rows(second.read(spark), [*kept, (*corrected, "kept"), (*new, "inserted")])
+    compact_in_place(spark, dataset)
+    assert_same_rows(second.read(spark), [*kept, (*corrected, "kept"), (*new, "inserted")])
+
+
+def stop_merge(spark, feed, output, monkeypatch, **options):
     """Stop a merge after it has taken the stored year away, and before the new one is in its place."""
 
     def move_unless_into_dataset(spark, source, target):
@@ -95,7 +122,7 @@ def stop_merge(spark, feed, output, monkeypatch):
     move = files.move
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(files, "move", move_unless_into_dataset)
-        updates.merge_lines(lines_frame(spark, [reading(value=6)]), feed, output, STATION_DAY)
+        updates.merge_lines(lines_frame(spark, [reading(value=6)]), feed, output, STATION_DAY, **options)
     assert not Path(output.path, "partitions", "year=1971").exists()
 
 
