Count stored rows once when merging and compacting a table

Symptom: maintain_daily_table read 165 million rows for 11 million rows of input.
Evidence: On the large input the merge scanned the 8.8 million stored rows five times, three of them only to size tasks, look for heavy keys and size files; a lookup too large to broadcast adds three more. Compaction counted the years again right after the table's figures had.
Fix: One pass counts the stored rows and samples their keys for all steps of the merge. Compaction takes the size of each year from the figures of the stage before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2487 -> 1850 s, shuffle 11.53 -> 11.53 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 4.66 GB, longest task 40 -> 32 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 12938 -> 8691 s, shuffle 57.94 -> 57.93 GB, spill 22.43 -> 22.65 GB, read 29.19 -> 28.92 GB, longest task 74 -> 53 s, peak JVM execution memory of a task 1443 -> 1812 MB; with hot keys, at 1 GB of input CPU 2926 -> 1865 s, shuffle 11.06 -> 11.05 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 4.84 GB, longest task 49 -> 32 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -50,13 +51,13 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROUP_R
     return None if heavy.isEmpty() else materialize(heavy)
 
 
-def task_count(rows: DataFrame, copies: float = 1) -> int:
-    """The tasks that a shuffle of so many copies of the rows needs. Pass a stored frame.
+def task_count(rows: DataFrame, copies: float = 1, census: Census | None = None) -> int:
+    """The tasks that a shuffle of so many copies of the rows needs. Pass a stored frame, or its ``census``.
 
     Spark itself never uses more tasks than the session sets, and merges them by compressed size. Readings compress
     so well that either way a task would get many millions.
     """
-    return _tasks_for(rows.sparkSession, rows.count() * copies)
+    return _tasks_for(rows.sparkSession, (census.sizes.total if census else rows.count()) * copies)
 
 
 def split_count(rows: DataFrame) -> int:
@@ -79,20 +80,22 @@ def reduce_by(
     sized_like: DataFrame,
     max_rows: int = MAX_GROUP_ROWS,
     tasks: int | None = None,
+    census: Census | None = None,
 ) -> DataFrame:
     """Shuffle rows by their keys into tasks of bounded size, and reduce them there.
 
     The rows of heavy keys are first reduced and stored by as many tasks as their number asks for, so ``reduce`` must
     accept its own result.
     ``sized_like`` is the stored frame that the rows come from. Results with equal ``tasks`` join without a shuffle.
+    A ``census`` of that frame by the same keys saves counting it and, if no key is heavy, sampling it.
     """
-    heavy = heavy_keys(sized_like, keys, max_rows)
+    heavy = None if census and census.is_even else heavy_keys(sized_like, keys, max_rows)
     if heavy is not None:
         spark, large = rows.sparkSession, join_lookup(rows, heavy, keys, "semi")
         with wide_shuffles(spark, _tasks_for(spark, heavy.agg(F.sum("_estimated_rows")).first()[0])):
             reduced = materialize(reduce(large))
         rows = join_lookup(rows, heavy, keys, "anti").unionByName(reduced)
-    return reduce(rows.repartition(tasks or task_count(sized_like), *keys))
+    return reduce(rows.repartition(tasks or task_count(sized_like, census=census), *keys))
 
 
 @dataclass(frozen=True)
@@ -104,11 +107,18 @@ class GroupSizes:
     total: int
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
-        """Only as many groups are collected as could have ``HOT_SHARE`` of the rows each."""
-        sizes = rows.groupBy(*keys).count().selectExpr(_hash_of(keys), "count")
+    def of(cls, rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> GroupSizes:
+        """Only as many groups are collected as could have ``HOT_SHARE`` of the rows each.
+
+        If the rows are counts already, ``weight`` names the column that holds them.
+        """
+        size = F.sum(weight) if weight else F.count("*")
+        sizes = rows.groupBy(*keys).agg(size.alias("count")).selectExpr(_hash_of(keys), "count")
         largest = dict(sizes.orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
-        return cls(keys, largest, sum(largest.values()) if len(largest) < _MAX_HOT_KEYS else rows.count())
+        return cls(keys, largest, sum(largest.values()) if len(largest) < _MAX_HOT_KEYS else rows.agg(size).first()[0])
+
+    def __add__(self, other: GroupSizes) -> GroupSizes:
+        return GroupSizes(self.keys, Counter(self.by_hash) + Counter(other.by_hash), self.total + other.total)
 
     def deal_out(self, rows: DataFrame, share: int) -> DataFrame:
         """Give each group to one task or, if it has more than ``share`` rows, to as many of its own as it needs.
@@ -133,6 +143,36 @@ class GroupSizes:
         return rows.selectExpr("*", f"int({task}) AS _task").repartitionById(taken + shared, "_task").drop("_task")
 
 
+@dataclass(frozen=True)
+class Census:
+    """What the shuffles, joins and writes of a frame need to know about it, so that none has to read it for that.
+
+    ``is_even`` tells that no key was found heavy. A census decides only how work is spread, never what it computes.
+    """
+
+    sizes: GroupSizes
+    is_even: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, groups: Sequence[str], keys: Sequence[str], max_rows: int = MAX_GROUP_ROWS) -> Census:
+        """Count the rows by ``groups`` and sample their ``keys``, which must include those columns, in one pass."""
+        fraction = min(1.0, _SAMPLE_HITS / max_rows)
+        sampled_key = f"IF(rand(0) < {fraction}, {_hash_of(keys)}, NULL) AS sampled_key"
+        is_heavy = F.col("sampled_key").isNotNull() & (F.col("count") > max_rows * fraction)
+        largest = (
+            rows.selectExpr(f"{_hash_of(groups)} AS group_hash", sampled_key)
+            .groupBy("group_hash", "sampled_key")
+            .count()
+            .groupBy("group_hash")
+            .agg(F.sum("count").alias("size"), F.bool_or(is_heavy).alias("has_heavy_key"))
+            .orderBy(F.desc("has_heavy_key"), F.desc("size"))
+            .take(_MAX_HOT_KEYS)
+        )
+        by_hash = {group.group_hash: group.size for group in largest}
+        total = sum(by_hash.values()) if len(largest) < _MAX_HOT_KEYS else rows.count()
+        return cls(GroupSizes(groups, by_hash, total), not any(group.has_heavy_key for group in largest))
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -140,6 +180,7 @@ def join_lookup(
     how: str = "inner",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     matches: float = 1,
+    census: Census | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which no task receives all rows of a frequent key.
 
@@ -148,17 +189,18 @@ def join_lookup(
     rows copied to each. No task gets much more of the lookup than could be broadcast, so nothing is sorted.
     Either side may be read several times, so both should be cheap to compute.
     ``matches``, the lookup rows that a row meets on average, keeps the result of each task bounded too.
+    A ``census`` of the rows by the same keys saves counting them and, if no key is heavy, sampling them.
     """
     lookup_bytes = _size_in_bytes(lookup)
     if lookup_bytes <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
 
-    tasks = max(task_count(rows, matches), math.ceil(lookup_bytes / MAX_BROADCAST_BYTES))
+    tasks = max(task_count(rows, matches, census), math.ceil(lookup_bytes / MAX_BROADCAST_BYTES))
 
     def join(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
         return left.repartition(tasks, *on).join(right.repartition(tasks, *on).hint("shuffle_hash"), list(on), how)
 
-    frequent = _hot_hashes(rows, keys)
+    frequent = [] if census and census.is_even else _hot_hashes(rows, keys)
     if not frequent:
         return join(rows, lookup, *keys)
     is_hot, salts = f"{_hash_of(keys)} IN ({', '.join(f'{value}L' for value in frequent)})", min(tasks, _MAX_SALTS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedweir.operators.ordered import OrderedGroups
 from feedweir.operators.route import OK
-from feedweir.operators.skew import MAX_GROUP_ROWS, reduce_by, task_count
+from feedweir.operators.skew import MAX_GROUP_ROWS, Census, reduce_by, task_count
 from feedweir.workspace import materialize
 
 # The order in which lines arrived. The line's id settles ties.
@@ -24,14 +24,21 @@ def last_arrivals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> Dat
     return grouped.select(*keys, "last.*", *totals)
 
 
-def merge_winners(rows: DataFrame, stored: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def merge_winners(
+    rows: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    max_rows: int = MAX_GROUP_ROWS,
+    census: Census | None = None,
+) -> DataFrame:
     """``last_arrivals``, with ``_replaces`` for whether ``stored`` has rows of the key. Pass stored frames.
 
     Each side is shuffled once, and a key with more than about ``max_rows`` rows is reduced before that.
+    With a ``census`` of ``stored`` that found no such key, that side is also read only once.
     """
-    tasks = max(task_count(rows), task_count(stored))
+    tasks = max(task_count(rows), task_count(stored, census=census))
     winners = reduce_by(rows, keys, lambda part: last_arrivals(part, keys), rows, max_rows, tasks)
-    known = reduce_by(stored.select(*keys), keys, lambda part: part.distinct(), stored, max_rows, tasks)
+    known = reduce_by(stored.select(*keys), keys, lambda part: part.distinct(), stored, max_rows, tasks, census)
     marked = known.withColumn("_replaces", F.lit(True)).hint("shuffle_hash")
     return winners.join(marked, list(keys), "left").fillna({"_replaces": False})
 

@@ -17,13 +17,13 @@ from feedweir.sinks.journal import rewrite_once
 MAX_FILE_ROWS = 10_000_000
 
 
-def write_one_file_per_partition(rows: DataFrame, target: Dataset) -> None:
-    """Give each partition exactly one file.
+def write_one_file_per_partition(rows: DataFrame, target: Dataset, sizes: GroupSizes | None = None) -> None:
+    """Give each partition exactly one file. Partitions are counted first, unless their ``sizes`` are known.
 
     One file means one task, which streams the whole partition. Where a partition may be heavy and
     the layout is free, use ``write_balanced_files``.
     """
-    sizes = GroupSizes.of(rows, target.partition_by)
+    sizes = sizes or GroupSizes.of(rows, target.partition_by)
     target.write(sizes.deal_out(rows, max(sizes.total, 1)), maxRecordsPerFile=0)
     target.remember_columns(rows.sparkSession)
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from feedweir import files
 from feedweir.operators.counters import Counters
 from feedweir.operators.route import route
-from feedweir.operators.skew import join_lookup
+from feedweir.operators.skew import Census, GroupSizes, join_lookup
 from feedweir.operators.versions import ARRIVAL, merge_winners
 from feedweir.plans.output import Output, load_beside
 from feedweir.schemas import Feed
@@ -100,9 +100,10 @@ def merge_lines(
 
     def write(rows: DataFrame, target: Dataset) -> None:
         touched = whole.within_partitions_of(whole.read(spark), rows)
-        merged.replace(merge_winners(rows, touched, keys))
+        census = Census.of(touched, whole.partition_by, keys)
+        merged.replace(merge_winners(rows, touched, keys, census=census))
         brought = merged.read(spark)
-        kept = join_lookup(touched, brought.where("_replaces").select(*keys), keys, "anti")
+        kept = join_lookup(touched, brought.where("_replaces").select(*keys), keys, "anti", census=census)
         if label_files:
             marked = replace(whole, schema=StructType([*whole.schema, _REPLACES])).with_defaults
             winners, change = marked(brought), change_count(spark, dataset) + 1
@@ -111,7 +112,8 @@ def merge_lines(
             files.write_text(spark, _labelled_marker(merged, change))
         else:
             winners = whole.with_defaults(brought)
-            target.append(kept.unionByName(winners), sized_like=touched.union(winners))
+            sizes = census.sizes + GroupSizes.of(winners, whole.partition_by)
+            target.append(kept.unionByName(winners), sized_like=sizes)
 
     def store(rows: DataFrame) -> int:
         rewrite_once(spark, whole, run_name, lambda target: write(rows, target))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedweir.climate.series import has_impossible_day, has_plausible_value
 from feedweir.operators import sketches, versions
 from feedweir.operators.route import accepted
-from feedweir.operators.skew import join_large
+from feedweir.operators.skew import GroupSizes, join_large
 from feedweir.plans import compaction, gates, updates
 from feedweir.plans.incremental import load_new_files
 from feedweir.plans.recovery import replay_history
@@ -104,19 +104,24 @@ def maintain_daily_table(spark: SparkSession, data_dir: str, table: str = "scrat
     dataset = output.dataset(feed.record)
     restore_files(earlier, inbox)
     register_table(spark, table, dataset)
+    figures = []
+
+    def compact() -> None:
+        sizes = GroupSizes.of(figures[-1], dataset.partition_by, weight="readings")
+        compaction.compact_in_place(spark, dataset, partial(compaction.write_one_file_per_partition, sizes=sizes))
+
     stages = {
         "stored": lambda: inputs.store_archive(spark, data_dir, output),
         "appended": lambda: load_new_files(spark, inbox, feed, output),
         "merged": lambda: updates.merge_lines(spread(later, "line_id"), feed, output, STATION_DAY),
-        "compacted": lambda: compaction.compact_in_place(spark, dataset, compaction.write_one_file_per_partition),
+        "compacted": compact,
     }
-    figures = []
     for stage, change in stages.items():
         change()
         attach_all_partitions(spark, table, dataset)
         years = spark.table(table).groupBy(F.lit(stage).alias("stage"), "year")
         mean = F.avg(F.when(has_plausible_value(), F.col("value").cast("double"))).alias("mean_value")
-        figures.append(materialize(years.agg(F.count("*"), F.count_distinct("id"), mean)))
+        figures.append(materialize(years.agg(F.count("*").alias("readings"), F.count_distinct("id"), mean)))
     return reduce(DataFrame.union, figures).toDF("stage", "year", "readings", "stations", "mean_value")
 
 

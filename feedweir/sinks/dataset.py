@@ -120,7 +120,7 @@ class Dataset:
         self.write(self._clustered(rows, sized_like))
         self.remember_columns(rows.sparkSession)
 
-    def append(self, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
+    def append(self, rows: DataFrame, sized_like: DataFrame | GroupSizes | None = None) -> None:
         """Add the rows as new files. A job that may be stopped and repeated adds them through the journal."""
         self.write(self._clustered(rows, sized_like), "append")
 
@@ -172,11 +172,14 @@ class Dataset:
         with temporary_settings(rows.sparkSession, _SORT_ONLY_MIXED_TASKS if self.partition_by else {}):
             self.writer(rows).mode(mode).options(**options).save(self.path)
 
-    def _clustered(self, rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    def _clustered(self, rows: DataFrame, sized_like: DataFrame | GroupSizes | None = None) -> DataFrame:
         """Give a light partition to one task, for a single file, and split a heavy one over several."""
         if not self.partition_by:
             return rows
-        sizes = GroupSizes.of(rows if sized_like is None else sized_like, self.partition_by)
+        if isinstance(sized_like, GroupSizes):
+            sizes = sized_like
+        else:
+            sizes = GroupSizes.of(rows if sized_like is None else sized_like, self.partition_by)
         even_share = sizes.total // (2 * rows.sparkSession.sparkContext.defaultParallelism)
         return sizes.deal_out(rows, min(max(even_share, MAX_GROUP_ROWS), TASK_ROWS))
 

@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql.types import DoubleType
 
 from feedweir import cli, files
+from feedweir.operators import skew
 from feedweir.operators.route import route
 from feedweir.operators.versions import resends_per_file
 from feedweir.plans import updates
@@ -35,6 +36,7 @@ from tests.helpers import (
     plan_of,
     reading,
     rows_of,
+    stages_run,
     stop_after,
     write_file,
 )
@@ -111,6 +113,30 @@ def test_labelled_outcomes_hold_across_a_stop_and_later_changes(spark, feed, out
     assert_same_rows(second.read(spark), [*kept, (*corrected, "kept"), (*new, "inserted")])
 
 
+def test_maintaining_a_table_does_not_read_it_anew_for_every_count(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "_size_in_bytes", lambda lookup: skew.MAX_BROADCAST_BYTES + 1)
+    stored = [(STATION, 1971, 3, n % 100, 1.0) for n in range(200)] + [(None, 1971, 3, 9, None), ("b", None, 1, 1, 2.0)]
+    earlier = lines_frame(spark, [reading(year=2000)] * 2 + [""])
+    later = lines_frame(spark, [reading(value=1), reading(year=2000, value=3), None], "late.jsonl", first_id=10**7)
+    frame(spark, stored, READINGS).coalesce(1).write.parquet(f"{tmp_path}/daily_archive.parquet")
+    earlier.union(later).union(later).coalesce(1).write.parquet(f"{tmp_path}/daily_lines.parquet")
+    with stages_run(spark) as stages:
+        figures = upkeep.maintain_daily_table(spark, str(tmp_path))
+    # Two passes store the rows, three merge, one compacts, and four take the figures.
+    assert sum(stage.rows_read >= 200 for stage in stages) == 10
+
+    before = [(None, 1, 1, 2.0), (1971, 201, 1, 1.0)]
+    after = [(None, 1, 1, 2.0), (1971, 200, 1, 1.0), (2000, 1, 1, 3.0)]
+    expected = {"stored": before, "appended": [*before, (2000, 2, 1, 4.5)], "merged": after, "compacted": after}
+    assert_same_rows(figures, [(stage, *year) for stage, years in expected.items() for year in years])
+
+
+def test_a_merge_without_accepted_lines_changes_nothing(spark, feed, output, dataset):
+    for label_files in (False, True):
+        merged = updates.merge_lines(lines_frame(spark, [""]), feed, output, STATION_DAY, label_files=label_files)
+        assert_same_rows(merged.read(spark), [(*row, "kept") for row in STORED])
+
+
 def stop_merge(spark, feed, output, monkeypatch, **options):
     """Stop a merge after it has taken the stored year away, and before the new one is in its place."""
 
